@@ -1,0 +1,97 @@
+"""Stations that can stand in for each other, and fills borrowed from them."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import utc_hour
+from skyledger.functions.geo import cell_of, cells_around, chord_km, great_circle_km
+from skyledger.operators.components import connected_components
+from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.neighbours import MARGIN, nearest, neighbourhoods, own_bundle, station_places
+from skyledger.operators.skew import broadcast_if_small, splittable
+from skyledger.runtime import materialize, materialize_counting
+
+# A donor that is closer weighs no more than one at this distance.
+MIN_DONOR_KM = 1.0
+
+
+def backup_candidates(fact: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
+    """Each station's ``count`` nearest other stations within ``radius_km``."""
+    return nearest(station_places(fact, "observation_time"), count, radius_km)
+
+
+def backup_groups(fact: DataFrame, radius_km: float = 30.0) -> DataFrame:
+    """Group the stations that chains of steps up to ``radius_km`` connect. A group's id is its least station."""
+    places = station_places(fact, "observation_time")
+    reach, members = neighbourhoods(places, radius_km)
+    edges = reach.unionByName(members).select(own_bundle("station"), "bundle")
+    stations = places.select("station", own_bundle("station").alias("node"))
+    labelled = materialize(stations.join(connected_components(edges), "node").drop("node"))
+    groups = labelled.groupBy("component").agg(F.min("station").alias("group_id"), F.count("*").alias("group_size"))
+    return labelled.join(splittable(groups), "component").drop("component")
+
+
+def propagate_means(fact: DataFrame, measure: str = "sea_level_pressure", radius_km: float = 30.0) -> DataFrame:
+    """A fill value for stations that never reported ``measure``, passed on from neighbour to neighbour.
+
+    A station with readings has their mean after 0 ``hops``. With each further hop, a station still without a
+    value takes the mean of its neighbours' values. One that no chain reaches keeps nulls.
+    """
+    stations = materialize(fact.groupBy("station").agg(F.avg(measure).alias("fill_value")))
+    reach, members = neighbourhoods(station_places(fact, "observation_time"), radius_km)
+    waiting = materialize(reach.join(stations.where(F.col("fill_value").isNull()), "station", "left_semi"))
+
+    waves = [stations.where(F.col("fill_value").isNotNull()).withColumn("hops", F.lit(0))]
+    while True:
+        # A neighbour from an earlier wave would have filled the station sooner, so only the last wave gives,
+        # and it can border on no filled station outside the last two.
+        offers = waves[-1].join(members, "station").groupBy("bundle")
+        offers = offers.agg(F.sum("fill_value").alias("total"), F.count("*").alias("donors"))
+        wave = (
+            waiting.join(splittable(offers), "bundle")
+            .join(reduce(DataFrame.union, waves[-2:]), "station", "left_anti")
+            .groupBy("station")
+            .agg((F.sum("total") / F.sum("donors")).alias("fill_value"), F.lit(len(waves)).alias("hops"))
+        )
+        wave, filled = materialize_counting(wave)
+        if not filled:
+            return stations.select("station").join(reduce(DataFrame.union, waves), "station", "left")
+        waves.append(wave)
+
+
+def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: float = 50.0) -> DataFrame:
+    """Estimate ``measure`` for each station's hours without it, from the stations nearby in the same hour.
+
+    Each of the ``donors`` weighs one over its squared distance. Stations at one position are handled as one,
+    and the search is partitioned by hour as well as by place.
+    """
+    reports = keyed_reports(bronze)
+    hourly = reports.groupBy("station", utc_hour("valid").alias("hour_start")).agg(F.avg(measure).alias("value"))
+    hourly = hourly.join(broadcast_if_small(station_places(reports, "valid")), "station")
+    gaps = hourly.where(F.col("value").isNull())
+
+    side = 2 * MARGIN * chord_km(radius_km)
+    donors = (
+        hourly.where(F.col("value").isNotNull())
+        .groupBy("hour_start", F.col("place").alias("other"))
+        .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
+        .withColumn("cell", cell_of(F.col("other"), side))
+    )
+    distance = great_circle_km(F.col("place"), F.col("other"))
+    weight = 1 / F.greatest(distance, F.lit(MIN_DONOR_KM)) ** 2
+    estimates = (
+        gaps.select("hour_start", "place")
+        .distinct()
+        .withColumn("cell", F.explode(cells_around(F.col("place"), side)))
+        .join(donors, ["hour_start", "cell"])
+        .where(distance <= radius_km)
+        .groupBy("hour_start", "place")
+        .agg(
+            F.sum("donors").alias("donors"),
+            (F.sum(weight * F.col("total")) / F.sum(weight * F.col("donors"))).alias(measure),
+        )
+    )
+    filled = gaps.join(splittable(estimates), ["hour_start", "place"], "left")
+    return filled.select("station", "hour_start", F.coalesce("donors", F.lit(0)).alias("donors"), measure)

@@ -1,0 +1,147 @@
+"""Weather by day, week, phenomenon and flight category."""
+
+import string
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import (
+    HOUR,
+    days_through,
+    is_weekend,
+    midnight,
+    period_number,
+    sunday_week,
+    utc_date,
+    utc_hour,
+)
+from skyledger.functions.parsing import parse_minute, parse_number, parse_station
+from skyledger.functions.weather import FLIGHT_CATEGORIES, ceiling, celsius, flight_category
+from skyledger.operators.cleaning import clock_time
+from skyledger.operators.imputation import keyed_reports
+from skyledger.plans.models import CALENDAR_START
+from skyledger.schema import FEED_ALTITUDES, FEED_COVERAGES, TRACE_MARKER
+
+
+def daily_weather(fact: DataFrame, start: date = CALENDAR_START) -> DataFrame:
+    """Every station's weather on each day from ``start`` to the fact's last, also on days without reports."""
+    last_day = fact.agg(utc_date(F.max("observation_time"))).scalar()
+    calendar = (
+        fact.select("station")
+        .distinct()
+        .withColumn("last_day", last_day)
+        .select("station", F.explode(days_through(F.lit(start), F.col("last_day"))).alias("date_day"))
+    )
+    temperatures = (
+        F.round(celsius(statistic("air_temperature")), 8).alias(f"{name}_temperature_c")
+        for name, statistic in (("min", F.min), ("avg", F.avg), ("max", F.max))
+    )
+    days = fact.groupBy("station", utc_date("observation_time").alias("date_day")).agg(
+        F.count("*").alias("reports"),
+        *temperatures,
+        F.max("wind_gust").alias("max_gust"),
+        F.min("visibility").alias("min_visibility"),
+    )
+    calendar = calendar.withColumn("is_weekend", is_weekend("date_day"))
+    return calendar.join(days, ["station", "date_day"], "left").fillna({"reports": 0})
+
+
+def weekly_rollup(fact: DataFrame, start: date = CALENDAR_START) -> DataFrame:
+    """The fact from ``start`` on by station and week, with subtotals per station, per week and overall."""
+    day = utc_date("observation_time")
+    averaged = ("air_temperature", "wind_speed")
+    # Subtotals are built from sums and counts per station and week, so no report is expanded four times.
+    weeks = (
+        fact.where(F.col("observation_time") >= midnight(start))
+        .groupBy("station", F.year(day).cast("long").alias("year"), sunday_week(day).alias("week_of_year"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(is_weekend(day)).alias("weekend_reports"),
+            *(F.sum(name).alias(f"sum_{name}") for name in averaged),
+            *(F.count(name).alias(f"count_{name}") for name in averaged),
+            F.max("wind_gust").alias("max_gust"),
+        )
+    )
+    keys = ["station", "year", "week_of_year"]
+    by_station, by_week = F.grouping("station") == 0, F.grouping("year") == 0
+    level = F.when(by_station & by_week, "station_week").when(by_station, "station").when(by_week, "week")
+    totals = weeks.groupingSets([keys, keys[:1], keys[1:], []], *keys).agg(
+        level.otherwise("all").alias("level"),
+        F.sum("reports").alias("reports"),
+        F.sum("weekend_reports").alias("weekend_reports"),
+        F.count_distinct("station").alias("stations"),
+        *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in averaged),
+        F.max("max_gust").alias("max_gust"),
+    )
+    return totals.select("level", *totals.drop("level").columns)
+
+
+def phenomena_counts(fact: DataFrame) -> DataFrame:
+    """Reports and days with each single weather code at each station, with light and heavy ones counted."""
+    # Equal texts are counted first, so each is split once per station and day.
+    texts = (
+        fact.where(F.col("present_weather_code").isNotNull())
+        .groupBy("station", utc_date("observation_time").alias("day"), "present_weather_code")
+        .count()
+    )
+    upper_case = F.translate("present_weather_code", string.ascii_lowercase, string.ascii_uppercase)
+    codes = F.array_distinct(F.transform("pieces", lambda piece: F.regexp_replace(piece, r"\A[-+]", "")))
+
+    def reports_with(sign: str) -> Column:
+        signed = F.array_contains("pieces", F.concat(F.lit(sign), "code"))
+        return F.sum(F.when(signed, F.col("count")).otherwise(0))
+
+    return (
+        texts.withColumn("pieces", F.split(upper_case, " "))
+        .withColumn("code", F.explode(F.array_remove(codes, "")))
+        .groupBy("station", "code")
+        .agg(
+            F.sum("count").alias("reports"),
+            reports_with("-").alias("light_reports"),
+            reports_with("+").alias("heavy_reports"),
+            F.count_distinct("day").alias("days"),
+        )
+    )
+
+
+def precipitation_by_day(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each station's daily precipitation, from raw text so that traces are not lost.
+
+    The feed gives a running total within the hour, so an hour's amount is its greatest.
+    """
+    reports = raw.select(
+        parse_station(F.col("station")).alias("station"),
+        parse_minute(F.col("valid")).alias("valid"),
+        parse_number(F.col("p01i")).alias("amount"),
+        (F.col("p01i") == TRACE_MARKER).alias("trace"),
+    )
+    amount, valid = F.col("amount"), F.col("valid")
+    # Unusable times form a group that is dropped afterwards; a filter here would parse each time twice.
+    hour = F.when(valid <= clock_time(as_of), utc_hour(valid))
+    hours = (
+        reports.where(F.col("station").isNotNull())
+        .groupBy("station", hour.alias("hour"))
+        .agg(F.max(F.when(amount >= 0, amount)).alias("amount"), F.max("trace").alias("trace"), F.count(hour).alias("timed"))
+        .where(F.col("timed") > 0)
+    )
+    return hours.groupBy("station", utc_date("hour").alias("date_day")).agg(
+        F.sum(amount).alias("inches"),
+        F.count(amount).alias("measured_hours"),
+        F.count_if(amount > 0).alias("wet_hours"),
+        F.count_if(F.col("trace") & (amount.isNull() | (amount == 0))).alias("trace_hours"),
+    )
+
+
+def hours_by_flight_category(bronze: DataFrame) -> DataFrame:
+    """Each station's hours in each flight category. An hour takes the worst category of its reports."""
+    layers = [(F.col(coverage), F.col(altitude)) for coverage, altitude in zip(FEED_COVERAGES, FEED_ALTITUDES)]
+    hours = (
+        keyed_reports(bronze)
+        .withColumn("ceiling", ceiling(layers))
+        .groupBy("station", period_number("valid", HOUR))
+        .agg(F.min(flight_category(F.col("ceiling"), F.col("vsby"))).alias("category"))
+    )
+    return hours.groupBy("station").agg(
+        *(F.count_if(F.col("category") == place).alias(f"{name}_hours") for place, name in enumerate(FLIGHT_CATEGORIES))
+    )

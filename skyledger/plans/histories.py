@@ -1,0 +1,41 @@
+"""Validity periods for what changes about a station, so that a report joins exactly one row."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.operators.series import constant_runs
+from skyledger.operators.skew import first_per_group
+from skyledger.sources.catalogs import catalog_snapshots, snapshot_stations
+
+
+def listing_history(catalogs: DataFrame) -> DataFrame:
+    """Each station's runs of consecutive snapshots in which a network lists it with one name and position.
+
+    An unreadable catalog is no snapshot and ends nothing. All windows here hold one row per month at most.
+    """
+    snapshots = catalog_snapshots(catalogs).where(F.col("features").isNotNull())
+    next_snapshot = F.lead("run_month").over(Window.partitionBy("network").orderBy("run_month"))
+    listings = snapshot_stations(snapshots.withColumn("valid_to", next_snapshot))
+    listings = first_per_group(listings, ["network", "station", "run_month"], ["position"])
+
+    details = ("name", "lon", "lat")
+    along = Window.partitionBy("network", "station").orderBy("run_month")
+    expected = F.lag(F.struct(F.col("valid_to").alias("run_month"), *details)).over(along)
+    return (
+        listings.withColumn("starts", ~F.struct("run_month", *details).eqNullSafe(expected))
+        .withColumn("run", F.count_if("starts").over(along))
+        .groupBy("network", "station", "run", *details)
+        .agg(F.min("run_month").alias("valid_from"), F.max_by("valid_to", "run_month").alias("valid_to"))
+        .select("network", "station", "valid_from", "valid_to", *details)
+    )
+
+
+def position_history(fact: DataFrame) -> DataFrame:
+    """Each station's runs of reports from one position. Reports of one time that disagree take the least."""
+    positions = (
+        fact.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("station", "observation_time")
+        .agg(F.min(F.struct("lat", "lon")).alias("position"))
+        .select("station", "observation_time", "position.*")
+    )
+    return constant_runs(positions, "observation_time", ("lat", "lon")).withColumnRenamed("points", "report_times")

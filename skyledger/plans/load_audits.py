@@ -1,0 +1,110 @@
+"""What the loads lose, fill and miss: accounts to read before trusting the fact."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import HOUR, from_micros, instant, minutes_between, period_number, utc_month
+from skyledger.operators.cleaning import blank_unusable_keys, type_reports
+from skyledger.operators.imputation import keyed_reports, repair_readings
+from skyledger.operators.keys import with_fact_names
+from skyledger.operators.reshape import aggregate_each
+from skyledger.plans.loads import MARK_FLOOR, later_than, latest_time
+from skyledger.schema import MEASURES
+from skyledger.sources.catalogs import listed_stations
+
+# A smaller standard deviation is rounding noise of a constant series.
+MIN_DEVIATION = 0.001
+DRIFT_DEVIATIONS = 2
+DRIFT_TOLERANCE = 0.000001
+
+
+def monthly_mark(bronze: DataFrame, initial: datetime | None) -> Column:
+    """The mark that each row's run month would meet: the latest of ``initial`` and all earlier months' times.
+
+    One value per month is collected, so that the reports need no join.
+    """
+    latest = bronze.groupBy("run_month").agg(F.unix_micros(F.max("valid"))).collect()
+    marks, mark = [], initial
+    for month, time in sorted(latest):
+        if mark is not None:
+            marks += [F.lit(month), instant(mark)]
+        mark = max(filter(None, (mark, from_micros(time))), default=None)
+    return F.create_map(*marks)[F.col("run_month")] if marks else F.lit(None).cast("timestamp")
+
+
+def reconcile_layers(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Account for each month's raw rows: duplicates, then no time, late, no station, or in the fact."""
+    typed = type_reports(raw)
+    mark = monthly_mark(blank_unusable_keys(typed, as_of), initial=None)
+    fate = (
+        F.when(F.col("valid").isNull(), "no_time")
+        .when(F.col("valid") <= mark, "late")
+        .when(F.col("station").isNull(), "no_station")
+        .otherwise("fact")
+    )
+    bronze = blank_unusable_keys(typed.groupBy(*typed.columns).count(), as_of).withColumn("fate", fate)
+    raw_rows, bronze_rows = F.sum("count"), F.count("*")
+    return bronze.groupBy("run_month").agg(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - bronze_rows).alias("duplicate_rows"),
+        bronze_rows.alias("bronze_rows"),
+        *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in ("no_time", "late", "no_station", "fact")),
+    )
+
+
+def late_reports(bronze: DataFrame, fact: DataFrame) -> DataFrame:
+    """The reports that each station would lose to the high-water mark in monthly loads onto ``fact``."""
+    mark = F.coalesce(monthly_mark(bronze, latest_time(fact)), instant(MARK_FLOOR))
+    late = bronze.withColumn("mark", mark).where(F.col("valid") <= F.col("mark"))
+    return late.groupBy("run_month", "station", "mark").agg(
+        F.count("*").alias("late_rows"),
+        F.count_if(F.col("valid") == F.col("mark")).alias("tied_rows"),
+        minutes_between(F.min("valid"), "mark").alias("max_minutes_late"),
+    )
+
+
+def preview_fills(bronze: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per station and measure, how much of the next load is observed, would be filled, or would stay null."""
+    incoming = later_than(keyed_reports(bronze), "valid", latest_time(fact) or MARK_FLOOR)
+    counts = aggregate_each(
+        repair_readings(with_fact_names(incoming)),
+        ["station"],
+        MEASURES,
+        "measure",
+        {"row_count": lambda _: F.count("*"), "observed": F.count},
+    )
+    means = aggregate_each(fact, ["station"], MEASURES, "measure", {"fill_value": F.avg})
+    gaps = F.col("row_count") - F.col("observed")
+    filled = F.when(F.col("fill_value").isNotNull(), gaps).otherwise(0)
+    return counts.join(means, ["station", "measure"], "left").select(
+        *counts.columns, filled.alias("filled"), (gaps - filled).alias("unfilled"), "fill_value"
+    )
+
+
+def drift_from_means(bronze: DataFrame, fact: DataFrame) -> DataFrame:
+    """Whether each station's monthly mean of a measure lies over two deviations from its stored mean."""
+    readings = with_fact_names(bronze.where(F.col("station").isNotNull()), keep=["run_month"])
+    monthly = aggregate_each(readings, ["station", "run_month"], MEASURES, "measure", {"n": F.count, "mean": F.avg})
+    stored = aggregate_each(fact, ["station"], MEASURES, "measure", {"base_mean": F.avg, "base_sd": F.stddev_pop})
+    deviation = F.when(F.col("base_sd") < MIN_DEVIATION, 0.0).otherwise(F.col("base_sd"))
+    drifted = F.abs(F.col("mean") - F.col("base_mean")) > DRIFT_DEVIATIONS * deviation + DRIFT_TOLERANCE
+    compared = monthly.where(F.col("n") > 0).join(stored, ["station", "measure"], "left")
+    return compared.select(*monthly.columns, "base_mean", deviation.alias("base_sd"), drifted.alias("drifted"))
+
+
+def listing_coverage(catalogs: DataFrame, bronze: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Listed stations against reporting ones in each of ``months``: ``ok``, ``silent`` or ``unlisted``."""
+    keys = ["run_month", "station"]
+    in_months = F.col("run_month").isin(list(months))
+    listed = listed_stations(catalogs.where(in_months)).groupBy(keys).agg(F.count_distinct("network").alias("networks"))
+    hour = F.when(utc_month("valid") == F.trunc("run_month", "month"), period_number("valid", HOUR))
+    reported = (
+        bronze.where(in_months & F.col("station").isNotNull())
+        .groupBy(keys)
+        .agg(F.count("*").alias("reports"), F.count_distinct(hour).alias("hours_covered"))
+    )
+    status = F.when(F.col("reports") == 0, "silent").when(F.col("networks") == 0, "unlisted").otherwise("ok")
+    return listed.join(reported, keys, "full").fillna(0).withColumn("status", status)

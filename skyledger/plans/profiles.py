@@ -1,0 +1,126 @@
+"""Robust and approximate statistics of the reports."""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.parsing import is_missing
+from skyledger.operators.reshape import aggregate_each
+from skyledger.runtime import materialize, materialize_counting
+from skyledger.schema import RAW_COLUMNS
+
+# 2^14 registers give a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
+
+# An estimated quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 500
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
+# The frequent-items sketch is off by at most 3.5 parts in this many of the total.
+TRACKED_TEXTS = 8192
+
+CLIP_TOLERANCE = 0.000001
+
+
+def distinct_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Present cells and estimated different texts of each raw column, per month and over ``all`` months.
+
+    The monthly sketches are merged for the overall figure, so the reports are read once.
+    """
+
+    def sketch(text: Column) -> Column:
+        # The sketch would ignore empty text, but not its hash.
+        return F.hll_sketch_agg(F.when(~is_missing(text), F.xxhash64(text)), DISTINCT_SKETCH_BITS)
+
+    statistics = {"present": lambda text: F.count_if(~is_missing(text)), "sketch": sketch}
+    monthly = aggregate_each(raw, ["run_month"], columns, "column_name", statistics)
+    periods = F.array(F.col("run_month").cast("string").substr(1, 7), F.lit("all"))
+    return (
+        monthly.withColumn("period", F.explode(periods))
+        .groupBy("period", "column_name")
+        .agg(F.sum("present").alias("present"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+    )
+
+
+def frequent_texts(bronze: DataFrame, column: str = "wxcodes", min_share: float = 0.01) -> DataFrame:
+    """Each month's texts that make up at least ``min_share`` of a column, counted in fixed memory.
+
+    The cut lies at three quarters of that share, so the sketch's error loses no frequent text and admits
+    none with less than half the share.
+    """
+    cut = 0.75 * min_share
+    candidates = math.ceil(1 / cut)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(max(TRACKED_TEXTS, 16 * candidates)))
+    return (
+        bronze.where(F.col(column).isNotNull())
+        .groupBy("run_month")
+        .agg(top.alias("top"), F.count("*").alias("total"))
+        .select("run_month", F.inline("top").alias(column, "estimate"), "total")
+        .where(F.col("estimate") >= cut * F.col("total"))
+    )
+
+
+def station_quantiles(bronze: DataFrame, measures: Sequence[str] = ("tmpf", "dwpf", "sknt", "mslp", "vsby")) -> DataFrame:
+    """Each station's estimated median and 5th and 95th percentile of ``measures``, from mergeable sketches."""
+    statistics = {
+        "n": F.count,
+        "quantiles": lambda value: F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY),
+    }
+    stations = aggregate_each(bronze.where(F.col("station").isNotNull()), ["station"], measures, "measure", statistics)
+    return stations.where(F.col("n") > 0).select(
+        "station", "measure", "n", *(F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES))
+    )
+
+
+def clipped_means(
+    bronze: DataFrame,
+    measures: Sequence[str] = ("tmpf", "dwpf", "relh", "sknt"),
+    deviations: float = 3.0,
+    max_passes: int = 10,
+) -> DataFrame:
+    """Station means after repeatedly dropping values more than ``deviations`` standard deviations away.
+
+    The reports are read once, into a count per different value. The values still kept always form a range,
+    so each pass only narrows two limits, and works on just the series that still have something to drop.
+    """
+    keys = ["station", "measure"]
+    value, copies = F.col("value"), F.col("count")
+    readings = bronze.where(F.col("station").isNotNull()).unpivot("station", list(measures), "measure", "value")
+    tallies = materialize(readings.where(value.isNotNull()).groupBy(*keys, "value").count())
+
+    series = tallies.groupBy(keys).agg(
+        F.sum(copies).alias("total"),
+        (F.sum(value * copies) / F.sum(copies)).alias("mean"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.lit(math.inf).alias("reach"),
+    )
+    # Squares are taken around the previous mean, which keeps the variance from cancelling out.
+    offset = value - F.col("mean")
+    in_range = value.between(F.col("low"), F.col("high")) & ~(F.nanvl(F.abs(offset), F.lit(0.0)) > F.col("reach"))
+    kept, mean = F.sum(copies), F.sum(value * copies) / F.sum(copies)
+    variance = F.sum(offset * offset * copies) / kept - F.pow(F.sum(offset * copies) / kept, 2)
+    reach = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + CLIP_TOLERANCE
+    drops_more = F.greatest(F.max(value) - mean, mean - F.min(value)) > reach
+
+    settled = []
+    for passes in range(max_passes + 1):
+        summary = tallies.join(series, keys).where(in_range).groupBy(*keys, "total").agg(
+            kept.alias("kept"),
+            mean.alias("mean"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            reach.alias("reach"),
+            (drops_more & F.lit(passes < max_passes)).alias("open"),
+            F.lit(passes).alias("rounds"),
+        )
+        summary, still_open = materialize_counting(summary, "open")
+        settled.append(summary.where("NOT open"))
+        series = summary.where("open")
+        if not still_open:
+            break
+    dropped = F.col("total") - F.col("kept")
+    return reduce(DataFrame.union, settled).select(*keys, "kept", dropped.alias("dropped"), "mean", "rounds")

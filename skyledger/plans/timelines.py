@@ -1,0 +1,84 @@
+"""Outages, interpolated gaps and spikes in each station's series of reports."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import HOUR, micros, micros_between, minutes_between, period_number
+from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.series import gaps, surround_gaps
+from skyledger.operators.skew import broadcast_if_small, expand_copies
+from skyledger.runtime import materialize
+
+
+def outages(bronze: DataFrame, longer_than: timedelta = timedelta(hours=3)) -> DataFrame:
+    """The stretches between two reports of a station that last longer than ``longer_than``."""
+    found = gaps(keyed_reports(bronze), "valid", longer_than)
+    return found.withColumn("gap_minutes", minutes_between("gap_start", "gap_end"))
+
+
+def interpolate(bronze: DataFrame, measure: str = "tmpf", max_span: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Fill each station and time without a reading from a straight line between the readings around it.
+
+    The fill is null unless both exist and lie at most ``max_span`` apart. Fills never feed other fills.
+    """
+    points = keyed_reports(bronze).groupBy("station", "valid").agg(F.avg(measure).alias(measure))
+    before, after = F.col("before"), F.col("after")
+    span = micros_between(before["valid"], after["valid"])
+    on_line = before[measure] + (after[measure] - before[measure]) * (micros_between(before["valid"], "valid") / span)
+    return surround_gaps(points, "valid", measure).select(
+        "station",
+        "valid",
+        before["valid"].alias("before_time"),
+        after["valid"].alias("after_time"),
+        F.when(span <= micros(max_span), on_line).alias(measure),
+    )
+
+
+def spikes(
+    bronze: DataFrame, measure: str = "tmpf", max_jump: float = 25.0, hours: int = 3, min_context: int = 5
+) -> DataFrame:
+    """The readings more than ``max_jump`` from the exact median of their station's surrounding hours.
+
+    A reading's context is its own clock hour and ``hours`` on either side. A median lies between its
+    context's extremes, so hourly extremes rule out nearly all hours, and only the rest are sorted.
+    """
+    readings = keyed_reports(bronze).where(F.col(measure).isNotNull())
+    readings = readings.select("station", "valid", measure, period_number("valid", HOUR).alias("hour"))
+    suspects = _suspect_hours(readings, measure, max_jump, hours, min_context)
+    members = suspects.withColumn("hour", F.explode(F.sequence(F.col("centre") - hours, F.col("centre") + hours)))
+
+    own_time = F.when(F.col("hour") == F.col("centre"), F.col("valid")).alias("valid")
+    tallies = (
+        readings.join(broadcast_if_small(materialize(members)), ["station", "hour"])
+        .groupBy("station", "centre", "context_size", measure, own_time)
+        .agg(F.count("*").alias("copies"))
+    )
+    context = Window.partitionBy("station", "centre")
+    so_far = context.orderBy(measure).rowsBetween(Window.unboundedPreceding, 0)
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("rank") >= F.floor(place), F.col(measure))).over(context)
+
+    size = F.col("context_size")
+    flagged = (
+        tallies.withColumn("rank", F.sum("copies").over(so_far))
+        .withColumn("context_median", (value_at((size + 1) / 2) + value_at(size / 2 + 1)) / 2)
+        .where(F.col("valid").isNotNull() & (F.abs(F.col(measure) - F.col("context_median")) > max_jump))
+        .select("station", "valid", measure, "context_median", "context_size", "copies")
+    )
+    return expand_copies(flagged, "copies").drop("copy")
+
+
+def _suspect_hours(readings: DataFrame, measure: str, max_jump: float, hours: int, min_context: int) -> DataFrame:
+    hourly = readings.groupBy("station", "hour").agg(
+        F.min(measure).alias("low"), F.max(measure).alias("high"), F.count("*").alias("size")
+    )
+    context = Window.partitionBy("station").orderBy("hour").rangeBetween(-hours, hours)
+    reach = F.greatest(F.col("high") - F.min("low").over(context), F.max("high").over(context) - F.col("low"))
+    return (
+        hourly.withColumns({"context_size": F.sum("size").over(context), "reach": reach})
+        .where((F.col("context_size") >= min_context) & (F.col("reach") > max_jump))
+        .select("station", F.col("hour").alias("centre"), "context_size")
+    )

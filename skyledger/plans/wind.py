@@ -1,0 +1,74 @@
+"""Wind statistics from observed values, which treat directions as directions."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.parsing import parse_minute, parse_number, parse_station
+from skyledger.functions.weather import NORTH, compass_direction, compass_sector
+from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.skew import top_per_group
+
+CALM_SECTOR = -1
+
+# The lower ends of the speed bands, in knots.
+SPEED_BANDS = (0, 10, 20, 30)
+
+
+def is_directed() -> Column:
+    """Whether a bronze report has wind from a direction on the compass."""
+    return (F.col("sknt") > 0) & F.col("drct").between(0, NORTH)
+
+
+def wind_roses(bronze: DataFrame) -> DataFrame:
+    """Each station's share of reports by compass sector and speed band, with calms as a sector of their own."""
+    speed = F.col("sknt")
+    sector = F.when(speed == 0, CALM_SECTOR).otherwise(compass_sector(F.col("drct")))
+    band = F.greatest(*(F.when(speed >= start, start) for start in SPEED_BANDS))
+    return (
+        keyed_reports(bronze)
+        .where((speed == 0) | is_directed())
+        .groupBy("station", sector.alias("sector"), band.alias("speed_band"))
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("share", F.col("cnt") / F.sum("cnt").over(Window.partitionBy("station")))
+    )
+
+
+def prevailing_winds(bronze: DataFrame) -> DataFrame:
+    """Each station's direction and steadiness from the sum of its wind vectors, beside the plain mean.
+
+    Winds from 350 and 10 degrees sum to north, whereas their plain mean points south.
+    """
+    speed, bearing = F.col("sknt"), F.radians("drct")
+    east, north = F.sum(speed * F.sin(bearing)), F.sum(speed * F.cos(bearing))
+    steadiness = F.round(F.hypot(east, north) / F.sum(speed), 6)
+    direction = compass_direction(F.round(F.pmod(F.degrees(F.atan2(east, north)), NORTH), 4))
+    return (
+        keyed_reports(bronze)
+        .where(is_directed())
+        .groupBy("station")
+        .agg(
+            F.count("*").alias("reports"),
+            F.when(steadiness != 0, direction).alias("vector_direction"),
+            steadiness.alias("steadiness"),
+            F.avg(compass_direction(F.col("drct"))).alias("arithmetic_direction"),
+        )
+    )
+
+
+def strongest_peaks(raw: DataFrame, count: int = 5) -> DataFrame:
+    """Each station's strongest peak winds with their times, from raw text because bronze loses the time."""
+    peaks = raw.select(
+        parse_station(F.col("station")).alias("station"),
+        parse_minute(F.col("peak_wind_time")).alias("peak_time"),
+        parse_number(F.col("peak_wind_gust")).alias("gust"),
+        compass_direction(parse_number(F.col("peak_wind_drct"))).alias("direction"),
+    )
+    events = (
+        keyed_reports(peaks, "peak_time")
+        .where(F.col("gust").isNotNull())
+        .groupBy("station", "peak_time")
+        .agg(F.max(F.struct("gust", "direction")).alias("peak"))
+        .select("station", "peak_time", "peak.*")
+    )
+    ranked = top_per_group(events, ["station"], [F.desc("gust"), "peak_time"], count)
+    return ranked.select("station", "rank", "peak_time", "gust", "direction")
