@@ -13,6 +13,9 @@ OUTER_WHITE_SPACE = " \t\r\n"
 COMMENT_PREFIX = "#"
 FIRST_ERROR_STATUS = 400
 
+# The starts of two lines that are no comments. The search ends there, without splitting the whole body.
+TWO_LINES_PATTERN = rf"(?s)(?:\A|\n)(?!{COMMENT_PREFIX}).*?\n(?!{COMMENT_PREFIX})"
+
 
 def split_lines(text: Column) -> Column:
     """The lines of a text with LF or CRLF line ends."""
@@ -31,8 +34,7 @@ def split_cells(line: Column) -> Column:
 
 def payload_lines(body: Column) -> Column:
     """The lines of a feed answer without its outer white space and its comments."""
-    stripped = F.btrim(F.coalesce(body, F.lit("")), F.lit(OUTER_WHITE_SPACE))
-    return F.filter(split_lines(stripped), lambda line: ~line.startswith(COMMENT_PREFIX))
+    return F.filter(split_lines(_stripped(body)), lambda line: ~line.startswith(COMMENT_PREFIX))
 
 
 def transport_failure(status: Column) -> Column:
@@ -45,5 +47,9 @@ def payload_failure(status: Column, body: Column) -> Column:
     return (
         transport_failure(status)
         .when(body.contains("<") & body.rlike(HTML_PATTERN), "html")
-        .when(F.size(payload_lines(body)) <= 1, "no_data")
+        .when(~_stripped(body).rlike(TWO_LINES_PATTERN), "no_data")
     )
+
+
+def _stripped(body: Column) -> Column:
+    return F.btrim(F.coalesce(body, F.lit("")), F.lit(OUTER_WHITE_SPACE))

@@ -29,16 +29,19 @@ def cluster_stations(fact: DataFrame, clusters: int = 4, min_reports: int = 10)
     means = (F.avg(measure).alias(name) for measure, name in zip(PROFILE_MEASURES, PROFILE))
     stations = fact.groupBy("station").agg(F.count("*").alias("reports"), *means)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE)
-    profiles, count = materialize_counting(stations.where(F.col("reports") >= min_reports).where(complete).drop("reports"))
-    if count < 2:
-        return profiles.withColumn("cluster", F.lit(0))
+    eligible = stations.where(F.col("reports") >= min_reports).where(complete)
+    profiles, count = materialize_counting(eligible.drop("reports"))
 
     usable = [within(name, -LARGEST_USABLE_MEAN, LARGEST_USABLE_MEAN) for name in PROFILE]
     scales = profiles.agg(*(F.struct(F.avg(mean), F.stddev_pop(mean)) for mean in usable)).first()
     scaled = [
-        F.coalesce((mean - centre) / deviation, F.lit(0.0)) if (deviation or 0) > MIN_DEVIATION else F.lit(0.0)
+        F.coalesce((mean - centre) / deviation, F.lit(0.0))
         for mean, (centre, deviation) in zip(usable, scales)
+        if (deviation or 0) > MIN_DEVIATION
     ]
+    if not scaled:
+        return profiles.withColumn("cluster", F.lit(0))
+
     # The seeded starts depend on where each row lies, so that is fixed by the station ids alone.
     arranged = profiles.repartition(count // STATIONS_PER_TASK + 1, "station").sortWithinPartitions("station")
     points = arranged.select(feature_vector(scaled))

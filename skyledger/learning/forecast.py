@@ -15,6 +15,11 @@ from skyledger.runtime import materialize_counting
 MAX_REAL_CHANGE = 25.0
 
 
+def real_change(earlier: str, later: str) -> Column:
+    """The difference between two temperatures, or null if weather cannot explain it."""
+    return within(F.col(later) - F.col(earlier), -MAX_REAL_CHANGE, MAX_REAL_CHANGE)
+
+
 def hourly_history(bronze: DataFrame, lead_hours: int) -> DataFrame:
     """Each station's median temperature per hour, what was known by then, and the ``actual`` one later on."""
     hours = (
@@ -46,7 +51,7 @@ def forecast_features() -> list[Column]:
     located = F.col("lon").isNotNull()
     features = [F.when(located, wave(cycles * angle)) for cycles in (1, 2) for wave in (F.sin, F.cos)]
     features += [F.when(~located, wave(angle)) for wave in (F.sin, F.cos)]
-    features += [within(F.col("level") - F.col(mean), -MAX_REAL_CHANGE, MAX_REAL_CHANGE) for mean in ("recent", "daily")]
+    features += [real_change(mean, "level") for mean in ("recent", "daily")]
     return [F.coalesce(feature, F.lit(0.0)) for feature in features]
 
 
@@ -57,7 +62,7 @@ def learn_forecast(bronze: DataFrame, lead_hours: int = 3) -> Holdout:
     of the model and of assuming no change.
     """
     cut = period_number(midnight(newest_month(bronze)), HOUR)
-    change = within(F.col("actual") - F.col("level"), -MAX_REAL_CHANGE, MAX_REAL_CHANGE)
+    change = real_change("level", "actual")
     labelled = hourly_history(bronze, lead_hours).withColumn("label", F.when(F.col("hour") + lead_hours < cut, change))
     history, examples = materialize_counting(labelled, "label IS NOT NULL")
 

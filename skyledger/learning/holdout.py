@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,10 @@ def feature_vector(features: list[Column]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def linear_score(features: list[Column], model) -> Column:
+def linear_score(features: list[Column], model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """A fitted linear model as a plain expression, which runs inside generated code."""
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def reported(model: str, predictions: DataFrame, metrics: Mapping[str, float | None]) -> Holdout:

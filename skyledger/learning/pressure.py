@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.learning.holdout import Holdout, newest_month, reported, within
 from skyledger.learning.station_lines import fit_station_lines, on_line
 from skyledger.operators.imputation import keyed_reports
-from skyledger.operators.skew import broadcast_if_small
-from skyledger.runtime import materialize
+from skyledger.operators.skew import lookup_table
 
 MILLIBARS_PER_INCH = 33.8639
 STANDARD_MILLIBARS = 1013.25
@@ -40,7 +39,7 @@ def learn_pressure(bronze: DataFrame) -> Holdout:
 
     converted, x = altimeter_millibars(F.col("alti")), F.coalesce(warmth(F.col("tmpf")), F.lit(0.0))
     lines = fit_station_lines(training, x, within(F.col("mslp") - converted, -60, 60))
-    means = materialize(training.groupBy("station").agg(F.avg("mslp").alias("mean"), F.count("*").alias("n")))
+    means = lookup_table(training.groupBy("station").agg(F.avg("mslp").alias("mean"), F.count("*").alias("n")))
     overall_mean = means.agg(F.sum(F.col("mean") * F.col("n")) / F.sum("n")).first()[0]
 
     usual = F.coalesce(within(F.lit(overall_mean), 800, 1200), F.lit(STANDARD_MILLIBARS))
@@ -52,7 +51,7 @@ def learn_pressure(bronze: DataFrame) -> Holdout:
     def error(prediction: Column) -> Column:
         return F.sqrt(F.avg((F.col("mslp") - prediction) ** 2))
 
-    errors = predictions.join(broadcast_if_small(means), "station", "left").agg(
+    errors = predictions.join(means, "station", "left").agg(
         F.count("mslp").alias("rows"),
         error(F.col("predicted_mslp")).alias("model_rmse"),
         error(F.coalesce("mean", F.lit(overall_mean))).alias("baseline_rmse"),

@@ -31,10 +31,11 @@ SENSORS = (
 
 # The Magnus formula for saturation vapour pressure, in degrees Celsius (Alduchov and Eskridge, 1996).
 MAGNUS_SLOPE, MAGNUS_OFFSET = 17.625, 243.04
+DRIEST_PERCENT = 0.01
 
-# A fault is named above these scores. The first and last are in standard deviations; a stuck score of 6
-# means that a healthy sensor would repeat itself for that long once in a million times.
-LIMITS = {"inconsistent": 6.0, "stuck": 6.0, "drifting": 2.5}
+# The first of these faults whose score is above its limit is named. A stuck score of 6 means that a healthy
+# sensor would repeat itself for that long once in a million times; the others are in standard deviations.
+LIMITS = {"stuck": 6.0, "inconsistent": 6.0, "drifting": 2.5}
 
 # A station with a short history is assumed to repeat a temperature about as often as others do.
 USUAL_REPEAT_CHANCE = 0.25
@@ -56,9 +57,9 @@ class Relation(NamedTuple):
 
 def relations() -> dict[str, Relation]:
     """What is watched, by the name that a finding gets."""
-    temperature = F.col("air_temperature")
+    temperature, humidity = F.col("air_temperature"), F.col("relative_humidity")
     saturation = MAGNUS_SLOPE * F.try_divide(celsius(temperature), MAGNUS_OFFSET + celsius(temperature))
-    vapour = saturation + F.log(F.when(F.col("relative_humidity") <= 0, 0.01).otherwise(F.col("relative_humidity")) / 100)
+    vapour = saturation + F.log(F.when(humidity < DRIEST_PERCENT, DRIEST_PERCENT).otherwise(humidity) / 100)
     implied_dew_point = MAGNUS_OFFSET * F.try_divide(vapour, MAGNUS_SLOPE - vapour)
     dew_point_error = celsius(F.col("dew_point_temperature")) - implied_dew_point
     pressure_offset = F.col("sea_level_pressure") - F.col("pressure_altimeter") * MILLIBARS_PER_INCH
@@ -74,32 +75,32 @@ def score_reports(bronze: DataFrame, fact: DataFrame) -> DataFrame:
 
     ``fault`` is ``stuck``, ``inconsistent``, ``drifting`` or null, and ``sensor`` names what to look at.
     """
-    watched = relations()
-    reports = _with_deviations(with_fact_names(keyed_reports(bronze)), _observed(fact), watched)
-    reports = reports.withColumn("hour", period_number("observation_time", HOUR))
-    hours = _score_hours(reports, _repeat_chances(_observed(fact)), [name for name in watched if watched[name].can_drift])
-    scored = reports.join(splittable(hours), ["station", "hour"]).withColumn(
-        "inconsistent", _worst({name: F.col(name) for name in watched})
-    )
-    finding = F.coalesce(
-        *(
-            F.when(F.col(fault)["score"] > LIMITS[fault], F.struct(F.lit(fault).alias("fault"), F.col(fault)["sensor"].alias("sensor")))
-            for fault in ("stuck", "inconsistent", "drifting")
-        )
+    watched, history = relations(), _observed(fact)
+    reports = _with_deviations(with_fact_names(keyed_reports(bronze)), history, watched)
+    hours = _score_hours(reports, _repeat_chances(history), [name for name in watched if watched[name].can_drift])
+    scored = (
+        reports.withColumn("hour", period_number("observation_time", HOUR))
+        .join(splittable(hours), ["station", "hour"])
+        .withColumn("inconsistent", _worst({name: F.col(name) for name in watched}))
     )
+    found = {fault: F.col(fault)["score"] > limit for fault, limit in LIMITS.items()}
     return scored.select(
         "station",
         "observation_time",
         *SENSORS,
         *(F.col(fault)["score"].alias(f"{fault}_score") for fault in LIMITS),
-        finding["fault"].alias("fault"),
-        finding["sensor"].alias("sensor"),
+        F.coalesce(*(F.when(found[fault], fault) for fault in LIMITS)).alias("fault"),
+        F.coalesce(*(F.when(found[fault], F.col(fault)["sensor"]) for fault in LIMITS)).alias("sensor"),
     )
 
 
 def _observed(fact: DataFrame) -> DataFrame:
     """The fact without its fills, which have more decimals than the two that the feed sends."""
-    return fact.withColumns({name: F.when(F.rint(F.col(name) * 100) / 100 == F.col(name), F.col(name)) for name in SENSORS})
+
+    def as_sent(value: Column) -> Column:
+        return F.when(F.rint(value * 100) / 100 == value, value)
+
+    return fact.withColumns({name: as_sent(F.col(name)) for name in SENSORS})
 
 
 def _with_deviations(reports: DataFrame, history: DataFrame, watched: dict[str, Relation]) -> DataFrame:
@@ -140,7 +141,9 @@ def _score_hours(reports: DataFrame, chances: DataFrame, drifting: list[str]) ->
     hours = _hourly(reports, *(F.avg(within(name, -limit, limit)).alias(name) for name in drifting))
     along = Window.partitionBy("station").orderBy("hour")
     recent = along.rangeBetween(-DRIFT_HOURS, 0)
-    biases = {name: F.when(F.count(name).over(recent) >= MIN_DRIFT_HOURS, F.avg(name).over(recent)) for name in drifting}
+    biases = {
+        name: F.when(F.count(name).over(recent) >= MIN_DRIFT_HOURS, F.avg(name).over(recent)) for name in drifting
+    }
     repeats = F.count_if("repeats").over(Window.partitionBy("station", "run"))
     surprise = -F.log10(F.coalesce("repeat_chance", F.lit(USUAL_REPEAT_CHANCE)))
     return (

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import broadcast_if_small
-from skyledger.runtime import materialize
+from skyledger.operators.skew import lookup_table
 
 # The common line counts for a station as much as this many of its own reports.
 PRIOR_REPORTS = 10.0
@@ -23,7 +22,7 @@ class StationLines:
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's line as the column ``name``. A new station gets the common line."""
-        lines = broadcast_if_small(self.stations.withColumnRenamed("line", name))
+        lines = self.stations.withColumnRenamed("line", name)
         common = F.struct(*(F.lit(value).alias(field) for field, value in self.common.asDict().items()))
         return rows.join(lines, "station", "left").withColumn(name, F.coalesce(name, common))
 
@@ -36,7 +35,7 @@ def fit_station_lines(rows: DataFrame, x: Column, y: Column) -> StationLines:
     points = rows.select("station", x.alias("x"), y.alias("y")).dropna()
     x, y = F.col("x"), F.col("y")
     terms = dict(zip(MOMENTS, (F.lit(1.0), x, y, x * x, x * y, y * y)))
-    moments = materialize(points.groupBy("station").agg(*(F.sum(term).alias(name) for name, term in terms.items())))
+    moments = lookup_table(points.groupBy("station").agg(*(F.sum(term).alias(name) for name, term in terms.items())))
     pooled = moments.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in MOMENTS))
     common = pooled.select(_ridge_line(Row(intercept=0.0, slope=0.0, variance=0.0))).first()[0]
     return StationLines(moments.select("station", _ridge_line(common).alias("line")), common)

@@ -59,7 +59,9 @@ def learn_low_visibility(bronze: DataFrame) -> Holdout:
     probability = F.lit(0.5)
     if examples:
         features = [
-            (F.col(name) == band).cast("double") for name, limits in BAND_LIMITS.items() for band in range(len(limits) + 1)
+            (F.col(name) == band).cast("double")
+            for name, limits in BAND_LIMITS.items()
+            for band in range(len(limits) + 1)
         ]
         regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
         model = regression.fit(patterns.select(feature_vector(features), "label", "count"))

@@ -1,5 +1,6 @@
 """The rows and values behind a failed constraint, for whoever has to mend them."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -64,11 +65,12 @@ def broken_rules(
     rows: DataFrame, columns: Sequence[str], rules: Mapping[str, Callable[[Column], Column]], keep: Sequence[str]
 ) -> DataFrame:
     """One row, with ``keep``, for each cell in ``columns`` and each of ``rules`` that is false for it."""
-    cases = [(column, rule, ~holds(F.col(column))) for column in columns for rule, holds in rules.items()]
-    failures = (
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(column).alias("value")))
-        for column, rule, broken in cases
-    )
+    broken, failures = [], []
+    for column in columns:
+        for rule, holds in rules.items():
+            broken.append(~holds(F.col(column)))
+            details = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(column).alias("value"))
+            failures.append(F.when(broken[-1], F.struct(*details)))
     # The plain filter reaches the scan, which then skips row groups that lie within all bounds.
-    offenders = rows.where(reduce(lambda either, other: either | other, (broken for *_, broken in cases)))
+    offenders = rows.where(reduce(operator.or_, broken))
     return offenders.select(*keep, F.inline(F.array_compact(F.array(*failures))))

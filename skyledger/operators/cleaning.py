@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import instant
 from skyledger.functions.parsing import marker_to_null, parse_minute, parse_number
+from skyledger.operators.skew import split_crowded
 from skyledger.schema import FEED_COLUMNS, FEED_TEXTS
 
 
@@ -41,3 +42,16 @@ def clean_reports(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
     The order matters: ``10`` and ``10.00`` collapse, but two reports with different future times both stay.
     """
     return blank_unusable_keys(type_reports(raw).distinct(), as_of)
+
+
+def clean_by_station(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The rows of :func:`clean_reports`, with each station's month in one task unless it is too large.
+
+    For all but those large ones, one shuffle serves both to drop duplicates and to gather the station.
+    """
+    keys = ("run_month", "station")
+    ordinary, crowded = split_crowded(type_reports(raw), keys)
+    reports = ordinary.repartition(*keys).distinct()
+    if crowded is not None:
+        reports = reports.union(crowded.distinct().hint("rebalance", *keys))
+    return blank_unusable_keys(reports, as_of)

@@ -32,11 +32,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(ticket("one"), ticket("other")).alias("ticket"))
+    lower_ticket = F.least(ticket("one"), ticket("other")).alias("ticket")
+    ends = edges.select(F.explode(F.array("one", "other")).alias("node"), lower_ticket)
     return ends.groupBy("node").agg(F.min("ticket")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = edges.join(leaders.toDF("one", "first"), "one").join(leaders.toDF("other", "second"), "other")
     apart = led.where(F.col("first") != F.col("second"))
-    return apart.select(F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other")).distinct()
+    return apart.select(F.least("first", "second"), F.greatest("first", "second")).toDF("one", "other").distinct()

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import accepted_coverage, compass_direction
-from skyledger.operators.skew import broadcast_if_small
-from skyledger.runtime import materialize
+from skyledger.operators.skew import lookup_table
 from skyledger.schema import COVERAGES, DIRECTIONS, FACT_NAMES, MEASURES, SKY_COVERAGE_CODES
 
 
@@ -18,7 +17,7 @@ def mean_name(measure: str) -> str:
 
 def measure_means(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per station with the arithmetic mean of each measure's non-null values."""
-    return rows.groupBy("station").agg(*(F.avg(measure).alias(mean_name(measure)) for measure in measures))
+    return rows.groupBy("station").agg(*(F.expr(f"avg({name}) AS {mean_name(name)}") for name in measures))
 
 
 def keyed_reports(rows: DataFrame, time: str = "valid") -> DataFrame:
@@ -36,20 +35,18 @@ def repair_readings(staged: DataFrame, coverages: Sequence[str] = SKY_COVERAGE_C
 def fill_gaps(rows: DataFrame, means: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Replace each null in ``measures`` by the station's mean. Without such a mean it stays null.
 
-    ``means`` should be a stored table: it is measured first, so that the reports need no shuffle if it is
-    small.
+    Pass ``means`` through :func:`~skyledger.operators.skew.lookup_table` to spare the reports a shuffle.
     """
-    lookup = broadcast_if_small(means.selectExpr("station", *map(mean_name, measures)))
     filled = (
         f"coalesce({name}, {mean_name(name)}) AS {name}" if name in measures else name for name in rows.columns
     )
-    return rows.join(lookup, "station", "left").selectExpr(*filled)
+    return rows.join(means, "station", "left").selectExpr(*filled)
 
 
 def fill_measure(bronze: DataFrame, fact: DataFrame, reading: str) -> DataFrame:
     """Each bronze row's ``reading`` beside its value ``filled`` from the station's mean in ``fact``."""
     measure = FACT_NAMES[reading]
-    means = materialize(measure_means(fact, [measure]))
+    means = lookup_table(measure_means(fact, [measure]))
     rows = bronze.select("station", "valid", F.col(reading).alias("observed"), F.col(reading).alias(measure))
     filled = fill_gaps(rows, means, [measure]).withColumn("filled", F.isnull("observed") & F.isnotnull(measure))
     return filled.withColumnRenamed("observed", reading if reading != measure else f"observed_{reading}")

@@ -18,7 +18,7 @@ from skyledger.functions.geo import (
     place,
 )
 from skyledger.operators.skew import splittable, top_per_group
-from skyledger.runtime import materialize, materialize_counting
+from skyledger.runtime import materialize_counting
 
 # Grids are this much wider than they must be, so that rounding never decides; the exact distance does.
 MARGIN = 1 + 1e-6
@@ -43,7 +43,7 @@ class Neighbourhoods(NamedTuple):
 
 
 def station_places(reports: DataFrame, time: str) -> DataFrame:
-    """Each station's latest real position as ``place``, stored for reuse. Ties go to the least lat, then lon."""
+    """Each station's latest real position as ``place``. Ties go to the least lat, then lon."""
     latest_first = F.struct(-F.unix_micros("latest"), "lat", "lon")
     positions = (
         reports.where(on_globe(F.col("lat"), F.col("lon")))
@@ -52,7 +52,7 @@ def station_places(reports: DataFrame, time: str) -> DataFrame:
         .groupBy("station")
         .agg(F.min(latest_first).alias("position"))
     )
-    return materialize(positions.select("station", place(F.col("position.lat"), F.col("position.lon")).alias("place")))
+    return positions.select("station", place(F.col("position.lat"), F.col("position.lon")).alias("place"))
 
 
 def nearest(places: DataFrame, count: int, radius_km: float) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Joins and numbering that stay balanced when one key holds a large share of all rows."""
+"""Joins, rankings and numbering that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from skyledger.runtime import materialize
 
@@ -12,26 +12,32 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
 
 # A group with more rows than this is split over several tasks.
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 250_000
 SAMPLED_ROWS_PER_FULL_GROUP = 100
-COPIES_PER_BLOCK = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly work on a scan of few splits. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+class BroadcastCheck:
+    """Measures ``columns`` of ``rows`` while they are written, to tell afterwards if they may be broadcast."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._observation = Observation()
+        size = F.sum(F.expr(_row_bytes(StructType([rows.schema[name] for name in columns]))))
+        self.rows = rows.observe(self._observation, size.alias("bytes"))
 
+    def passed(self) -> bool:
+        """Whether they fit. Ask only after :attr:`rows` has been written."""
+        return (self._observation.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table of flat columns for broadcast if its measured size allows.
 
-    A larger one is joined by a shuffle, in which adaptive execution splits the partitions of hot keys.
+def lookup_table(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store the smaller side of a join, measure it in the same pass, and mark it for broadcast if it is small.
+
+    The other side then needs no shuffle. Beyond the limit both sides are shuffled, and adaptive execution
+    splits the partitions of hot keys.
     """
-    texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + BYTES_PER_CELL * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    check = BroadcastCheck(rows, rows.columns)
+    stored = save(check.rows)
+    return F.broadcast(stored) if check.passed() else stored.hint("merge")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -42,6 +48,12 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Use every core for costly work on a scan of few splits. Larger inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "rank"
 ) -> DataFrame:
@@ -58,79 +70,62 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "place_in_group").drop("place_in_group")
 
 
-def split_crowded(
-    rows: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of the larger groups if there are any.
 
-    Sizes are estimated from a sample of the keys. Every row is in exactly one of the two parts.
+    A sample of the keys only chooses the way that a group takes. Every row is in exactly one of the parts.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_FULL_GROUP / max_group_rows)
+    fraction = min(1.0, SAMPLED_ROWS_PER_FULL_GROUP / MAX_GROUP_ROWS)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > max_group_rows * fraction)
+    crowded = sizes.where(F.col("count") > MAX_GROUP_ROWS * fraction)
     if crowded.isEmpty():
         return rows, None
-    crowded = materialize(crowded.select(*(F.col(key).alias(f"crowded_{key}") for key in keys)))
-    crowded = broadcast_if_small(crowded)
+    crowded = lookup_table(crowded.select(*(F.col(key).alias(f"crowded_{key}") for key in keys)))
     same_key = [F.col(key).eqNullSafe(F.col(f"crowded_{key}")) for key in keys]
     return rows.join(crowded, same_key, "left_anti"), rows.join(crowded, same_key, "left_semi")
 
 
-def expand_copies(rows: DataFrame, copies: str, index: str = "copy") -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``index``. Many copies are made by many tasks."""
-    starts = F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(COPIES_PER_BLOCK))
-    blocks = rows.withColumn("block", F.explode(starts))
-    # A fixed number of partitions: the blocks are tiny, so adaptive execution would merge them again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = F.least(F.col("block") + (COPIES_PER_BLOCK - 1), F.col(copies))
-    return (
-        blocks.repartition(tasks, *blocks.columns)
-        .withColumn(index, F.explode(F.sequence("block", last)))
-        .drop("block", copies)
-    )
-
-
 def number_crowded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``row_number`` within ``keys`` by ``order`` for groups of any size.
+    """``row_number`` within ``keys`` for groups of any size. Without an ``order``, nothing is shuffled.
 
-    Copies are counted instead of sorted. The different rows are cut into ordered slices, and each slice
-    goes on counting from the total of the slices before it.
+    Each task numbers its own slice of a group, and then adds the sizes of the slices before it.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    # Range boundaries are sampled anew by every job, so the slices are stored before they are used twice.
-    sliced = materialize(versions.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("group", F.struct(*keys))
-
-    earlier_slices = Window.partitionBy("group").orderBy("slice")
-    offsets = (
-        sliced.groupBy("group", "slice")
-        .agg(F.sum("copies").alias("size"))
-        .select("group", "slice", (F.sum("size").over(earlier_slices) - F.col("size")).alias("offset"))
-    )
-    so_far = Window.partitionBy("group", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = sliced.join(offsets, ["group", "slice"]).select(
-        *rows.columns,
-        "copies",
-        (F.col("offset") + F.sum("copies").over(so_far) - F.col("copies")).alias("before"),
-    )
-    return expand_copies(placed, "copies").select(*rows.columns, (F.col("before") + F.col("copy")).alias(name))
+    columns = rows.columns
+    if order:
+        # Where a row came from splits even a crowd of equal rows, and stays the same if a task runs again.
+        rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "origin")
+    # Positions differ from run to run, so they are stored before they are used twice.
+    positions = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = materialize(rows.sortWithinPartitions(*keys, *order).withColumns(positions))
+    placed = placed.withColumn("group", F.struct(*keys))
+
+    slices = placed.groupBy("group", "slice").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    rows_so_far = F.sum("size").over(Window.partitionBy("group").orderBy("slice"))
+    shifts = lookup_table(slices.select("group", "slice", (rows_so_far - F.col("last")).alias("shift")))
+    return placed.join(shifts, ["group", "slice"]).select(*columns, (F.col("position") + F.col("shift")).alias(name))
 
 
 def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    clustered: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, clustered: bool = False
 ) -> DataFrame:
     """Number the rows of each group from 1, ascending by ``order`` with nulls first, in the column ``name``.
 
     ``clustered`` makes the one shuffle a range shuffle, so that the result can be written as it lies.
     """
-    ordinary, crowded = split_crowded(rows, keys, max_group_rows)
+    ordinary, crowded = split_crowded(rows, keys)
     if clustered:
         ordinary = ordinary.repartitionByRange(*keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     numbered = ordinary.withColumn(name, F.row_number().over(window).cast("long"))
     return numbered if crowded is None else numbered.union(number_crowded_rows(crowded, keys, order, name))
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for an upper bound on the bytes of a row of numbers, times, texts and structs of those."""
+    terms = [str(BYTES_PER_CELL * len(schema))]
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            terms.append(f"ifnull(octet_length({prefix}`{field.name}`), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{prefix}`{field.name}`."))
+    return " + ".join(terms)

@@ -6,6 +6,7 @@ Each month is filled from the means that the months before it left, so months ca
 import json
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,8 @@ from skyledger.plans.loads import MARK_FLOOR, fill_after, high_water_mark, stage
 from skyledger.runtime import concurrently
 from skyledger.schema import RUN_MONTH
 from skyledger.sources.datasets import run_months
-from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.warehouse import Warehouse
 
 LOG_LAYOUT = Layout(
@@ -75,20 +76,20 @@ class MonthLoad:
 
     def _tally(self) -> DataFrame:
         """The month's log entry, counted from the stored tables."""
-        staging, fact = self.warehouse.staging, self.warehouse.fact
-        earlier = self.opening_marks.fact
-        earlier_mark = F.lit(None) if earlier in (None, MARK_FLOOR) else instant(earlier)
-        return stored_after(fact, earlier).agg(
-            F.count("*").alias("rows_added"),
-            F.coalesce(F.max("observation_time"), earlier_mark).alias("fact_mark"),
+        fact = self.warehouse.fact
+        parts = {
+            "rows_read": self.bronze.select(),
+            "rows_staged": stored_after(self.warehouse.staging, self.opening_marks.staging).select(),
+            "rows_added": stored_after(fact, self.opening_marks.fact).select("observation_time", "air_temperature"),
+            "fact_rows": fact.read().select(),
+        }
+        tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+        earlier = F.lit(None) if self.opening_marks.fact in (None, MARK_FLOOR) else instant(self.opening_marks.fact)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).agg(
+            F.lit(self.month).alias("run_month"),
+            *(F.count_if(F.col("part") == part).alias(part) for part in parts),
+            F.coalesce(F.max("observation_time"), earlier).alias("fact_mark"),
             F.avg("air_temperature").alias("avg_air_temperature"),
-        ).withColumns(
-            {
-                "run_month": F.lit(self.month),
-                "rows_read": self.bronze.groupBy().count().scalar(),
-                "rows_staged": stored_after(staging, self.opening_marks.staging).groupBy().count().scalar(),
-                "fact_rows": fact.read().groupBy().count().scalar(),
-            }
         )
 
 

@@ -10,7 +10,7 @@ from skyledger.functions.geo import cell_of, cells_around, chord_km, great_circl
 from skyledger.operators.components import connected_components
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.neighbours import MARGIN, nearest, neighbourhoods, own_bundle, station_places
-from skyledger.operators.skew import broadcast_if_small, splittable
+from skyledger.operators.skew import lookup_table, splittable
 from skyledger.runtime import materialize, materialize_counting
 
 # A donor that is closer weighs no more than one at this distance.
@@ -19,12 +19,12 @@ MIN_DONOR_KM = 1.0
 
 def backup_candidates(fact: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
     """Each station's ``count`` nearest other stations within ``radius_km``."""
-    return nearest(station_places(fact, "observation_time"), count, radius_km)
+    return nearest(materialize(station_places(fact, "observation_time")), count, radius_km)
 
 
 def backup_groups(fact: DataFrame, radius_km: float = 30.0) -> DataFrame:
     """Group the stations that chains of steps up to ``radius_km`` connect. A group's id is its least station."""
-    places = station_places(fact, "observation_time")
+    places = materialize(station_places(fact, "observation_time"))
     reach, members = neighbourhoods(places, radius_km)
     edges = reach.unionByName(members).select(own_bundle("station"), "bundle")
     stations = places.select("station", own_bundle("station").alias("node"))
@@ -40,7 +40,7 @@ def propagate_means(fact: DataFrame, measure: str = "sea_level_pressure", radius
     value takes the mean of its neighbours' values. One that no chain reaches keeps nulls.
     """
     stations = materialize(fact.groupBy("station").agg(F.avg(measure).alias("fill_value")))
-    reach, members = neighbourhoods(station_places(fact, "observation_time"), radius_km)
+    reach, members = neighbourhoods(materialize(station_places(fact, "observation_time")), radius_km)
     waiting = materialize(reach.join(stations.where(F.col("fill_value").isNull()), "station", "left_semi"))
 
     waves = [stations.where(F.col("fill_value").isNotNull()).withColumn("hops", F.lit(0))]
@@ -69,7 +69,7 @@ def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: fl
     """
     reports = keyed_reports(bronze)
     hourly = reports.groupBy("station", utc_hour("valid").alias("hour_start")).agg(F.avg(measure).alias("value"))
-    hourly = hourly.join(broadcast_if_small(station_places(reports, "valid")), "station")
+    hourly = hourly.join(lookup_table(station_places(reports, "valid")), "station")
     gaps = hourly.where(F.col("value").isNull())
 
     side = 2 * MARGIN * chord_km(radius_km)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.cleaning import clean_reports
+from skyledger.operators.cleaning import clean_by_station
 from skyledger.runtime import literal_table
 from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, bronze_type
 from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.file_trees import MissingMonthError
 from skyledger.sources.raw_files import read_raw
 
 BRONZE_FOLDER_LAYOUT = Layout(BRONZE_SCHEMA, folders=("station",))
@@ -44,19 +45,31 @@ def clean_months(
     Each month's whole folder is replaced, and other months are left alone. Times after ``as_of``, by default
     the present, become null.
     """
-    cleaned = clean_reports(read_raw(spark, raw_dir, months), as_of)
-    bronze_folders(spark, bronze_dir).replace_partitions(cleaned, months)
+    cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of)
+    bronze_folders(spark, bronze_dir).replace_partitions(cleaned, months, shuffle=False)
+
+
+def read_cleaned(spark: SparkSession, bronze_dir: str, months: Sequence[date]) -> DataFrame:
+    """The cleaned rows of ``months``. A month that was never cleaned is an error."""
+    folders = bronze_folders(spark, bronze_dir)
+    if absent := set(months) - set(folders.partitions()):
+        raise MissingMonthError(bronze_dir, absent)
+    return folders.read(months)
 
 
 def append_months(spark: SparkSession, bronze_dir: str, table: str, months: Sequence[date]) -> None:
-    """Append cleaned months to the named table, which the first load creates.
+    """Append cleaned months one by one to the named table, which the first call creates.
 
     Nothing is merged, so a month that is appended twice is there twice. :func:`reload_month` mends that.
     """
-    folders = bronze_folders(spark, bronze_dir)
-    if not folders.exists():
-        raise FileNotFoundError(f"{bronze_dir} holds no bronze data")
-    folders.read(months).write.saveAsTable(table, format="parquet", mode="append", partitionBy="run_month")
+
+    def append(rows: DataFrame) -> None:
+        rows.write.saveAsTable(table, format="parquet", mode="append", partitionBy="run_month")
+
+    if not months:
+        append(literal_table(spark, [], BRONZE_SCHEMA))
+    for month in months:
+        append(read_cleaned(spark, bronze_dir, [month]))
 
 
 def reload_month(table: DatedTable, month: date, rows: DataFrame | None = None) -> None:

@@ -122,7 +122,11 @@ def precipitation_by_day(raw: DataFrame, as_of: datetime | None = None) -> DataF
     hours = (
         reports.where(F.col("station").isNotNull())
         .groupBy("station", hour.alias("hour"))
-        .agg(F.max(F.when(amount >= 0, amount)).alias("amount"), F.max("trace").alias("trace"), F.count(hour).alias("timed"))
+        .agg(
+            F.max(F.when(amount >= 0, amount)).alias("amount"),
+            F.max("trace").alias("trace"),
+            F.count(hour).alias("timed"),
+        )
         .where(F.col("timed") > 0)
     )
     return hours.groupBy("station", utc_date("hour").alias("date_day")).agg(

@@ -9,14 +9,14 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from skyledger.functions.csv_text import payload_failure, payload_lines, transport_failure
 from skyledger.operators.skew import first_per_group
-from skyledger.runtime import concurrently, literal_table, materialize
+from skyledger.runtime import batched_listing, concurrently, literal_table, materialize
 from skyledger.schema import RUN_MONTH, text_fields
 from skyledger.sources.catalogs import REQUEST_KEY, plan_requests
 from skyledger.sources.csv_files import PARSED_COLUMNS, chunk_writer, parse_documents, read_chunks
 from skyledger.sources.datasets import DATASETS
+from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import find_month
-from skyledger.sources.dated_table import DatedTable, Layout
 
 LANDING_FOLDERS = ("run_month", "network", "file_station")
 LANDING_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fields("network", "file_station")])
@@ -191,7 +191,8 @@ def extract_to_raw(
     dated = landed.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
     writer = dated.write.mode("overwrite").partitionBy(*RAW_TREE_FOLDERS)
     writer.option("partitionOverwriteMode", "dynamic").parquet(raw_dir)
-    return spark.read.schema(RAW_TREE_SCHEMA).parquet(raw_dir), failures
+    with batched_listing(spark):
+        return spark.read.schema(RAW_TREE_SCHEMA).parquet(raw_dir), failures
 
 
 def _replace_runs(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.imputation import mean_name, measure_means
+from skyledger.operators.skew import lookup_table
 from skyledger.runtime import concurrently
 from skyledger.schema import MEASURES
 from skyledger.sources.filesystem import FileSystem, store_once
@@ -35,8 +36,13 @@ def measure_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("station").agg(*totals)
 
 
+def store_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:
+    """Replace the stored means, and return them ready to be joined to reports."""
+    return lookup_table(means, save=partial(warehouse.replace_table, MEANS_TABLE))
+
+
 def refresh_means(warehouse: Warehouse, min_cached_bytes: int = MIN_CACHED_MONTH_BYTES) -> DataFrame:
-    """Store the means of the fact as it is now, and read them back.
+    """Store the means of the fact as it is now.
 
     The totals of each large month are kept under a fingerprint of its files. So a monthly load reads only
     the months that changed since the last one, however long the history is.
@@ -50,7 +56,7 @@ def refresh_means(warehouse: Warehouse, min_cached_bytes: int = MIN_CACHED_MONTH
         if files.size(fact.partition_path(month)) >= min_cached_bytes
     }
     if not caches:
-        return warehouse.replace_table(MEANS_TABLE, station_means(fact.read()))
+        return store_means(warehouse, station_means(fact.read()))
 
     concurrently(
         spark, (partial(store_once, measure_totals(fact.read([month])), path) for month, path in caches.items())
@@ -58,4 +64,4 @@ def refresh_means(warehouse: Warehouse, min_cached_bytes: int = MIN_CACHED_MONTH
     small = measure_totals(fact.read(month for month in months if month not in caches))
     totals = small.union(spark.read.schema(small.schema).parquet(*caches.values()))
     means = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {mean_name(name)}") for name in MEASURES)
-    return warehouse.replace_table(MEANS_TABLE, as_means_table(totals.groupBy("station").agg(*means)))
+    return store_means(warehouse, as_means_table(totals.groupBy("station").agg(*means)))

@@ -15,6 +15,8 @@ from skyledger.plans.loads import MARK_FLOOR, later_than, latest_time
 from skyledger.schema import MEASURES
 from skyledger.sources.catalogs import listed_stations
 
+FATES = ("no_time", "late", "no_station", "fact")
+
 # A smaller standard deviation is rounding noise of a constant series.
 MIN_DEVIATION = 0.001
 DRIFT_DEVIATIONS = 2
@@ -51,7 +53,7 @@ def reconcile_layers(raw: DataFrame, as_of: datetime | None = None) -> DataFrame
         raw_rows.alias("raw_rows"),
         (raw_rows - bronze_rows).alias("duplicate_rows"),
         bronze_rows.alias("bronze_rows"),
-        *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in ("no_time", "late", "no_station", "fact")),
+        *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in FATES),
     )
 
 

@@ -13,7 +13,7 @@ from skyledger.functions.clock import from_micros, instant, month_of, utc_month
 from skyledger.operators.imputation import fill_gaps, keyed_reports, repair_readings
 from skyledger.operators.keys import to_staging, with_fact_names
 from skyledger.operators.skew import first_per_group
-from skyledger.plans.fill_values import MEANS_TABLE, refresh_means, station_means
+from skyledger.plans.fill_values import refresh_means, station_means, store_means
 from skyledger.runtime import concurrently
 from skyledger.schema import FEED_READINGS
 from skyledger.sources.dated_table import DatedTable
@@ -93,7 +93,7 @@ def load_fact(warehouse: Warehouse, bronze: DataFrame | None = None, row_cap: in
 def rebuild_fact(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace the means and the fact from all of ``bronze``, late reports included, filling from the whole."""
     reports = keyed_reports(bronze)
-    means = warehouse.replace_table(MEANS_TABLE, station_means(repair_readings(with_fact_names(reports))))
+    means = store_means(warehouse, station_means(repair_readings(with_fact_names(reports))))
     filled = fill_gaps(repair_readings(to_staging(reports, clustered=True)), means)
     warehouse.fact.replace_all(filled, shuffle=False)
 
@@ -107,7 +107,7 @@ def merge_lookback(warehouse: Warehouse, bronze: DataFrame, lookback: timedelta
     start = (mark or MARK_FLOOR) - lookback
     incoming = later_than(keyed_reports(bronze), "valid", start)
     filled = fill_gaps(repair_readings(to_staging(incoming, clustered=True)), means)
-    warehouse.fact.replace_groups(filled, ("station", "observation_time"), month_of(start), shuffle=False)
+    warehouse.fact.merge(filled, ("station", "observation_time"), month_of(start), shuffle=False)
     return incoming
 
 
@@ -136,7 +136,7 @@ def apply_revisions(fact: DatedTable, revisions: DataFrame) -> None:
     for (batch_no,) in sorted(revisions.select("batch_no").distinct().collect()):
         batch = revisions.where(F.col("batch_no") == batch_no)
         winners = first_per_group(batch, ["observation_id"], [F.desc("revision_id")])
-        fact.upsert(winners, "observation_id")
+        fact.merge(winners, ["observation_id"])
 
 
 def layout_report(fact: DatedTable) -> DataFrame:
@@ -157,4 +157,4 @@ def _mark_and_means(warehouse: Warehouse) -> list:
 
 def _merge_increment(table: DatedTable, clustered_rows: DataFrame, mark: datetime | None) -> None:
     # An id stands for a time, so rows past the mark can match nothing in the months before it.
-    table.upsert(clustered_rows, "observation_id", since=mark and month_of(mark), shuffle=False)
+    table.merge(clustered_rows, ["observation_id"], since=mark and month_of(mark), shuffle=False)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,25 @@ from skyledger.sources.warehouse import Warehouse
 CALENDAR_START = date(2023, 1, 1)
 
 
+class View(NamedTuple):
+    """A report as SQL over ``{fact}``. A catalog view can only be defined by such text."""
+
+    query: str
+    order: str = ""
+
+    def sql(self) -> str:
+        """The whole statement."""
+        return f"{self.query} {self.order}"
+
+
 def _rounded(statistic: str, decimals: int) -> str:
     # Rounding to 8 decimals first keeps the order of a sum from deciding which way a half goes.
     return f"round(round({statistic}, 8), {decimals})"
 
 
-def _frequencies(column: str) -> str:
-    return f"""
-        SELECT station, {column}, count(*) AS cnt
-        FROM {{fact}}
-        WHERE {column} IS NOT NULL
-        GROUP BY ALL
-        ORDER BY station, cnt DESC, {column}
-    """
+def _frequencies(column: str) -> View:
+    query = f"SELECT station, {column}, count(*) AS cnt FROM {{fact}} WHERE {column} IS NOT NULL GROUP BY ALL"
+    return View(query, order=f"ORDER BY station, cnt DESC, {column}")
 
 
 _CELSIUS = "(air_temperature - 32) / 1.8D"
@@ -49,9 +56,8 @@ _SUMMARY = f"""
     GROUP BY ALL
 """
 
-# A catalog view can only be defined by SQL text, so the reports are written in it.
 VIEWS = {
-    "station_summary": _SUMMARY,
+    "station_summary": View(_SUMMARY),
     "sky_coverage_counts": _frequencies("sky_level_1_coverage"),
     "weather_code_counts": _frequencies("present_weather_code"),
     "wind_direction_counts": _frequencies("wind_direction"),
@@ -60,7 +66,7 @@ VIEWS = {
 
 def report(fact: DataFrame, view: str) -> DataFrame:
     """What one of the :data:`VIEWS` shows for ``fact``."""
-    return fact.sparkSession.sql(VIEWS[view], fact=fact)
+    return fact.sparkSession.sql(VIEWS[view].sql(), fact=fact)
 
 
 def station_dimension(fact: DataFrame) -> DataFrame:
@@ -103,8 +109,8 @@ def derived_tables(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def derived_models(fact: DataFrame) -> dict[str, DataFrame]:
-    """All nine models by name, without storing any."""
-    return derived_tables(fact) | {view: report(fact, view) for view in VIEWS}
+    """All nine models by name, without storing or sorting any."""
+    return derived_tables(fact) | {name: fact.sparkSession.sql(view.query, fact=fact) for name, view in VIEWS.items()}
 
 
 def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFrame]:
@@ -118,7 +124,7 @@ def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFram
         fact = warehouse.name("fact")
     tables = derived_tables(spark.table(fact))
     steps = [partial(warehouse.replace_table, table, rows) for table, rows in tables.items()]
-    steps += [partial(warehouse.replace_view, view, query.format(fact=fact)) for view, query in VIEWS.items()]
+    steps += [partial(warehouse.replace_view, name, view.sql().format(fact=fact)) for name, view in VIEWS.items()]
     concurrently(spark, steps)
     return {model: spark.table(warehouse.name(model)) for model in (*tables, *VIEWS)}
 

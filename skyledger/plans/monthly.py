@@ -11,9 +11,9 @@ from skyledger.plans.declared_constraints import check_models
 from skyledger.plans.raw_checks import missing_cells_by_source
 from skyledger.runtime import concurrently
 from skyledger.sources.datasets import run_months
+from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import MissingMonthError
-from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.raw_files import read_raw
 from skyledger.sources.warehouse import Warehouse
 
@@ -51,9 +51,8 @@ def validate_raw(warehouse: Warehouse, raw_dir: str, months: Sequence[date]) ->
     findings = missing_cells_by_source(read_raw(warehouse.spark, raw_dir, months))
     table = warehouse.dated_table("raw_findings", Layout(findings.schema))
     table.replace_partitions(findings, months, shuffle=False)
-    absent = sorted(set(months) - set(run_months(table.read(months))))
-    if absent:
-        raise MissingMonthError(f"{raw_dir} has no reports for {', '.join(f'{month:%Y-%m}' for month in absent)}")
+    if absent := set(months) - set(run_months(table.read(months))):
+        raise MissingMonthError(raw_dir, absent)
 
 
 def raw_to_warehouse(
@@ -72,13 +71,16 @@ def raw_to_warehouse(
     if months := unfinished(warehouse, months):
         validate_raw(warehouse, raw_dir, months)
         bronze.clean_months(spark, raw_dir, bronze_dir, months, as_of)
-        warehouse.bronze.replace_partitions(bronze.bronze_folders(spark, bronze_dir).read(months), months)
+        warehouse.bronze.replace_partitions(bronze.read_cleaned(spark, bronze_dir, months), months)
         loaded = warehouse.bronze.read(months)
         quality = bronze.quality_report(loaded, months)
         findings = warehouse.dated_table("bronze_quality", Layout(quality.schema))
         concurrently(
             spark,
-            [lambda: findings.replace_partitions(quality, shuffle=False), lambda: load_months(warehouse, loaded, months)],
+            [
+                lambda: findings.replace_partitions(quality, shuffle=False),
+                lambda: load_months(warehouse, loaded, months),
+            ],
         )
     return models.publish(warehouse)
 

@@ -41,7 +41,10 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Da
     return (
         monthly.withColumn("period", F.explode(periods))
         .groupBy("period", "column_name")
-        .agg(F.sum("present").alias("present"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+        .agg(
+            F.sum("present").alias("present"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
 
 
@@ -63,7 +66,9 @@ def frequent_texts(bronze: DataFrame, column: str = "wxcodes", min_share: float
     )
 
 
-def station_quantiles(bronze: DataFrame, measures: Sequence[str] = ("tmpf", "dwpf", "sknt", "mslp", "vsby")) -> DataFrame:
+def station_quantiles(
+    bronze: DataFrame, measures: Sequence[str] = ("tmpf", "dwpf", "sknt", "mslp", "vsby")
+) -> DataFrame:
     """Each station's estimated median and 5th and 95th percentile of ``measures``, from mergeable sketches."""
     statistics = {
         "n": F.count,

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, micros, micros_between, minutes_between, period_number
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.series import gaps, surround_gaps
-from skyledger.operators.skew import broadcast_if_small, expand_copies
-from skyledger.runtime import materialize
+from skyledger.operators.skew import lookup_table
 
 
 def outages(bronze: DataFrame, longer_than: timedelta = timedelta(hours=3)) -> DataFrame:
@@ -49,26 +48,21 @@ def spikes(
     suspects = _suspect_hours(readings, measure, max_jump, hours, min_context)
     members = suspects.withColumn("hour", F.explode(F.sequence(F.col("centre") - hours, F.col("centre") + hours)))
 
-    own_time = F.when(F.col("hour") == F.col("centre"), F.col("valid")).alias("valid")
-    tallies = (
-        readings.join(broadcast_if_small(materialize(members)), ["station", "hour"])
-        .groupBy("station", "centre", "context_size", measure, own_time)
-        .agg(F.count("*").alias("copies"))
-    )
-    context = Window.partitionBy("station", "centre")
-    so_far = context.orderBy(measure).rowsBetween(Window.unboundedPreceding, 0)
+    contexts = readings.join(lookup_table(members), ["station", "hour"])
+    tallies = contexts.groupBy("station", "centre", "context_size", measure).count()
+    ranked = tallies.withColumn("rank", F.sum("count").over(Window.partitionBy("station", "centre").orderBy(measure)))
 
     def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("rank") >= F.floor(place), F.col(measure))).over(context)
+        return F.min(F.when(F.col("rank") >= F.floor(place), F.col(measure)))
 
     size = F.col("context_size")
-    flagged = (
-        tallies.withColumn("rank", F.sum("copies").over(so_far))
-        .withColumn("context_median", (value_at((size + 1) / 2) + value_at(size / 2 + 1)) / 2)
-        .where(F.col("valid").isNotNull() & (F.abs(F.col(measure) - F.col("context_median")) > max_jump))
-        .select("station", "valid", measure, "context_median", "context_size", "copies")
+    median = (value_at((size + 1) / 2) + value_at(size / 2 + 1)) / 2
+    medians = ranked.groupBy("station", "centre", "context_size").agg(median.alias("context_median"))
+    return (
+        readings.join(lookup_table(medians.withColumnRenamed("centre", "hour")), ["station", "hour"])
+        .where(F.abs(F.col(measure) - F.col("context_median")) > max_jump)
+        .select("station", "valid", measure, "context_median", "context_size")
     )
-    return expand_copies(flagged, "copies").drop("copy")
 
 
 def _suspect_hours(readings: DataFrame, measure: str, max_jump: float, hours: int, min_context: int) -> DataFrame:

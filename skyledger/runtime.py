@@ -1,10 +1,11 @@
 """The session, its shared scratch space, and small helpers for running jobs on it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -26,8 +28,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Monthly loads repeat a few wide plans; these keep the cost of building and compiling them low.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "skyledger", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -92,14 +100,21 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the caller's own values back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, list trees with two tasks per core. Spark's default is a task per station folder."""
+    tasks = spark.conf.get(LISTING_SETTING, None) or str(2 * spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {LISTING_SETTING: tasks})

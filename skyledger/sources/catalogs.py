@@ -36,7 +36,7 @@ def catalog_snapshots(catalogs: DataFrame) -> DataFrame:
 def snapshot_stations(snapshots: DataFrame) -> DataFrame:
     """One row per feature whose id is non-empty text, with its ``position``, ``name``, ``lon`` and ``lat``."""
     others = [name for name in snapshots.columns if name != "features"]
-    features = snapshots.select(*others, F.posexplode("features").alias("position", "feature"))
+    features = snapshots.select(*others, F.posexplode_outer("features").alias("position", "feature"))
     sid = F.try_variant_get("feature", "$.properties.sid", "variant")
     return features.select(
         *others,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.csv_text import split_cells
-from skyledger.operators.skew import MAX_GROUP_ROWS, number_crowded_rows, split_crowded
+from skyledger.operators.skew import number_crowded_rows, split_crowded
+from skyledger.runtime import batched_listing
 from skyledger.schema import RAW_COLUMNS
 
 ROWS_PER_FILE = 100_000
@@ -54,8 +55,9 @@ def parse_documents(documents: DataFrame, lines: Column, keep: Sequence[str]) ->
             F.map_from_arrays(unknown, F.transform(unknown, place)).alias("extra_places"),
         )
     )
+    # The inner form of the explode would add a filter that splits every document twice more.
     records = (
-        bound.select(*keep, "places", "extra_places", F.posexplode("lines").alias("number", "line"))
+        bound.select(*keep, "places", "extra_places", F.posexplode_outer("lines").alias("number", "line"))
         .where(F.col("number") > 0)
         .withColumn("cells", split_cells(F.col("line")))
     )
@@ -67,17 +69,12 @@ def parse_documents(documents: DataFrame, lines: Column, keep: Sequence[str]) ->
     )
 
 
-def gather_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    rows_per_file: int = ROWS_PER_FILE,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+def gather_chunks(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Shuffle rows so that :func:`chunk_writer` fills all files of a group but one.
 
     A group that fits a task goes to one. A larger group is dealt out to many tasks in whole files.
     """
-    ordinary, crowded = split_crowded(rows, keys, max_group_rows)
+    ordinary, crowded = split_crowded(rows, keys)
     chunked = ordinary.withColumn("chunk", F.lit(0).cast("long"))
     if crowded is not None:
         others = [name for name in rows.columns if name not in keys]
@@ -95,4 +92,5 @@ def chunk_writer(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS
 def read_chunks(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read back ``folders`` that :func:`chunk_writer` wrote under ``root``. Another header is an error."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.option("basePath", root).csv(list(folders))
+    with batched_listing(spark):
+        return reader.option("basePath", root).csv(list(folders))

@@ -8,15 +8,17 @@ A table has one writer at a time; other readers use ``spark.read.parquet`` or th
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import splittable
-from skyledger.runtime import concurrently, literal_table
+from skyledger.operators.skew import BroadcastCheck, splittable
+from skyledger.runtime import batched_listing, concurrently, literal_table
 from skyledger.sources.filesystem import FileSystem
 
 Partition = date | None
@@ -37,6 +39,7 @@ class Layout:
     partition: str = "run_month"
     folders: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    unique_key: str | None = None
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they fill few files, while a large month or station spans many tasks."""
@@ -57,6 +60,7 @@ class DatedTable:
         self.path = self._files.qualified(path)
         self.layout = layout
         self.name = name
+        self._schema = layout.schema.toNullable()
         self._new = f"{self.path}/_staged/new"
         self._kept = f"{self.path}/_staged/kept"
         self._pending = f"{self._new}/_pending"
@@ -87,7 +91,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add ``rows``."""
-        self._stage(rows, shuffle)
+        self._stage(self._arrange(rows, shuffle))
         self._commit(rewrite=[])
 
     def replace_partitions(
@@ -101,7 +105,7 @@ class DatedTable:
 
         The rows may come from the table itself. A change that must not be repeated can carry a ``label``.
         """
-        self._stage(rows, shuffle)
+        self._stage(self._arrange(rows, shuffle))
         replaced = {*partitions, *self._partitions_in(self._new)}
         self._commit(rewrite=[day for day in self.partitions() if day in replaced], label=label)
 
@@ -109,47 +113,48 @@ class DatedTable:
         """Make ``rows`` the whole content of the table."""
         self.replace_partitions(rows, self.partitions(), shuffle)
 
-    def upsert(self, rows: DataFrame, key: str, since: date | None = None, shuffle: bool = True) -> None:
-        """Insert ``rows``, each in place of the stored row with the same unique ``key`` if there is one.
+    def merge(self, rows: DataFrame, on: Sequence[str], since: date | None = None, shuffle: bool = True) -> None:
+        """Insert ``rows`` in place of all stored rows that equal one of them in the columns ``on``.
 
         Only partitions that lose a row are rewritten. ``since`` promises that no earlier one holds a match.
         """
-        self._stage(rows, shuffle)
-        self._displace(self._read(self._new).select(key), since)
-
-    def replace_groups(
-        self, rows: DataFrame, keys: Sequence[str], since: date | None = None, shuffle: bool = True
-    ) -> None:
-        """Like :meth:`upsert` for ``keys`` that may repeat: new groups replace stored groups as a whole."""
-        self._stage(rows, shuffle)
-        self._displace(splittable(self._read(self._new).select(*keys).distinct()), since)
+        few_keys = BroadcastCheck(self._arrange(rows, shuffle), on)
+        self._stage(few_keys.rows)
+        matched = []
+        if candidates := self.partitions(since):
+            keys = self._read(self._new).select(*on)
+            if list(on) != [self.layout.unique_key]:
+                keys = splittable(keys.distinct())
+            matches = self.read(candidates).join(keys, list(on))
+            matched = [day for (day,) in matches.select(self.layout.partition).distinct().collect()]
+        if matched:
+            # A broadcast leaves the kept rows clustered as they were stored; a shuffled join does not.
+            small = few_keys.passed()
+            kept = self.read(matched).join(F.broadcast(keys) if small else keys, list(on), "left_anti")
+            self._write(self._arrange(kept, shuffle=not small), self._kept)
+        self._commit(rewrite=matched, with_kept=bool(matched))
 
     def register(self) -> None:
         """Make the table and its current partitions known to the session catalog under its name."""
         if self.name:
             levels = ", ".join((self.layout.partition, *self.layout.folders))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema.toNullable().toDDL()}) "
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
                 f"USING parquet PARTITIONED BY ({levels}) LOCATION {{path}}",
                 path=self.path,
             )
             if self._files.exists(self.path):
                 self.spark.catalog.recoverPartitions(self.name)
 
-    def _stage(self, rows: DataFrame, shuffle: bool) -> None:
-        self._publish()
-        rows = rows.selectExpr(*self.layout.schema.names)
-        self._write(self.layout.distribute(rows) if shuffle else rows, self._new)
+    def _arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
+        if absent := set(self._schema.names) - set(rows.columns):
+            raise ValueError(f"Rows for {self.path} lack the columns {sorted(absent)}")
+        rows = rows.to(self._schema)
+        return self.layout.distribute(rows) if shuffle else rows
 
-    def _displace(self, keys: DataFrame, since: date | None) -> None:
-        """Commit the staged rows in place of the stored rows that have one of the different ``keys``."""
-        matched = []
-        if candidates := self.partitions(since):
-            matches = self.read(candidates).join(keys, keys.columns)
-            matched = [day for (day,) in matches.select(self.layout.partition).distinct().collect()]
-        if matched:
-            self._write(self.read(matched).join(keys, keys.columns, "left_anti"), self._kept)
-        self._commit(rewrite=matched, with_kept=bool(matched))
+    def _stage(self, rows: DataFrame) -> None:
+        self._publish()
+        self._write(rows, self._new)
 
     def _commit(self, rewrite: list[Partition], with_kept: bool = False, label: str | None = None) -> None:
         """Record that the staged change is complete. From here on it takes effect, even after a stop."""
@@ -158,26 +163,30 @@ class DatedTable:
         self._publish()
 
     def _publish(self) -> None:
-        """Apply the committed change, if there is one: rewrite some partitions and add files to others."""
+        """Apply the committed change, if there is one.
+
+        Partitions that lose rows are overwritten with their new rows. All other files are then only moved in,
+        so the bulk of a change is written once.
+        """
         if not self._files.exists(self._pending):
             return
         change = json.loads(self._files.read_text(self._pending))
-        rewrites = (partial(self._rewrite, folder, change["with_kept"]) for folder in change["rewrite"])
-        concurrently(self.spark, rewrites)
+        if change["rewrite"] and not self._files.exists(f"{self._new}/_rewritten"):
+            concurrently(self.spark, (partial(self._rewrite, folder) for folder in change["rewrite"]))
+            self._files.create_text(f"{self._new}/_rewritten")
         for folder in self._files.names(self._new):
             if folder not in change["rewrite"]:
                 self._files.move(f"{self._new}/{folder}", f"{self.path}/{folder}")
+        if change["with_kept"]:
+            self._files.move(self._kept, self.path)
         self._files.create_text(f"{self.path}/_SUCCESS")
         if change["label"]:
             self._files.create_text(f"{self.path}/_applied/{change['label']}")
         self.register()
         self._files.move(self._pending, f"{self._new}/_published")
 
-    def _rewrite(self, folder: str, with_kept: bool) -> None:
-        partition = [self._partition(folder)]
-        rows = self._read(self._new, partition)
-        if with_kept:
-            rows = self.layout.distribute(rows.union(self._read(self._kept, partition)))
+    def _rewrite(self, folder: str) -> None:
+        rows = self._read(self._new, [self._partition(folder)])
         self._write(rows.drop(self.layout.partition), f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -192,9 +201,10 @@ class DatedTable:
         wanted = set(present if partitions is None else partitions)
         paths = [f"{root}/{self._folder(day)}" for day in present if day in wanted]
         if not paths:
-            return literal_table(self.spark, [], self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", root)
-        return reader.parquet(*paths).selectExpr(*self.layout.schema.names)
+            return literal_table(self.spark, [], self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", root)
+        with batched_listing(self.spark) if self.layout.folders else nullcontext():
+            return reader.parquet(*paths).to(self._schema)
 
     def _partitions_in(self, root: str) -> list[Partition]:
         return [self._partition(folder) for folder in self._files.names(root)]

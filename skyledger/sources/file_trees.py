@@ -1,6 +1,6 @@
 """Folders of files as DataFrames with one row per file, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -28,6 +28,9 @@ NETWORK_PATTERN = r"(?:(?:\A|/)network=|\A(?![0-9]+/|[^/]*=))([^/]+)/"
 class MissingMonthError(LookupError):
     """A month that a job was asked to process has no input at all."""
 
+    def __init__(self, location: str, months: Iterable[date]):
+        super().__init__(f"{location} has nothing for {', '.join(f'{month:%Y-%m}' for month in sorted(months))}")
+
 
 def find_month(spark: SparkSession, root: str, month: date) -> list[str]:
     """The patterns of the folders under ``root`` that belong to ``month``."""
@@ -49,7 +52,7 @@ def read_files(
         if listing is not None:
             listings.append(listing.withColumn("run_month", F.lit(month)))
         elif must_exist:
-            raise MissingMonthError(f"{root} has no files for {month:%Y-%m}")
+            raise MissingMonthError(root, [month])
     prefix = _without_scheme(F.lit(FileSystem(spark, root).qualified(root)))
     path = F.substr(_without_scheme(F.col("path")), F.length(prefix) + 2)
     network = F.regexp_extract(path, NETWORK_PATTERN, 1)

@@ -39,8 +39,9 @@ class FileSystem:
     def fingerprint(self, folder: str) -> str:
         """A digest of the paths in a folder. Spark never reuses a file name, so every write changes it."""
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
-        self._jvm.java.util.Arrays.sort(paths)
-        return hashlib.sha256(self._jvm.java.util.Arrays.toString(paths).encode()).hexdigest()[:32]
+        # As one text, the listing takes one call into the JVM instead of several for each file.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return hashlib.sha256(repr(sorted(listing.strip("{}").split(","))).encode()).hexdigest()[:32]
 
     def matches(self, pattern: str) -> bool:
         """Whether anything matches the glob ``pattern``."""

@@ -32,7 +32,7 @@ def read_raw(spark: SparkSession, location: str, months: Sequence[date]) -> Data
     for month in months:
         folders = find_month(spark, location, month)
         if not folders:
-            raise MissingMonthError(f"{location} has no folder for {month:%Y-%m}")
+            raise MissingMonthError(location, [month])
         reader = spark.read.schema(StructType(text_fields(*RAW_COLUMNS))).option("recursiveFileLookup", True)
         scan = reader.parquet(*folders, pathGlobFilter="*.parquet")
         scans.append(scan.select(*RAW_COLUMNS, "_metadata.file_path", F.lit(month)))

@@ -1,19 +1,23 @@
 """The tables of one warehouse: bronze, staging, the fact, and the models derived from it."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.runtime import scratch_folder, store
 from skyledger.schema import BRONZE_SCHEMA, FACT_SCHEMA
-from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.filesystem import FileSystem
 
 BRONZE_TABLE_LAYOUT = Layout(BRONZE_SCHEMA)
 
 # The id is the last clustering column so that even one station's single minute can span several files.
 FACT_LAYOUT = Layout(
-    FACT_SCHEMA, partition="partition_date", cluster_by=("station", "observation_time", "observation_id")
+    FACT_SCHEMA,
+    partition="partition_date",
+    cluster_by=("station", "observation_time", "observation_id"),
+    unique_key="observation_id",
 )
 
 
@@ -32,6 +36,9 @@ class Warehouse:
         self.database = database
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=self.location)
+            registered = unquote(spark.catalog.getDatabase(database).locationUri)
+            if registered != self.location:
+                raise ValueError(f"The database {database} already names the tables in {registered}")
         self.bronze = self.dated_table("bronze", BRONZE_TABLE_LAYOUT)
         self.staging = self.dated_table("staging", FACT_LAYOUT)
         self.fact = self.dated_table("fact", FACT_LAYOUT)

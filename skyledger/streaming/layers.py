@@ -65,6 +65,6 @@ def merge_revisions(revisions: DataFrame, fact: DataFrame, output_dir: str, ever
         revised = table.read().where(F.col("batch_no").isNotNull())
         stored = revised.select(F.col("observation_id").alias("stored_id"), version.alias("stored_version"))
         superseded = (F.col("stored_id") == F.col("observation_id")) & (F.col("stored_version") >= version)
-        table.upsert(winners.join(stored, superseded, "left_anti"), "observation_id")
+        table.merge(winners.join(stored, superseded, "left_anti"), ["observation_id"])
 
     return StreamJob(start(spark, revisions.writeStream.foreachBatch(merge), output_dir, every), table.read)

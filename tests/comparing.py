@@ -30,9 +30,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if ours != theirs:
-            differences = {
-                name: (one, other) for name, one, other in zip(actual.column_names, ours, theirs) if not _same(one, other)
-            }
+            cells = zip(actual.column_names, ours, theirs)
+            differences = {name: (one, other) for name, one, other in cells if not _same(one, other)}
             assert not differences, f"{differences} in {ours}"
 
 
