@@ -17,9 +17,14 @@ CEILING_PATTERN = r"(?i)\A *(?:BKN|OVC|VV) *\z"
 FLIGHT_CATEGORIES = ("lifr", "ifr", "mvfr", "vfr", "unknown")
 
 
-def celsius(fahrenheit: Column) -> Column:
+def celsius(degrees: Column) -> Column:
     """Degrees Fahrenheit as degrees Celsius."""
-    return (fahrenheit - 32) / 1.8
+    return (degrees - 32) / 1.8
+
+
+def fahrenheit(degrees: Column) -> Column:
+    """Degrees Celsius as degrees Fahrenheit."""
+    return degrees * 1.8 + 32
 
 
 def compass_direction(degrees: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, midnight, period_number, period_start
-from skyledger.learning.holdout import Holdout, feature_vector, linear_score, newest_month, reported, within
+from skyledger.learning.holdout import Holdout, feature_vector, linear_score, newest_month, within
 from skyledger.operators.imputation import keyed_reports
 from skyledger.runtime import materialize_counting
 
@@ -21,7 +21,10 @@ def real_change(earlier: str, later: str) -> Column:
 
 
 def hourly_history(bronze: DataFrame, lead_hours: int) -> DataFrame:
-    """Each station's median temperature per hour, what was known by then, and the ``actual`` one later on."""
+    """Each station's median temperature per hour, what was known by then, and the ``actual`` one later on.
+
+    The window sees one row per hour, so the calendar bounds it however many reports a station sends.
+    """
     hours = (
         keyed_reports(bronze)
         .where(F.col("tmpf").isNotNull())
@@ -80,4 +83,4 @@ def learn_forecast(bronze: DataFrame, lead_hours: int = 3) -> Holdout:
         F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("model_mae"),
         F.avg(F.abs(F.col("actual") - F.col("tmpf"))).alias("baseline_mae"),
     )
-    return reported("Temperature forecast", predictions, errors.first().asDict())
+    return Holdout(predictions, errors.first().asDict())

@@ -1,7 +1,7 @@
 """What the models share: the held-out month, safe inputs, and the report of their error."""
 
+import json
 import logging
-from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.filesystem import FileSystem
+
 LOG = logging.getLogger(__name__)
 
 
@@ -20,6 +22,12 @@ class Holdout(NamedTuple):
     predictions: DataFrame
     metrics: dict[str, float | None]
 
+    def report(self, folder: str) -> None:
+        """Log the metrics and keep them as ``metrics.json`` in the new ``folder``."""
+        path, text = f"{folder}/metrics.json", json.dumps(self.metrics)
+        FileSystem(self.predictions.sparkSession, folder).create_text(path, text)
+        LOG.info("Held-out metrics in %s: %s", path, text)
+
 
 def newest_month(bronze: DataFrame) -> date:
     """The run month to hold out; any month will do if there are no reports."""
@@ -41,9 +49,3 @@ def linear_score(features: list[Column], model: LinearRegressionModel | Logistic
     """A fitted linear model as a plain expression, which runs inside generated code."""
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
-
-
-def reported(model: str, predictions: DataFrame, metrics: Mapping[str, float | None]) -> Holdout:
-    """Log the held-out ``metrics`` and return them with the predictions."""
-    LOG.info("%s on the held-out month: %s", model, dict(metrics))
-    return Holdout(predictions, dict(metrics))

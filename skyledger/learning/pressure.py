@@ -8,7 +8,7 @@ station lies, and that line is what the model learns for each station.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.learning.holdout import Holdout, newest_month, reported, within
+from skyledger.learning.holdout import Holdout, newest_month, within
 from skyledger.learning.station_lines import fit_station_lines, on_line
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.skew import lookup_table
@@ -56,4 +56,4 @@ def learn_pressure(bronze: DataFrame) -> Holdout:
         error(F.col("predicted_mslp")).alias("model_rmse"),
         error(F.coalesce("mean", F.lit(overall_mean))).alias("baseline_rmse"),
     )
-    return reported("Sea-level pressure", predictions, errors.first().asDict())
+    return Holdout(predictions, errors.first().asDict())

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.learning.holdout import Holdout, feature_vector, linear_score, newest_month, reported, within
+from skyledger.learning.holdout import Holdout, feature_vector, linear_score, newest_month, within
 from skyledger.operators.imputation import keyed_reports
 from skyledger.runtime import materialize_counting
 
@@ -67,7 +67,7 @@ def learn_low_visibility(bronze: DataFrame) -> Holdout:
         model = regression.fit(patterns.select(feature_vector(features), "label", "count"))
         probability = 1 / (1 + F.exp(-linear_score(features, model)))
     predictions = reports.where(held_out).select("station", "valid", "is_low", probability.alias("probability"))
-    return reported("Low visibility", predictions, {"area_under_roc": area_under_roc(predictions)})
+    return Holdout(predictions, {"area_under_roc": area_under_roc(predictions)})
 
 
 def area_under_roc(predictions: DataFrame) -> float | None:

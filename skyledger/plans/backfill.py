@@ -20,7 +20,6 @@ from skyledger.runtime import concurrently
 from skyledger.schema import RUN_MONTH
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
-from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.warehouse import Warehouse
 
 LOG_LAYOUT = Layout(
@@ -68,7 +67,7 @@ class MonthLoad:
 
     def _recall_opening_marks(self) -> Marks:
         """The marks before the first attempt at this month, which a restart can no longer see."""
-        files = FileSystem(self.warehouse.spark, self.warehouse.location)
+        files = self.warehouse.files
         path = f"{self.warehouse.path('load_starts')}/{self.month}.json"
         files.create_text(path, json.dumps(self.marks._asdict(), default=datetime.isoformat))
         recorded = json.loads(files.read_text(path))

@@ -15,8 +15,8 @@ from skyledger.operators.constraints import (
     relationship,
     unique,
 )
-from skyledger.runtime import store
 from skyledger.schema import COVERAGES, DIRECTIONS, SKY_COVERAGE_CODES
+from skyledger.sources.warehouse import Warehouse
 
 KEYS = {
     "staging": "observation_id",
@@ -70,8 +70,8 @@ CONSTRAINTS = (
 )
 
 
-def check_models(models: Mapping[str, DataFrame], report_dir: str) -> DataFrame:
-    """Store the report on all :data:`CONSTRAINTS`; then raise if one of severity ``error`` has failed."""
-    report = store(evaluate(CONSTRAINTS, models), report_dir)
+def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Store ``constraint_report`` on all :data:`CONSTRAINTS`; then raise if one of severity ``error`` has failed."""
+    report = warehouse.replace_table("constraint_report", evaluate(CONSTRAINTS, models))
     enforce(report)
     return report

@@ -17,6 +17,7 @@ from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import find_month
+from skyledger.sources.filesystem import NO_SIDECAR_FILES
 
 LANDING_FOLDERS = ("run_month", "network", "file_station")
 LANDING_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fields("network", "file_station")])
@@ -142,15 +143,18 @@ def land_feed(
     landing_dir: str,
     failures_dir: str,
     networks: Sequence[str] | None = None,
+    by_station: bool = True,
 ) -> DataFrame:
     """Land each listed station's months as CSV, in one folder per month. Returns the failed requests.
 
-    A rerun replaces the files of the stations that answer. One that fails keeps what it had landed before.
+    ``by_station`` gives each network and station a folder within it. A rerun then replaces only the stations
+    that answer, and one that fails keeps what it had landed before. Otherwise a rerun replaces the month.
     """
     requests = planned_requests(feed, months, networks)
     attempts = feed.attempts(requests)
     # Choosing the latest answer has already brought each station's month to one task.
-    writer = chunk_writer(answered_reports(attempts), LANDING_FOLDERS)
+    reports = answered_reports(attempts).to(LANDING_SCHEMA)
+    writer = chunk_writer(reports, LANDING_FOLDERS if by_station else ["run_month"])
     _, failures = concurrently(
         spark,
         [
@@ -190,7 +194,7 @@ def extract_to_raw(
     landed = read_landed(spark, landing_dir, months, networks)
     dated = landed.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
     writer = dated.write.mode("overwrite").partitionBy(*RAW_TREE_FOLDERS)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(raw_dir)
+    writer.options(partitionOverwriteMode="dynamic", **NO_SIDECAR_FILES).parquet(raw_dir)
     with batched_listing(spark):
         return spark.read.schema(RAW_TREE_SCHEMA).parquet(raw_dir), failures
 

@@ -9,7 +9,7 @@ from skyledger.operators.imputation import mean_name, measure_means
 from skyledger.operators.skew import lookup_table
 from skyledger.runtime import concurrently
 from skyledger.schema import MEASURES
-from skyledger.sources.filesystem import FileSystem, store_once
+from skyledger.sources.filesystem import store_once
 from skyledger.sources.warehouse import Warehouse
 
 MEANS_TABLE = "station_means"
@@ -36,32 +36,34 @@ def measure_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("station").agg(*totals)
 
 
-def store_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:
-    """Replace the stored means, and return them ready to be joined to reports."""
-    return lookup_table(means, save=partial(warehouse.replace_table, MEANS_TABLE))
-
-
-def refresh_means(warehouse: Warehouse, min_cached_bytes: int = MIN_CACHED_MONTH_BYTES) -> DataFrame:
-    """Store the means of the fact as it is now.
+def current_means(warehouse: Warehouse) -> DataFrame:
+    """The :func:`station_means` of the warehouse's fact as it is now.
 
     The totals of each large month are kept under a fingerprint of its files. So a monthly load reads only
     the months that changed since the last one, however long the history is.
     """
-    spark, fact = warehouse.spark, warehouse.fact
-    files = FileSystem(spark, warehouse.location)
-    months = fact.partitions()
+    spark, fact, files = warehouse.spark, warehouse.fact, warehouse.files
+    folders = {month: fact.partition_path(month) for month in fact.partitions()}
     caches = {
-        month: f"{warehouse.path('station_totals')}/{month}_{files.fingerprint(fact.partition_path(month))}"
-        for month in months
-        if files.size(fact.partition_path(month)) >= min_cached_bytes
+        month: f"{warehouse.path('station_totals')}/{month}_{files.fingerprint(folder)}"
+        for month, folder in folders.items()
+        if files.size(folder) >= MIN_CACHED_MONTH_BYTES
     }
     if not caches:
-        return store_means(warehouse, station_means(fact.read()))
+        return station_means(fact.read())
 
-    concurrently(
-        spark, (partial(store_once, measure_totals(fact.read([month])), path) for month, path in caches.items())
-    )
-    small = measure_totals(fact.read(month for month in months if month not in caches))
+    concurrently(spark, (partial(store_once, measure_totals(fact.read([month])), caches[month]) for month in caches))
+    small = measure_totals(fact.read(folders.keys() - caches.keys()))
     totals = small.union(spark.read.schema(small.schema).parquet(*caches.values()))
     means = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {mean_name(name)}") for name in MEASURES)
-    return store_means(warehouse, as_means_table(totals.groupBy("station").agg(*means)))
+    return as_means_table(totals.groupBy("station").agg(*means))
+
+
+def store_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:
+    """Replace the stored means, and return them ready to be joined to reports."""
+    return lookup_table(means, save=partial(warehouse.replace_table, MEANS_TABLE))
+
+
+def refresh_means(warehouse: Warehouse) -> DataFrame:
+    """Store the :func:`current_means`. A load does this before it changes the fact."""
+    return store_means(warehouse, current_means(warehouse))

@@ -23,6 +23,7 @@ from skyledger.sources.csv_files import (
 )
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import find_month, read_text_files
+from skyledger.sources.raw_files import FILE_FINDINGS_LAYOUT
 
 # A file can be named for another month than that of the run that landed it. The run month is the top level,
 # so that converting a resent file never replaces what an earlier run filed for the same station and month.
@@ -31,7 +32,6 @@ ROUTED_LAYOUT = Layout(
     folders=("file_year", "file_month", "file_station"),
 )
 COMPACTED_LAYOUT = Layout(StructType([RUN_MONTH, *text_fields(*PARSED_COLUMNS)]))
-FILE_FINDINGS_LAYOUT = Layout(StructType([*text_fields("path"), RUN_MONTH, *text_fields("reason")]))
 EXPORT_SCHEMA = StructType([*text_fields(*RAW_COLUMNS), RUN_MONTH, *text_fields("file_station")])
 
 

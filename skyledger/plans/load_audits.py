@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, from_micros, instant, minutes_between, period_number, utc_month
@@ -12,7 +12,7 @@ from skyledger.operators.imputation import keyed_reports, repair_readings
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.reshape import aggregate_each
 from skyledger.plans.loads import MARK_FLOOR, later_than, latest_time
-from skyledger.schema import MEASURES
+from skyledger.schema import FACT_NAMES, MEASURES
 from skyledger.sources.catalogs import listed_stations
 
 FATES = ("no_time", "late", "no_station", "fact")
@@ -86,6 +86,26 @@ def preview_fills(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def compare_fill_methods(bronze: DataFrame, fact: DataFrame, reading: str = "tmpf") -> DataFrame:
+    """Each station's mean absolute error when known hourly values are hidden one at a time and filled.
+
+    The stored mean, the hour before, and the midpoint of both neighbouring hours are judged on the same
+    ``hours``: those with both neighbours.
+    """
+    hourly = (
+        keyed_reports(bronze)
+        .groupBy("station", period_number("valid", HOUR).alias("hour"))
+        .agg(F.avg(reading).alias("value"))
+    )
+    along = Window.partitionBy("station").orderBy("hour")
+    before, after = (F.max("value").over(along.rangeBetween(step, step)) for step in (-1, 1))
+    trials = hourly.withColumns({"before": before, "after": after}).dropna()
+    means = fact.groupBy("station").agg(F.avg(FACT_NAMES[reading]).alias("mean"))
+    fills = {"mean": F.col("mean"), "carried": F.col("before"), "interpolated": (F.col("before") + F.col("after")) / 2}
+    errors = (F.avg(F.abs(fill - F.col("value"))).alias(f"{name}_error") for name, fill in fills.items())
+    return trials.join(means, "station", "left").groupBy("station").agg(F.count("*").alias("hours"), *errors)
+
+
 def drift_from_means(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Whether each station's monthly mean of a measure lies over two deviations from its stored mean."""
     readings = with_fact_names(bronze.where(F.col("station").isNotNull()), keep=["run_month"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import days_through, is_weekend, sunday_week, utc_date
-from skyledger.plans.fill_values import MEANS_TABLE, station_means
+from skyledger.plans.fill_values import MEANS_TABLE, current_means, station_means
 from skyledger.runtime import concurrently, literal_table
 from skyledger.schema import SKY_COVERAGE_CODES
 from skyledger.sources.warehouse import Warehouse
@@ -97,10 +97,10 @@ def date_dimension(fact: DataFrame, start: date = CALENDAR_START) -> DataFrame:
     )
 
 
-def derived_tables(fact: DataFrame) -> dict[str, DataFrame]:
-    """The models that are stored, by name."""
+def derived_tables(fact: DataFrame, means: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The models that are stored, by name. ``means`` spares the scan for them if they are already known."""
     return {
-        MEANS_TABLE: station_means(fact),
+        MEANS_TABLE: station_means(fact) if means is None else means,
         "dim_station": station_dimension(fact),
         "dim_weather_code": weather_code_dimension(fact),
         "dim_sky_coverage": sky_coverage_dimension(fact.sparkSession),
@@ -119,10 +119,11 @@ def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFram
     The models are built on the warehouse's own fact, or on the catalog table that ``fact`` names.
     """
     spark = warehouse.spark
+    means = None
     if fact is None:
         warehouse.fact.register()
-        fact = warehouse.name("fact")
-    tables = derived_tables(spark.table(fact))
+        fact, means = warehouse.name("fact"), current_means(warehouse)
+    tables = derived_tables(spark.table(fact), means)
     steps = [partial(warehouse.replace_table, table, rows) for table, rows in tables.items()]
     steps += [partial(warehouse.replace_view, name, view.sql().format(fact=fact)) for name, view in VIEWS.items()]
     concurrently(spark, steps)

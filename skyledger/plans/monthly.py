@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import bronze, extract, landing, models
 from skyledger.plans.backfill import load_months, unfinished
 from skyledger.plans.declared_constraints import check_models
-from skyledger.plans.raw_checks import missing_cells_by_source
+from skyledger.plans.raw_checks import missing_cells_by_source, validate_folder
 from skyledger.runtime import concurrently
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import MissingMonthError
-from skyledger.sources.raw_files import read_raw
+from skyledger.sources.raw_files import is_tree, read_raw
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def feed_to_bronze_table(
     stored output of the one before, so after a stop it can be called on its own.
     """
     landing_dir, raw_dir, bronze_dir = (f"{work_dir}/{layer}" for layer in ("landing", "raw", "bronze"))
-    failures = extract.land_feed(spark, feed, months, landing_dir, f"{work_dir}/failures", networks)
+    failures = extract.land_feed(spark, feed, months, landing_dir, f"{work_dir}/failures", networks, by_station=False)
     landed_months = compact_landed(spark, landing_dir, raw_dir, months)
     bronze.clean_months(spark, raw_dir, bronze_dir, landed_months, as_of)
     bronze.append_months(spark, bronze_dir, table, landed_months)
@@ -47,11 +48,16 @@ def feed_to_bronze_table(
 
 
 def validate_raw(warehouse: Warehouse, raw_dir: str, months: Sequence[date]) -> None:
-    """Keep the missing cells of each raw file in the table ``raw_findings``. A month without rows raises."""
-    findings = missing_cells_by_source(read_raw(warehouse.spark, raw_dir, months))
-    table = warehouse.dated_table("raw_findings", Layout(findings.schema))
-    table.replace_partitions(findings, months, shuffle=False)
-    if absent := set(months) - set(run_months(table.read(months))):
+    """Keep each raw file's missing cells in ``raw_findings``. A month without any rows is an error.
+
+    The files of a tree are first opened one by one, so that ``raw_file_findings`` names any that is broken.
+    """
+    spark = warehouse.spark
+    if is_tree(spark, raw_dir):
+        _keep_findings(warehouse, "raw_file_findings", validate_folder(spark, raw_dir, months), months)
+    missing = missing_cells_by_source(read_raw(spark, raw_dir, months))
+    stored = _keep_findings(warehouse, "raw_findings", missing, months)
+    if absent := set(months) - set(run_months(stored)):
         raise MissingMonthError(raw_dir, absent)
 
 
@@ -73,20 +79,19 @@ def raw_to_warehouse(
         bronze.clean_months(spark, raw_dir, bronze_dir, months, as_of)
         warehouse.bronze.replace_partitions(bronze.read_cleaned(spark, bronze_dir, months), months)
         loaded = warehouse.bronze.read(months)
-        quality = bronze.quality_report(loaded, months)
-        findings = warehouse.dated_table("bronze_quality", Layout(quality.schema))
-        concurrently(
-            spark,
-            [
-                lambda: findings.replace_partitions(quality, shuffle=False),
-                lambda: load_months(warehouse, loaded, months),
-            ],
-        )
+        check = partial(_keep_findings, warehouse, "bronze_quality", bronze.quality_report(loaded, months), months)
+        concurrently(spark, [check, partial(load_months, warehouse, loaded, months)])
     return models.publish(warehouse)
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Evaluate the declared constraints into the folder ``constraint_report``; raise if one is an error."""
+    """Evaluate the declared constraints into the table ``constraint_report``; raise if one is an error."""
     fact = warehouse.fact.read()
     checked = {"staging": warehouse.staging.read(), "fact": fact, **models.derived_models(fact)}
-    return check_models(checked, warehouse.path("constraint_report"))
+    return check_models(checked, warehouse)
+
+
+def _keep_findings(warehouse: Warehouse, name: str, findings: DataFrame, months: Sequence[date]) -> DataFrame:
+    table = warehouse.dated_table(name, Layout(findings.schema))
+    table.replace_partitions(findings, months, shuffle=False)
+    return table.read(months)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import is_missing
@@ -30,13 +30,12 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Da
 
     The monthly sketches are merged for the overall figure, so the reports are read once.
     """
-
-    def sketch(text: Column) -> Column:
-        # The sketch would ignore empty text, but not its hash.
-        return F.hll_sketch_agg(F.when(~is_missing(text), F.xxhash64(text)), DISTINCT_SKETCH_BITS)
-
-    statistics = {"present": lambda text: F.count_if(~is_missing(text)), "sketch": sketch}
-    monthly = aggregate_each(raw, ["run_month"], columns, "column_name", statistics)
+    cells = raw.unpivot("run_month", list(columns), "column_name", "text")
+    # The sketch would ignore empty text, but not its hash.
+    hashed = cells.withColumn("hash", F.when(~is_missing(F.col("text")), F.xxhash64("text")))
+    monthly = hashed.groupBy("run_month", "column_name").agg(
+        F.count("hash").alias("present"), F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS).alias("sketch")
+    )
     periods = F.array(F.col("run_month").cast("string").substr(1, 7), F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))

@@ -1,9 +1,10 @@
 """Filing Parquet files under the network, year, month and station that their names give."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.file_names import NAME_PARTS, file_name, follows_naming, name_parts
+from skyledger.operators.skew import spread
 from skyledger.runtime import materialize_counting
 from skyledger.sources.file_trees import store_files
 
@@ -27,16 +28,14 @@ def route_files(files: DataFrame, output_dir: str) -> DataFrame:
 
     Where several files have one target, the file that is already in place wins, else the least path.
     """
-    routes = with_routes(files)
-    routable = routes.where(F.col("target_path").isNotNull())
-    claims = routable.groupBy("target_path").agg(F.count("*").alias("claims"), F.min(_claim()).alias("winner"))
+    routes, has_target = with_routes(files), F.col("target_path").isNotNull()
+    claim = F.struct((F.col("action") != "in_place").alias("moves"), "path")
+    targets = routes.where(has_target).groupBy("target_path")
+    claims = targets.agg(F.count("*").alias("claims"), F.min(claim).alias("winner"))
     contested, contests = materialize_counting(claims.where(F.col("claims") > 1))
+    routable = spread(routes.where(has_target))
     if contests:
         judged = routable.join(contested, "target_path", "left")
         routable = judged.where(F.col("winner").isNull() | (F.col("winner.path") == F.col("path")))
     store_files(routable.select(F.col("target_path").alias("path"), "content"), output_dir)
     return routes.select(*ROUTE_COLUMNS)
-
-
-def _claim() -> Column:
-    return F.struct((F.col("action") != "in_place").alias("moves"), "path")

@@ -1,28 +1,32 @@
-"""Queries that fit a model and return its predictions. Held-out errors are logged."""
+"""Queries that fit a model and return its predictions. Held-out errors are logged and stored."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.learning.climate_types import cluster_stations
 from skyledger.learning.forecast import learn_forecast
+from skyledger.learning.holdout import Holdout
 from skyledger.learning.pressure import learn_pressure
 from skyledger.learning.sensor_faults import score_reports
 from skyledger.learning.visibility import learn_low_visibility
+from skyledger.runtime import scratch_folder
 from skyledger.sources.datasets import read_dataset
 
 
 def learned_pressure_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sea-level pressure predicted for the newest month's reports from their other readings."""
-    return learn_pressure(read_dataset(spark, data_dir, "bronze_observations")).predictions
+    return _predict(spark, data_dir, learn_pressure)
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature three hours ahead, for every hour of the newest month."""
-    return learn_forecast(read_dataset(spark, data_dir, "bronze_observations")).predictions
+    return _predict(spark, data_dir, learn_forecast)
 
 
 def low_visibility_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of visibility under three miles for the newest month's reports."""
-    return learn_low_visibility(read_dataset(spark, data_dir, "bronze_observations")).predictions
+    return _predict(spark, data_dir, learn_low_visibility)
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,9 @@ def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze report scored for stuck, drifting or inconsistent sensors."""
     bronze = read_dataset(spark, data_dir, "bronze_observations")
     return score_reports(bronze, read_dataset(spark, data_dir, "silver_observations"))
+
+
+def _predict(spark: SparkSession, data_dir: str, learn: Callable[[DataFrame], Holdout]) -> DataFrame:
+    holdout = learn(read_dataset(spark, data_dir, "bronze_observations"))
+    holdout.report(scratch_folder(spark, learn.__name__))
+    return holdout.predictions

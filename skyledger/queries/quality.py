@@ -8,16 +8,16 @@ from skyledger.plans import load_audits
 from skyledger.plans.declared_constraints import check_models, not_negative, within_circle
 from skyledger.plans.models import derived_models
 from skyledger.queries.settings import CLOCK
-from skyledger.runtime import scratch_folder
 from skyledger.schema import FACT_NAMES, FEED_COLUMNS, FEED_COVERAGES, FEED_DIRECTIONS, SKY_COVERAGE_CODES
 from skyledger.sources.datasets import read_dataset, run_months
+from skyledger.sources.warehouse import Warehouse
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all declared constraints on staging, the fact and the models derived from it."""
     bronze, fact = _bronze_and_fact(spark, data_dir)
     models = {"staging": to_staging(bronze), "fact": fact, **derived_models(fact)}
-    return check_models(models, scratch_folder(spark, "constraint_report"))
+    return check_models(models, Warehouse.in_scratch(spark))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.preview_fills(*_bronze_and_fact(spark, data_dir))
 
 
+def fill_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off each station's temperature is when filled from its mean, carried forward, or interpolated."""
+    return load_audits.compare_fill_methods(*_bronze_and_fact(spark, data_dir))
+
+
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each new month's readings lie from the means that would fill their gaps."""
     return load_audits.drift_from_means(*_bronze_and_fact(spark, data_dir))

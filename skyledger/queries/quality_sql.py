@@ -133,6 +133,22 @@ FROM (
 ) USING (station, measure)
 """
 
+FILL_METHOD_ACCURACY = f"""
+WITH hourly AS (
+    SELECT station, floor(epoch(valid) / 3600) AS hour, avg(tmpf) AS value
+    FROM {KEYED_BRONZE} WHERE tmpf IS NOT NULL GROUP BY ALL
+)
+SELECT h.station, count(*) AS hours, avg(abs(h.value - mean)) AS mean_error,
+       avg(abs(h.value - b.value)) AS carried_error,
+       avg(abs(h.value - (a.value + b.value) / 2)) AS interpolated_error
+FROM hourly h
+JOIN hourly b ON b.station = h.station AND b.hour = h.hour - 1
+JOIN hourly a ON a.station = h.station AND a.hour = h.hour + 1
+LEFT JOIN (SELECT station, avg(air_temperature) AS mean FROM silver_observations GROUP BY ALL) m
+    ON m.station = h.station
+GROUP BY h.station
+"""
+
 MEASURE_DRIFT = f"""
 SELECT station, run_month, measure, n, mean, base_mean, base_sd,
        abs(mean - base_mean) > 2 * base_sd + 0.000001 AS drifted

@@ -34,6 +34,11 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.cast_losses(read_dataset(spark, data_dir, "raw_observations"))
 
 
+def coded_report_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings agree with the coded report, conflict with it, or could be recovered from it."""
+    return raw_checks.compare_with_coded_reports(read_dataset(spark, data_dir, "raw_observations"))
+
+
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw rows without a usable station or time."""
     raw = read_dataset(spark, data_dir, "raw_observations")

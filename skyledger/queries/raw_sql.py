@@ -21,6 +21,32 @@ FROM texts
 GROUP BY ALL
 """
 
+_CODED_READINGS = {
+    "tmpf": ("' (M?[0-9][0-9])/(M?[0-9][0-9])? '", "* 1.8 + 32", 1.5),
+    "dwpf": ("' M?[0-9][0-9]/(M?[0-9][0-9])? '", "* 1.8 + 32", 1.5),
+    "drct": ("' ([0-9]{3}|VRB)[0-9]{2,3}(G[0-9]{2,3})?KT '", "", 5.5),
+    "sknt": ("' (?:[0-9]{3}|VRB)([0-9]{2,3})(G[0-9]{2,3})?KT '", "", 1),
+    "gust": ("' (?:[0-9]{3}|VRB)[0-9]{2,3}(?:G([0-9]{2,3}))?KT '", "", 1),
+    "alti": ("' A([0-9]{4}) '", "/ 100", 0.015),
+}
+
+CODED_REPORT_CROSSCHECK = " UNION ALL ".join(
+    f"""
+    SELECT run_month, '{column}' AS column_name, count(coded) AS coded_cells,
+           count(*) FILTER (abs(cell - coded) <= {rounding}) AS agreeing,
+           count(*) FILTER (abs(cell - coded) > {rounding}) AS conflicting,
+           count(coded) FILTER (cell IS NULL) AS recoverable
+    FROM (
+        SELECT run_month, {number(column)} AS cell,
+               regexp_extract(' ' || split_part(metar, ' RMK', 1) || ' ', {pattern}, 1) AS digits,
+               try_cast(replace(digits, 'M', '-') AS DOUBLE) {conversion} AS coded
+        FROM raw_observations
+    )
+    GROUP BY run_month
+    """
+    for column, (pattern, conversion, rounding) in _CODED_READINGS.items()
+)
+
 RAW_QUARANTINE = f"""
 SELECT run_month, source_file, station, valid, metar,
        CASE WHEN ifnull(station, '') IN ('', 'M') THEN 'no_station'

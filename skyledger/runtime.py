@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and typing all feed columns at once would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Monthly loads repeat a few wide plans; these keep the cost of building and compiling them low.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -10,6 +10,7 @@ from skyledger.functions.csv_text import split_cells
 from skyledger.operators.skew import number_crowded_rows, split_crowded
 from skyledger.runtime import batched_listing
 from skyledger.schema import RAW_COLUMNS
+from skyledger.sources.filesystem import NO_SIDECAR_FILES
 
 ROWS_PER_FILE = 100_000
 
@@ -86,7 +87,7 @@ def gather_chunks(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROW
 def chunk_writer(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
     """A writer of headered CSV files of at most ``rows_per_file`` rows, in one folder per group."""
     writer = rows.write.format("csv").mode("overwrite").partitionBy(*keys)
-    return writer.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    return writer.options(**CSV_DIALECT, **NO_SIDECAR_FILES, maxRecordsPerFile=rows_per_file)
 
 
 def read_chunks(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:

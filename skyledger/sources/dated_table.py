@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.skew import BroadcastCheck, splittable
 from skyledger.runtime import batched_listing, concurrently, literal_table
-from skyledger.sources.filesystem import FileSystem
+from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
 
 Partition = date | None
 
@@ -193,7 +193,7 @@ class DatedTable:
         levels = [name for name in (self.layout.partition, *self.layout.folders) if name in rows.columns]
         order = [*levels, *self.layout.cluster_by]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(levels)
-        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE, **NO_SIDECAR_FILES)
         writer.mode("overwrite").parquet(path)
 
     def _read(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:

@@ -4,6 +4,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options. On a local or mounted disk, Hadoop would put a checksum file beside each file, which for one
+# station's month costs nearly as much as the file itself. Other file systems ignore these.
+NO_SIDECAR_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``. It has no way to delete anything."""

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.skew import spread
-from skyledger.runtime import literal_table, store
-from skyledger.schema import FEED_COLUMNS, MISSING_MARKER, RAW_COLUMNS, text_fields
+from skyledger.runtime import literal_table
+from skyledger.schema import FEED_COLUMNS, MISSING_MARKER, RAW_COLUMNS, RUN_MONTH, text_fields
 from skyledger.sources.datasets import DATASETS
+from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import MissingMonthError, find_month, read_files
 from skyledger.sources.filesystem import FileSystem
 from skyledger.tasks import parquet as parquet_tasks
 
 RAW_SCHEMA = DATASETS["raw_observations"]
+FILE_FINDINGS_LAYOUT = Layout(StructType([*text_fields("path"), RUN_MONTH, *text_fields("reason")]))
+
+
+def is_tree(spark: SparkSession, location: str) -> bool:
+    """Whether raw data lies in folders for each month, rather than in one flat dataset."""
+    return FileSystem(spark, location).has_folders(location)
 
 
 def read_raw(spark: SparkSession, location: str, months: Sequence[date]) -> DataFrame:
@@ -26,7 +33,7 @@ def read_raw(spark: SparkSession, location: str, months: Sequence[date]) -> Data
     one flat Parquet dataset that has those two columns. Columns that a file lacks are null and extra ones
     are ignored. A file that cannot be read is an error, and so is a month that the tree does not have.
     """
-    if not FileSystem(spark, location).has_folders(location):
+    if not is_tree(spark, location):
         return spark.read.schema(RAW_SCHEMA).parquet(location).where(F.col("run_month").isin(list(months)))
     scans = [literal_table(spark, [], RAW_SCHEMA)]
     for month in months:
@@ -70,12 +77,14 @@ def unscannable_files(files: DataFrame) -> DataFrame:
     return reasons.where(F.col("reason").isNotNull())
 
 
-def scan_files(files: DataFrame, set_aside_dir: str) -> DataFrame:
+def scan_files(files: DataFrame, set_aside_dir: str, months: Sequence[date] = ()) -> DataFrame:
     """``path``, ``run_month`` and the feed columns of every row in a good file, bound by exact name.
 
-    The :func:`unscannable_files` give no rows and are listed in ``set_aside_dir``.
+    The :func:`unscannable_files` give no rows. They are listed in ``set_aside_dir``, in place of the earlier
+    lists of their months and of ``months``.
     """
-    store(unscannable_files(files), set_aside_dir)
+    set_aside = DatedTable(files.sparkSession, set_aside_dir, FILE_FINDINGS_LAYOUT)
+    set_aside.replace_partitions(unscannable_files(files), months)
     labelled = spread(parquet_files(files).select("path", "run_month", "content"))
     schema = StructType([*labelled.drop("content").schema, *text_fields(*FEED_COLUMNS)])
     return labelled.mapInArrow(partial(parquet_tasks.scan_files, columns=FEED_COLUMNS), schema)
@@ -83,4 +92,4 @@ def scan_files(files: DataFrame, set_aside_dir: str) -> DataFrame:
 
 def scan_folder(spark: SparkSession, raw_dir: str, months: Sequence[date], set_aside_dir: str) -> DataFrame:
     """:func:`scan_files` for the given months of a tree of folders."""
-    return scan_files(read_files(spark, raw_dir, months), set_aside_dir)
+    return scan_files(read_files(spark, raw_dir, months), set_aside_dir, months)

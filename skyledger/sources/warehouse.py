@@ -32,12 +32,13 @@ class Warehouse:
         if database is not None and not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"A database name has only letters, digits and underscores: {database!r}")
         self.spark = spark
-        self.location = FileSystem(spark, location).qualified(location)
+        self.files = FileSystem(spark, location)
+        self.location = self.files.qualified(location)
         self.database = database
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=self.location)
             registered = unquote(spark.catalog.getDatabase(database).locationUri)
-            if registered != self.location:
+            if FileSystem(spark, registered).qualified(registered) != self.location:
                 raise ValueError(f"The database {database} already names the tables in {registered}")
         self.bronze = self.dated_table("bronze", BRONZE_TABLE_LAYOUT)
         self.staging = self.dated_table("staging", FACT_LAYOUT)

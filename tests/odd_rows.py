@@ -98,6 +98,7 @@ RAW_REPORTS = [
     *(raw_report("A1", time, JUNE) for time in ("2023-06-05 24:00", "2023-6-5 10:00", " 2023-06-05 10:00")),
     *(raw_report(station, "2023-06-05 10:00", JUNE, p01i=".5") for station in ("", "M", None, "a/b=c%20", "M ")),
     raw_report("A1", "2023-03-12 02:30", JULY, metar=' a, "b"\\ \r é\n', source_file="_odd", skyc1="#"),
+    raw_report("A1", None, JULY, metar="A1 VRB03G105KT 1/2SM M00/ RMK A2992", tmpf="32", sknt="M", gust="15"),
     raw_report("#1", None, JULY, peak_wind_time="2023-07-01 00:00", peak_wind_gust="30", peak_wind_drct="0"),
     raw_report("#1", None, JULY, peak_wind_time="2023-07-01 00:00", peak_wind_gust="30", peak_wind_drct="999"),
 ]

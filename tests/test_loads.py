@@ -106,16 +106,18 @@ def test_a_lookback_can_be_repeated_and_leaves_older_months_alone(spark, tmp_pat
     assert data_files(tmp_path / "fact/partition_date=2023-01-01") == january
 
 
-def test_means_from_kept_monthly_totals_follow_changes_and_reread_only_those(spark, tmp_path, warehouse):
+def test_means_from_kept_monthly_totals_follow_changes_and_reread_only_those(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(fill_values, "MIN_CACHED_MONTH_BYTES", 0)
+
     def rows(*readings: tuple[str, str, float]):
         stored = [fact_row(key, "A", day, air_temperature=value) for key, day, value in readings]
         return frame_of(spark, "silver_observations", stored)
 
     warehouse.fact.append(rows(("1", "2023-01-01", 10.0), ("2", "2023-01-02", 20.0), ("3", "2023-02-01", 0.0)))
-    fill_values.refresh_means(warehouse, min_cached_bytes=0)
+    fill_values.refresh_means(warehouse)
     totals = data_files(tmp_path / "station_totals")
     warehouse.fact.merge(rows(("3", "2023-02-01", 60.0)), ["observation_id"])
-    means = fill_values.refresh_means(warehouse, min_cached_bytes=0)
+    means = fill_values.refresh_means(warehouse)
 
     assert_same_rows(means, fill_values.station_means(warehouse.fact.read()))
     assert values(means, "avg_air_temperature") == [(30.0,)]

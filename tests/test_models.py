@@ -83,5 +83,5 @@ def test_an_error_stops_the_run_after_the_report_is_stored(spark, tmp_path):
     fact = fact_of(spark, fact_row("1", "A", "2023-01-01"), fact_row("2", "NEW", "2023-01-01"))
     stale = {"staging": fact, "fact": fact, **models.derived_models(fact.where("station = 'A'"))}
     with pytest.raises(constraints.ConstraintError, match=r"relationships on fact.station \(1 failures\)"):
-        check_models(stale, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).count() == 53
+        check_models(stale, Warehouse(spark, str(tmp_path)))
+    assert spark.read.parquet(f"{tmp_path}/constraint_report").count() == 53
