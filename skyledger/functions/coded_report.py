@@ -24,7 +24,7 @@ def coded_readings(groups: Column) -> dict[str, Column]:
 
     def number(pattern: str, group: int) -> Column:
         digits = F.nullif(F.regexp_extract(groups, pattern, group), F.lit(""))
-        return F.replace(digits, F.lit("M"), F.lit("-")).cast("double")
+        return F.replace(digits, F.lit("M"), F.lit("-")).try_cast("double")
 
     return {
         "tmpf": fahrenheit(number(TEMPERATURE_PATTERN, 1)),

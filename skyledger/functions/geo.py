@@ -39,6 +39,11 @@ def great_circle_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
 
 
+def straight_km(one: Column, other: Column) -> Column:
+    """The distance between two places through the earth, which needs no trigonometry."""
+    return F.sqrt(sum((one[axis] - other[axis]) * (one[axis] - other[axis]) for axis in AXES))
+
+
 def chord_km(surface_km: float) -> float:
     """The straight distance between two places that lie ``surface_km`` apart."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)

@@ -111,7 +111,7 @@ def _with_deviations(reports: DataFrame, history: DataFrame, watched: dict[str,
     ]
     for (name, relation), lines in zip(watched.items(), concurrently(reports.sparkSession, fits)):
         line = F.col(name)
-        scatter = F.greatest(F.sqrt(line["variance"]), F.lit(relation.min_scatter))
+        scatter = F.sqrt(F.greatest(line["variance"], F.lit(relation.min_scatter**2)))
         deviation = (relation.y - on_line(line, relation.x)) / scatter
         reports = lines.attach(reports, name).withColumn(name, deviation)
     return reports

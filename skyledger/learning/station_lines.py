@@ -1,8 +1,8 @@
 """A straight line per station, drawn towards the line of all stations where a station has few reports."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import lookup_table
@@ -10,21 +10,31 @@ from skyledger.operators.skew import lookup_table
 # The common line counts for a station as much as this many of its own reports.
 PRIOR_REPORTS = 10.0
 
-MOMENTS = ("n", "x", "y", "xx", "xy", "yy")
+Number = Column | float
 
 
-@dataclass(frozen=True)
-class StationLines:
-    """The ``line`` of each station, a struct of ``intercept``, ``slope`` and ``variance``, and the common one."""
+class Line(NamedTuple):
+    """A line and the variance around it: numbers for the common line, columns for the stations' own."""
+
+    intercept: Number = 0.0
+    slope: Number = 0.0
+    variance: Number = 0.0
+
+    def as_struct(self) -> Column:
+        """The three values as one column."""
+        return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()))
+
+
+class StationLines(NamedTuple):
+    """Each ``station`` with its ``line``, and the line that is common to all."""
 
     stations: DataFrame
-    common: Row
+    common: Line
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's line as the column ``name``. A new station gets the common line."""
-        lines = self.stations.withColumnRenamed("line", name)
-        common = F.struct(*(F.lit(value).alias(field) for field, value in self.common.asDict().items()))
-        return rows.join(lines, "station", "left").withColumn(name, F.coalesce(name, common))
+        joined = rows.join(self.stations.withColumnRenamed("line", name), "station", "left")
+        return joined.withColumn(name, F.coalesce(name, self.common.as_struct()))
 
 
 def fit_station_lines(rows: DataFrame, x: Column, y: Column) -> StationLines:
@@ -33,12 +43,13 @@ def fit_station_lines(rows: DataFrame, x: Column, y: Column) -> StationLines:
     Six sums per station are all that the fit needs, so the reports are read once and never shuffled.
     """
     points = rows.select("station", x.alias("x"), y.alias("y")).dropna()
-    x, y = F.col("x"), F.col("y")
-    terms = dict(zip(MOMENTS, (F.lit(1.0), x, y, x * x, x * y, y * y)))
-    moments = lookup_table(points.groupBy("station").agg(*(F.sum(term).alias(name) for name, term in terms.items())))
-    pooled = moments.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in MOMENTS))
-    common = pooled.select(_ridge_line(Row(intercept=0.0, slope=0.0, variance=0.0))).first()[0]
-    return StationLines(moments.select("station", _ridge_line(common).alias("line")), common)
+    terms = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    sums = points.groupBy("station").agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
+    pooled = Observation()
+    sums = lookup_table(sums.observe(pooled, *(F.sum(name).alias(name) for name in terms)))
+    common = _ridge_line(Line(), *(pooled.get[name] or 0.0 for name in terms))
+    own = _ridge_line(common, *map(F.col, terms))
+    return StationLines(sums.select("station", own.as_struct().alias("line")), common)
 
 
 def on_line(line: Column, x: Column) -> Column:
@@ -46,12 +57,11 @@ def on_line(line: Column, x: Column) -> Column:
     return line["intercept"] + line["slope"] * x
 
 
-def _ridge_line(prior: Row) -> Column:
-    n, x, y, xx, xy, yy = map(F.col, MOMENTS)
+def _ridge_line(prior: Line, n: Number, x: Number, y: Number, xx: Number, xy: Number, yy: Number) -> Line:
+    """Solve the two normal equations for the sums over ``n`` points, with the prior's weight added."""
     weight, spread = n + PRIOR_REPORTS, xx + PRIOR_REPORTS
     level, tilt = y + PRIOR_REPORTS * prior.intercept, xy + PRIOR_REPORTS * prior.slope
     slope = (weight * tilt - x * level) / (weight * spread - x * x)
     intercept = (level - slope * x) / weight
     squares = yy + intercept * (intercept * n - 2 * y) + slope * (slope * xx + 2 * (intercept * x - xy))
-    variance = (F.greatest(squares, F.lit(0.0)) + PRIOR_REPORTS * prior.variance) / weight
-    return F.struct(intercept.alias("intercept"), slope.alias("slope"), variance.alias("variance"))
+    return Line(intercept, slope, (squares + PRIOR_REPORTS * prior.variance) / weight)

@@ -16,6 +16,7 @@ from skyledger.functions.geo import (
     great_circle_km,
     on_globe,
     place,
+    straight_km,
 )
 from skyledger.operators.skew import splittable, top_per_group
 from skyledger.runtime import materialize_counting
@@ -76,6 +77,7 @@ def nearest(places: DataFrame, count: int, radius_km: float) -> DataFrame:
         .join(splittable(full_cells), ["level", "cell"], "left")
         .groupBy("station", "place")
         .agg(F.max(F.when(F.col("count").isNotNull(), F.col("level")).otherwise(0)).alias("level"))
+        .withColumn("limit", MARGIN * reach)
         .withColumn("cell", F.explode(cells_around(F.col("place"), search_side)))
     )
     others = candidates.select(
@@ -86,6 +88,7 @@ def nearest(places: DataFrame, count: int, radius_km: float) -> DataFrame:
     )
     found = (
         searches.join(others, ["level", "cell"])
+        .where(straight_km(F.col("place"), F.col("other")) <= F.col("limit"))
         .select("station", "neighbour", great_circle_km(F.col("place"), F.col("other")).alias("distance_km"))
         .where((F.col("neighbour") != F.col("station")) & (F.col("distance_km") <= radius_km))
     )

@@ -93,7 +93,9 @@ def number_crowded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     columns = rows.columns
     if order:
         # Where a row came from splits even a crowd of equal rows, and stays the same if a task runs again.
-        rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "origin")
+        # The number of slices is fixed: equal rows compress so well that they would be coalesced again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *keys, *order, "origin")
     # Positions differ from run to run, so they are stored before they are used twice.
     positions = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     placed = materialize(rows.sortWithinPartitions(*keys, *order).withColumns(positions))

@@ -16,6 +16,21 @@ from skyledger.sources.warehouse import Warehouse
 
 CALENDAR_START = date(2023, 1, 1)
 
+# The station summary's formulas and their decimals. The dew point is Fahrenheit less 32 / 1.8, as its readers
+# have always had it, which is not Celsius.
+SUMMARY_STATISTICS = {
+    "avg_wind_speed": ("avg(wind_speed)", 2),
+    "avg_dew_point": ("avg(dew_point_temperature - 32 / 1.8D)", 2),
+    "avg_air_temperature": ("avg((air_temperature - 32) / 1.8D)", 2),
+    "max_air_temperature": ("max((air_temperature - 32) / 1.8D)", 2),
+    "min_air_temperature": ("min((air_temperature - 32) / 1.8D)", 2),
+    "avg_visibility": ("avg(visibility)", 2),
+    "avg_wind_direction": ("avg(wind_direction)", 0),
+    "max_gust": ("max(wind_gust)", 0),
+    "avg_gust": ("avg(wind_gust)", 2),
+}
+CELSIUS_DEW_POINT = {"avg_dew_point_c": ("avg((dew_point_temperature - 32) / 1.8D)", 2)}
+
 
 class View(NamedTuple):
     """A report as SQL over ``{fact}``. A catalog view can only be defined by such text."""
@@ -28,9 +43,10 @@ class View(NamedTuple):
         return f"{self.query} {self.order}"
 
 
-def _rounded(statistic: str, decimals: int) -> str:
+def _summary(statistics: Mapping[str, tuple[str, int]]) -> View:
     # Rounding to 8 decimals first keeps the order of a sum from deciding which way a half goes.
-    return f"round(round({statistic}, 8), {decimals})"
+    columns = (f"round(round({formula}, 8), {decimals}) AS {name}" for name, (formula, decimals) in statistics.items())
+    return View(f"SELECT station, lat, lon, {', '.join(columns)} FROM {{fact}} GROUP BY ALL")
 
 
 def _frequencies(column: str) -> View:
@@ -38,26 +54,8 @@ def _frequencies(column: str) -> View:
     return View(query, order=f"ORDER BY station, cnt DESC, {column}")
 
 
-_CELSIUS = "(air_temperature - 32) / 1.8D"
-
-# avg_dew_point is Fahrenheit less 32 / 1.8, as its readers have always had it. It is not Celsius.
-_SUMMARY = f"""
-    SELECT station, lat, lon,
-           {_rounded("avg(wind_speed)", 2)} AS avg_wind_speed,
-           {_rounded("avg(dew_point_temperature - 32 / 1.8D)", 2)} AS avg_dew_point,
-           {_rounded(f"avg({_CELSIUS})", 2)} AS avg_air_temperature,
-           {_rounded(f"max({_CELSIUS})", 2)} AS max_air_temperature,
-           {_rounded(f"min({_CELSIUS})", 2)} AS min_air_temperature,
-           {_rounded("avg(visibility)", 2)} AS avg_visibility,
-           {_rounded("avg(wind_direction)", 0)} AS avg_wind_direction,
-           {_rounded("max(wind_gust)", 0)} AS max_gust,
-           {_rounded("avg(wind_gust)", 2)} AS avg_gust
-    FROM {{fact}}
-    GROUP BY ALL
-"""
-
 VIEWS = {
-    "station_summary": View(_SUMMARY),
+    "station_summary": _summary(SUMMARY_STATISTICS),
     "sky_coverage_counts": _frequencies("sky_level_1_coverage"),
     "weather_code_counts": _frequencies("present_weather_code"),
     "wind_direction_counts": _frequencies("wind_direction"),
@@ -69,6 +67,11 @@ def report(fact: DataFrame, view: str) -> DataFrame:
     return fact.sparkSession.sql(VIEWS[view].sql(), fact=fact)
 
 
+def summary_with_celsius_dew_point(fact: DataFrame) -> DataFrame:
+    """The station summary, followed by the dew point in real degrees Celsius."""
+    return fact.sparkSession.sql(_summary(SUMMARY_STATISTICS | CELSIUS_DEW_POINT).sql(), fact=fact)
+
+
 def station_dimension(fact: DataFrame) -> DataFrame:
     """Every station with each position that it reported, so a station that moved has several rows."""
     return fact.select("station", "lat", "lon").distinct()

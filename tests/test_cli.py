@@ -8,8 +8,8 @@ import pytest
 from skyledger import cli
 from skyledger.sources.datasets import dataset_path
 from skyledger.sources.file_trees import MissingMonthError
-from tests.builders import data_files, table_of, values
-from tests.odd_rows import NEW_YEAR, catalog, feature, response
+from tests.builders import data_files, table_of, values, write_tree
+from tests.odd_rows import NEW_YEAR, catalog, feature, response, revision
 
 # A made-up answer that the feed gives for each of three stations. Its last report lies in the future.
 ANSWER = """# comment
@@ -73,6 +73,27 @@ def test_from_the_feed_through_the_bronze_table_to_an_increment(spark, run):
     assert [spark.table(f"stepwise.{table}").count() for table in ("bronze", "staging", "fact")] == [4, 4, 3]
 
 
+def test_from_landed_files_step_by_step(spark, tmp_path, run):
+    write_tree(tmp_path / "csv", {"N1/202401/ST01_202401_chunk0.csv": ANSWER.removeprefix("# comment\n")})
+    revised = table_of("observation_revisions", [revision(1, 1, "added", "ST09", "2024-01-02")])
+    pq.write_table(revised, tmp_path / "revisions.parquet")
+    month, warehouse = "--months 2024-01", "--warehouse @/tables --database by_steps"
+    for line in (
+        f"convert {month} --input @/csv --output @/converted",
+        f"compact {month} --input @/csv --output @/raw",
+        f"route {month} --input @/converted/raw --output @/routed",
+        f"clean {month} --input @/raw --output @/bronze --as-of 2024-01-01T12:45",
+        f"load {month} --input @/bronze {warehouse}",
+        f"backfill {month} {warehouse}",
+        f"lookback {month} {warehouse}",
+        f"rebuild {warehouse}",
+        f"revise --input @/revisions.parquet {warehouse}",
+        f"publish {warehouse}",
+    ):
+        run(line)
+    assert values(spark.table("by_steps.dim_station"), "station") == [("ST01",), ("ST02",), ("ST09",)]
+
+
 def test_months_are_one_month_or_a_range():
     assert cli.parse_months("2023-12..2024-01") == [date(2023, 12, 1), NEW_YEAR]
     with pytest.raises(SystemExit):

@@ -16,12 +16,13 @@ def fact_of(spark, *rows: dict):
     return frame_of(spark, "silver_observations", rows)
 
 
-def test_the_summary_converts_the_air_temperature_but_not_the_dew_point(spark):
+def test_the_summary_has_the_dew_point_in_celsius_only_as_an_extra_column(spark):
     readings = {"air_temperature": 50.0, "dew_point_temperature": 50.0, "wind_speed": 1.005}
     rows = [fact_row(str(way), "A", "2023-01-01", wind_direction=way, **readings) for way in (350.0, 11.0)]
-    summary = models.report(fact_of(spark, *rows), "station_summary")
+    summary = models.summary_with_celsius_dew_point(fact_of(spark, *rows))
     columns = ("avg_air_temperature", "avg_dew_point", "avg_wind_speed", "avg_wind_direction", "max_gust")
     assert values(summary, *columns) == [(10.0, 32.22, 1.01, 181.0, None)]
+    assert values(summary, "avg_dew_point_c") == [(10.0,)]
 
 
 def test_the_calendar_is_empty_if_the_fact_ends_before_it(spark):
