@@ -22,7 +22,7 @@ def marker_to_null(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A decimal in ASCII digits as a double. A sign, an exponent and outer spaces are allowed."""
-    # Adding zero turns -0.0 into 0.0; a stream's state compares bytes and would tell them apart.
+    # Adding zero turns -0.0 into 0.0, so that equal readings are also stored alike.
     return F.when((text != MISSING_MARKER) & text.rlike(DECIMAL_PATTERN), text.try_cast("double") + 0.0)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, midnight, period_number, period_start
 from skyledger.learning.holdout import Holdout, feature_vector, linear_score, newest_month, within
 from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.series import trailing_mean
 from skyledger.runtime import materialize_counting
 
 # Within a few hours, a larger change in degrees is a sensor spike and not weather.
@@ -32,20 +33,17 @@ def hourly_history(bronze: DataFrame, lead_hours: int) -> DataFrame:
         .agg(F.median("tmpf").alias("tmpf"), F.min(within("lon", -180, 180)).alias("lon"))
     )
     along = Window.partitionBy("station").orderBy("hour")
-    plausible = within("tmpf", -70, 130)
-    recent = F.avg(plausible).over(along.rangeBetween(-3, -1))
-    daily = F.avg(plausible).over(along.rangeBetween(-24, -1))
-    is_spike = (F.abs(plausible - recent) > MAX_REAL_CHANGE) & (F.abs(plausible - daily) > MAX_REAL_CHANGE)
-    return hours.select(
-        "station",
-        "hour",
-        "tmpf",
-        F.max("tmpf").over(along.rangeBetween(lead_hours, lead_hours)).alias("actual"),
-        F.last("lon", ignorenulls=True).over(along).alias("lon"),
-        F.coalesce(F.when(is_spike, recent), plausible, recent, daily).alias("level"),
-        recent.alias("recent"),
-        daily.alias("daily"),
+    plausible, recent, daily = F.col("plausible"), F.col("recent"), F.col("daily")
+    known = hours.withColumn("plausible", within("tmpf", -70, 130)).withColumns(
+        {
+            "actual": F.max("tmpf").over(along.rangeBetween(lead_hours, lead_hours)),
+            "lon": F.last("lon", ignorenulls=True).over(along),
+            "recent": trailing_mean(plausible, along, -3, -1),
+            "daily": trailing_mean(plausible, along, -24, -1),
+        }
     )
+    is_spike = (F.abs(plausible - recent) > MAX_REAL_CHANGE) & (F.abs(plausible - daily) > MAX_REAL_CHANGE)
+    return known.withColumn("level", F.coalesce(F.when(is_spike, recent), plausible, recent, daily)).drop("plausible")
 
 
 def forecast_features() -> list[Column]:

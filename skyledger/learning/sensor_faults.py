@@ -17,6 +17,7 @@ from skyledger.learning.pressure import MILLIBARS_PER_INCH, warmth
 from skyledger.learning.station_lines import fit_station_lines, on_line
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.keys import with_fact_names
+from skyledger.operators.series import trailing_mean
 from skyledger.operators.skew import splittable
 from skyledger.runtime import concurrently
 
@@ -140,10 +141,7 @@ def _score_hours(reports: DataFrame, chances: DataFrame, drifting: list[str]) ->
     limit = LIMITS["inconsistent"]
     hours = _hourly(reports, *(F.avg(within(name, -limit, limit)).alias(name) for name in drifting))
     along = Window.partitionBy("station").orderBy("hour")
-    recent = along.rangeBetween(-DRIFT_HOURS, 0)
-    biases = {
-        name: F.when(F.count(name).over(recent) >= MIN_DRIFT_HOURS, F.avg(name).over(recent)) for name in drifting
-    }
+    biases = {name: trailing_mean(F.col(name), along, -DRIFT_HOURS, 0, MIN_DRIFT_HOURS) for name in drifting}
     repeats = F.count_if("repeats").over(Window.partitionBy("station", "run"))
     surprise = -F.log10(F.coalesce("repeat_chance", F.lit(USUAL_REPEAT_CHANCE)))
     return (

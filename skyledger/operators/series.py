@@ -7,7 +7,7 @@ station and span of time, and the spans are then linked through at most two summ
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import micros, micros_between, period_number
@@ -120,6 +120,21 @@ def join_intervals(
     )
 
 
+def trailing_mean(value: Column, along: WindowSpec, first: int, last: int, min_count: int = 1) -> Column:
+    """The mean of the finite ``value`` over the range ``first`` to ``last``; null below ``min_count`` values.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running totals takes one pass.
+    """
+
+    def in_range(total: Column) -> Column:
+        running = (total.over(along.rangeBetween(Window.unboundedPreceding, end)) for end in (last, first - 1))
+        through, before = (F.coalesce(so_far, F.lit(0)) for so_far in running)
+        return through - before
+
+    count = in_range(F.count(value))
+    return F.when(count >= min_count, in_range(F.sum(value)) / count)
+
+
 def _latest_earlier(column: str, partition: Sequence[str], order: Column) -> Column:
     """The nearest non-null value among the rows that come before in ``order``."""
     earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from skyledger.runtime import materialize
+from skyledger.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
@@ -16,17 +16,11 @@ MAX_GROUP_ROWS = 250_000
 SAMPLED_ROWS_PER_FULL_GROUP = 100
 
 
-class BroadcastCheck:
-    """Measures ``columns`` of ``rows`` while they are written, to tell afterwards if they may be broadcast."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._observation = Observation()
-        size = F.sum(F.expr(_row_bytes(StructType([rows.schema[name] for name in columns]))))
-        self.rows = rows.observe(self._observation, size.alias("bytes"))
-
-    def passed(self) -> bool:
-        """Whether they fit. Ask only after :attr:`rows` has been written."""
-        return (self._observation.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+def save_measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, bool]:
+    """Store ``rows``, and tell from their size, measured in the same pass, whether they may be broadcast."""
+    size = Observation()
+    stored = save(rows.observe(size, F.sum(F.expr(_row_bytes(rows.schema))).alias("bytes")))
+    return stored, (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_table(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -35,9 +29,8 @@ def lookup_table(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = mater
     The other side then needs no shuffle. Beyond the limit both sides are shuffled, and adaptive execution
     splits the partitions of hot keys.
     """
-    check = BroadcastCheck(rows, rows.columns)
-    stored = save(check.rows)
-    return F.broadcast(stored) if check.passed() else stored.hint("merge")
+    stored, is_small = save_measured(rows, save)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -94,7 +87,7 @@ def number_crowded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     if order:
         # Where a row came from splits even a crowd of equal rows, and stays the same if a task runs again.
         # The number of slices is fixed: equal rows compress so well that they would be coalesced again.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         rows = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *keys, *order, "origin")
     # Positions differ from run to run, so they are stored before they are used twice.
     positions = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}

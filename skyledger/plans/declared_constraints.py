@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.weather import NORTH
 from skyledger.operators.constraints import (
@@ -15,7 +16,8 @@ from skyledger.operators.constraints import (
     relationship,
     unique,
 )
-from skyledger.schema import COVERAGES, DIRECTIONS, SKY_COVERAGE_CODES
+from skyledger.operators.keys import to_staging
+from skyledger.schema import COVERAGES, DIRECTIONS, FACT_NAMES, FEED_READINGS, SKY_COVERAGE_CODES, bronze_type
 from skyledger.sources.warehouse import Warehouse
 
 KEYS = {
@@ -70,6 +72,16 @@ CONSTRAINTS = (
 )
 
 
+def checked_staging(bronze: DataFrame) -> DataFrame:
+    """What the constraints would see of staging, if it were built from all of ``bronze``.
+
+    The set of ids does not depend on the readings, so those that no constraint names are never read.
+    """
+    named = {constraint.column for constraint in CONSTRAINTS if constraint.model == "staging"}
+    unread = {name: F.lit(None).cast(bronze_type(name)) for name in FEED_READINGS if FACT_NAMES[name] not in named}
+    return to_staging(bronze.withColumns(unread)).select(*sorted(named))
+
+
 def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store ``constraint_report`` on all :data:`CONSTRAINTS`; then raise if one of severity ``error`` has failed."""
     report = warehouse.replace_table("constraint_report", evaluate(CONSTRAINTS, models))

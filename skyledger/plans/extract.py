@@ -9,15 +9,14 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from skyledger.functions.csv_text import payload_failure, payload_lines, transport_failure
 from skyledger.operators.skew import first_per_group
-from skyledger.runtime import batched_listing, concurrently, literal_table, materialize
+from skyledger.runtime import concurrently, job_settings, literal_table, materialize, shuffle_partitions
 from skyledger.schema import RUN_MONTH, text_fields
 from skyledger.sources.catalogs import REQUEST_KEY, plan_requests
 from skyledger.sources.csv_files import PARSED_COLUMNS, chunk_writer, parse_documents, read_chunks
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
-from skyledger.sources.file_trees import find_month
-from skyledger.sources.filesystem import NO_SIDECAR_FILES
+from skyledger.sources.file_trees import find_month, replace_folders
 
 LANDING_FOLDERS = ("run_month", "network", "file_station")
 LANDING_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fields("network", "file_station")])
@@ -80,12 +79,20 @@ def failed_requests(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def answered_reports(attempts: DataFrame) -> DataFrame:
-    """The CSV rows of each request's latest usable answer. ``file_station`` is the station asked for."""
+def usable_answers(attempts: DataFrame) -> DataFrame:
+    """Store each request's latest usable answer. ``file_station`` is the station asked for.
+
+    Neighbouring requests lie together, so that a task that files them fills a few branches of a tree.
+    """
     usable = attempts.where(payload_failure(F.col("status"), F.col("body")).isNull())
-    latest = first_per_group(usable, REQUEST_KEY, [F.desc("response_id")])
-    documents = latest.withColumnRenamed("station", "file_station")
-    return parse_documents(documents, payload_lines(F.col("body")), keep=LANDING_FOLDERS)
+    ranged = usable.repartitionByRange(shuffle_partitions(attempts.sparkSession), *REQUEST_KEY)
+    latest = first_per_group(ranged, REQUEST_KEY, [F.desc("response_id")])
+    return materialize(latest.select("run_month", "network", F.col("station").alias("file_station"), "body"))
+
+
+def answered_reports(answers: DataFrame) -> DataFrame:
+    """The CSV rows of :func:`usable_answers`."""
+    return parse_documents(answers, payload_lines(F.col("body")), keep=LANDING_FOLDERS).to(LANDING_SCHEMA)
 
 
 def fetch_answers(
@@ -136,6 +143,22 @@ def quarantine_failures(
     return _replace_runs(table, failed_requests(requests, attempts), months, networks)
 
 
+def fetch_reports(
+    spark: SparkSession, feed: Feed, months: Sequence[date], failures_dir: str, networks: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ask the feed for every listed station's months. Returns their reports and the quarantined failures."""
+    requests = planned_requests(feed, months, networks)
+    attempts = feed.attempts(requests)
+    answers, failures = concurrently(
+        spark,
+        [
+            lambda: usable_answers(attempts),
+            lambda: quarantine_failures(requests, attempts, months, failures_dir, networks),
+        ],
+    )
+    return answered_reports(answers), failures
+
+
 def land_feed(
     spark: SparkSession,
     feed: Feed,
@@ -143,37 +166,19 @@ def land_feed(
     landing_dir: str,
     failures_dir: str,
     networks: Sequence[str] | None = None,
-    by_station: bool = True,
 ) -> DataFrame:
-    """Land each listed station's months as CSV, in one folder per month. Returns the failed requests.
-
-    ``by_station`` gives each network and station a folder within it. A rerun then replaces only the stations
-    that answer, and one that fails keeps what it had landed before. Otherwise a rerun replaces the month.
-    """
-    requests = planned_requests(feed, months, networks)
-    attempts = feed.attempts(requests)
-    # Choosing the latest answer has already brought each station's month to one task.
-    reports = answered_reports(attempts).to(LANDING_SCHEMA)
-    writer = chunk_writer(reports, LANDING_FOLDERS if by_station else ["run_month"])
-    _, failures = concurrently(
-        spark,
-        [
-            lambda: writer.save(landing_dir, partitionOverwriteMode="dynamic"),
-            lambda: quarantine_failures(requests, attempts, months, failures_dir, networks),
-        ],
-    )
+    """Land the feed's reports as CSV in one folder per month, which a rerun replaces. Returns the failures."""
+    reports, failures = fetch_reports(spark, feed, months, failures_dir, networks)
+    replace_folders(spark, chunk_writer(reports, ["run_month"]), landing_dir, months)
     return failures
 
 
-def read_landed(
-    spark: SparkSession, landing_dir: str, months: Sequence[date], networks: Sequence[str] | None = None
-) -> DataFrame:
-    """The rows that :func:`land_feed` landed for ``months``."""
+def read_landed(spark: SparkSession, landing_dir: str, months: Sequence[date]) -> DataFrame:
+    """The rows that :func:`land_feed` or :func:`extract_to_raw` landed for ``months``."""
     folders = [folder for month in months for folder in find_month(spark, landing_dir, month)]
     if not folders:
         return literal_table(spark, [], LANDING_SCHEMA)
-    landed = read_chunks(spark, landing_dir, folders, LANDING_SCHEMA)
-    return landed if networks is None else landed.where(F.col("network").isin(list(networks)))
+    return read_chunks(spark, landing_dir, folders, LANDING_SCHEMA)
 
 
 def extract_to_raw(
@@ -185,17 +190,23 @@ def extract_to_raw(
 ) -> tuple[DataFrame, DataFrame]:
     """Run the whole extract. Returns the raw tree and the requests that failed.
 
-    ``output_dir`` gets ``landing`` (CSV), ``failures``, and ``raw`` (all-text Parquet by network, year, month
-    and station). Every write replaces its own earlier output, so the job can be run again after a stop.
+    ``output_dir`` gets ``landing`` (CSV by month, network and station), ``raw`` (all-text Parquet by network,
+    year, month and station) and ``failures``. A rerun, also after a stop, replaces the files of the stations
+    that answer. A station that fails keeps what it had before.
     """
     landing_dir, raw_dir = f"{output_dir}/landing", f"{output_dir}/raw"
-    failures = land_feed(spark, feed, months, landing_dir, f"{output_dir}/failures", networks)
+    reports, failures = fetch_reports(spark, feed, months, f"{output_dir}/failures", networks)
     run_month = F.col("run_month").cast("string")
-    landed = read_landed(spark, landing_dir, months, networks)
-    dated = landed.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
-    writer = dated.write.mode("overwrite").partitionBy(*RAW_TREE_FOLDERS)
-    writer.options(partitionOverwriteMode="dynamic", **NO_SIDECAR_FILES).parquet(raw_dir)
-    with batched_listing(spark):
+    dated = reports.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
+    raw_writer = dated.write.format("parquet").partitionBy(*RAW_TREE_FOLDERS)
+    concurrently(
+        spark,
+        [
+            lambda: replace_folders(spark, chunk_writer(reports, LANDING_FOLDERS), landing_dir, months),
+            lambda: replace_folders(spark, raw_writer, raw_dir, months),
+        ],
+    )
+    with job_settings(spark):
         return spark.read.schema(RAW_TREE_SCHEMA).parquet(raw_dir), failures
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.series import constant_runs
-from skyledger.operators.skew import first_per_group
+from skyledger.operators.skew import first_per_group, lookup_table
 from skyledger.sources.catalogs import catalog_snapshots, snapshot_stations
 
 
@@ -15,8 +15,10 @@ def listing_history(catalogs: DataFrame) -> DataFrame:
     """
     snapshots = catalog_snapshots(catalogs).where(F.col("features").isNotNull())
     next_snapshot = F.lead("run_month").over(Window.partitionBy("network").orderBy("run_month"))
-    listings = snapshot_stations(snapshots.withColumn("valid_to", next_snapshot))
-    listings = first_per_group(listings, ["network", "station", "run_month"], ["position"])
+    calendar = lookup_table(snapshots.select("network", "run_month", next_snapshot.alias("valid_to")))
+    listings = snapshot_stations(catalog_snapshots(catalogs)).join(calendar, ["network", "run_month"])
+    by_station = listings.repartition("network", "station")
+    listings = first_per_group(by_station, ["network", "station", "run_month"], ["position"])
 
     details = ("name", "lon", "lat")
     along = Window.partitionBy("network", "station").orderBy("run_month")

@@ -12,6 +12,7 @@ from skyledger.operators.imputation import keyed_reports, repair_readings
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.reshape import aggregate_each
 from skyledger.plans.loads import MARK_FLOOR, later_than, latest_time
+from skyledger.runtime import materialize
 from skyledger.schema import FACT_NAMES, MEASURES
 from skyledger.sources.catalogs import listed_stations
 
@@ -40,20 +41,22 @@ def monthly_mark(bronze: DataFrame, initial: datetime | None) -> Column:
 def reconcile_layers(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Account for each month's raw rows: duplicates, then no time, late, no station, or in the fact."""
     typed = type_reports(raw)
-    mark = monthly_mark(blank_unusable_keys(typed, as_of), initial=None)
+    bronze = blank_unusable_keys(typed.groupBy(*typed.columns).count(), as_of)
+    # A row's fate depends only on these columns, so the marks and the fates both come from one pass.
+    alike = bronze.groupBy("run_month", "valid", F.isnull("station").alias("no_station"))
+    tallies = materialize(alike.agg(F.sum("count").alias("raw_rows"), F.count("*").alias("bronze_rows")))
     fate = (
         F.when(F.col("valid").isNull(), "no_time")
-        .when(F.col("valid") <= mark, "late")
-        .when(F.col("station").isNull(), "no_station")
+        .when(F.col("valid") <= monthly_mark(tallies, initial=None), "late")
+        .when(F.col("no_station"), "no_station")
         .otherwise("fact")
     )
-    bronze = blank_unusable_keys(typed.groupBy(*typed.columns).count(), as_of).withColumn("fate", fate)
-    raw_rows, bronze_rows = F.sum("count"), F.count("*")
-    return bronze.groupBy("run_month").agg(
+    raw_rows, bronze_rows = F.sum("raw_rows"), F.sum("bronze_rows")
+    return tallies.groupBy("run_month").agg(
         raw_rows.alias("raw_rows"),
         (raw_rows - bronze_rows).alias("duplicate_rows"),
         bronze_rows.alias("bronze_rows"),
-        *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in FATES),
+        *(F.sum(F.when(fate == name, F.col("bronze_rows")).otherwise(0)).alias(f"{name}_rows") for name in FATES),
     )
 
 

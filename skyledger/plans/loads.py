@@ -107,7 +107,7 @@ def merge_lookback(warehouse: Warehouse, bronze: DataFrame, lookback: timedelta
     start = (mark or MARK_FLOOR) - lookback
     incoming = later_than(keyed_reports(bronze), "valid", start)
     filled = fill_gaps(repair_readings(to_staging(incoming, clustered=True)), means)
-    warehouse.fact.merge(filled, ("station", "observation_time"), month_of(start), shuffle=False)
+    warehouse.fact.merge(filled, ("station", "observation_time"), stored_after(warehouse.fact, start), shuffle=False)
     return incoming
 
 
@@ -156,5 +156,5 @@ def _mark_and_means(warehouse: Warehouse) -> list:
 
 
 def _merge_increment(table: DatedTable, clustered_rows: DataFrame, mark: datetime | None) -> None:
-    # An id stands for a time, so rows past the mark can match nothing in the months before it.
-    table.merge(clustered_rows, ["observation_id"], since=mark and month_of(mark), shuffle=False)
+    # An id stands for a time, so rows past the mark can match no row before it.
+    table.merge(clustered_rows, ["observation_id"], among=stored_after(table, mark), shuffle=False)

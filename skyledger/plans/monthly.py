@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.cleaning import clean_by_station
 from skyledger.plans import bronze, extract, landing, models
 from skyledger.plans.backfill import load_months, unfinished
 from skyledger.plans.declared_constraints import check_models
@@ -40,7 +40,7 @@ def feed_to_bronze_table(
     stored output of the one before, so after a stop it can be called on its own.
     """
     landing_dir, raw_dir, bronze_dir = (f"{work_dir}/{layer}" for layer in ("landing", "raw", "bronze"))
-    failures = extract.land_feed(spark, feed, months, landing_dir, f"{work_dir}/failures", networks, by_station=False)
+    failures = extract.land_feed(spark, feed, months, landing_dir, f"{work_dir}/failures", networks)
     landed_months = compact_landed(spark, landing_dir, raw_dir, months)
     bronze.clean_months(spark, raw_dir, bronze_dir, landed_months, as_of)
     bronze.append_months(spark, bronze_dir, table, landed_months)
@@ -61,6 +61,26 @@ def validate_raw(warehouse: Warehouse, raw_dir: str, months: Sequence[date]) ->
         raise MissingMonthError(raw_dir, absent)
 
 
+def load_bronze(
+    warehouse: Warehouse, raw_dir: str, bronze_dir: str, months: Sequence[date], as_of: datetime | None = None
+) -> None:
+    """Clean raw months into the bronze table and the station folders, and keep their ``bronze_quality``.
+
+    The table is written first, so that all later steps read its few large files and none the many small ones.
+    """
+    spark = warehouse.spark
+    cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of)
+    warehouse.bronze.replace_partitions(cleaned, months, shuffle=False)
+    loaded = warehouse.bronze.read(months)
+    concurrently(
+        spark,
+        [
+            lambda: bronze.bronze_folders(spark, bronze_dir).replace_partitions(loaded, months, shuffle=False),
+            lambda: _keep_findings(warehouse, "bronze_quality", bronze.quality_report(loaded, months), months),
+        ],
+    )
+
+
 def raw_to_warehouse(
     warehouse: Warehouse,
     raw_dir: str,
@@ -73,14 +93,10 @@ def raw_to_warehouse(
     Months that the load log has are skipped, and every step replaces what an earlier attempt left. So the
     job can simply be started again after a stop. Findings go to ``raw_findings`` and ``bronze_quality``.
     """
-    spark = warehouse.spark
     if months := unfinished(warehouse, months):
         validate_raw(warehouse, raw_dir, months)
-        bronze.clean_months(spark, raw_dir, bronze_dir, months, as_of)
-        warehouse.bronze.replace_partitions(bronze.read_cleaned(spark, bronze_dir, months), months)
-        loaded = warehouse.bronze.read(months)
-        check = partial(_keep_findings, warehouse, "bronze_quality", bronze.quality_report(loaded, months), months)
-        concurrently(spark, [check, partial(load_months, warehouse, loaded, months)])
+        load_bronze(warehouse, raw_dir, bronze_dir, months, as_of)
+        load_months(warehouse, warehouse.bronze.read(months), months)
     return models.publish(warehouse)
 
 

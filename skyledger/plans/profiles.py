@@ -30,12 +30,10 @@ def distinct_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Da
 
     The monthly sketches are merged for the overall figure, so the reports are read once.
     """
-    cells = raw.unpivot("run_month", list(columns), "column_name", "text")
     # The sketch would ignore empty text, but not its hash.
-    hashed = cells.withColumn("hash", F.when(~is_missing(F.col("text")), F.xxhash64("text")))
-    monthly = hashed.groupBy("run_month", "column_name").agg(
-        F.count("hash").alias("present"), F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS).alias("sketch")
-    )
+    hashes = (F.when(~is_missing(F.col(name)), F.xxhash64(name)).alias(name) for name in columns)
+    statistics = {"present": F.count, "sketch": lambda value: F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)}
+    monthly = aggregate_each(raw.select("run_month", *hashes), ["run_month"], columns, "column_name", statistics)
     periods = F.array(F.col("run_month").cast("string").substr(1, 7), F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))

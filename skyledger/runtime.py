@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,24 +20,34 @@ T = TypeVar("T")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
+# What the library's own writes and listings run under, on any session. None of these changes a result.
+JOB_DEFAULTS = {
+    # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and typing all feed columns at once would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A station's month is a small file. By default a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+}
+
 SESSION_DEFAULTS = {
+    **JOB_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles a longer method, and typing all feed columns at once would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Monthly loads repeat a few wide plans; these keep the cost of building and compiling them low.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+# How many open blocks of job_settings rely on each setting of each session.
+_SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(
@@ -52,6 +63,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks after a shuffle. Asking for it by number keeps Spark from merging them."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -69,7 +85,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``rows`` and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    with job_settings(rows.sparkSession):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -100,23 +117,25 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and give the caller's own values back afterwards."""
+def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Inside the block, apply those of :data:`JOB_DEFAULTS` and ``extra`` that the session has not set itself.
+
+    Blocks may overlap in several threads. The last one to end leaves the session as it was.
+    """
+    # Spark would list a tree with one task for each station's folder.
+    listing = {LISTING_SETTING: str(2 * spark.sparkContext.defaultParallelism)}
+    wanted = {**JOB_DEFAULTS, **listing, **(extra or {})}
     with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
+        applied = [key for key in wanted if _SETTING_USERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _SETTING_USERS[spark, key] += 1
+            spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in applied:
+                _SETTING_USERS[spark, key] -= 1
+                if not _SETTING_USERS[spark, key]:
+                    del _SETTING_USERS[spark, key]
                     spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """Inside the block, list trees with two tasks per core. Spark's default is a task per station folder."""
-    tasks = spark.conf.get(LISTING_SETTING, None) or str(2 * spark.sparkContext.defaultParallelism)
-    return session_settings(spark, {LISTING_SETTING: tasks})

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import spread
+
 REQUEST_KEY = ("network", "run_month", "station")
 
 # The feed's query string: all fields, in UTC, comma-separated, with coordinates, for one station's month.
@@ -29,7 +31,7 @@ def catalog_features(body: Column) -> Column:
 
 def catalog_snapshots(catalogs: DataFrame) -> DataFrame:
     """``network``, ``run_month`` and ``features`` of each catalog; ``features`` is null if it is unreadable."""
-    answered = catalogs.where(F.col("status") == 200)
+    answered = spread(catalogs.where(F.col("status") == 200))
     return answered.select("network", "run_month", catalog_features(F.col("body")).alias("features"))
 
 

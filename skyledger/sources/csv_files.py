@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.csv_text import split_cells
 from skyledger.operators.skew import number_crowded_rows, split_crowded
-from skyledger.runtime import batched_listing
+from skyledger.runtime import job_settings
 from skyledger.schema import RAW_COLUMNS
 from skyledger.sources.filesystem import NO_SIDECAR_FILES
 
@@ -93,5 +93,5 @@ def chunk_writer(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS
 def read_chunks(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read back ``folders`` that :func:`chunk_writer` wrote under ``root``. Another header is an error."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    with batched_listing(spark):
+    with job_settings(spark):
         return reader.option("basePath", root).csv(list(folders))

@@ -8,17 +8,16 @@ A table has one writer at a time; other readers use ``spark.read.parquet`` or th
 
 import json
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import BroadcastCheck, splittable
-from skyledger.runtime import batched_listing, concurrently, literal_table
+from skyledger.operators.skew import save_measured
+from skyledger.runtime import concurrently, job_settings, literal_table
 from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
 
 Partition = date | None
@@ -26,13 +25,17 @@ Partition = date | None
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 MAX_ROWS_PER_FILE = 4_000_000
 
+# The parts of a staged change: the rows that it brings, and the stored rows that a merge carries over.
+NEW_ROWS, KEPT_ROWS = "new", "kept"
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows lie in its files.
 
-    The date column ``partition`` names the top folders, and ``folders`` are further levels under them. With
-    ``cluster_by``, each file holds one sorted range of those columns, so that filters skip most files.
+    The date column ``partition`` names the top folders, and ``folders`` are further levels under them. Files
+    are sorted by ``cluster_by``, so that filters on those columns skip most of the data. With a ``unique_key``,
+    each file also holds a range of its own.
     """
 
     schema: StructType
@@ -43,9 +46,8 @@ class Layout:
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they fill few files, while a large month or station spans many tasks."""
-        if self.cluster_by:
-            return rows.repartitionByRange(self.partition, *self.folders, *self.cluster_by)
-        return rows.hint("rebalance", self.partition, *self.folders)
+        keys = (self.partition, *self.folders, *self.cluster_by)
+        return rows.repartitionByRange(*keys, self.unique_key) if self.unique_key else rows.hint("rebalance", *keys)
 
 
 class DatedTable:
@@ -61,8 +63,8 @@ class DatedTable:
         self.layout = layout
         self.name = name
         self._schema = layout.schema.toNullable()
-        self._new = f"{self.path}/_staged/new"
-        self._kept = f"{self.path}/_staged/kept"
+        self._staged = f"{self.path}/_staged"
+        self._new = f"{self._staged}/{NEW_ROWS}"
         self._pending = f"{self._new}/_pending"
 
     def exists(self) -> bool:
@@ -113,26 +115,15 @@ class DatedTable:
         """Make ``rows`` the whole content of the table."""
         self.replace_partitions(rows, self.partitions(), shuffle)
 
-    def merge(self, rows: DataFrame, on: Sequence[str], since: date | None = None, shuffle: bool = True) -> None:
+    def merge(self, rows: DataFrame, on: Sequence[str], among: DataFrame | None = None, shuffle: bool = True) -> None:
         """Insert ``rows`` in place of all stored rows that equal one of them in the columns ``on``.
 
-        Only partitions that lose a row are rewritten. ``since`` promises that no earlier one holds a match.
+        Only partitions that lose a row are rewritten. ``among`` narrows the search to a part of the table.
         """
-        few_keys = BroadcastCheck(self._arrange(rows, shuffle), on)
-        self._stage(few_keys.rows)
-        matched = []
-        if candidates := self.partitions(since):
-            keys = self._read(self._new).select(*on)
-            if list(on) != [self.layout.unique_key]:
-                keys = splittable(keys.distinct())
-            matches = self.read(candidates).join(keys, list(on))
-            matched = [day for (day,) in matches.select(self.layout.partition).distinct().collect()]
-        if matched:
-            # A broadcast leaves the kept rows clustered as they were stored; a shuffled join does not.
-            small = few_keys.passed()
-            kept = self.read(matched).join(F.broadcast(keys) if small else keys, list(on), "left_anti")
-            self._write(self._arrange(kept, shuffle=not small), self._kept)
-        self._commit(rewrite=matched, with_kept=bool(matched))
+        self._stage(self._arrange(rows, shuffle))
+        among = self.read() if among is None else among
+        matched = [] if among.isEmpty() else self._stage_unmatched(among, list(on))
+        self._commit(rewrite=matched, parts=(NEW_ROWS, KEPT_ROWS) if matched else (NEW_ROWS,))
 
     def register(self) -> None:
         """Make the table and its current partitions known to the session catalog under its name."""
@@ -156,37 +147,56 @@ class DatedTable:
         self._publish()
         self._write(rows, self._new)
 
-    def _commit(self, rewrite: list[Partition], with_kept: bool = False, label: str | None = None) -> None:
+    def _stage_unmatched(self, among: DataFrame, on: list[str]) -> list[Partition]:
+        """Find the partitions in which staged rows replace others, and stage the rows that those keep."""
+        stored, staged = among.select(self.layout.partition, *on), self._read(self._new).select(*on)
+        if on != [self.layout.unique_key]:
+            stored, staged = stored.distinct(), staged.distinct()
+        found = Observation()
+        partitions = F.collect_set(F.struct(self.layout.partition)).alias("partitions")
+        keys, are_few = save_measured(stored.join(staged, on).observe(found, partitions).select(*on))
+        matched = [day for (day,) in found.get["partitions"]]
+        if matched:
+            # A broadcast leaves the kept rows clustered as they were stored; a shuffled join does not.
+            kept = self.read(matched).join(F.broadcast(keys) if are_few else keys, on, "left_anti")
+            self._write(self._arrange(kept, shuffle=not are_few), f"{self._staged}/{KEPT_ROWS}")
+        return matched
+
+    def _commit(self, rewrite: list[Partition], parts: Sequence[str] = (NEW_ROWS,), label: str | None = None) -> None:
         """Record that the staged change is complete. From here on it takes effect, even after a stop."""
-        change = {"rewrite": [self._folder(day) for day in rewrite], "with_kept": with_kept, "label": label}
-        self._files.create_text(self._pending, json.dumps(change))
+
+        def smaller_part(folder: str) -> str:
+            return min(parts, key=lambda part: self._files.size(f"{self._staged}/{part}/{folder}"))
+
+        overwrites = {folder: smaller_part(folder) for folder in map(self._folder, rewrite)}
+        self._files.create_text(self._pending, json.dumps({"parts": parts, "overwrites": overwrites, "label": label}))
         self._publish()
 
     def _publish(self) -> None:
         """Apply the committed change, if there is one.
 
-        Partitions that lose rows are overwritten with their new rows. All other files are then only moved in,
-        so the bulk of a change is written once.
+        A partition that loses rows is overwritten with the smaller of its staged parts. All other files are
+        then only moved in, so the bulk of a merge is written once.
         """
         if not self._files.exists(self._pending):
             return
         change = json.loads(self._files.read_text(self._pending))
-        if change["rewrite"] and not self._files.exists(f"{self._new}/_rewritten"):
-            concurrently(self.spark, (partial(self._rewrite, folder) for folder in change["rewrite"]))
+        overwrites = change["overwrites"]
+        if overwrites and not self._files.exists(f"{self._new}/_rewritten"):
+            concurrently(self.spark, (partial(self._overwrite, folder, part) for folder, part in overwrites.items()))
             self._files.create_text(f"{self._new}/_rewritten")
-        for folder in self._files.names(self._new):
-            if folder not in change["rewrite"]:
-                self._files.move(f"{self._new}/{folder}", f"{self.path}/{folder}")
-        if change["with_kept"]:
-            self._files.move(self._kept, self.path)
+        for part in change["parts"]:
+            for folder in self._files.names(f"{self._staged}/{part}"):
+                if overwrites.get(folder) != part:
+                    self._files.move(f"{self._staged}/{part}/{folder}", f"{self.path}/{folder}")
         self._files.create_text(f"{self.path}/_SUCCESS")
         if change["label"]:
             self._files.create_text(f"{self.path}/_applied/{change['label']}")
         self.register()
         self._files.move(self._pending, f"{self._new}/_published")
 
-    def _rewrite(self, folder: str) -> None:
-        rows = self._read(self._new, [self._partition(folder)])
+    def _overwrite(self, folder: str, part: str) -> None:
+        rows = self._read(f"{self._staged}/{part}", [self._partition(folder)])
         self._write(rows.drop(self.layout.partition), f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -194,7 +204,8 @@ class DatedTable:
         order = [*levels, *self.layout.cluster_by]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(levels)
         writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE, **NO_SIDECAR_FILES)
-        writer.mode("overwrite").parquet(path)
+        with job_settings(self.spark):
+            writer.mode("overwrite").parquet(path)
 
     def _read(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         present = self._partitions_in(root)
@@ -203,7 +214,7 @@ class DatedTable:
         if not paths:
             return literal_table(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", root)
-        with batched_listing(self.spark) if self.layout.folders else nullcontext():
+        with job_settings(self.spark):
             return reader.parquet(*paths).to(self._schema)
 
     def _partitions_in(self, root: str) -> list[Partition]:

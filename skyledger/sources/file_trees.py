@@ -5,11 +5,11 @@ from datetime import date
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import literal_table
-from skyledger.sources.filesystem import FileSystem
+from skyledger.runtime import job_settings, literal_table
+from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
 from skyledger.tasks import files as file_tasks
 
 # Where a month's files may lie under a root. Each level may also be written as column=value.
@@ -33,10 +33,10 @@ class MissingMonthError(LookupError):
 
 
 def find_month(spark: SparkSession, root: str, month: date) -> list[str]:
-    """The patterns of the folders under ``root`` that belong to ``month``."""
+    """The folders under ``root`` that belong to ``month``."""
     files = FileSystem(spark, root)
     patterns = (f"{files.qualified(root)}/{folder.format(month=month)}" for folder in MONTH_FOLDERS)
-    return [pattern for pattern in patterns if files.matches(pattern)]
+    return [folder for pattern in patterns for folder in files.glob(pattern)]
 
 
 def read_files(
@@ -74,10 +74,26 @@ def store_files(files: DataFrame, folder: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _read_folders(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
-    if not patterns:
+def replace_folders(spark: SparkSession, writer: DataFrameWriter, root: str, months: Sequence[date]) -> None:
+    """Write the rows of ``months`` into a tree, in place of just the innermost folders that get any.
+
+    Spark commits such an overwrite one folder after another. Months that are new to the tree replace
+    nothing, so they are written aside and moved in by whole branches.
+    """
+    writer = writer.mode("overwrite").options(**NO_SIDECAR_FILES)
+    with job_settings(spark):
+        if any(find_month(spark, root, month) for month in months):
+            writer.save(root, partitionOverwriteMode="dynamic")
+        else:
+            writer.save(f"{root}/_staged", partitionOverwriteMode="static")
+            FileSystem(spark, root).move(f"{root}/_staged", root)
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    if not folders:
         return None
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    with job_settings(spark):
+        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
     paths = [(unquote(uri),) for uri in scan.inputFiles()]
     if not paths:
         return None

@@ -4,6 +4,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.runtime import store
+
 # Write options. On a local or mounted disk, Hadoop would put a checksum file beside each file, which for one
 # station's month costs nearly as much as the file itself. Other file systems ignore these.
 NO_SIDECAR_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -37,8 +39,8 @@ class FileSystem:
         return any(self._fs.isDirectory(self._path(f"{path}/{name}")) for name in self.names(path))
 
     def size(self, folder: str) -> int:
-        """The bytes in all files under a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
+        """The bytes in all files under a folder. An absent folder has none."""
+        return self._fs.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
 
     def fingerprint(self, folder: str) -> str:
         """A digest of the paths in a folder. Spark never reuses a file name, so every write changes it."""
@@ -47,9 +49,9 @@ class FileSystem:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return hashlib.sha256(repr(sorted(listing.strip("{}").split(","))).encode()).hexdigest()[:32]
 
-    def matches(self, pattern: str) -> bool:
-        """Whether anything matches the glob ``pattern``."""
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match ``pattern``."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern)) or ()]
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder. If ``target`` is a folder already, it gains the content of ``source``."""
@@ -86,6 +88,6 @@ def store_once(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     files, marker = FileSystem(spark, path), f"{path}/_SUCCESS"
     if not files.exists(marker):
-        rows.write.mode("overwrite").parquet(path)
+        store(rows, path)
         files.create_text(marker)
     return spark.read.schema(rows.schema).parquet(path)

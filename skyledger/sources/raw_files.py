@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.skew import spread
-from skyledger.runtime import literal_table
+from skyledger.runtime import job_settings, literal_table
 from skyledger.schema import FEED_COLUMNS, MISSING_MARKER, RAW_COLUMNS, RUN_MONTH, text_fields
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
@@ -41,7 +41,8 @@ def read_raw(spark: SparkSession, location: str, months: Sequence[date]) -> Data
         if not folders:
             raise MissingMonthError(location, [month])
         reader = spark.read.schema(StructType(text_fields(*RAW_COLUMNS))).option("recursiveFileLookup", True)
-        scan = reader.parquet(*folders, pathGlobFilter="*.parquet")
+        with job_settings(spark):
+            scan = reader.parquet(*folders, pathGlobFilter="*.parquet")
         scans.append(scan.select(*RAW_COLUMNS, "_metadata.file_path", F.lit(month)))
     return reduce(DataFrame.union, scans)
 

@@ -10,14 +10,9 @@ from skyledger.schema import BRONZE_SCHEMA, FACT_SCHEMA
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.filesystem import FileSystem
 
-BRONZE_TABLE_LAYOUT = Layout(BRONZE_SCHEMA)
-
-# The id is the last clustering column so that even one station's single minute can span several files.
+BRONZE_TABLE_LAYOUT = Layout(BRONZE_SCHEMA, cluster_by=("station",))
 FACT_LAYOUT = Layout(
-    FACT_SCHEMA,
-    partition="partition_date",
-    cluster_by=("station", "observation_time", "observation_id"),
-    unique_key="observation_id",
+    FACT_SCHEMA, partition="partition_date", cluster_by=("station", "observation_time"), unique_key="observation_id"
 )
 
 

@@ -11,11 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.runtime import is_local, literal_table, session_settings, store
+from skyledger.runtime import PARTITIONS_SETTING, job_settings, literal_table, store
 from skyledger.sources.filesystem import FileSystem
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # State that grows with the data is kept on disk instead of the heap, and only its changes are uploaded.
 LARGE_STATE_SETTINGS = {
@@ -44,14 +43,11 @@ def table_path(output_dir: str) -> str:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
-    """Start ``writer`` from its checkpoint. A state store that the session chose itself is respected."""
-    settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(LARGE_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never coalesced, and on one machine more of them than cores only cost time.
-        partitions = min(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-        settings[PARTITIONS_SETTING] = str(partitions)
+    """Start ``writer`` from its checkpoint. Settings that the session chose itself are respected."""
+    # State partitions are never merged, so there is one for each core.
+    partitions = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(spark, settings):
+    with job_settings(spark, LARGE_STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 

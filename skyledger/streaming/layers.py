@@ -5,19 +5,33 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
-from skyledger.operators.cleaning import clean_reports
+from skyledger.functions.clock import utc_date
+from skyledger.operators.cleaning import blank_unusable_keys, type_reports
 from skyledger.operators.imputation import fill_gaps, measure_means, repair_readings
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.skew import first_per_group
 from skyledger.plans.landing import file_reports, is_csv_file
-from skyledger.schema import FACT_COLUMNS
+from skyledger.schema import BRONZE_SCHEMA, FACT_COLUMNS, text_fields
 from skyledger.sources.datasets import DATASETS, REVISION_ORDER
-from skyledger.sources.dated_table import DatedTable
+from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.filesystem import store_once
 from skyledger.sources.warehouse import FACT_LAYOUT
 from skyledger.streaming.jobs import StreamJob, append_to_table, start, table_path
 
+# Beside each cleaned report lie its station and time before they were blanked, and its day to search by.
+STREAMED_BRONZE_LAYOUT = Layout(
+    StructType(
+        [
+            *BRONZE_SCHEMA,
+            *text_fields("sent_station"),
+            StructField("sent_valid", TimestampType()),
+            StructField("day", DateType()),
+        ]
+    ),
+    cluster_by=("day",),
+)
 REVISED_FACT_LAYOUT = replace(FACT_LAYOUT, schema=DATASETS["observation_revisions"])
 
 
@@ -32,10 +46,22 @@ def clean_to_bronze(
 ) -> StreamJob:
     """Append cleaned reports to a bronze table, which ends with the same rows as the monthly job's.
 
-    A repeat is dropped however late it comes, so the state remembers every different report. Rows of
-    different run months never collapse; a stream per run month therefore bounds that state.
+    A repeat is dropped however late it comes. Spark's state would have to hold every report for that, so the
+    table itself is the memory: a batch is compared with the stored reports of its own run months and days.
+    That also makes a replayed batch add nothing.
     """
-    return append_to_table(clean_reports(raw, as_of), "run_month", output_dir, every)
+    spark = raw.sparkSession
+    table = DatedTable(spark, table_path(output_dir), STREAMED_BRONZE_LAYOUT)
+
+    def add_unseen(batch: DataFrame, _batch_id: int) -> None:
+        reports = batch.distinct()
+        if table.exists():
+            reports = reports.subtract(_stored_as_sent(table, blank_unusable_keys(batch, as_of)))
+        sent = reports.withColumns({"sent_station": F.col("station"), "sent_valid": F.col("valid")})
+        table.append(blank_unusable_keys(sent, as_of).withColumn("day", utc_date("valid")), shuffle=False)
+
+    query = start(spark, type_reports(raw).writeStream.foreachBatch(add_unseen), output_dir, every)
+    return StreamJob(query, lambda: table.read().select(*BRONZE_SCHEMA.names))
 
 
 def fill_to_fact(bronze: DataFrame, fact: DataFrame, output_dir: str, every: str | None = None) -> StreamJob:
@@ -68,3 +94,11 @@ def merge_revisions(revisions: DataFrame, fact: DataFrame, output_dir: str, ever
         table.merge(winners.join(stored, superseded, "left_anti"), ["observation_id"])
 
     return StreamJob(start(spark, revisions.writeStream.foreachBatch(merge), output_dir, every), table.read)
+
+
+def _stored_as_sent(table: DatedTable, cleaned: DataFrame) -> DataFrame:
+    """The stored reports that one of ``cleaned`` could repeat, as they were before their keys were blanked."""
+    months, days = cleaned.agg(F.collect_set("run_month"), F.collect_set(utc_date("valid"))).first()
+    nearby = table.read(months).where(F.col("day").isin(days) | F.col("day").isNull())
+    restored = nearby.withColumns({"station": F.col("sent_station"), "valid": F.col("sent_valid")})
+    return restored.select(*BRONZE_SCHEMA.names)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.runtime import LISTING_SETTING, batched_listing, concurrently, materialize_counting, scratch_folder
+from skyledger.runtime import LISTING_SETTING, concurrently, job_settings, materialize_counting, scratch_folder
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -20,11 +20,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_setting_does_not_outlive_its_block(spark):
-    with batched_listing(spark):
+    with job_settings(spark):
+        with job_settings(spark):
+            assert spark.conf.get(LISTING_SETTING, None)
         assert spark.conf.get(LISTING_SETTING, None)
     assert spark.conf.get(LISTING_SETTING, None) is None
 
 
+def test_a_setting_of_the_session_itself_is_respected(spark):
+    with job_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
