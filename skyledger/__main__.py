@@ -1,6 +1,6 @@
 """``python -m skyledger``, or the script to give to ``spark-submit``."""
 
-from skyledger.cli import main
+from skyledger.cli import console
 
 if __name__ == "__main__":
-    main()
+    console()

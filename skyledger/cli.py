@@ -7,12 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import month_range
-from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, routing
+from skyledger.operators.constraints import ConstraintError
+from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, reports, routing
 from skyledger.runtime import build_session
+from skyledger.schema import FACT_SCHEMA
 from skyledger.sources.datasets import DATASETS, read_dataset
 from skyledger.sources.feed import Feed, HttpFeed, RecordedFeed
-from skyledger.sources.file_trees import read_files
+from skyledger.sources.file_trees import MissingMonthError, read_files
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.folders import STREAMS, follow_folder
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -111,6 +114,12 @@ def run_revise(spark: SparkSession, options: Options) -> None:
     loads.apply_revisions(_warehouse(spark, options).fact, revisions)
 
 
+def run_recluster(spark: SparkSession, options: Options) -> None:
+    """Sort months of the fact by station again, after merges have scattered their rows over many files."""
+    fact = _warehouse(spark, options).fact
+    fact.replace_partitions(fact.read(options.months))
+
+
 def run_publish(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the derived tables and publish the report views."""
     return models.model_inventory(models.publish(_warehouse(spark, options)))
@@ -128,7 +137,28 @@ def run_monthly(spark: SparkSession, options: Options) -> DataFrame:
     return models.model_inventory(published)
 
 
+def run_report(spark: SparkSession, options: Options) -> DataFrame:
+    """Draw an audit or a weather report from the bronze table and the fact."""
+    warehouse = _warehouse(spark, options)
+    if not (warehouse.bronze.exists() or warehouse.fact.exists()):
+        raise FileNotFoundError(f"{warehouse.location} has no tables to report on")
+    return reports.draw_report(warehouse, options.subject, options.run_months)
+
+
+def run_stream(spark: SparkSession, options: Options) -> None:
+    """Keep a table current from the files that arrive in a folder."""
+    if STREAMS[options.stream].needs_fact and not options.fact:
+        raise SystemExit(f"The stream {options.stream} needs --fact")
+    fact = spark.read.schema(FACT_SCHEMA).parquet(options.fact) if options.fact else None
+    follow_folder(spark, options.stream, options.input, options.output, fact, options.every).query.awaitTermination()
+
+
 OPTIONS = {
+    "subject": {"choices": reports.REPORTS, "metavar": "subject", "help": "one of %(choices)s"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "the table to keep: one of %(choices)s"},
+    "--run-months": {"type": parse_months, "help": "the months of the bronze table to read; by default all"},
+    "--fact": {"help": "the folder of the stored fact that the stream starts from"},
+    "--every": {"help": "keep running at an interval such as '5 minutes', instead of stopping when done"},
     "--months": {"type": parse_months, "required": True, "help": "2023-01, or a range such as 2023-01..2023-03"},
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write"},
@@ -160,9 +190,12 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "lookback": (run_lookback, ("--months", *WAREHOUSE)),
     "rebuild": (run_rebuild, WAREHOUSE),
     "revise": (run_revise, ("--input", *WAREHOUSE)),
+    "recluster": (run_recluster, ("--months", *WAREHOUSE)),
     "publish": (run_publish, WAREHOUSE),
     "check": (run_check, WAREHOUSE),
     "monthly": (run_monthly, (*FOLDERS, *WAREHOUSE, "--as-of")),
+    "report": (run_report, ("subject", *WAREHOUSE, "--run-months")),
+    "stream": (run_stream, ("stream", "--input", "--output", "--fact", "--every")),
 }
 
 
@@ -189,6 +222,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         report.show(SHOWN_ROWS, truncate=False)
 
 
+def console() -> None:
+    """:func:`main` for a shell. Missing input and failed constraints end with one line and status 1."""
+    try:
+        main()
+    except (MissingMonthError, FileNotFoundError, ConstraintError) as failure:
+        raise SystemExit(f"skyledger: {failure}") from failure
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 

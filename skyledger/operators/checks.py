@@ -1,13 +1,22 @@
 """The rows and values behind a failed constraint, for whoever has to mend them."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class CellRule(NamedTuple):
+    """A named condition that a numeric ``column`` must meet. A condition that is null passes."""
+
+    column: str
+    name: str
+    holds: Column
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The non-null keys that occur more than once. ``versions`` counts how their rows differ in ``compared``."""
     others = [name for name in compared if name not in keys]
@@ -61,16 +70,13 @@ def unknown_values(rows: DataFrame, known: DataFrame, columns: Mapping[str, str]
     return seen.join(dimensions, ["column_name", "value"], "left_anti")
 
 
-def broken_rules(
-    rows: DataFrame, columns: Sequence[str], rules: Mapping[str, Callable[[Column], Column]], keep: Sequence[str]
-) -> DataFrame:
-    """One row, with ``keep``, for each cell in ``columns`` and each of ``rules`` that is false for it."""
-    broken, failures = [], []
-    for column in columns:
-        for rule, holds in rules.items():
-            broken.append(~holds(F.col(column)))
-            details = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(column).alias("value"))
-            failures.append(F.when(broken[-1], F.struct(*details)))
+def broken_rules(rows: DataFrame, rules: Sequence[CellRule], keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``column_name``, ``rule`` and ``value`` for each row and each of ``rules`` that it breaks."""
+
+    def failure(rule: CellRule) -> Column:
+        labels = (F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule"))
+        return F.when(~rule.holds, F.struct(*labels, F.col(rule.column).alias("value")))
+
     # The plain filter reaches the scan, which then skips row groups that lie within all bounds.
-    offenders = rows.where(reduce(operator.or_, broken))
-    return offenders.select(*keep, F.inline(F.array_compact(F.array(*failures))))
+    offenders = rows.where(reduce(operator.or_, (~rule.holds for rule in rules)))
+    return offenders.select(*keep, F.inline(F.array_compact(F.array(*map(failure, rules)))))

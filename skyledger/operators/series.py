@@ -31,21 +31,25 @@ def surround_gaps(points: DataFrame, time: str, value: str, span: timedelta = SP
 
     ``points`` has one row per station and time. The two new columns are structs of time and value.
     """
-    known = F.when(F.col(value).isNotNull(), F.struct(time, value))
-    spanned = points.withColumns({"span": period_number(time, span), "known": known})
-    within = spanned.withColumns(
-        {
-            "before": _latest_earlier("known", ["station", "span"], F.asc(time)),
-            "after": _latest_earlier("known", ["station", "span"], F.desc(time)),
-        }
-    ).where(F.col(value).isNull())
-    spans = spanned.groupBy("station", "span").agg(F.min("known").alias("first"), F.max("known").alias("last"))
-    beyond = spans.select(
-        "station",
-        "span",
-        _latest_earlier("last", ["station"], F.asc("span")).alias("far_before"),
-        _latest_earlier("first", ["station"], F.desc("span")).alias("far_after"),
+    # Both uses below share this shuffle. The join would add the filter to just one of them, and so prevent that.
+    spanned = points.withColumn("span", period_number(time, span)).where(F.col("span").isNotNull())
+    spanned = spanned.repartition("station", "span")
+    has_value = F.col(value).isNotNull()
+    in_span = f"IGNORE NULLS OVER (PARTITION BY station, span ORDER BY {time})"
+    within = (
+        spanned.withColumn("known", F.when(has_value, F.struct(time, value)))
+        .selectExpr("*", f"lag(known) {in_span} AS before", f"lead(known) {in_span} AS after")
+        .where(~has_value)
     )
+
+    known_time = F.when(has_value, F.col(time))
+    earliest, latest = (
+        F.when(F.count(value) > 0, F.struct(end(known_time).alias(time), value_at(value, known_time).alias(value)))
+        for end, value_at in ((F.min, F.min_by), (F.max, F.max_by))
+    )
+    spans = spanned.groupBy("station", "span").agg(earliest.alias("earliest"), latest.alias("latest"))
+    across = "IGNORE NULLS OVER (PARTITION BY station ORDER BY span)"
+    beyond = spans.selectExpr("*", f"lag(latest) {across} AS far_before", f"lead(earliest) {across} AS far_after")
     return within.join(beyond, ["station", "span"]).select(
         *points.columns,
         F.coalesce("before", "far_before").alias("before"),
@@ -133,9 +137,3 @@ def trailing_mean(value: Column, along: WindowSpec, first: int, last: int, min_c
 
     count = in_range(F.count(value))
     return F.when(count >= min_count, in_range(F.sum(value)) / count)
-
-
-def _latest_earlier(column: str, partition: Sequence[str], order: Column) -> Column:
-    """The nearest non-null value among the rows that come before in ``order``."""
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(column, ignorenulls=True).over(earlier)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_hour
-from skyledger.functions.geo import cell_of, cells_around, chord_km, great_circle_km
+from skyledger.functions.geo import cell_of, cells_around, chord_km, great_circle_km, place
 from skyledger.operators.components import connected_components
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.neighbours import MARGIN, nearest, neighbourhoods, own_bundle, station_places
@@ -69,29 +69,31 @@ def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: fl
     """
     reports = keyed_reports(bronze)
     hourly = reports.groupBy("station", utc_hour("valid").alias("hour_start")).agg(F.avg(measure).alias("value"))
-    hourly = hourly.join(lookup_table(station_places(reports, "valid")), "station")
-    gaps = hourly.where(F.col("value").isNull())
+    positions = station_places(reports, "valid").select("station", "place.lat", "place.lon")
+    hourly = hourly.join(lookup_table(positions), "station")
+    gaps, site_hour = hourly.where(F.col("value").isNull()), ["hour_start", "lat", "lon"]
 
-    side = 2 * MARGIN * chord_km(radius_km)
+    side, here = 2 * MARGIN * chord_km(radius_km), place(F.col("lat"), F.col("lon"))
+    # One shuffle serves both to pool the donors of a position and to join them.
     donors = (
         hourly.where(F.col("value").isNotNull())
-        .groupBy("hour_start", F.col("place").alias("other"))
+        .withColumn("cell", cell_of(here, side))
+        .repartition("hour_start", "cell")
+        .groupBy(*site_hour, "cell")
         .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
-        .withColumn("cell", cell_of(F.col("other"), side))
+        .select("hour_start", "cell", F.struct("lat", "lon").alias("other"), "total", "donors")
     )
-    distance = great_circle_km(F.col("place"), F.col("other"))
+    distance = great_circle_km(F.struct("lat", "lon"), F.col("other"))
     weight = 1 / F.greatest(distance, F.lit(MIN_DONOR_KM)) ** 2
+    searches = gaps.select(site_hour).distinct().withColumn("cell", F.explode(cells_around(here, side)))
     estimates = (
-        gaps.select("hour_start", "place")
-        .distinct()
-        .withColumn("cell", F.explode(cells_around(F.col("place"), side)))
-        .join(donors, ["hour_start", "cell"])
+        searches.join(donors, ["hour_start", "cell"])
         .where(distance <= radius_km)
-        .groupBy("hour_start", "place")
+        .groupBy(site_hour)
         .agg(
             F.sum("donors").alias("donors"),
             (F.sum(weight * F.col("total")) / F.sum(weight * F.col("donors"))).alias(measure),
         )
     )
-    filled = gaps.join(splittable(estimates), ["hour_start", "place"], "left")
+    filled = gaps.join(splittable(estimates), site_hour, "left")
     return filled.select("station", "hour_start", F.coalesce("donors", F.lit(0)).alias("donors"), measure)

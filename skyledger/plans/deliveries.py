@@ -1,0 +1,99 @@
+"""Audits of what is delivered: input that comes twice, stations that fall silent, and what revisions change."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import MINUTE, minutes_between
+from skyledger.functions.csv_text import split_lines
+from skyledger.operators.cleaning import type_reports, typed_cell
+from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.skew import first_per_group, lookup_table, splittable
+from skyledger.plans.landing import is_csv_file
+from skyledger.runtime import materialize
+from skyledger.schema import FACT_COLUMNS, FEED_COLUMNS
+
+REVISABLE_COLUMNS = tuple(name for name in FACT_COLUMNS if name != "observation_id")
+
+
+def file_copies(files: DataFrame) -> DataFrame:
+    """The landed CSV files whose ``data_lines`` reach the raw layer twice, because another file has their text.
+
+    Of the files with one text, the earliest run's least path is the original. Only digests are shuffled.
+    """
+    data_lines = (F.size(F.array_remove(split_lines(F.col("content")), "")) - 1).cast("long")
+    digests = files.where(is_csv_file()).select(
+        "path", "run_month", F.sha2("content", 256).alias("digest"), data_lines.alias("data_lines")
+    )
+    digests = materialize(digests).where(F.col("data_lines") > 0)
+    originals = digests.groupBy("digest").agg(F.min(F.struct("run_month", "path"))["path"].alias("original_path"))
+    copies = digests.join(splittable(originals), "digest").where(F.col("path") != F.col("original_path"))
+    return copies.select("path", "run_month", "original_path", "data_lines")
+
+
+def repeats_across_months(raw: DataFrame) -> DataFrame:
+    """How many reports each station sent again in a later run month than their ``first_run_month``.
+
+    Cleaning collapses equal reports only within a run month, so these lie in the bronze table twice. Only the
+    few reports whose station and time occur in several months are typed and compared in full.
+    """
+    key, months = [typed_cell(name).alias(name) for name in ("station", "valid")], F.col("months")
+    keys = raw.groupBy(key).agg((F.min("run_month") < F.max("run_month")).alias("recurs"))
+    recurring = lookup_table(keys.where("recurs").select(F.struct("station", "valid").alias("key")))
+    suspects = raw.join(recurring, F.struct(key) == F.col("key"), "left_semi")
+    alike = materialize(type_reports(suspects).distinct()).groupBy(*FEED_COLUMNS)
+    reports = alike.agg(F.sort_array(F.collect_list("run_month")).alias("months"))
+    later_months = F.explode(F.slice(months, 2, F.size(months)))
+    repeats = reports.select(later_months.alias("run_month"), "station", months[0].alias("first_run_month"))
+    return repeats.groupBy(*repeats.columns).agg(F.count("*").alias("reports"))
+
+
+def freshness(
+    bronze: DataFrame,
+    fact: DataFrame,
+    late_after: timedelta = timedelta(days=1),
+    silent_after: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """How far each station's last report lies behind the last of all: ``fresh``, ``late`` or ``silent``."""
+    times = keyed_reports(bronze).select("station", "valid").union(fact.select("station", "observation_time"))
+    stations = materialize(times.groupBy("station").agg(F.max("valid").alias("last_time")))
+    behind = F.col("minutes_behind")
+    status = F.when(behind > silent_after / MINUTE, "silent").when(behind > late_after / MINUTE, "late")
+    newest = stations.agg(F.max("last_time")).scalar()
+    measured = stations.withColumn("minutes_behind", minutes_between("last_time", newest))
+    return measured.withColumn("status", status.otherwise("fresh"))
+
+
+def revision_changes(revisions: DataFrame, fact: DataFrame) -> DataFrame:
+    """What merging each batch of revisions in turn would do to each column of ``fact``, without merging it.
+
+    A cell of a replaced row is ``changed`` to another value, ``withdrawn`` to null or ``supplied`` for a null.
+    """
+    winners = first_per_group(revisions, ["observation_id", "batch_no"], [F.desc("revision_id")])
+    revised = fact.join(lookup_table(revisions.select("observation_id").distinct()), "observation_id", "left_semi")
+    # The stored row has no batch, so it comes first. An id has at most one row per batch after it.
+    in_turn = Window.partitionBy("observation_id").orderBy("batch_no")
+    steps = (
+        winners.unionByName(revised, allowMissingColumns=True)
+        .withColumn("old", F.lag(F.struct(*REVISABLE_COLUMNS)).over(in_turn))
+        .where(F.col("batch_no").isNotNull())
+    )
+    effects = [_effect(F.col("old"), name).alias(name) for name in REVISABLE_COLUMNS]
+    cells, effect = steps.unpivot("batch_no", effects, "column_name", "effect"), F.col("effect")
+    return cells.groupBy("batch_no", "column_name").agg(
+        F.count_if(effect == "inserted").alias("inserted_rows"),
+        F.count_if(effect != "inserted").alias("replaced_rows"),
+        *(F.count_if(effect == name).alias(name) for name in ("changed", "withdrawn", "supplied")),
+    )
+
+
+def _effect(old_row: Column, column: str) -> Column:
+    old, new = old_row[column], F.col(column)
+    return (
+        F.when(old_row.isNull(), "inserted")
+        .when(old.eqNullSafe(new), "same")
+        .when(old.isNull(), "supplied")
+        .when(new.isNull(), "withdrawn")
+        .otherwise("changed")
+    )

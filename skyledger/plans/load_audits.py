@@ -113,7 +113,11 @@ def drift_from_means(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Whether each station's monthly mean of a measure lies over two deviations from its stored mean."""
     readings = with_fact_names(bronze.where(F.col("station").isNotNull()), keep=["run_month"])
     monthly = aggregate_each(readings, ["station", "run_month"], MEASURES, "measure", {"n": F.count, "mean": F.avg})
-    stored = aggregate_each(fact, ["station"], MEASURES, "measure", {"base_mean": F.avg, "base_sd": F.stddev_pop})
+    # Side by side, the deviations of all measures would be too wide for Spark's generated code.
+    values = fact.unpivot("station", list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
+    stored = values.groupBy("station", "measure").agg(
+        F.avg("value").alias("base_mean"), F.stddev_pop("value").alias("base_sd")
+    )
     deviation = F.when(F.col("base_sd") < MIN_DEVIATION, 0.0).otherwise(F.col("base_sd"))
     drifted = F.abs(F.col("mean") - F.col("base_mean")) > DRIFT_DEVIATIONS * deviation + DRIFT_TOLERANCE
     compared = monthly.where(F.col("n") > 0).join(stored, ["station", "measure"], "left")

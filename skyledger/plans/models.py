@@ -133,6 +133,17 @@ def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFram
     return {model: spark.table(warehouse.name(model)) for model in (*tables, *VIEWS)}
 
 
+def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The nine models as their readers get them: the tables as last stored, and the views over the present fact."""
+    fact = warehouse.fact.read()
+    models = derived_models(fact)
+    for table in models.keys() - VIEWS.keys():
+        if not warehouse.files.exists(warehouse.path(table)):
+            raise FileNotFoundError(f"The models of {warehouse.location} have not been published")
+        models[table] = warehouse.spark.read.schema(models[table].schema).parquet(warehouse.path(table))
+    return models
+
+
 def model_inventory(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's name, kind and number of rows."""
     counts = (

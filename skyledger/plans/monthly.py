@@ -101,10 +101,12 @@ def raw_to_warehouse(
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Evaluate the declared constraints into the table ``constraint_report``; raise if one is an error."""
-    fact = warehouse.fact.read()
-    checked = {"staging": warehouse.staging.read(), "fact": fact, **models.derived_models(fact)}
-    return check_models(checked, warehouse)
+    """Evaluate the declared constraints into the table ``constraint_report``; raise if one is an error.
+
+    They judge the published tables, so a dimension that has fallen behind the fact is found.
+    """
+    loaded = {"staging": warehouse.staging.read(), "fact": warehouse.fact.read()}
+    return check_models(loaded | models.published_models(warehouse), warehouse)
 
 
 def _keep_findings(warehouse: Warehouse, name: str, findings: DataFrame, months: Sequence[date]) -> DataFrame:

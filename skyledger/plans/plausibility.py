@@ -1,0 +1,78 @@
+"""Readings that pass cleaning and every declared constraint, yet cannot be true. All of them enter the means."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import utc_hour
+from skyledger.functions.geo import great_circle_km, on_globe
+from skyledger.operators.checks import CellRule, broken_rules
+from skyledger.operators.imputation import keyed_reports
+from skyledger.operators.skew import splittable
+from skyledger.sources.catalogs import catalog_snapshots, snapshot_stations
+
+# What a reading can be anywhere on earth, in the feed's units, with a margin beyond the records.
+POSSIBLE_RANGES = {
+    "tmpf": (-130, 135),
+    "dwpf": (-140, 100),
+    "relh": (0, 100),
+    "sknt": (0, 220),
+    "p01i": (0, 16),
+    "alti": (25, 33),
+    "mslp": (850, 1090),
+    "vsby": (0, 250),
+    "gust": (0, 230),
+}
+
+
+def impossible_readings(bronze: DataFrame) -> DataFrame:
+    """Each reading that lies outside its possible range, or that another reading of its report rules out."""
+    rules = [CellRule(name, "out_of_range", F.col(name).between(*limits)) for name, limits in POSSIBLE_RANGES.items()]
+    rules += [
+        CellRule("dwpf", "above_temperature", F.col("dwpf") <= F.col("tmpf")),
+        CellRule("gust", "below_wind_speed", F.col("gust") >= F.col("sknt")),
+        CellRule("peak_wind_gust", "below_wind_speed", F.col("peak_wind_gust") >= F.col("sknt")),
+    ]
+    return broken_rules(bronze, rules, keep=("run_month", "station", "valid"))
+
+
+def stuck_periods(bronze: DataFrame, reading: str = "tmpf", min_hours: int = 6) -> DataFrame:
+    """The periods in which a station sent one and the same ``reading`` in at least ``min_hours`` clock hours.
+
+    Hours without that reading end nothing. ``stuck_until`` is the next hour that differs, if there is one.
+    """
+    only_value = F.when(F.min(reading) == F.max(reading), F.min(reading))
+    hours = (
+        keyed_reports(bronze)
+        .where(F.col(reading).isNotNull())
+        .groupBy("station", utc_hour("valid").alias("hour"))
+        .agg(only_value.alias(reading))
+    )
+    along = Window.partitionBy("station").orderBy("hour")
+    starts = ~F.col(reading).eqNullSafe(F.lag(reading).over(along))
+    return (
+        hours.withColumns({"starts": starts, "next_hour": F.lead("hour").over(along)})
+        .withColumn("run", F.count_if("starts").over(along))
+        .groupBy("station", "run", reading)
+        .agg(
+            F.min("hour").alias("stuck_from"),
+            F.max_by("next_hour", "hour").alias("stuck_until"),
+            F.count(reading).alias("hours"),
+        )
+        .where(F.col("hours") >= min_hours)
+        .select("station", "stuck_from", "stuck_until", reading, "hours")
+    )
+
+
+def position_mismatches(catalogs: DataFrame, bronze: DataFrame, tolerance_km: float = 1.0) -> DataFrame:
+    """How far each position that a station reported in a run month lies from the one that month's catalog lists.
+
+    Of several listings, the first in the least network counts. Stations without a listed position are left out.
+    """
+    keys, is_real = ["run_month", "station"], on_globe(F.col("lat"), F.col("lon"))
+    listings = snapshot_stations(catalog_snapshots(catalogs)).where(is_real)
+    listed = listings.groupBy(keys).agg(F.min(F.struct("network", "position", "lat", "lon")).alias("listed"))
+    reported = bronze.where(is_real).groupBy(*keys, "lat", "lon").agg(F.count("*").alias("reports"))
+    distance = great_circle_km(F.struct("lat", "lon"), F.col("listed"))
+    return reported.join(splittable(listed), keys).select(
+        *reported.columns, distance.alias("distance_km"), (distance > tolerance_km).alias("misplaced")
+    )

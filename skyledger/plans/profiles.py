@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import is_missing
 from skyledger.operators.reshape import aggregate_each
+from skyledger.operators.skew import save_measured
 from skyledger.runtime import materialize, materialize_counting
 from skyledger.schema import RAW_COLUMNS
 
@@ -100,6 +101,8 @@ def clipped_means(
         F.max(value).alias("high"),
         F.lit(math.inf).alias("reach"),
     )
+    # Later passes have ever fewer series, so this one measurement covers them all.
+    series, are_few = save_measured(series)
     # Squares are taken around the previous mean, which keeps the variance from cancelling out.
     offset = value - F.col("mean")
     in_range = value.between(F.col("low"), F.col("high")) & ~(F.nanvl(F.abs(offset), F.lit(0.0)) > F.col("reach"))
@@ -110,7 +113,8 @@ def clipped_means(
 
     settled = []
     for passes in range(max_passes + 1):
-        summary = tallies.join(series, keys).where(in_range).groupBy(*keys, "total").agg(
+        kept_values = tallies.join(F.broadcast(series) if are_few else series, keys).where(in_range)
+        summary = kept_values.groupBy(*keys, "total").agg(
             kept.alias("kept"),
             mean.alias("mean"),
             F.min(value).alias("low"),
@@ -121,7 +125,7 @@ def clipped_means(
         )
         summary, still_open = materialize_counting(summary, "open")
         settled.append(summary.where("NOT open"))
-        series = summary.where("open")
+        series = summary.where("open").select(*series.columns)
         if not still_open:
             break
     dropped = F.col("total") - F.col("kept")

@@ -1,0 +1,62 @@
+"""The audits and weather reports that can be drawn from a warehouse's bronze table and fact, by name."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from skyledger.plans import (
+    backups,
+    climate,
+    deliveries,
+    histories,
+    load_audits,
+    plausibility,
+    profiles,
+    timelines,
+    wind,
+)
+from skyledger.sources.warehouse import Warehouse
+
+BRONZE, FACT, BOTH = ("bronze",), ("fact",), ("bronze", "fact")
+
+
+class Report(NamedTuple):
+    """A function of DataFrames, and the warehouse's tables that it takes."""
+
+    build: Callable[..., DataFrame]
+    tables: tuple[str, ...]
+
+
+REPORTS = {
+    "late-reports": Report(load_audits.late_reports, BOTH),
+    "fill-preview": Report(load_audits.preview_fills, BOTH),
+    "fill-accuracy": Report(load_audits.compare_fill_methods, BOTH),
+    "drift": Report(load_audits.drift_from_means, BOTH),
+    "freshness": Report(deliveries.freshness, BOTH),
+    "impossible-readings": Report(plausibility.impossible_readings, BRONZE),
+    "stuck-thermometers": Report(plausibility.stuck_periods, BRONZE),
+    "outages": Report(timelines.outages, BRONZE),
+    "spikes": Report(timelines.spikes, BRONZE),
+    "interpolated-gaps": Report(timelines.interpolate, BRONZE),
+    "neighbour-fills": Report(backups.fill_from_neighbours, BRONZE),
+    "clipped-means": Report(profiles.clipped_means, BRONZE),
+    "quantiles": Report(profiles.station_quantiles, BRONZE),
+    "flight-categories": Report(climate.hours_by_flight_category, BRONZE),
+    "wind-roses": Report(wind.wind_roses, BRONZE),
+    "prevailing-winds": Report(wind.prevailing_winds, BRONZE),
+    "daily-weather": Report(climate.daily_weather, FACT),
+    "weekly-weather": Report(climate.weekly_rollup, FACT),
+    "phenomena": Report(climate.phenomena_counts, FACT),
+    "positions": Report(histories.position_history, FACT),
+    "nearest-stations": Report(backups.backup_candidates, FACT),
+    "station-groups": Report(backups.backup_groups, FACT),
+}
+
+
+def draw_report(warehouse: Warehouse, name: str, months: Sequence[date] | None = None) -> DataFrame:
+    """One of the :data:`REPORTS`, over the whole fact and the run ``months`` of bronze, by default all."""
+    build, tables = REPORTS[name]
+    readers = {"bronze": lambda: warehouse.bronze.read(months), "fact": warehouse.fact.read}
+    return build(*(readers[table]() for table in tables))

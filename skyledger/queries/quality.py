@@ -1,6 +1,7 @@
 """Queries that test the data against its constraints and audit the loads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import checks
 from skyledger.plans import load_audits
@@ -45,8 +46,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_direction_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows with a wind direction below 0 or above 360."""
     bronze = read_dataset(spark, data_dir, "bronze_observations")
-    rules = {"lower_bound": not_negative, "upper_bound": within_circle}
-    return checks.broken_rules(bronze, FEED_DIRECTIONS, rules, keep=("run_month", "station", "valid"))
+    bounds = {"lower_bound": not_negative, "upper_bound": within_circle}
+    rules = [checks.CellRule(name, rule, bounds[rule](F.col(name))) for name in FEED_DIRECTIONS for rule in bounds]
+    return checks.broken_rules(bronze, rules, keep=("run_month", "station", "valid"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def utc_hour(time: str) -> str:
     return f"timezone('UTC', date_trunc('hour', {utc(time)}))"
 
 
+def distance_km(one: str, other: str) -> str:
+    """The great-circle distance between the ``lat`` and ``lon`` of two tables."""
+    return f"""2 * 6371 * asin(sqrt(least(1,
+        sin(radians({other}.lat - {one}.lat) / 2) ^ 2
+        + cos(radians({one}.lat)) * cos(radians({other}.lat)) * sin(radians({other}.lon - {one}.lon) / 2) ^ 2
+    )))"""
+
+
 def number(text: str) -> str:
     """A decimal number read from text, else null."""
     pattern = " *[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)? *"

@@ -1,6 +1,6 @@
 """The results of :mod:`skyledger.queries.stations`, stated by brute force in DuckDB's SQL."""
 
-from skyledger.queries.shared_sql import KEYED_BRONZE, LISTINGS, SNAPSHOTS, utc_hour
+from skyledger.queries.shared_sql import KEYED_BRONZE, LISTINGS, SNAPSHOTS, distance_km, utc_hour
 
 
 def _distances(reports: str, time: str) -> str:
@@ -11,10 +11,7 @@ def _distances(reports: str, time: str) -> str:
             QUALIFY row_number() OVER (PARTITION BY station ORDER BY {time} DESC, lat, lon) = 1
         ),
         distances AS MATERIALIZED (
-            SELECT a.station, b.station AS neighbour, 2 * 6371 * asin(sqrt(least(1,
-                sin(radians(b.lat - a.lat) / 2) ^ 2
-                + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
-            ))) AS km
+            SELECT a.station, b.station AS neighbour, {distance_km("a", "b")} AS km
             FROM positions a JOIN positions b ON a.station <> b.station AND abs(a.lat - b.lat) <= 1
         )
     """

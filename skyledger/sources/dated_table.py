@@ -23,7 +23,9 @@ from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
 Partition = date | None
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-MAX_ROWS_PER_FILE = 4_000_000
+
+# Reports compress so well that a whole file would be one row group, which readers can neither skip nor share.
+FILE_OPTIONS = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 125_000, **NO_SIDECAR_FILES}
 
 # The parts of a staged change: the rows that it brings, and the stored rows that a merge carries over.
 NEW_ROWS, KEPT_ROWS = "new", "kept"
@@ -203,9 +205,8 @@ class DatedTable:
         levels = [name for name in (self.layout.partition, *self.layout.folders) if name in rows.columns]
         order = [*levels, *self.layout.cluster_by]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(levels)
-        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE, **NO_SIDECAR_FILES)
         with job_settings(self.spark):
-            writer.mode("overwrite").parquet(path)
+            writer.mode("overwrite").options(partitionOverwriteMode="static", **FILE_OPTIONS).parquet(path)
 
     def _read(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         present = self._partitions_in(root)

@@ -24,6 +24,10 @@ MONTH_FOLDERS = (
 # A level called network=, or else a first level that is neither a number nor another column=value.
 NETWORK_PATTERN = r"(?:(?:\A|/)network=|\A(?![0-9]+/|[^/]*=))([^/]+)/"
 
+# The year and month of a landed file's folder: 202301, or run_month=2023-01-01.
+LANDED_MONTH_PATTERN = r"(?:\A|/)(?:run_month=)?([0-9]{4})-?([0-9]{2})(?:-01)?/"
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class MissingMonthError(LookupError):
     """A month that a job was asked to process has no input at all."""
@@ -53,8 +57,7 @@ def read_files(
             listings.append(listing.withColumn("run_month", F.lit(month)))
         elif must_exist:
             raise MissingMonthError(root, [month])
-    prefix = _without_scheme(F.lit(FileSystem(spark, root).qualified(root)))
-    path = F.substr(_without_scheme(F.col("path")), F.length(prefix) + 2)
+    path = _path_under(spark, root)
     network = F.regexp_extract(path, NETWORK_PATTERN, 1)
     return reduce(DataFrame.union, listings).select(
         path.alias("path"), network.alias("network"), "run_month", "content"
@@ -63,8 +66,21 @@ def read_files(
 
 def read_text_files(spark: SparkSession, root: str, months: Sequence[date]) -> DataFrame:
     """Like :func:`read_files`, with ``content`` as UTF-8 text in which invalid bytes are replaced."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_files(spark, root, months).withColumn("content", text)
+    return read_files(spark, root, months).withColumn("content", _as_text("content"))
+
+
+def stream_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``run_month`` and text ``content`` of each file as it arrives in a month's folder under ``root``.
+
+    A file must get its final name only once it is complete. One outside such a folder has no run month.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS).option("recursiveFileLookup", True)
+    path = _path_under(spark, root)
+    year, month = (F.regexp_extract(path, LANDED_MONTH_PATTERN, group) for group in (1, 2))
+    run_month = F.concat_ws("-", year, month).try_cast("date")
+    return reader.load(root).select(
+        path.alias("path"), run_month.alias("run_month"), _as_text("content").alias("content")
+    )
 
 
 def store_files(files: DataFrame, folder: str) -> None:
@@ -104,5 +120,14 @@ def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
     return scanned.union(empty)
 
 
+def _as_text(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def _path_under(spark: SparkSession, root: str) -> Column:
+    prefix = _without_scheme(F.lit(FileSystem(spark, root).qualified(root)))
+    return F.substr(_without_scheme(F.col("path")), F.length(prefix) + 2)
+
+
 def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")

@@ -1,11 +1,14 @@
 """The jobs end to end, as a scheduler would call them."""
 
+import inspect
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger import cli
+from skyledger.operators.constraints import ConstraintError
+from skyledger.plans.reports import REPORTS
 from skyledger.sources.datasets import dataset_path
 from skyledger.sources.file_trees import MissingMonthError
 from tests.builders import data_files, table_of, values, write_tree
@@ -88,10 +91,51 @@ def test_from_landed_files_step_by_step(spark, tmp_path, run):
         f"lookback {month} {warehouse}",
         f"rebuild {warehouse}",
         f"revise --input @/revisions.parquet {warehouse}",
+        f"recluster {month} {warehouse}",
         f"publish {warehouse}",
+        f"report freshness {warehouse} --run-months 2024-01 --report @/freshness",
     ):
         run(line)
     assert values(spark.table("by_steps.dim_station"), "station") == [("ST01",), ("ST02",), ("ST09",)]
+    assert len(data_files(tmp_path / "tables/fact")) == 1
+    assert values(spark.read.parquet(f"{tmp_path}/freshness"), "minutes_behind") == [(0,), (690,), (720,)]
+
+
+def test_the_check_fails_while_the_published_stations_lag_behind_the_fact(tmp_path, run):
+    warehouse = "--warehouse @/tables --database lagging"
+
+    def add_station(station: str) -> None:
+        revised = table_of("observation_revisions", [revision(1, 1, station, station, "2024-01-02")])
+        pq.write_table(revised, tmp_path / f"{station}.parquet")
+        run(f"revise --input @/{station}.parquet {warehouse}")
+
+    add_station("ST01")
+    with pytest.raises(FileNotFoundError, match="not been published"):
+        run(f"check {warehouse}")
+    run(f"publish {warehouse}")
+    add_station("ST02")
+    with pytest.raises(ConstraintError, match="fact.station"):
+        run(f"check {warehouse}")
+
+
+def test_streams_follow_one_another_from_a_folder_of_csv_files(spark, tmp_path, run):
+    header, first, second, *_ = ANSWER.splitlines()[1:]
+    for number, lines in enumerate([(first,), (first, second)]):
+        write_tree(tmp_path / "csv", {f"N1/202401/ST01_202401_chunk{number}.csv": "\n".join((header, *lines))})
+        run("stream raw --input @/csv --output @/raw")
+        run("stream bronze --input @/raw/table --output @/bronze")
+        run("stream conditions --input @/bronze/table --output @/conditions")
+    assert values(spark.read.parquet(f"{tmp_path}/raw/table"), "run_month") == [(NEW_YEAR,)] * 3
+    conditions = spark.read.parquet(f"{tmp_path}/conditions/table")
+    assert values(conditions, "station", "tmpf", "reports") == [("ST01", 50.0, 1), ("ST02", 68.0, 1)]
+    with pytest.raises(SystemExit, match="needs --fact"):
+        run("stream fact --input @/bronze/table --output @/fact")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_is_given_the_tables_that_its_function_asks_for(name):
+    parameters = inspect.signature(REPORTS[name].build).parameters.values()
+    assert tuple(item.name for item in parameters if item.default is item.empty) == REPORTS[name].tables
 
 
 def test_months_are_one_month_or_a_range():

@@ -7,7 +7,7 @@ import pytest
 from skyledger.queries import bronze, bronze_sql, ingest, ingest_sql, loads, loads_sql, models, streams, streams_sql
 from tests.comparing import assert_matches_sql
 
-AREAS = ("ingest", "raw", "bronze", "loads", "models", "quality", "stations", "weather", "streams")
+AREAS = ("ingest", "raw", "bronze", "loads", "models", "quality", "audits", "stations", "weather", "streams")
 
 
 def queries_with_sql() -> list:

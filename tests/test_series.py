@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import series
@@ -71,3 +72,15 @@ def test_a_long_interval_swallows_the_short_ones_within_it(spark):
         ("A", at("2023-01-01 01:00"), at("2023-01-01 10:00"), 4),
         ("A", at("2023-01-01 11:01"), at("2023-01-01 11:01"), 1),
     ]
+
+
+@pytest.mark.parametrize(("first", "last", "min_count"), [(-3, -1, 1), (-10, 0, 4)])
+def test_a_trailing_mean_equals_that_of_a_sliding_frame(spark, first, last, min_count):
+    draw = random.Random(2)
+    rows = [(station, hour, draw.choice([None, 1.0, 2.5, -4.0])) for station in "AB" for hour in range(60)]
+    hours = literal_table(spark, draw.sample(rows, 70), "station string, hour bigint, value double")
+    along = Window.partitionBy("station").orderBy("hour")
+    frame = along.rangeBetween(first, last)
+    sliding = F.when(F.count("value").over(frame) >= min_count, F.avg("value").over(frame))
+    trailing = series.trailing_mean(F.col("value"), along, first, last, min_count)
+    assert values(hours.withColumn("mean", trailing)) == values(hours.withColumn("mean", sliding))

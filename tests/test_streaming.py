@@ -14,11 +14,11 @@ from skyledger.sources.datasets import dataset_path, read_dataset, stream_datase
 from skyledger.sources.filesystem import FileSystem
 from skyledger.streaming import layers, monitors
 from skyledger.streaming.jobs import StreamJob
-from tests.builders import at, report, table_of, values
+from tests.builders import at, raw_report, report, table_of, values
 from tests.comparing import assert_same_table, run_sql
 from tests.stopping import stop_at
 
-BRONZE = "bronze_observations"
+RAW, BRONZE = "raw_observations", "bronze_observations"
 
 
 def deliver(folder: Path, dataset: str, number: int, table) -> None:
@@ -54,7 +54,22 @@ def test_landed_files(check):
 
 def test_cleaning(check):
     sql = streams_sql.STREAM_RAW_TO_BRONZE
-    check("raw_observations", sql, lambda raw, out: layers.clean_to_bronze(raw, out, CLOCK))
+    check(RAW, sql, lambda raw, out: layers.clean_to_bronze(raw, out, CLOCK))
+
+
+def test_cleaning_remembers_reports_as_they_were_sent_and_survives_a_replay(spark, tmp_path):
+    def run() -> DataFrame:
+        raw = stream_dataset(spark, str(tmp_path), RAW)
+        return layers.clean_to_bronze(raw, f"{tmp_path}/out", CLOCK).drain()
+
+    first = [raw_report("", "2023-01-01 00:00"), raw_report("A", "2050-01-01 00:00")]
+    deliver(tmp_path, RAW, 0, table_of(RAW, first))
+    run()
+    alike_once_blanked = [raw_report("M", "2023-01-01 00:00"), raw_report("A", "2051-01-01 00:00")]
+    deliver(tmp_path, RAW, 1, table_of(RAW, first + alike_once_blanked))
+    with stop_at(FileSystem, "move", "_published"):
+        run()
+    assert values(run(), "station", "valid") == [(None, at("2023-01-01"))] * 2 + [("A", None)] * 2
 
 
 def test_filling(check, fact):
