@@ -33,6 +33,12 @@ def lookup_table(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = mater
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Like :func:`lookup_table`, for rows that are stored already."""
+    size = stored.agg(F.sum(F.expr(_row_bytes(stored.schema)))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Let adaptive execution split a skewed join with ``aggregated``.
 

@@ -12,7 +12,7 @@ from skyledger.operators.skew import first_per_group
 from skyledger.runtime import concurrently, job_settings, literal_table, materialize, shuffle_partitions
 from skyledger.schema import RUN_MONTH, text_fields
 from skyledger.sources.catalogs import REQUEST_KEY, plan_requests
-from skyledger.sources.csv_files import PARSED_COLUMNS, chunk_writer, parse_documents, read_chunks
+from skyledger.sources.csv_files import PARSED_COLUMNS, chunk_writer, parse_documents, read_chunks, split_documents
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
@@ -79,20 +79,16 @@ def failed_requests(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def usable_answers(attempts: DataFrame) -> DataFrame:
-    """Store each request's latest usable answer. ``file_station`` is the station asked for.
+def answer_chunks(attempts: DataFrame) -> DataFrame:
+    """Store each request's latest usable answer as chunks of CSV. ``file_station`` is the station asked for.
 
-    Neighbouring requests lie together, so that a task that files them fills a few branches of a tree.
+    Neighbouring chunks lie together, so that a task that files them fills only a few branches of a tree.
     """
     usable = attempts.where(payload_failure(F.col("status"), F.col("body")).isNull())
-    ranged = usable.repartitionByRange(shuffle_partitions(attempts.sparkSession), *REQUEST_KEY)
-    latest = first_per_group(ranged, REQUEST_KEY, [F.desc("response_id")])
-    return materialize(latest.select("run_month", "network", F.col("station").alias("file_station"), "body"))
-
-
-def answered_reports(answers: DataFrame) -> DataFrame:
-    """The CSV rows of :func:`usable_answers`."""
-    return parse_documents(answers, payload_lines(F.col("body")), keep=LANDING_FOLDERS).to(LANDING_SCHEMA)
+    latest = first_per_group(usable, REQUEST_KEY, [F.desc("response_id")])
+    chunks = split_documents(latest, payload_lines(F.col("body")), REQUEST_KEY)
+    ranged = chunks.repartitionByRange(shuffle_partitions(attempts.sparkSession), *REQUEST_KEY, "chunk")
+    return materialize(ranged.withColumnRenamed("station", "file_station"))
 
 
 def fetch_answers(
@@ -149,14 +145,14 @@ def fetch_reports(
     """Ask the feed for every listed station's months. Returns their reports and the quarantined failures."""
     requests = planned_requests(feed, months, networks)
     attempts = feed.attempts(requests)
-    answers, failures = concurrently(
+    chunks, failures = concurrently(
         spark,
         [
-            lambda: usable_answers(attempts),
+            lambda: answer_chunks(attempts),
             lambda: quarantine_failures(requests, attempts, months, failures_dir, networks),
         ],
     )
-    return answered_reports(answers), failures
+    return parse_documents(chunks, LANDING_FOLDERS).to(LANDING_SCHEMA), failures
 
 
 def land_feed(

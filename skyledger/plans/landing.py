@@ -20,6 +20,7 @@ from skyledger.sources.csv_files import (
     gather_chunks,
     parse_documents,
     read_chunks,
+    split_documents,
 )
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import find_month, read_text_files
@@ -42,7 +43,7 @@ def is_csv_file() -> Column:
 
 def file_reports(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One all-text row per data line of each file's ``content``, after the file's columns ``keep``."""
-    return parse_documents(files, split_lines(F.col("content")), keep)
+    return parse_documents(spread(split_documents(files, split_lines(F.col("content")), keep)), keep)
 
 
 def conversion_findings(files: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def convert_files(files: DataFrame, output_dir: str, months: Sequence[date]) ->
     files = files.where(F.col("run_month").isin(list(months)))
     raw = DatedTable(spark, f"{output_dir}/raw", ROUTED_LAYOUT)
     findings = DatedTable(spark, f"{output_dir}/findings", FILE_FINDINGS_LAYOUT)
-    named = spread(files.where(is_csv_file() & follows_naming("path"))).withColumns(name_parts("path"))
+    named = files.where(is_csv_file() & follows_naming("path")).withColumns(name_parts("path"))
     rows = file_reports(named, keep=("run_month", "path", *NAME_PARTS))
     # All rows of a file go to one folder, so there is nothing for a shuffle to gather.
     concurrently(
@@ -99,7 +100,7 @@ def compact_reports(rows: DataFrame, output_dir: str, months: Sequence[date] = (
 
 def compact_files(files: DataFrame, output_dir: str, months: Sequence[date] = ()) -> DataFrame:
     """:func:`compact_reports` for CSV files, each of which may order its columns in its own way."""
-    rows = file_reports(spread(files.where(is_csv_file())), keep=("run_month",))
+    rows = file_reports(files.where(is_csv_file()), keep=("run_month",))
     return compact_reports(rows, output_dir, months)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.csv_text import split_cells
+from skyledger.functions.csv_text import split_cells, split_lines
 from skyledger.operators.skew import number_crowded_rows, split_crowded
 from skyledger.runtime import job_settings
 from skyledger.schema import RAW_COLUMNS
@@ -28,8 +28,24 @@ CSV_DIALECT = {
 }
 
 
-def parse_documents(documents: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
-    """One all-text row per data line of each CSV document: ``keep``, then the :data:`PARSED_COLUMNS`.
+def split_documents(
+    documents: DataFrame, lines: Column, keep: Sequence[str], rows_per_chunk: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Cut the ``lines`` of each CSV document into chunks, so that several tasks can share a long one.
+
+    Each row has ``keep``, the number of its ``chunk``, and a ``content`` that starts with the document's header.
+    """
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(rows_per_chunk))
+
+    def content(start: Column) -> Column:
+        return F.concat_ws("\r\n", F.get("lines", 0), F.slice("lines", start, rows_per_chunk))
+
+    lined = documents.select(*keep, F.array_remove(lines, "").alias("lines"))
+    return lined.select(*keep, F.posexplode_outer(F.transform(starts, content)).alias("chunk", "content"))
+
+
+def parse_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One all-text row per data line of each CSV ``content``: ``keep``, then the :data:`PARSED_COLUMNS`.
 
     Spark's CSV reader binds every file to one header by position, and so swaps the values of a file whose
     columns come in another order. Here each document's first non-empty line is its own header. Absent
@@ -47,7 +63,7 @@ def parse_documents(documents: DataFrame, lines: Column, keep: Sequence[str]) ->
 
     unknown = F.array_except(header, known)
     bound = (
-        documents.select(*keep, F.array_remove(lines, "").alias("lines"))
+        documents.select(*keep, F.array_remove(split_lines(F.col("content")), "").alias("lines"))
         .withColumn("header", split_cells(F.get("lines", 0)))
         .select(
             *keep,

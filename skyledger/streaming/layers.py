@@ -11,9 +11,10 @@ from skyledger.functions.clock import utc_date
 from skyledger.operators.cleaning import blank_unusable_keys, type_reports
 from skyledger.operators.imputation import fill_gaps, measure_means, repair_readings
 from skyledger.operators.keys import with_fact_names
-from skyledger.operators.skew import first_per_group
-from skyledger.plans.landing import file_reports, is_csv_file
+from skyledger.operators.skew import broadcast_if_small, first_per_group
+from skyledger.plans.landing import is_csv_file
 from skyledger.schema import BRONZE_SCHEMA, FACT_COLUMNS, text_fields
+from skyledger.sources.csv_files import parse_documents
 from skyledger.sources.datasets import DATASETS, REVISION_ORDER
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.filesystem import store_once
@@ -37,7 +38,7 @@ REVISED_FACT_LAYOUT = replace(FACT_LAYOUT, schema=DATASETS["observation_revision
 
 def ingest_files(files: DataFrame, output_dir: str, every: str | None = None) -> StreamJob:
     """Append the lines of arriving CSV files to an all-text raw table. No content can stop the stream."""
-    rows = file_reports(files.where(is_csv_file()), keep=("path", "run_month"))
+    rows = parse_documents(files.where(is_csv_file()), keep=("path", "run_month"))
     return append_to_table(rows, "run_month", output_dir, every)
 
 
@@ -69,7 +70,7 @@ def fill_to_fact(bronze: DataFrame, fact: DataFrame, output_dir: str, every: str
 
     Ids are random, which tells equal reports apart without any state or shuffle.
     """
-    means = store_once(measure_means(fact), f"{output_dir}/means")
+    means = broadcast_if_small(store_once(measure_means(fact), f"{output_dir}/means"))
     filled = fill_gaps(repair_readings(with_fact_names(bronze)), means)
     rows = filled.withColumn("observation_id", F.md5(F.expr("uuid()"))).select(*FACT_COLUMNS)
     return append_to_table(rows, "partition_date", output_dir, every)

@@ -3,13 +3,18 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.functions.csv_text import split_lines
 from skyledger.plans import extract, landing
+from skyledger.sources.csv_files import parse_documents, split_documents
 from skyledger.sources.feed import HttpFeed, RecordedFeed
+from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.raw_files import read_raw
 from skyledger.tasks.http import Client
 from tests.builders import FEBRUARY, JANUARY, data_files, frame_of, raw_report, values, write_tree
 from tests.odd_rows import NEW_YEAR, catalog, feature, response
+from tests.stopping import stop_at
 
 
 def recording(spark, answers: list[dict]) -> RecordedFeed:
@@ -61,6 +66,23 @@ def test_a_rerun_of_one_network_replaces_only_its_own_files_and_failures(spark,
     assert values(read_raw(spark, f"{tmp_path}/raw", [NEW_YEAR]), "tmpf") == [("3",), ("4",), ("5",)]
 
 
+def test_chunks_of_a_long_document_hold_exactly_its_rows(spark):
+    texts = {"long": "\ntmpf,station\r\n1,A \n\n2,B\r\r\n3,#\n 4\n5,E\r", "header": "tmpf\n", "empty": ""}
+    files = frame_of(spark, "landing_files", [{"path": path, "content": text} for path, text in texts.items()])
+    chunks = split_documents(files, split_lines(F.col("content")), ["path"], rows_per_chunk=2)
+    assert values(chunks.where("path = 'long'"), "chunk") == [(0,), (1,), (2,)]
+    assert values(parse_documents(chunks, ["path"])) == values(parse_documents(files, ["path"]))
+
+
+def test_an_extract_that_stops_while_filing_a_new_month_repeats_no_row(spark, tmp_path):
+    feed = recording(spark, [response(0, "A", 200, "tmpf\n1", "N1"), response(1, "A", 200, "tmpf\n2", "N2")])
+    with stop_at(FileSystem, "move", "raw/_staged/network=N2"):
+        extract.extract_to_raw(spark, feed, [NEW_YEAR], str(tmp_path))
+    raw, _ = extract.extract_to_raw(spark, feed, [NEW_YEAR], str(tmp_path))
+    landed = extract.read_landed(spark, f"{tmp_path}/landing", [NEW_YEAR])
+    assert values(raw, "network", "tmpf") == values(landed, "network", "tmpf") == [("N1", "1"), ("N2", "2")]
+
+
 @pytest.fixture
 def csv_dir(tmp_path) -> str:
     files = {

@@ -6,9 +6,9 @@ import pytest
 
 from skyledger.operators.cleaning import clean_by_station
 from skyledger.operators.keys import to_staging
-from skyledger.plans.landing import file_reports
 from skyledger.plans.loads import later_than
 from skyledger.queries import ingest, models, quality, stations, weather
+from skyledger.sources.csv_files import parse_documents
 from skyledger.sources.datasets import read_dataset
 from tests.builders import at
 from tests.plans import physical_plan
@@ -53,6 +53,6 @@ def test_cleaning_drops_duplicates_and_gathers_stations_in_one_shuffle(spark, da
 
 
 def test_csv_documents_are_split_once_and_not_shuffled(spark, data_dir):
-    plan = physical_plan(file_reports(read_dataset(spark, data_dir, "landing_files"), ["path"]))
+    plan = physical_plan(parse_documents(read_dataset(spark, data_dir, "landing_files"), ["path"]))
     assert plan.count("split(replace(content") == 1
     assert shuffles(plan) == 0
