@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import month_range
 from skyledger.operators.constraints import ConstraintError
-from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, reports, routing
+from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, routing
+from skyledger.reports.named import REPORTS, draw_report
 from skyledger.runtime import build_session
 from skyledger.schema import FACT_SCHEMA
 from skyledger.sources.datasets import DATASETS, read_dataset
@@ -142,7 +143,7 @@ def run_report(spark: SparkSession, options: Options) -> DataFrame:
     warehouse = _warehouse(spark, options)
     if not (warehouse.bronze.exists() or warehouse.fact.exists()):
         raise FileNotFoundError(f"{warehouse.location} has no tables to report on")
-    return reports.draw_report(warehouse, options.subject, options.run_months)
+    return draw_report(warehouse, options.subject, options.run_months)
 
 
 def run_stream(spark: SparkSession, options: Options) -> None:
@@ -154,7 +155,7 @@ def run_stream(spark: SparkSession, options: Options) -> None:
 
 
 OPTIONS = {
-    "subject": {"choices": reports.REPORTS, "metavar": "subject", "help": "one of %(choices)s"},
+    "subject": {"choices": REPORTS, "metavar": "subject", "help": "one of %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "the table to keep: one of %(choices)s"},
     "--run-months": {"type": parse_months, "help": "the months of the bronze table to read; by default all"},
     "--fact": {"help": "the folder of the stored fact that the stream starts from"},

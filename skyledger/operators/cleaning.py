@@ -50,8 +50,8 @@ def clean_by_station(raw: DataFrame, as_of: datetime | None = None) -> DataFrame
     For all but those large ones, one shuffle serves both to drop duplicates and to gather the station.
     """
     keys = ("run_month", "station")
-    ordinary, crowded = split_crowded(type_reports(raw), keys)
-    reports = ordinary.repartition(*keys).distinct()
+    ordinary, crowded = split_crowded(raw.withColumn("station", typed_cell("station")), keys)
+    reports = type_reports(ordinary).repartition(*keys).distinct()
     if crowded is not None:
-        reports = reports.union(crowded.distinct().hint("rebalance", *keys))
+        reports = reports.union(type_reports(crowded).distinct().hint("rebalance", *keys))
     return blank_unusable_keys(reports, as_of)

@@ -11,8 +11,9 @@ from skyledger.runtime import materialize, shuffle_partitions
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
 
-# A group with more rows than this is split over several tasks.
+# A group is split over several tasks if it has more rows than this, and more than this share of a task's rows.
 MAX_GROUP_ROWS = 250_000
+MAX_SHARE_OF_TASK = 0.5
 SAMPLED_ROWS_PER_FULL_GROUP = 100
 
 
@@ -76,9 +77,11 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_FULL_GROUP / MAX_GROUP_ROWS)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > MAX_GROUP_ROWS * fraction)
-    if crowded.isEmpty():
+    sampled, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    limit = max(MAX_GROUP_ROWS * fraction, MAX_SHARE_OF_TASK * sampled / shuffle_partitions(rows.sparkSession))
+    if largest <= limit:
         return rows, None
+    crowded = sizes.where(F.col("count") > limit)
     crowded = lookup_table(crowded.select(*(F.col(key).alias(f"crowded_{key}") for key in keys)))
     same_key = [F.col(key).eqNullSafe(F.col(f"crowded_{key}")) for key in keys]
     return rows.join(crowded, same_key, "left_anti"), rows.join(crowded, same_key, "left_semi")

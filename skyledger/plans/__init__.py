@@ -1 +1 @@
-"""Jobs and reports that put sources and operators together."""
+"""The batch jobs that carry reports from the feed to the published models, with the checks on the way."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import deliveries, plausibility
+from skyledger.audits import deliveries, plausibility
 from skyledger.sources.datasets import read_dataset
 
 

@@ -1,7 +1,7 @@
 """The results of :mod:`skyledger.queries.audits`, stated in DuckDB's SQL."""
 
-from skyledger.plans.deliveries import REVISABLE_COLUMNS
-from skyledger.plans.plausibility import POSSIBLE_RANGES
+from skyledger.audits.deliveries import REVISABLE_COLUMNS
+from skyledger.audits.plausibility import POSSIBLE_RANGES
 from skyledger.queries.shared_sql import FEED_LIST, KEYED_BRONZE, LISTINGS, distance_km, each, typed_cell, utc_hour
 from skyledger.schema import FEED_COLUMNS
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.audits import load_effects
 from skyledger.operators import checks
-from skyledger.plans import load_audits
 from skyledger.plans.declared_constraints import check_models, checked_staging, not_negative, within_circle
 from skyledger.plans.models import derived_models
 from skyledger.queries.settings import CLOCK
@@ -53,34 +53,34 @@ def check_direction_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's raw rows end up on their way to the fact."""
-    return load_audits.reconcile_layers(read_dataset(spark, data_dir, "raw_observations"), CLOCK)
+    return load_effects.reconcile_layers(read_dataset(spark, data_dir, "raw_observations"), CLOCK)
 
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that each station loses to the high-water mark, and how late they are."""
-    return load_audits.late_reports(*_bronze_and_fact(spark, data_dir))
+    return load_effects.late_reports(*_bronze_and_fact(spark, data_dir))
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the next load would be filled from means, and what would stay null."""
-    return load_audits.preview_fills(*_bronze_and_fact(spark, data_dir))
+    return load_effects.preview_fills(*_bronze_and_fact(spark, data_dir))
 
 
 def fill_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off each station's temperature is when filled from its mean, carried forward, or interpolated."""
-    return load_audits.compare_fill_methods(*_bronze_and_fact(spark, data_dir))
+    return load_effects.compare_fill_methods(*_bronze_and_fact(spark, data_dir))
 
 
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each new month's readings lie from the means that would fill their gaps."""
-    return load_audits.drift_from_means(*_bronze_and_fact(spark, data_dir))
+    return load_effects.drift_from_means(*_bronze_and_fact(spark, data_dir))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that each month's catalogs list, against those that delivered reports."""
     bronze = read_dataset(spark, data_dir, "bronze_observations")
     catalogs = read_dataset(spark, data_dir, "station_catalogs")
-    return load_audits.listing_coverage(catalogs, bronze, run_months(bronze))
+    return load_effects.listing_coverage(catalogs, bronze, run_months(bronze))
 
 
 def _bronze_and_fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

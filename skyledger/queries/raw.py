@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import profiles, raw_checks
+from skyledger.audits import profiles, raw_values
+from skyledger.plans import raw_checks
 from skyledger.queries.settings import CLOCK
 from skyledger.runtime import scratch_folder
 from skyledger.sources.datasets import read_dataset, run_months
@@ -31,12 +32,12 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that typing silently turns into nulls, per month and column."""
-    return raw_checks.cast_losses(read_dataset(spark, data_dir, "raw_observations"))
+    return raw_values.cast_losses(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def coded_report_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings agree with the coded report, conflict with it, or could be recovered from it."""
-    return raw_checks.compare_with_coded_reports(read_dataset(spark, data_dir, "raw_observations"))
+    return raw_values.compare_with_coded_reports(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

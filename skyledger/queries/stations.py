@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import backups, histories, timelines
+from skyledger.reports import histories, nearby, timelines
 from skyledger.sources.datasets import read_dataset
 
 
@@ -33,19 +33,19 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's three nearest neighbours within 100 km."""
-    return backups.backup_candidates(read_dataset(spark, data_dir, "silver_observations"))
+    return nearby.backup_candidates(read_dataset(spark, data_dir, "silver_observations"))
 
 
 def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stations that steps of at most 30 km connect."""
-    return backups.backup_groups(read_dataset(spark, data_dir, "silver_observations"))
+    return nearby.backup_groups(read_dataset(spark, data_dir, "silver_observations"))
 
 
 def propagated_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sea-level pressure for stations that never reported one, passed on from their neighbours."""
-    return backups.propagate_means(read_dataset(spark, data_dir, "silver_observations"))
+    return nearby.propagate_means(read_dataset(spark, data_dir, "silver_observations"))
 
 
 def neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing hourly temperatures estimated from the stations within 50 km."""
-    return backups.fill_from_neighbours(read_dataset(spark, data_dir, "bronze_observations"))
+    return nearby.fill_from_neighbours(read_dataset(spark, data_dir, "bronze_observations"))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import climate, profiles, wind
+from skyledger.audits import profiles
 from skyledger.queries.settings import CLOCK
+from skyledger.reports import climate, wind
 from skyledger.sources.datasets import read_dataset
 
 

@@ -6,17 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skyledger.plans import (
-    backups,
-    climate,
-    deliveries,
-    histories,
-    load_audits,
-    plausibility,
-    profiles,
-    timelines,
-    wind,
-)
+from skyledger.audits import deliveries, load_effects, plausibility, profiles
+from skyledger.reports import climate, histories, nearby, timelines, wind
 from skyledger.sources.warehouse import Warehouse
 
 BRONZE, FACT, BOTH = ("bronze",), ("fact",), ("bronze", "fact")
@@ -30,17 +21,17 @@ class Report(NamedTuple):
 
 
 REPORTS = {
-    "late-reports": Report(load_audits.late_reports, BOTH),
-    "fill-preview": Report(load_audits.preview_fills, BOTH),
-    "fill-accuracy": Report(load_audits.compare_fill_methods, BOTH),
-    "drift": Report(load_audits.drift_from_means, BOTH),
+    "late-reports": Report(load_effects.late_reports, BOTH),
+    "fill-preview": Report(load_effects.preview_fills, BOTH),
+    "fill-accuracy": Report(load_effects.compare_fill_methods, BOTH),
+    "drift": Report(load_effects.drift_from_means, BOTH),
     "freshness": Report(deliveries.freshness, BOTH),
     "impossible-readings": Report(plausibility.impossible_readings, BRONZE),
     "stuck-thermometers": Report(plausibility.stuck_periods, BRONZE),
     "outages": Report(timelines.outages, BRONZE),
     "spikes": Report(timelines.spikes, BRONZE),
     "interpolated-gaps": Report(timelines.interpolate, BRONZE),
-    "neighbour-fills": Report(backups.fill_from_neighbours, BRONZE),
+    "neighbour-fills": Report(nearby.fill_from_neighbours, BRONZE),
     "clipped-means": Report(profiles.clipped_means, BRONZE),
     "quantiles": Report(profiles.station_quantiles, BRONZE),
     "flight-categories": Report(climate.hours_by_flight_category, BRONZE),
@@ -50,8 +41,8 @@ REPORTS = {
     "weekly-weather": Report(climate.weekly_rollup, FACT),
     "phenomena": Report(climate.phenomena_counts, FACT),
     "positions": Report(histories.position_history, FACT),
-    "nearest-stations": Report(backups.backup_candidates, FACT),
-    "station-groups": Report(backups.backup_groups, FACT),
+    "nearest-stations": Report(nearby.backup_candidates, FACT),
+    "station-groups": Report(nearby.backup_groups, FACT),
 }
 
 

@@ -1,14 +1,6 @@
 """The weather report as each layer holds it: raw text, typed bronze, and the fact."""
 
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
 # The feed's columns in feed order, each with the readable name that staging and the fact give it.
 FACT_NAMES = {

@@ -52,7 +52,7 @@ def parse_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     columns and missing or empty cells are null, and cells beyond the header are dropped.
     """
     header, cells = F.col("header"), F.col("cells")
-    known = F.lit(list(RAW_COLUMNS))
+    known = F.lit(list(PARSED_COLUMNS))
 
     def place(name: Column) -> Column:
         return (F.array_position(header, name) - 1).cast("int")
@@ -79,11 +79,9 @@ def parse_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
         .withColumn("cells", split_cells(F.col("line")))
     )
     extras = F.to_json(F.transform_values("extra_places", lambda _, index: cell(index)))
-    return records.select(
-        *keep,
-        *(cell(F.col("places")[index]).alias(name) for index, name in enumerate(RAW_COLUMNS)),
-        F.when(F.size("extra_places") > 0, extras).alias(EXTRA_COLUMNS),
-    )
+    parsed = {name: cell(F.col("places")[index]) for index, name in enumerate(PARSED_COLUMNS)}
+    parsed[EXTRA_COLUMNS] = F.when(F.size("extra_places") > 0, extras).otherwise(parsed[EXTRA_COLUMNS])
+    return records.select(*keep, *(value.alias(name) for name, value in parsed.items()))
 
 
 def gather_chunks(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -94,8 +92,7 @@ def gather_chunks(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROW
     ordinary, crowded = split_crowded(rows, keys)
     chunked = ordinary.withColumn("chunk", F.lit(0).cast("long"))
     if crowded is not None:
-        others = [name for name in rows.columns if name not in keys]
-        numbered = number_crowded_rows(crowded, keys, others, "line")
+        numbered = number_crowded_rows(crowded, keys, order=(), name="line")
         chunked = chunked.union(numbered.select(*rows.columns, F.floor((F.col("line") - 1) / rows_per_file)))
     return chunked.repartition(*keys, "chunk").drop("chunk")
 

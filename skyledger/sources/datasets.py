@@ -3,14 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    BinaryType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from skyledger.schema import BRONZE_SCHEMA, FACT_SCHEMA, RAW_COLUMNS, RUN_MONTH, text_fields
 

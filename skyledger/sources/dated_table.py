@@ -166,39 +166,37 @@ class DatedTable:
 
     def _commit(self, rewrite: list[Partition], parts: Sequence[str] = (NEW_ROWS,), label: str | None = None) -> None:
         """Record that the staged change is complete. From here on it takes effect, even after a stop."""
-
-        def smaller_part(folder: str) -> str:
-            return min(parts, key=lambda part: self._files.size(f"{self._staged}/{part}/{folder}"))
-
-        overwrites = {folder: smaller_part(folder) for folder in map(self._folder, rewrite)}
+        overwrites = {folder: self._files.names(f"{self._new}/{folder}")[:1] for folder in map(self._folder, rewrite)}
         self._files.create_text(self._pending, json.dumps({"parts": parts, "overwrites": overwrites, "label": label}))
         self._publish()
 
     def _publish(self) -> None:
         """Apply the committed change, if there is one.
 
-        A partition that loses rows is overwritten with the smaller of its staged parts. All other files are
-        then only moved in, so the bulk of a merge is written once.
+        A partition that loses rows is overwritten with the first of its new files or subfolders. All others
+        are then only moved in, so the bulk of a change is written once.
         """
         if not self._files.exists(self._pending):
             return
         change = json.loads(self._files.read_text(self._pending))
-        overwrites = change["overwrites"]
+        overwrites = {
+            folder: [f"{self._new}/{folder}/{name}" for name in names] for folder, names in change["overwrites"].items()
+        }
         if overwrites and not self._files.exists(f"{self._new}/_rewritten"):
-            concurrently(self.spark, (partial(self._overwrite, folder, part) for folder, part in overwrites.items()))
+            concurrently(self.spark, (partial(self._overwrite, *overwrite) for overwrite in overwrites.items()))
             self._files.create_text(f"{self._new}/_rewritten")
         for part in change["parts"]:
             for folder in self._files.names(f"{self._staged}/{part}"):
-                if overwrites.get(folder) != part:
-                    self._files.move(f"{self._staged}/{part}/{folder}", f"{self.path}/{folder}")
+                copied = overwrites.get(folder, ())
+                self._files.move(f"{self._staged}/{part}/{folder}", f"{self.path}/{folder}", leave=copied)
         self._files.create_text(f"{self.path}/_SUCCESS")
         if change["label"]:
             self._files.create_text(f"{self.path}/_applied/{change['label']}")
         self.register()
         self._files.move(self._pending, f"{self._new}/_published")
 
-    def _overwrite(self, folder: str, part: str) -> None:
-        rows = self._read(f"{self._staged}/{part}", [self._partition(folder)])
+    def _overwrite(self, folder: str, staged_paths: list[str]) -> None:
+        rows = self._scan(self._new, staged_paths)
         self._write(rows.drop(self.layout.partition), f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -211,7 +209,9 @@ class DatedTable:
     def _read(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         present = self._partitions_in(root)
         wanted = set(present if partitions is None else partitions)
-        paths = [f"{root}/{self._folder(day)}" for day in present if day in wanted]
+        return self._scan(root, [f"{root}/{self._folder(day)}" for day in present if day in wanted])
+
+    def _scan(self, root: str, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", root)

@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark itself can reach."""
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +40,8 @@ class FileSystem:
         return any(self._fs.isDirectory(self._path(f"{path}/{name}")) for name in self.names(path))
 
     def size(self, folder: str) -> int:
-        """The bytes in all files under a folder. An absent folder has none."""
-        return self._fs.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
+        """The bytes in all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def fingerprint(self, folder: str) -> str:
         """A digest of the paths in a folder. Spark never reuses a file name, so every write changes it."""
@@ -53,11 +54,12 @@ class FileSystem:
         """The paths that match ``pattern``."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern)) or ()]
 
-    def move(self, source: str, target: str) -> None:
-        """Move a file or folder. If ``target`` is a folder already, it gains the content of ``source``."""
+    def move(self, source: str, target: str, leave: Collection[str] = ()) -> None:
+        """Move a file or folder. A ``target`` folder that exists gains its content, but for the paths in ``leave``."""
         if self._fs.isDirectory(self._path(target)):
             for name in self.names(source):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+                if f"{source}/{name}" not in leave:
+                    self.move(f"{source}/{name}", f"{target}/{name}")
         elif not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 

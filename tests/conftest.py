@@ -51,4 +51,5 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the ways that are meant for hot keys and for lookups too large to broadcast."""
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_SHARE_OF_TASK", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)

@@ -15,10 +15,10 @@ def stop_at(owner: type, method: str, fragment: str) -> Iterator[None]:
     """Expect the block to end at the first call of ``method`` with an argument that contains ``fragment``."""
     original = getattr(owner, method)
 
-    def stopping(self, *arguments):
+    def stopping(self, *arguments, **options):
         if any(fragment in argument for argument in arguments):
             raise Stopped("stopped on purpose")
-        return original(self, *arguments)
+        return original(self, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(owner, method, stopping)

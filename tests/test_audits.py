@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from skyledger.plans import deliveries, plausibility
+from skyledger.audits import deliveries, plausibility
 from tests.builders import FEBRUARY, JANUARY, MARCH, at, fact_row, frame_of, raw_report, report, values
 
 

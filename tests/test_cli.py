@@ -8,7 +8,7 @@ import pytest
 
 from skyledger import cli
 from skyledger.operators.constraints import ConstraintError
-from skyledger.plans.reports import REPORTS
+from skyledger.reports.named import REPORTS
 from skyledger.sources.datasets import dataset_path
 from skyledger.sources.file_trees import MissingMonthError
 from tests.builders import data_files, table_of, values, write_tree

@@ -77,6 +77,15 @@ def test_replacing_can_read_the_table_and_empty_a_partition(table):
     assert not table.has_applied("other")
 
 
+@pytest.mark.parametrize("folders", [(), ("id",)])
+def test_a_partition_of_many_files_is_replaced_whole(spark, tmp_path, folders):
+    table = DatedTable(spark, str(tmp_path), Layout(StructType.fromDDL(COLUMNS), folders=folders))
+    table.append(rows_of(spark, STORED))
+    fresh = [(key, JANUARY, 0) for key in ("007", "b", "{x}", "}")]
+    table.replace_partitions(rows_of(spark, fresh).repartitionByRange(4, "id"), shuffle=False)
+    assert values(table.read()) == sorted([*fresh, *STORED[2:]])
+
+
 def test_rows_without_a_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         open_table(spark, tmp_path).append(rows_of(spark, STORED).drop("value"))

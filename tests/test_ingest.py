@@ -83,6 +83,13 @@ def test_an_extract_that_stops_while_filing_a_new_month_repeats_no_row(spark, tm
     assert values(raw, "network", "tmpf") == values(landed, "network", "tmpf") == [("N1", "1"), ("N2", "2")]
 
 
+def test_extra_cells_survive_from_the_feed_through_landed_csv_to_compacted_parquet(spark, tmp_path):
+    answers = [response(0, "A", 200, "tmpf,elevation\n1,30", "N1"), response(1, "B", 200, "tmpf\n2", "N1")]
+    extract.extract_to_raw(spark, recording(spark, answers), [NEW_YEAR], str(tmp_path))
+    merged = landing.compact_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/merged", [NEW_YEAR])
+    assert values(merged, "tmpf", "extra_columns") == [("1", '{"elevation":"30"}'), ("2", None)]
+
+
 @pytest.fixture
 def csv_dir(tmp_path) -> str:
     files = {

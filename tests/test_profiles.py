@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from skyledger.plans import profiles
+from skyledger.audits import profiles
 from skyledger.queries import raw, weather
 from skyledger.schema import RAW_COLUMNS
 from skyledger.sources.datasets import dataset_path
