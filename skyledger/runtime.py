@@ -122,9 +122,15 @@ def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) ->
 
     Blocks may overlap in several threads. The last one to end leaves the session as it was.
     """
-    # Spark would list a tree with one task for each station's folder.
-    listing = {LISTING_SETTING: str(2 * spark.sparkContext.defaultParallelism)}
-    wanted = {**JOB_DEFAULTS, **listing, **(extra or {})}
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {
+        **JOB_DEFAULTS,
+        # Spark would list a tree with one task for each station's folder.
+        LISTING_SETTING: str(2 * cores),
+        # With one split per core, most cores idle when a filter on the month skips most of the input.
+        "spark.sql.files.minPartitionNum": str(3 * cores),
+        **(extra or {}),
+    }
     with _SETTINGS_LOCK:
         applied = [key for key in wanted if _SETTING_USERS[spark, key] or spark.conf.get(key, None) is None]
         for key in applied:

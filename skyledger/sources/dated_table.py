@@ -27,6 +27,9 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Reports compress so well that a whole file would be one row group, which readers can neither skip nor share.
 FILE_OPTIONS = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 125_000, **NO_SIDECAR_FILES}
 
+# Unless the session chooses a codec. This one writes as fast as the default and saves two fifths of the bytes.
+COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # The parts of a staged change: the rows that it brings, and the stored rows that a merge carries over.
 NEW_ROWS, KEPT_ROWS = "new", "kept"
 
@@ -203,7 +206,7 @@ class DatedTable:
         levels = [name for name in (self.layout.partition, *self.layout.folders) if name in rows.columns]
         order = [*levels, *self.layout.cluster_by]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(levels)
-        with job_settings(self.spark):
+        with job_settings(self.spark, COMPRESSION):
             writer.mode("overwrite").options(partitionOverwriteMode="static", **FILE_OPTIONS).parquet(path)
 
     def _read(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:

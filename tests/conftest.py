@@ -15,7 +15,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving and a half-hour offset, on which no result may depend."""
+    """A session in a zone with daylight saving and a half-hour offset, on which no result may depend.
+
+    As on a cluster, a task that fails is tried again.
+    """
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -27,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Short jobs finish before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
     }
-    session = build_session("skyledger tests", "local[*]", settings)
+    session = build_session("skyledger tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
