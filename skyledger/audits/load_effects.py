@@ -129,11 +129,15 @@ def listing_coverage(catalogs: DataFrame, bronze: DataFrame, months: Sequence[da
     keys = ["run_month", "station"]
     in_months = F.col("run_month").isin(list(months))
     listed = listed_stations(catalogs.where(in_months)).groupBy(keys).agg(F.count_distinct("network").alias("networks"))
+    # Each hour is a bit in a 64-bit mask, so a station's month is shuffled as a dozen rows instead of hundreds.
     hour = F.when(utc_month("valid") == F.trunc("run_month", "month"), period_number("valid", HOUR))
     reported = (
         bronze.where(in_months & F.col("station").isNotNull())
+        .withColumn("hour", hour)
+        .groupBy(*keys, F.floor(F.col("hour") / 64))
+        .agg(F.count("*").alias("reports"), F.expr("bit_or(shiftleft(1L, int(pmod(hour, 64)))) AS mask"))
         .groupBy(keys)
-        .agg(F.count("*").alias("reports"), F.count_distinct(hour).alias("hours_covered"))
+        .agg(F.sum("reports").alias("reports"), F.sum(F.bit_count("mask")).alias("hours_covered"))
     )
     status = F.when(F.col("reports") == 0, "silent").when(F.col("networks") == 0, "unlisted").otherwise("ok")
     return listed.join(reported, keys, "full").fillna(0).withColumn("status", status)

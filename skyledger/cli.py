@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler to call."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -225,6 +226,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def console() -> None:
     """:func:`main` for a shell. Missing input and failed constraints end with one line and status 1."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         main()
     except (MissingMonthError, FileNotFoundError, ConstraintError) as failure:

@@ -1,5 +1,6 @@
 """Declared constraints on models, all evaluated in one pass over each model."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.runtime import literal_table
 
+LOG = logging.getLogger(__name__)
+
 WARN, ERROR = "warn", "error"
 
 
@@ -104,11 +107,14 @@ def evaluate(constraints: Sequence[Constraint], models: Mapping[str, DataFrame])
 
 
 def enforce(report: DataFrame) -> None:
-    """Raise :class:`ConstraintError` if a report of :func:`evaluate` holds an error. Warnings pass."""
-    errors = report.where(F.col("status") == ERROR).collect()
-    if errors:
-        details = (f"{row.rule} on {row.model}.{row.column_name} ({row.failures} failures)" for row in errors)
-        raise ConstraintError("; ".join(sorted(details)))
+    """Raise :class:`ConstraintError` if a report of :func:`evaluate` holds an error. Warnings are only logged."""
+    failed = {WARN: [], ERROR: []}
+    for row in sorted(report.where(F.col("failures") > 0).collect()):
+        failed[row.severity].append(f"{row.rule} on {row.model}.{row.column_name} ({row.failures} failures)")
+    if failed[WARN]:
+        LOG.warning("Constraints with warnings: %s", "; ".join(failed[WARN]))
+    if failed[ERROR]:
+        raise ConstraintError("; ".join(failed[ERROR]))
 
 
 def _evidence(number: int, constraint: Constraint) -> Column:

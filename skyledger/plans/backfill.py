@@ -4,6 +4,7 @@ Each month is filled from the means that the months before it left, so months ca
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from datetime import date, datetime
 from functools import partial, reduce
@@ -22,7 +23,9 @@ from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.warehouse import Warehouse
 
-LOG_LAYOUT = Layout(
+LOG = logging.getLogger(__name__)
+
+LOAD_LOG_LAYOUT = Layout(
     StructType(
         [
             RUN_MONTH,
@@ -58,6 +61,7 @@ class MonthLoad:
 
     def run(self) -> None:
         """Stage the month, fill it into the fact, and log it as finished."""
+        LOG.info("Loading run month %s past the marks %s (staging) and %s (fact)", self.month, *self.marks)
         # If the fact has moved on since the first attempt, only the log entry is missing.
         if self.marks.fact == self.opening_marks.fact:
             _, means = concurrently(self.warehouse.spark, [self.stage, lambda: refresh_means(self.warehouse)])
@@ -94,7 +98,7 @@ class MonthLoad:
 
 def load_log(warehouse: Warehouse) -> DatedTable:
     """One row per finished month: the rows it read, staged and added, and the state of the fact after it."""
-    return DatedTable(warehouse.spark, warehouse.path("load_log"), LOG_LAYOUT)
+    return DatedTable(warehouse.spark, warehouse.path("load_log"), LOAD_LOG_LAYOUT)
 
 
 def unfinished(warehouse: Warehouse, months: Iterable[date]) -> list[date]:

@@ -1,5 +1,6 @@
 """The whole monthly jobs: from the feed to the bronze table, and from raw files to the published models."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -18,6 +19,8 @@ from skyledger.sources.file_trees import MissingMonthError
 from skyledger.sources.raw_files import is_tree, read_raw
 from skyledger.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
+
 
 def compact_landed(spark: SparkSession, landing_dir: str, raw_dir: str, months: Sequence[date]) -> list[date]:
     """Merge the CSV that the extract landed into one raw folder per month. Returns the months that have one."""
@@ -72,13 +75,15 @@ def load_bronze(
     cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of)
     warehouse.bronze.replace_partitions(cleaned, months, shuffle=False)
     loaded = warehouse.bronze.read(months)
-    concurrently(
+    _, quality = concurrently(
         spark,
         [
             lambda: bronze.bronze_folders(spark, bronze_dir).replace_partitions(loaded, months, shuffle=False),
             lambda: _keep_findings(warehouse, "bronze_quality", bronze.quality_report(loaded, months), months),
         ],
     )
+    for month in quality.where("status != 'passed'").collect():
+        LOG.warning("Bronze quality: %s", month.asDict())
 
 
 def raw_to_warehouse(
@@ -94,6 +99,7 @@ def raw_to_warehouse(
     job can simply be started again after a stop. Findings go to ``raw_findings`` and ``bronze_quality``.
     """
     if months := unfinished(warehouse, months):
+        LOG.info("Validating and cleaning the run months %s of %s", ", ".join(map(str, months)), raw_dir)
         validate_raw(warehouse, raw_dir, months)
         load_bronze(warehouse, raw_dir, bronze_dir, months, as_of)
         load_months(warehouse, warehouse.bronze.read(months), months)

@@ -74,13 +74,11 @@ def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: fl
     gaps, site_hour = hourly.where(F.col("value").isNull()), ["hour_start", "lat", "lon"]
 
     side, here = 2 * MARGIN * chord_km(radius_km), place(F.col("lat"), F.col("lon"))
-    # One shuffle serves both to pool the donors of a position and to join them.
     donors = (
         hourly.where(F.col("value").isNotNull())
-        .withColumn("cell", cell_of(here, side))
-        .repartition("hour_start", "cell")
-        .groupBy(*site_hour, "cell")
+        .groupBy(site_hour)
         .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
+        .withColumn("cell", cell_of(here, side))
         .select("hour_start", "cell", F.struct("lat", "lon").alias("other"), "total", "donors")
     )
     distance = great_circle_km(F.struct("lat", "lon"), F.col("other"))

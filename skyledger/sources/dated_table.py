@@ -7,6 +7,7 @@ A table has one writer at a time; other readers use ``spark.read.parquet`` or th
 """
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,6 +21,8 @@ from skyledger.operators.skew import save_measured
 from skyledger.runtime import concurrently, job_settings, literal_table
 from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
 
+LOG = logging.getLogger(__name__)
+
 Partition = date | None
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -78,7 +81,7 @@ class DatedTable:
 
     def partitions(self, since: date | None = None) -> list[Partition]:
         """The dates that have a folder, oldest first. None, for rows without a date, comes last."""
-        self._publish()
+        self._recover()
         present = self._partitions_in(self.path)
         return present if since is None else [day for day in present if day and day >= since]
 
@@ -88,12 +91,12 @@ class DatedTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether the change with this ``label`` has taken effect."""
-        self._publish()
+        self._recover()
         return self._files.exists(f"{self.path}/_applied/{label}")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of ``partitions`` without listing the files of any other."""
-        self._publish()
+        self._recover()
         return self._read(self.path, partitions)
 
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
@@ -149,7 +152,7 @@ class DatedTable:
         return self.layout.distribute(rows) if shuffle else rows
 
     def _stage(self, rows: DataFrame) -> None:
-        self._publish()
+        self._recover()
         self._write(rows, self._new)
 
     def _stage_unmatched(self, among: DataFrame, on: list[str]) -> list[Partition]:
@@ -173,14 +176,17 @@ class DatedTable:
         self._files.create_text(self._pending, json.dumps({"parts": parts, "overwrites": overwrites, "label": label}))
         self._publish()
 
+    def _recover(self) -> None:
+        if self._files.exists(self._pending):
+            LOG.warning("Finishing an interrupted change to %s", self.path)
+            self._publish()
+
     def _publish(self) -> None:
-        """Apply the committed change, if there is one.
+        """Apply the committed change.
 
         A partition that loses rows is overwritten with the first of its new files or subfolders. All others
         are then only moved in, so the bulk of a change is written once.
         """
-        if not self._files.exists(self._pending):
-            return
         change = json.loads(self._files.read_text(self._pending))
         overwrites = {
             folder: [f"{self._new}/{folder}/{name}" for name in names] for folder, names in change["overwrites"].items()

@@ -1,11 +1,14 @@
 """Every query with a fixed result returns what its SQL returns in DuckDB."""
 
 import importlib
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from skyledger.queries import bronze, bronze_sql, ingest, ingest_sql, loads, loads_sql, models, streams, streams_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 
 AREAS = ("ingest", "raw", "bronze", "loads", "models", "quality", "audits", "stations", "weather", "streams")
 
@@ -21,9 +24,22 @@ def queries_with_sql() -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[Callable, Future]:
+    """The outcome of each selected query. They run side by side, because one alone leaves most cores idle."""
+    cases = (item for item in request.session.items if item.originalname == "test_query_matches_its_sql")
+    queries = [case.callspec.params["query"] for case in cases]
+
+    def run(query: Callable):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        return {query: pool.submit(inheritable_thread_target(spark)(run), query) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    assert_same_table(results[query].result(), run_sql(sql, data_dir))
 
 
 @pytest.mark.parametrize(

@@ -49,3 +49,11 @@ def test_a_lookup_is_broadcast_only_below_its_measured_limit(spark, skewed, monk
 def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
     top = skew.top_per_group(skewed, ["key"], ["value"], 3)
     assert "Partial" in physical_plan(top)
+
+
+def test_a_large_group_stays_whole_if_it_is_small_beside_a_tasks_share(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 20)
+    even = spark.range(4000).selectExpr("id % 40 AS key")
+    assert skew.split_crowded(even, ["key"])[1] is None
+    _, crowded = skew.split_crowded(even.union(spark.range(2000).selectExpr("7L")), ["key"])
+    assert values(crowded.groupBy("key").count()) == [(7, 2100)]
