@@ -11,7 +11,7 @@ from skyledger.functions.clock import month_range
 from skyledger.operators.constraints import ConstraintError
 from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, routing
 from skyledger.reports.named import REPORTS, draw_report
-from skyledger.runtime import build_session
+from skyledger.runtime import build_session, job_settings
 from skyledger.schema import FACT_SCHEMA
 from skyledger.sources.datasets import DATASETS, read_dataset
 from skyledger.sources.feed import Feed, HttpFeed, RecordedFeed
@@ -134,14 +134,15 @@ def run_check(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_monthly(spark: SparkSession, options: Options) -> DataFrame:
     """Take raw months through bronze folders, staging and the fact to the published models."""
-    warehouse = _warehouse(spark, options)
-    published = monthly.raw_to_warehouse(warehouse, options.input, options.output, options.months, options.as_of)
+    published = monthly.raw_to_warehouse(
+        _warehouse(spark, options), options.input, options.output, options.months, options.as_of, options.skip_bad_files
+    )
     return models.model_inventory(published)
 
 
 def run_report(spark: SparkSession, options: Options) -> DataFrame:
     """Draw an audit or a weather report from the bronze table and the fact."""
-    warehouse = _warehouse(spark, options)
+    warehouse = Warehouse(spark, options.warehouse)
     if not (warehouse.bronze.exists() or warehouse.fact.exists()):
         raise FileNotFoundError(f"{warehouse.location} has no tables to report on")
     return draw_report(warehouse, options.subject, options.run_months)
@@ -168,6 +169,7 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the warehouse's tables"},
     "--database": {"default": "weather", "help": "the catalog database that names them"},
     "--trial": {"action": "store_true", "help": f"load at most {loads.TRIAL_ROW_CAP} rows"},
+    "--skip-bad-files": {"action": "store_true", "help": "set unreadable raw files aside instead of failing"},
     "--networks": {"nargs": "+", "help": "the networks to fetch"},
     "--catalog-url": {"help": "the address of a network's GeoJSON catalog, with the placeholder {network}"},
     "--report-url": {"help": "the address to which each request's query string is added"},
@@ -195,8 +197,8 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "recluster": (run_recluster, ("--months", *WAREHOUSE)),
     "publish": (run_publish, WAREHOUSE),
     "check": (run_check, WAREHOUSE),
-    "monthly": (run_monthly, (*FOLDERS, *WAREHOUSE, "--as-of")),
-    "report": (run_report, ("subject", *WAREHOUSE, "--run-months")),
+    "monthly": (run_monthly, (*FOLDERS, *WAREHOUSE, "--as-of", "--skip-bad-files")),
+    "report": (run_report, ("subject", "--warehouse", "--run-months")),
     "stream": (run_stream, ("stream", "--input", "--output", "--fact", "--every")),
 }
 
@@ -217,11 +219,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and show or store its report, if it has one."""
     options = build_parser().parse_args(arguments)
-    report = options.command(spark or build_session(f"skyledger {options.name}"), options)
-    if report is not None and options.report:
-        report.write.parquet(options.report)
-    elif report is not None:
-        report.show(SHOWN_ROWS, truncate=False)
+    spark = spark or build_session(f"skyledger {options.name}")
+    with job_settings(spark):
+        report = options.command(spark, options)
+        if report is not None and options.report:
+            report.write.parquet(options.report)
+        elif report is not None:
+            report.show(SHOWN_ROWS, truncate=False)
 
 
 def console() -> None:

@@ -38,13 +38,13 @@ def learn_pressure(bronze: DataFrame) -> Holdout:
     training = reports.where(~held_out & F.col("mslp").isNotNull())
 
     converted, x = altimeter_millibars(F.col("alti")), F.coalesce(warmth(F.col("tmpf")), F.lit(0.0))
-    lines = fit_station_lines(training, x, within(F.col("mslp") - converted, -60, 60))
+    lines = fit_station_lines(training, {"line": (x, within(F.col("mslp") - converted, -60, 60))})
     means = lookup_table(training.groupBy("station").agg(F.avg("mslp").alias("mean"), F.count("*").alias("n")))
     overall_mean = means.agg(F.sum(F.col("mean") * F.col("n")) / F.sum("n")).first()[0]
 
     usual = F.coalesce(within(F.lit(overall_mean), 800, 1200), F.lit(STANDARD_MILLIBARS))
     predicted = F.when(F.lit(overall_mean is not None), F.coalesce(converted + on_line(F.col("line"), x), usual))
-    predictions = lines.attach(reports.where(held_out), "line").select(
+    predictions = lines.attach(reports.where(held_out)).select(
         "station", "valid", "alti", "mslp", predicted.alias("predicted_mslp")
     )
 

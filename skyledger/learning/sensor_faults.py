@@ -4,7 +4,6 @@ Readings change with the season, but the way a station's sensors agree with each
 teaches each station's usual agreement and its scatter, and new reports are measured against that.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,7 @@ from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.series import trailing_mean
 from skyledger.operators.skew import splittable
-from skyledger.runtime import concurrently
+from skyledger.runtime import materialize
 
 SENSORS = (
     "air_temperature",
@@ -77,7 +76,9 @@ def score_reports(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     ``fault`` is ``stuck``, ``inconsistent``, ``drifting`` or null, and ``sensor`` names what to look at.
     """
     watched, history = relations(), _observed(fact)
-    reports = _with_deviations(with_fact_names(keyed_reports(bronze)), history, watched)
+    readings = with_fact_names(keyed_reports(bronze)).select("station", "observation_time", *SENSORS)
+    # Unless these are stored, the hours reuse the join's shuffle, and a busy station cannot be split.
+    reports = materialize(_with_deviations(readings, history, watched))
     hours = _score_hours(reports, _repeat_chances(history), [name for name in watched if watched[name].can_drift])
     scored = (
         reports.withColumn("hour", period_number("observation_time", HOUR))
@@ -106,16 +107,14 @@ def _observed(fact: DataFrame) -> DataFrame:
 
 def _with_deviations(reports: DataFrame, history: DataFrame, watched: dict[str, Relation]) -> DataFrame:
     """Add, under each relation's name, how many standard deviations a report lies from its station's line."""
-    fits = [
-        partial(fit_station_lines, history, relation.x, within(relation.y, -relation.limit, relation.limit))
-        for relation in watched.values()
-    ]
-    for (name, relation), lines in zip(watched.items(), concurrently(reports.sparkSession, fits)):
-        line = F.col(name)
+    axes = {name: (item.x, within(item.y, -item.limit, item.limit)) for name, item in watched.items()}
+
+    def deviation(line: Column, relation: Relation) -> Column:
         scatter = F.sqrt(F.greatest(line["variance"], F.lit(relation.min_scatter**2)))
-        deviation = (relation.y - on_line(line, relation.x)) / scatter
-        reports = lines.attach(reports, name).withColumn(name, deviation)
-    return reports
+        return (relation.y - on_line(line, relation.x)) / scatter
+
+    with_lines = fit_station_lines(history, axes).attach(reports)
+    return with_lines.withColumns({name: deviation(F.col(name), relation) for name, relation in watched.items()})
 
 
 def _hourly(reports: DataFrame, *others: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """A straight line per station, drawn towards the line of all stations where a station has few reports."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,6 +11,9 @@ from skyledger.operators.skew import lookup_table
 # The common line counts for a station as much as this many of its own reports.
 PRIOR_REPORTS = 10.0
 
+# What is summed over a station's points to fit its line.
+TERMS = ("n", "x", "y", "xx", "xy", "yy")
+
 Number = Column | float
 
 
@@ -26,30 +30,40 @@ class Line(NamedTuple):
 
 
 class StationLines(NamedTuple):
-    """Each ``station`` with its ``line``, and the line that is common to all."""
+    """Each ``station`` with a column for each of its named lines, and the lines that are common to all."""
 
     stations: DataFrame
-    common: Line
+    common: dict[str, Line]
 
-    def attach(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's line as the column ``name``. A new station gets the common line."""
-        joined = rows.join(self.stations.withColumnRenamed("line", name), "station", "left")
-        return joined.withColumn(name, F.coalesce(name, self.common.as_struct()))
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add each row's lines under their names. A new station gets the common lines."""
+        lines = {name: F.coalesce(name, line.as_struct()) for name, line in self.common.items()}
+        return rows.join(self.stations, "station", "left").withColumns(lines)
 
 
-def fit_station_lines(rows: DataFrame, x: Column, y: Column) -> StationLines:
-    """Fit ``y`` to ``x`` by ridge regression per station. ``x`` should be scaled to about -1 to 1.
+def fit_station_lines(rows: DataFrame, axes: Mapping[str, tuple[Column, Column]]) -> StationLines:
+    """Fit ``y`` to ``x`` by ridge regression per station, for each named ``(x, y)``. Scale ``x`` to about -1 to 1.
 
-    Six sums per station are all that the fit needs, so the reports are read once and never shuffled.
+    Six sums per station are all that a fit needs, so the reports are read once and never shuffled.
     """
-    points = rows.select("station", x.alias("x"), y.alias("y")).dropna()
-    terms = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    sums = points.groupBy("station").agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
+    points = rows.select("station", *(F.array(x, y).alias(name) for name, (x, y) in axes.items()))
+    totals = {}
+    for name in axes:
+        x, y = F.col(name)[0], F.col(name)[1]
+        terms = (F.lit(1.0), x, y, x * x, x * y, y * y)
+        is_point = x.isNotNull() & y.isNotNull()
+        totals |= {f"{name}_{key}": F.sum(F.when(is_point, term).otherwise(0.0)) for key, term in zip(TERMS, terms)}
+    sums = points.groupBy("station").agg(*(total.alias(column) for column, total in totals.items()))
     pooled = Observation()
-    sums = lookup_table(sums.observe(pooled, *(F.sum(name).alias(name) for name in terms)))
-    common = _ridge_line(Line(), *(pooled.get[name] or 0.0 for name in terms))
-    own = _ridge_line(common, *map(F.col, terms))
-    return StationLines(sums.select("station", own.as_struct().alias("line")), common)
+    sums = lookup_table(sums.observe(pooled, *(F.sum(column).alias(column) for column in totals)))
+    overall = pooled.get
+
+    common, own = {}, []
+    for name in axes:
+        columns = [f"{name}_{key}" for key in TERMS]
+        common[name] = _ridge_line(Line(), *(overall[column] or 0.0 for column in columns))
+        own.append(_ridge_line(common[name], *map(F.col, columns)).as_struct().alias(name))
+    return StationLines(sums.select("station", *own), common)
 
 
 def on_line(line: Column, x: Column) -> Column:

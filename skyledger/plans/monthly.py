@@ -11,12 +11,12 @@ from skyledger.plans import bronze, extract, landing, models
 from skyledger.plans.backfill import load_months, unfinished
 from skyledger.plans.declared_constraints import check_models
 from skyledger.plans.raw_checks import missing_cells_by_source, validate_folder
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, materialize
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import MissingMonthError
-from skyledger.sources.raw_files import is_tree, read_raw
+from skyledger.sources.raw_files import is_tree, read_raw, scan_folder
 from skyledger.sources.warehouse import Warehouse
 
 LOG = logging.getLogger(__name__)
@@ -50,30 +50,38 @@ def feed_to_bronze_table(
     return failures
 
 
-def validate_raw(warehouse: Warehouse, raw_dir: str, months: Sequence[date]) -> None:
-    """Keep each raw file's missing cells in ``raw_findings``. A month without any rows is an error.
+def validated_raw(
+    warehouse: Warehouse, raw_dir: str, months: Sequence[date], skip_bad_files: bool = False
+) -> DataFrame:
+    """The raw reports of ``months``, after each file's missing cells have been kept in ``raw_findings``.
 
     The files of a tree are first opened one by one, so that ``raw_file_findings`` names any that is broken.
+    Such a file is an error, unless ``skip_bad_files`` lists it in ``raw_set_aside`` and goes on without it.
+    A month without any rows is always an error.
     """
-    spark = warehouse.spark
-    if is_tree(spark, raw_dir):
+    spark, in_tree = warehouse.spark, is_tree(warehouse.spark, raw_dir)
+    if in_tree:
         _keep_findings(warehouse, "raw_file_findings", validate_folder(spark, raw_dir, months), months)
-    missing = missing_cells_by_source(read_raw(spark, raw_dir, months))
-    stored = _keep_findings(warehouse, "raw_findings", missing, months)
+    if in_tree and skip_bad_files:
+        good_rows = scan_folder(spark, raw_dir, months, warehouse.path("raw_set_aside"))
+        raw = materialize(good_rows.withColumnRenamed("path", "source_file"))
+    else:
+        raw = read_raw(spark, raw_dir, months)
+    stored = _keep_findings(warehouse, "raw_findings", missing_cells_by_source(raw), months)
     if absent := set(months) - set(run_months(stored)):
         raise MissingMonthError(raw_dir, absent)
+    return raw
 
 
 def load_bronze(
-    warehouse: Warehouse, raw_dir: str, bronze_dir: str, months: Sequence[date], as_of: datetime | None = None
+    warehouse: Warehouse, raw: DataFrame, bronze_dir: str, months: Sequence[date], as_of: datetime | None = None
 ) -> None:
     """Clean raw months into the bronze table and the station folders, and keep their ``bronze_quality``.
 
     The table is written first, so that all later steps read its few large files and none the many small ones.
     """
     spark = warehouse.spark
-    cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of)
-    warehouse.bronze.replace_partitions(cleaned, months, shuffle=False)
+    warehouse.bronze.replace_partitions(clean_by_station(raw, as_of), months, shuffle=False)
     loaded = warehouse.bronze.read(months)
     _, quality = concurrently(
         spark,
@@ -92,6 +100,7 @@ def raw_to_warehouse(
     bronze_dir: str,
     months: Sequence[date],
     as_of: datetime | None = None,
+    skip_bad_files: bool = False,
 ) -> dict[str, DataFrame]:
     """Take a range of ``months`` from raw files to the models, which it returns by name.
 
@@ -100,8 +109,8 @@ def raw_to_warehouse(
     """
     if months := unfinished(warehouse, months):
         LOG.info("Validating and cleaning the run months %s of %s", ", ".join(map(str, months)), raw_dir)
-        validate_raw(warehouse, raw_dir, months)
-        load_bronze(warehouse, raw_dir, bronze_dir, months, as_of)
+        raw = validated_raw(warehouse, raw_dir, months, skip_bad_files)
+        load_bronze(warehouse, raw, bronze_dir, months, as_of)
         load_months(warehouse, warehouse.bronze.read(months), months)
     return models.publish(warehouse)
 

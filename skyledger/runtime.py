@@ -31,6 +31,8 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A station's month is a small file. By default a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Split the hot key of a join even if the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 SESSION_DEFAULTS = {

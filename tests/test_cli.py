@@ -11,7 +11,7 @@ from skyledger.operators.constraints import ConstraintError
 from skyledger.reports.named import REPORTS
 from skyledger.sources.datasets import dataset_path
 from skyledger.sources.file_trees import MissingMonthError
-from tests.builders import data_files, table_of, values, write_tree
+from tests.builders import data_files, parquet_bytes, table_of, values, write_tree
 from tests.odd_rows import NEW_YEAR, catalog, feature, response, revision
 
 # A made-up answer that the feed gives for each of three stations. Its last report lies in the future.
@@ -69,6 +69,21 @@ def test_from_the_feed_to_checked_models(spark, tmp_path, run):
     ]
 
 
+def test_a_bad_raw_file_stops_the_monthly_job_unless_it_may_be_set_aside(spark, tmp_path, run):
+    # Made-up files: a good one, one that is cut short, and one that stores a reading as a number.
+    good = parquet_bytes(station=["ST01"], valid=["2024-01-01 12:00"])
+    files = {"good": good, "cut": good[:-9], "typed": parquet_bytes(station=["ST02"], tmpf=[1.0])}
+    write_tree(tmp_path / "raw/N1/2024/01", {f"{name}.parquet": content for name, content in files.items()})
+    monthly = "monthly --months 2024-01 --input @/raw --output @/bronze --warehouse @/tables --database tolerant"
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run(monthly)
+    assert values(spark.table("tolerant.raw_file_findings"), "status") == [("ok",), ("ok",), ("unreadable",)]
+
+    run(f"{monthly} --skip-bad-files")
+    assert values(spark.table("tolerant.fact"), "station") == [("ST01",)]
+    assert values(spark.read.parquet(f"{tmp_path}/tables/raw_set_aside"), "reason") == [("not_text",), ("unreadable",)]
+
+
 def test_from_the_feed_through_the_bronze_table_to_an_increment(spark, run):
     warehouse = "--warehouse @/tables --database stepwise"
     run(f"feed-to-bronze --recording @ --months 2024-01..2024-02 --output @/layers {warehouse}")

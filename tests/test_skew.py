@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
-from skyledger.runtime import literal_table
+from skyledger.operators.imputation import fill_gaps
+from skyledger.runtime import job_settings, literal_table
 from tests.builders import values
 from tests.plans import physical_plan
 
@@ -57,3 +58,18 @@ def test_a_large_group_stays_whole_if_it_is_small_beside_a_tasks_share(spark, mo
     assert skew.split_crowded(even, ["key"])[1] is None
     _, crowded = skew.split_crowded(even.union(spark.range(2000).selectExpr("7L")), ["key"])
     assert values(crowded.groupBy("key").count()) == [(7, 2100)]
+
+
+def test_a_hot_station_is_split_when_its_means_are_too_many_to_broadcast(spark, tiny_limits):
+    station = "IF(id % 3 = 0, '0', string(id % 100)) AS station"
+    reports = spark.range(60_000).selectExpr(station, "IF(id % 10 = 0, NULL, rand(1)) AS tmpf")
+    means = skew.lookup_table(spark.range(100).selectExpr("string(id) AS station", "2D AS avg_tmpf"))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with job_settings(spark, small_partitions):
+        counts = fill_gaps(reports, means, ["tmpf"]).groupBy("station").agg(F.count("tmpf"))
+        assert sum(filled for _, filled in counts.collect()) == 60_000
+        assert "skew=true" in physical_plan(counts)
