@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.csv_text import split_cells, split_lines
 from skyledger.functions.file_names import NAME_PARTS, follows_naming, name_parts, name_prefix
 from skyledger.operators.skew import spread
-from skyledger.runtime import concurrently, job_settings, literal_table
+from skyledger.runtime import concurrently, fine_splits, literal_table
 from skyledger.schema import RAW_COLUMNS, RUN_MONTH, text_fields
 from skyledger.sources.csv_files import (
     PARSED_COLUMNS,
@@ -126,7 +126,7 @@ def export_csv(
         writer = chunk_writer(gather_chunks(of_month, keys, rows_per_file), keys, rows_per_file)
         writer.save(f"{output_dir}/run_month={month}", partitionOverwriteMode="static")
 
-    with job_settings(spark):
+    with fine_splits(spark):
         concurrently(spark, (partial(export_month, month) for month in months))
     folders = [folder for month in months for folder in find_month(spark, output_dir, month)]
     if not folders:

@@ -14,7 +14,7 @@ from skyledger.operators.imputation import fill_gaps, keyed_reports, repair_read
 from skyledger.operators.keys import to_staging, with_fact_names
 from skyledger.operators.skew import first_per_group
 from skyledger.plans.fill_values import refresh_means, station_means, store_means
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, fine_splits
 from skyledger.schema import FEED_READINGS
 from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.warehouse import Warehouse
@@ -55,7 +55,8 @@ def stage_after(
     batch = later_than(bronze, "valid", mark)
     if row_cap is not None:
         batch = batch.orderBy(F.asc_nulls_last("valid"), "station", *FEED_READINGS).limit(row_cap)
-    _merge_increment(warehouse.staging, to_staging(batch, clustered=True), mark)
+    with fine_splits(warehouse.spark):
+        _merge_increment(warehouse.staging, to_staging(batch, clustered=True), mark)
 
 
 def fill_after(

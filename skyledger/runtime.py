@@ -6,7 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -124,15 +124,9 @@ def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) ->
 
     Blocks may overlap in several threads. The last one to end leaves the session as it was.
     """
-    cores = spark.sparkContext.defaultParallelism
-    wanted = {
-        **JOB_DEFAULTS,
-        # Spark would list a tree with one task for each station's folder.
-        LISTING_SETTING: str(2 * cores),
-        # With one split per core, most cores idle when a filter on the month skips most of the input.
-        "spark.sql.files.minPartitionNum": str(3 * cores),
-        **(extra or {}),
-    }
+    # Spark would list a tree with one task for each station's folder.
+    listing = {LISTING_SETTING: str(2 * spark.sparkContext.defaultParallelism)}
+    wanted = {**JOB_DEFAULTS, **listing, **(extra or {})}
     with _SETTINGS_LOCK:
         applied = [key for key in wanted if _SETTING_USERS[spark, key] or spark.conf.get(key, None) is None]
         for key in applied:
@@ -147,3 +141,8 @@ def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) ->
                 if not _SETTING_USERS[spark, key]:
                     del _SETTING_USERS[spark, key]
                     spark.conf.unset(key)
+
+
+def fine_splits(spark: SparkSession) -> AbstractContextManager:
+    """:func:`job_settings` for a job that reads one month of several. With one split per core, most would idle."""
+    return job_settings(spark, {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)})

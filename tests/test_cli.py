@@ -108,7 +108,7 @@ def test_from_landed_files_step_by_step(spark, tmp_path, run):
         f"revise --input @/revisions.parquet {warehouse}",
         f"recluster {month} {warehouse}",
         f"publish {warehouse}",
-        f"report freshness {warehouse} --run-months 2024-01 --report @/freshness",
+        "report freshness --warehouse @/tables --run-months 2024-01 --report @/freshness",
     ):
         run(line)
     assert values(spark.table("by_steps.dim_station"), "station") == [("ST01",), ("ST02",), ("ST09",)]
