@@ -72,14 +72,18 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str = "") -> None:
-        """Create a small text file unless it exists. It appears whole or not at all."""
+        """:meth:`create` for a text."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Create a small file unless it exists. It appears whole or not at all."""
         if self.exists(path):
             return
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/.{name}.draft"
         stream = self._fs.create(self._path(draft), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
