@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.runtime import materialize, shuffle_partitions
 
@@ -125,11 +125,16 @@ def number_rows(
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for an upper bound on the bytes of a row of numbers, times, texts and structs of those."""
-    terms = [str(BYTES_PER_CELL * len(schema))]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"ifnull(octet_length({prefix}`{field.name}`), 0)")
-        elif isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{prefix}`{field.name}`."))
-    return " + ".join(terms)
+    """SQL for an upper bound on the bytes of a row of numbers, times, texts, bytes, and structs and lists of those."""
+    return " + ".join(_value_bytes(field.dataType, f"{prefix}`{field.name}`") for field in schema)
+
+
+def _value_bytes(kind: DataType, value: str) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"{BYTES_PER_CELL}L + ifnull(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return f"{BYTES_PER_CELL}L + {_row_bytes(kind, f'{value}.')}"
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes(kind.elementType, 'item')})"
+        return f"{BYTES_PER_CELL}L + ifnull({items}, 0)"
+    return f"{BYTES_PER_CELL}L"
