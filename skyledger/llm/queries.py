@@ -6,7 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe
+from skyledger.llm import bpe, language_id, lm_scoring
+from skyledger.llm.chat import format_conversations
+from skyledger.llm.decontamination import flag_contamination
+from skyledger.llm.near_duplicates import duplicate_classes
+from skyledger.llm.style_tree import extract_main_text
 from skyledger.llm.tables import read_table
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.top_k import quantize, top_k
@@ -14,6 +18,7 @@ from skyledger.llm.vocabularies import tokenizer_file
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 BPE_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 512
 
 
@@ -41,6 +46,48 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, after the cheapest repair of its roles."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent and a unigram model, learned without a seventh of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7, 2), "text")
+    model = lm_scoring.train(documents.where("NOT held_out"))
+    scored = lm_scoring.score(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned without a fifth of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", _held_out(5, 0), "text", "lang")
+    model = language_id.fit(documents.where("NOT held_out"), tokenizer_file(LANGUAGE_PIECES))
+    return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return duplicate_classes(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one it matches best."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(documents, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def _digest_of_ids(ids: str) -> Column:
     """The SHA-256 of a list of ids as little-endian unsigned 32-bit integers."""
 

@@ -42,9 +42,9 @@ def prepare_workers(spark: SparkSession) -> None:
     _PREPARED.add(spark.sparkContext)
 
 
-def byte_ranges(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Consecutive runs of texts or byte strings with at most ``max_bytes`` each. A larger value stands alone."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+def byte_ranges(values: pa.Array, max_bytes: int, overhead: int = 0) -> Iterator[slice]:
+    """Consecutive runs of at most ``max_bytes``, with ``overhead`` added for each value. A larger value stands alone."""
+    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + overhead)
     start = 0
     while start < len(ends):
         budget = max_bytes + (ends[start - 1] if start else 0)
@@ -56,3 +56,8 @@ def byte_ranges(values: pa.Array, max_bytes: int) -> Iterator[slice]:
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, starting anew for each of consecutive runs of the given lengths."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
