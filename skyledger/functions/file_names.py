@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 NAME_PATTERN = r"\A([A-Za-z0-9]+)_([0-9]{4})([0-9]{2})"
 NAME_PARTS = ("file_station", "file_year", "file_month")
 
+# Spark's folder name for null, the characters that it escapes in one, and the longest name of common file systems.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED_IN_FOLDERS = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+MAX_NAME_BYTES = 255
+
 
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last slash."""
@@ -27,3 +32,20 @@ def name_parts(path: Column | str) -> dict[str, Column]:
     """``file_station``, ``file_year`` and ``file_month`` of a name that follows the naming, as written."""
     name = file_name(path)
     return {part: F.regexp_extract(name, NAME_PATTERN, group) for group, part in enumerate(NAME_PARTS, 1)}
+
+
+def unescaped(text: Column) -> Column:
+    """A path or URI with its percent escapes undone. A plus stays a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def folder_value(path: Column, level: str) -> Column:
+    """The text for which Spark's writer named a folder in ``path`` ``level=...``, or null."""
+    value = F.get(F.regexp_extract_all(path, F.lit(rf"(?s)\A(?:.*/)?{level}=([^/]+)")), 0)
+    return unescaped(F.nullif(value, F.lit(NULL_FOLDER)))
+
+
+def can_name_folder(value: Column, level: str) -> Column:
+    """Whether ``level=value`` fits a folder name once Spark has escaped it, and reads back as that value."""
+    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED_IN_FOLDERS))
+    return (len(level) + 1 + escaped_bytes <= MAX_NAME_BYTES) & ~value.contains("\0") & (value != NULL_FOLDER)

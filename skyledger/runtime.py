@@ -47,6 +47,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Write options. On a local or mounted disk, Hadoop would put a checksum file beside each file, which for a small
+# file costs nearly as much as the file itself. Other file systems ignore these.
+NO_SIDECAR_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # How many open blocks of job_settings rely on each setting of each session.
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 _SETTINGS_LOCK = threading.Lock()
@@ -70,6 +74,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def busy_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle if the session has chosen one, and else one for each core."""
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+
+
+def lean_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` for a long loop of small steps, each of which it runs as one job."""
+    lean = spark.newSession()
+    lean.conf.set(PARTITIONS_SETTING, str(busy_tasks(spark)))
+    lean.conf.set("spark.sql.adaptive.enabled", "false")
+    lean.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return lean
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -88,7 +106,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``rows`` and read it back."""
     with job_settings(rows.sparkSession):
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").options(**NO_SIDECAR_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -143,6 +161,22 @@ def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) ->
                     spark.conf.unset(key)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, ``settings`` hold even against the session's own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def fine_splits(spark: SparkSession) -> AbstractContextManager:
     """:func:`job_settings` for a job that reads one month of several. With one split per core, most would idle."""
     return job_settings(spark, {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)})

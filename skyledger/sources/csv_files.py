@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.csv_text import split_cells, split_lines
+from skyledger.functions.file_names import folder_value, unescaped
 from skyledger.operators.skew import number_crowded_rows, split_crowded
-from skyledger.runtime import job_settings
-from skyledger.schema import RAW_COLUMNS
-from skyledger.sources.filesystem import NO_SIDECAR_FILES
+from skyledger.runtime import NO_SIDECAR_FILES, busy_tasks, job_settings, literal_table
+from skyledger.schema import RAW_COLUMNS, text_fields
 
 ROWS_PER_FILE = 100_000
 
 # Cells under header names that the feed does not define, as a JSON object.
 EXTRA_COLUMNS = "extra_columns"
 PARSED_COLUMNS = (*RAW_COLUMNS, EXTRA_COLUMNS)
+# Files whose first line is no header at all could otherwise widen a table without end.
+MAX_EXTRA_COLUMNS = 1000
 
 # RFC 4180, with outer spaces kept.
 CSV_DIALECT = {
@@ -44,6 +46,13 @@ def split_documents(
     return lined.select(*keep, F.posexplode_outer(F.transform(starts, content)).alias("chunk", "content"))
 
 
+def deal_chunks(chunks: DataFrame) -> DataFrame:
+    """Send each document's first chunk to the task that its ``slot`` picks, and each further one to the next task."""
+    tasks = busy_tasks(chunks.sparkSession)
+    placed = chunks.withColumn("slot", F.pmod(F.col("slot") + F.col("chunk"), F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "slot")
+
+
 def parse_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One all-text row per data line of each CSV ``content``: ``keep``, then the :data:`PARSED_COLUMNS`.
 
@@ -84,6 +93,24 @@ def parse_documents(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.select(*keep, *(value.alias(name) for name, value in parsed.items()))
 
 
+def with_extra_columns(parsed: DataFrame) -> DataFrame:
+    """Give each name in the :data:`EXTRA_COLUMNS` of stored rows a text column of its own.
+
+    A name that is empty, or equals another column's apart from case, gets the prefix ``csv_``. Beyond the commonest
+    :data:`MAX_EXTRA_COLUMNS` names, cells stay in the JSON object only.
+    """
+    names = parsed.select(F.explode(F.json_object_keys(EXTRA_COLUMNS)).alias("name")).groupBy("name").count()
+    cells, taken = F.from_json(EXTRA_COLUMNS, "map<string, string>"), {"", *map(str.lower, parsed.columns)}
+    columns = []
+    for name, _ in sorted(names.orderBy(F.desc("count"), "name").limit(MAX_EXTRA_COLUMNS).collect()):
+        column = name
+        while column.lower() in taken:
+            column = f"csv_{column}"
+        taken.add(column.lower())
+        columns.append(F.try_element_at(cells, F.lit(name)).alias(column))
+    return parsed.select("*", *columns)
+
+
 def gather_chunks(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Shuffle rows so that :func:`chunk_writer` fills all files of a group but one.
 
@@ -103,8 +130,17 @@ def chunk_writer(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS
     return writer.options(**CSV_DIALECT, **NO_SIDECAR_FILES, maxRecordsPerFile=rows_per_file)
 
 
-def read_chunks(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """Read back ``folders`` that :func:`chunk_writer` wrote under ``root``. Another header is an error."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+def read_chunks(spark: SparkSession, folders: Sequence[str], schema: StructType, levels: Sequence[str]) -> DataFrame:
+    """Read back ``folders`` of :func:`chunk_writer`, each row with its ``file``. Another header is an error.
+
+    The columns ``levels`` come from the folders' names, and are null for a file that lies under no such folder.
+    """
+    if not folders:
+        return literal_table(spark, [], StructType([*schema, *text_fields("file")]))
+    in_files = StructType([field for field in schema if field.name not in levels])
+    reader = spark.read.schema(in_files).options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
     with job_settings(spark):
-        return reader.option("basePath", root).csv(list(folders))
+        rows = reader.csv(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = unescaped(F.col("_metadata.file_path"))
+    keys = {level: folder_value(path, level).cast(schema[level].dataType) for level in levels}
+    return rows.withColumns({**keys, "file": F.col("_metadata.file_name")}).select(*schema.names, "file")

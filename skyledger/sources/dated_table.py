@@ -2,36 +2,39 @@
 
 Plain Parquet has no transactions: an append that stops half-way leaves some of its rows, and an overwrite
 that stops loses the old ones. So a change is first written in full to the table's hidden ``_staged``
-folder and only then published. Publishing can be repeated, and whoever next uses the table finishes it.
+folder and only then published, by renames alone: what it replaces moves to ``_retired``, and the new months or
+files move in. Publishing can be repeated, and whoever next uses the table finishes it.
 A table has one writer at a time; other readers use ``spark.read.parquet`` or the table's name.
 """
 
 import json
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import save_measured
-from skyledger.runtime import concurrently, job_settings, literal_table
-from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
+from skyledger.functions.file_names import NULL_FOLDER
+from skyledger.operators.skew import broadcast_if_small, lookup_table, save_measured
+from skyledger.runtime import NO_SIDECAR_FILES, concurrently, job_settings, literal_table, materialize
+from skyledger.sources.filesystem import RETIRED, FileSystem
 
 LOG = logging.getLogger(__name__)
 
 Partition = date | None
 
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 # Reports compress so well that a whole file would be one row group, which readers can neither skip nor share.
 FILE_OPTIONS = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 125_000, **NO_SIDECAR_FILES}
 
-# The parts of a staged change: the rows that it brings, and the stored rows that a merge carries over.
-NEW_ROWS, KEPT_ROWS = "new", "kept"
+# The parts of a staged change, and where under the table each goes: the rows that it brings, the stored rows that
+# a merge carries over, and the keys that a merge brought.
+NEW_ROWS, KEPT_ROWS, MERGED_KEYS = "new", "kept", "keys"
+DESTINATIONS = {NEW_ROWS: "", KEPT_ROWS: "", MERGED_KEYS: "/_merged_keys"}
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,8 @@ class DatedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, name: str | None = None):
+        if name and layout.folders:
+            raise ValueError("Only a table with one level of folders can have a name")
         self._files = FileSystem(spark, path)
         self.spark = spark
         self.path = self._files.qualified(path)
@@ -86,20 +91,41 @@ class DatedTable:
         """The folder of a partition."""
         return f"{self.path}/{self._folder(partition)}"
 
+    def versions(self) -> dict[Partition, str]:
+        """For each partition, a text that changes whenever its rows do. Their files are not listed."""
+        partitions, marked = self.partitions(), self._marked_versions()
+        return {
+            day: marked.get(self._folder(day)) or self._files.fingerprint(
+                self.partition_path(day)
+            ) for day in partitions
+        }
+
     def has_applied(self, label: str) -> bool:
-        """Whether the change with this ``label`` has taken effect."""
+        """Whether the change with this ``label`` has taken effect.
+
+        Of labels in the form ``series@number``, as a stream's batches have, only the latest is remembered.
+        """
         self._recover()
         return self._files.exists(f"{self.path}/_applied/{label}")
 
+    def tally(self, label: str) -> dict:
+        """What was measured of the rows that were appended under ``label``."""
+        return json.loads(self._files.read_text(f"{self.path}/_applied/{label}"))
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of ``partitions`` without listing the files of any other."""
         self._recover()
         return self._read(self.path, partitions)
 
-    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Add ``rows``."""
-        self._stage(self._arrange(rows, shuffle))
-        self._commit(rewrite=[])
+    def append(
+        self, rows: DataFrame, shuffle: bool = True, label: str | None = None, tally: Sequence[Column] = ()
+    ) -> None:
+        """Add ``rows``. Under a ``label`` that happens only once, and the numeric aggregates ``tally`` are kept."""
+        if label and self.has_applied(label):
+            return
+        rows, measured = self._arrange(rows, shuffle), Observation()
+        self._stage(rows.observe(measured, *tally) if tally else rows)
+        self._commit(retire=[], label=label, tally=measured.get if tally else {})
 
     def replace_partitions(
         self,
@@ -114,33 +140,71 @@ class DatedTable:
         """
         self._stage(self._arrange(rows, shuffle))
         replaced = {*partitions, *self._partitions_in(self._new)}
-        self._commit(rewrite=[day for day in self.partitions() if day in replaced], label=label)
+        self._commit(retire=[self._folder(day) for day in self.partitions() if day in replaced], label=label)
 
     def replace_all(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the whole content of the table."""
         self.replace_partitions(rows, self.partitions(), shuffle)
 
-    def merge(self, rows: DataFrame, on: Sequence[str], among: DataFrame | None = None, shuffle: bool = True) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        among: Iterable[Partition] | None = None,
+        shuffle: bool = True,
+        version: Column | None = None,
+    ) -> None:
         """Insert ``rows`` in place of all stored rows that equal one of them in the columns ``on``.
 
-        Only partitions that lose a row are rewritten. ``among`` narrows the search to a part of the table.
+        One scan of those columns, in the partitions ``among`` or in all, finds the files that lose a row. No other
+        file is rewritten. With a ``version``, a row is left out if the stored row's is at least as high.
         """
-        self._stage(self._arrange(rows, shuffle))
-        among = self.read() if among is None else among
-        matched = [] if among.isEmpty() else self._stage_unmatched(among, list(on))
-        self._commit(rewrite=matched, parts=(NEW_ROWS, KEPT_ROWS) if matched else (NEW_ROWS,))
+        on, among = list(on), self.partitions() if among is None else list(among)
+        if version is None:
+            self._stage(self._arrange(rows, shuffle))
+            matches = self._matches(self._read(self._new), on, among, F.lit(0))
+        else:
+            rows = materialize(rows)
+            matches = materialize(self._matches(rows, on, among, version))
+            outdated = lookup_table(matches.where("NOT is_newer").select(*on))
+            self._stage(self._arrange(rows.join(outdated, on, "left_anti"), shuffle))
+            matches = matches.where("is_newer")
+
+        parts, steps = [NEW_ROWS], [lambda: self._stage_unmatched(matches, on)]
+        if on == [self.layout.unique_key]:
+            keys = self._read(self._new).select(self.layout.partition, *on)
+            parts.append(MERGED_KEYS)
+            steps.append(lambda: self._write(keys, f"{self._staged}/{MERGED_KEYS}"))
+        files, *_ = concurrently(self.spark, steps)
+        self._commit(retire=files, parts=[*parts, KEPT_ROWS] if files else parts)
+
+    def merged_keys(self) -> DataFrame | None:
+        """Each unique key that a merge by that key has brought, with its partition then. None before any such merge."""
+        path = f"{self.path}{DESTINATIONS[MERGED_KEYS]}"
+        self._recover()
+        if not self._files.names(path):
+            return None
+        columns = StructType([self._schema[self.layout.unique_key], self._schema[self.layout.partition]])
+        return self.spark.read.schema(columns).parquet(path)
 
     def register(self) -> None:
-        """Make the table and its current partitions known to the session catalog under its name."""
-        if self.name:
-            levels = ", ".join((self.layout.partition, *self.layout.folders))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
-                f"USING parquet PARTITIONED BY ({levels}) LOCATION {{path}}",
-                path=self.path,
-            )
-            if self._files.exists(self.path):
-                self.spark.catalog.recoverPartitions(self.name)
+        """Make the table known to the session catalog, and add or drop the partitions that came or went."""
+        if not self.name:
+            return
+        spark, column = self.spark, self.layout.partition
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({column}) LOCATION {{path}}",
+            path=self.path,
+        )
+        known = {self._partition(folder) for (folder,) in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        present = set(self._partitions_in(self.path))
+        clauses = {day: f"PARTITION ({column} = {repr(str(day)) if day else 'null'})" for day in known ^ present}
+        if added := present - known:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(clauses.get, added))}")
+        if dropped := known - present:
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(clauses.get, dropped))}")
+        spark.catalog.refreshTable(self.name)
 
     def _arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         if absent := set(self._schema.names) - set(rows.columns):
@@ -152,25 +216,38 @@ class DatedTable:
         self._recover()
         self._write(rows, self._new)
 
-    def _stage_unmatched(self, among: DataFrame, on: list[str]) -> list[Partition]:
-        """Find the partitions in which staged rows replace others, and stage the rows that those keep."""
-        stored, staged = among.select(self.layout.partition, *on), self._read(self._new).select(*on)
-        if on != [self.layout.unique_key]:
-            stored, staged = stored.distinct(), staged.distinct()
+    def _matches(self, rows: DataFrame, on: list[str], among: list[Partition], version: Column) -> DataFrame:
+        """The ``file`` of each stored row that one of the stored ``rows`` equals, and whether that one ``is_newer``."""
+        stored = self.read(among).select(*on, F.input_file_name().alias("file"), version.alias("stored_version"))
+        offered = rows.select(*on, version.alias("version"))
+        offered = broadcast_if_small(offered) if on == [self.layout.unique_key] else lookup_table(offered.distinct())
+        return stored.join(offered, on).selectExpr(*on, "file", "version > stored_version AS is_newer")
+
+    def _stage_unmatched(self, matches: DataFrame, on: list[str]) -> list[str]:
+        """Stage the other rows of the files that hold ``matches``, and return those files' paths in the table."""
         found = Observation()
-        partitions = F.collect_set(F.struct(self.layout.partition)).alias("partitions")
-        keys, are_few = save_measured(stored.join(staged, on).observe(found, partitions).select(*on))
-        matched = [day for (day,) in found.get["partitions"]]
-        if matched:
+        keys, are_few = save_measured(matches.observe(found, F.collect_set("file").alias("files")).select(*on))
+        depth = len(self.layout.folders) + 2
+        files = ["/".join(unquote(uri).split("/")[-depth:]) for uri in found.get["files"]]
+        if files:
             # A broadcast leaves the kept rows clustered as they were stored; a shuffled join does not.
-            kept = self.read(matched).join(F.broadcast(keys) if are_few else keys, on, "left_anti")
+            touched = self._scan(self.path, [f"{self.path}/{file}" for file in files])
+            kept = touched.join(F.broadcast(keys) if are_few else keys.distinct(), on, "left_anti")
             self._write(self._arrange(kept, shuffle=not are_few), f"{self._staged}/{KEPT_ROWS}")
-        return matched
+        return files
 
-    def _commit(self, rewrite: list[Partition], parts: Sequence[str] = (NEW_ROWS,), label: str | None = None) -> None:
+    def _commit(
+        self, retire: list[str], parts: Sequence[str] = (NEW_ROWS,), label: str | None = None, tally: dict | None = None
+    ) -> None:
         """Record that the staged change is complete. From here on it takes effect, even after a stop."""
-        overwrites = {folder: self._files.names(f"{self._new}/{folder}")[:1] for folder in map(self._folder, rewrite)}
-        self._files.create_text(self._pending, json.dumps({"parts": parts, "overwrites": overwrites, "label": label}))
+        steps = {}
+        for path in retire:
+            steps.setdefault(path.split("/")[0], {"retire": [], "parts": []})["retire"].append(path)
+        for part in parts:
+            for folder in self._files.names(f"{self._staged}/{part}"):
+                steps.setdefault(folder, {"retire": [], "parts": []})["parts"].append(part)
+        change = {"id": uuid.uuid4().hex, "folders": steps, "label": label, "tally": tally}
+        self._files.create_text(self._pending, json.dumps(change))
         self._publish()
 
     def _recover(self) -> None:
@@ -179,36 +256,37 @@ class DatedTable:
             self._publish()
 
     def _publish(self) -> None:
-        """Apply the committed change.
-
-        A partition that loses rows is overwritten with the first of its new files or subfolders. All others
-        are then only moved in, so the bulk of a change is written once.
-        """
-        change = json.loads(self._files.read_text(self._pending))
-        overwrites = {
-            folder: [f"{self._new}/{folder}/{name}" for name in names] for folder, names in change["overwrites"].items()
-        }
-        if overwrites and not self._files.exists(f"{self._new}/_rewritten"):
-            concurrently(self.spark, (partial(self._overwrite, *overwrite) for overwrite in overwrites.items()))
-            self._files.create_text(f"{self._new}/_rewritten")
-        for part in change["parts"]:
-            for folder in self._files.names(f"{self._staged}/{part}"):
-                copied = overwrites.get(folder, ())
-                self._files.move(f"{self._staged}/{part}/{folder}", f"{self.path}/{folder}", leave=copied)
-        self._files.create_text(f"{self.path}/_SUCCESS")
+        """Apply the committed change, one partition after another. A replaced one takes two renames."""
+        files, change = self._files, json.loads(self._files.read_text(self._pending))
+        for folder, step in change["folders"].items():
+            for path in step["retire"]:
+                files.set_aside(f"{self.path}/{path}", f"{self.path}/{RETIRED}/{change['id']}/{path}")
+            for part in step["parts"]:
+                files.create_text(f"{self.path}{DESTINATIONS[part]}/_SUCCESS")
+                if files.exists(staged := f"{self._staged}/{part}/{folder}"):
+                    files.move(staged, f"{self.path}{DESTINATIONS[part]}/{folder}")
+            self._mark("_versions", f"{folder}@{change['id']}")
+        files.create_text(f"{self.path}/_SUCCESS")
         if change["label"]:
-            self._files.create_text(f"{self.path}/_applied/{change['label']}")
+            self._mark("_applied", change["label"], json.dumps(change["tally"]))
         self.register()
-        self._files.move(self._pending, f"{self._new}/_published")
+        files.move(self._pending, f"{self._new}/_published")
+
+    def _mark(self, folder: str, name: str, text: str = "") -> None:
+        """Leave a marker file. One called ``series@value`` is the previous marker of its series, renamed."""
+        path, (series, _, value) = f"{self.path}/{folder}", name.partition("@")
+        earlier = [old for old in self._files.names(path) if old.startswith(f"{series}@")] if value else []
+        if earlier and name not in earlier:
+            self._files.move(f"{path}/{earlier[0]}", f"{path}/{name}")
+        self._files.create_text(f"{path}/{name}", text)
 
-    def _overwrite(self, folder: str, staged_paths: list[str]) -> None:
-        rows = self._scan(self._new, staged_paths)
-        self._write(rows.drop(self.layout.partition), f"{self.path}/{folder}")
+    def _marked_versions(self) -> dict[str, str]:
+        return dict(name.split("@") for name in self._files.names(f"{self.path}/_versions"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         levels = [name for name in (self.layout.partition, *self.layout.folders) if name in rows.columns]
-        order = [*levels, *self.layout.cluster_by]
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(levels)
+        order = [name for name in self.layout.cluster_by if name in rows.columns]
+        writer = rows.sortWithinPartitions(*levels, *order).write.partitionBy(levels)
         with job_settings(self.spark):
             writer.mode("overwrite").options(partitionOverwriteMode="static", **FILE_OPTIONS).parquet(path)
 

@@ -1,15 +1,16 @@
 """Folders of files as DataFrames with one row per file, and back."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import job_settings, literal_table
-from skyledger.sources.filesystem import NO_SIDECAR_FILES, FileSystem
+from skyledger.functions.file_names import folder_value, unescaped
+from skyledger.runtime import NO_SIDECAR_FILES, job_settings, literal_table, materialize
+from skyledger.sources.filesystem import RETIRED, FileSystem
 from skyledger.tasks import files as file_tasks
 
 # Where a month's files may lie under a root. Each level may also be written as column=value.
@@ -26,6 +27,7 @@ NETWORK_PATTERN = r"(?:(?:\A|/)network=|\A(?![0-9]+/|[^/]*=))([^/]+)/"
 
 # The year and month of a landed file's folder: 202301, or run_month=2023-01-01.
 LANDED_MONTH_PATTERN = r"(?:\A|/)(?:run_month=)?([0-9]{4})-?([0-9]{2})(?:-01)?/"
+STAGED = "_staged"
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -57,19 +59,22 @@ def read_files(
             listings.append(listing.withColumn("run_month", F.lit(month)))
         elif must_exist:
             raise MissingMonthError(root, [month])
-    path = _path_under(spark, root)
-    network = F.regexp_extract(path, NETWORK_PATTERN, 1)
     return reduce(DataFrame.union, listings).select(
-        path.alias("path"), network.alias("network"), "run_month", "content"
+        _path_under(spark, root).alias("path"), network_under(spark, root).alias("network"), "run_month", "content"
     )
 
 
+def network_under(spark: SparkSession, root: str, path: Column | None = None) -> Column:
+    """The network that the folders between ``root`` and a file's whole ``path`` name."""
+    return F.regexp_extract(_path_under(spark, root, path), NETWORK_PATTERN, 1)
+
+
 def read_text_files(spark: SparkSession, root: str, months: Sequence[date]) -> DataFrame:
     """Like :func:`read_files`, with ``content`` as UTF-8 text in which invalid bytes are replaced."""
     return read_files(spark, root, months).withColumn("content", _as_text("content"))
 
 
-def stream_text_files(spark: SparkSession, root: str) -> DataFrame:
+def stream_text_files(spark: SparkSession, root: str, batch_bytes: int) -> DataFrame:
     """``path``, ``run_month`` and text ``content`` of each file as it arrives in a month's folder under ``root``.
 
     A file must get its final name only once it is complete. One outside such a folder has no run month.
@@ -78,7 +83,7 @@ def stream_text_files(spark: SparkSession, root: str) -> DataFrame:
     path = _path_under(spark, root)
     year, month = (F.regexp_extract(path, LANDED_MONTH_PATTERN, group) for group in (1, 2))
     run_month = F.concat_ws("-", year, month).try_cast("date")
-    return reader.load(root).select(
+    return reader.load(root, maxBytesPerTrigger=batch_bytes).select(
         path.alias("path"), run_month.alias("run_month"), _as_text("content").alias("content")
     )
 
@@ -90,19 +95,31 @@ def store_files(files: DataFrame, folder: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def replace_folders(spark: SparkSession, writer: DataFrameWriter, root: str, months: Sequence[date]) -> None:
-    """Write the rows of ``months`` into a tree, in place of just the innermost folders that get any.
+def replace_folders(
+    spark: SparkSession, writer: DataFrameWriter, root: str, levels: Sequence[str], months: Sequence[date]
+) -> DataFrame:
+    """Write the rows of ``months`` into a tree of ``levels``, in place of just the innermost folders that get any.
 
-    Spark commits such an overwrite one folder after another. Months that are new to the tree replace
-    nothing, so they are written aside and moved in by whole branches.
+    Returns the ``levels`` of each such folder that storage refuses. It keeps what it had, and stops no other.
+    Everything is first written aside. New months then move in by whole branches; in any other, the executors swap
+    the folders one by one.
     """
-    writer = writer.mode("overwrite").options(**NO_SIDECAR_FILES)
+    files = FileSystem(spark, root)
+    root = files.qualified(root)
     with job_settings(spark):
-        if any(find_month(spark, root, month) for month in months):
-            writer.save(root, partitionOverwriteMode="dynamic")
-        else:
-            writer.save(f"{root}/_staged", partitionOverwriteMode="static")
-            FileSystem(spark, root).move(f"{root}/_staged", root)
+        writer = writer.mode("overwrite").partitionBy(*levels).options(**NO_SIDECAR_FILES)
+        writer.save(f"{root}/{STAGED}", partitionOverwriteMode="static")
+    if any(find_month(spark, root, month) for month in months):
+        depth = len(levels) - 1
+        branches = [("/".join(path.split("/")[-depth:]),) for path in files.glob(f"{root}/{STAGED}" + "/*=*" * depth)]
+        publish = partial(
+            file_tasks.publish_leaves, folder=root, staged=STAGED, retired=f"{RETIRED}/{uuid.uuid4().hex}"
+        )
+        refused = materialize(literal_table(spark, branches, "branch string").mapInArrow(publish, "leaf string"))
+    else:
+        files.move(f"{root}/{STAGED}", root)
+        refused = literal_table(spark, [], "leaf string")
+    return refused.select(*(folder_value(F.col("leaf"), level).alias(level) for level in levels))
 
 
 def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
@@ -110,11 +127,12 @@ def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame | None:
         return None
     with job_settings(spark):
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    paths = [(unquote(uri),) for uri in scan.inputFiles()]
-    if not paths:
+    # A scan has no row for a file of zero bytes, although its listing has the file. That listing stays in the JVM.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    if uris.isEmpty():
         return None
-    # A scan has no row for a file of zero bytes, although its listing has the file.
-    listed = literal_table(spark, paths, "path string").select(_without_scheme(F.col("path")).alias("path"))
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(_without_scheme(unescaped(F.col("value"))).alias("path"))
     scanned = scan.select(_without_scheme(F.col("path")).alias("path"), "content")
     empty = listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
     return scanned.union(empty)
@@ -124,9 +142,9 @@ def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _path_under(spark: SparkSession, root: str) -> Column:
+def _path_under(spark: SparkSession, root: str, path: Column | None = None) -> Column:
     prefix = _without_scheme(F.lit(FileSystem(spark, root).qualified(root)))
-    return F.substr(_without_scheme(F.col("path")), F.length(prefix) + 2)
+    return F.substr(_without_scheme(F.col("path") if path is None else path), F.length(prefix) + 2)
 
 
 def _without_scheme(uri: Column) -> Column:

@@ -1,15 +1,13 @@
 """Listings and small marker files on any file system that Spark itself can reach."""
 
 import hashlib
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.runtime import store
 
-# Write options. On a local or mounted disk, Hadoop would put a checksum file beside each file, which for one
-# station's month costs nearly as much as the file itself. Other file systems ignore these.
-NO_SIDECAR_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# The hidden folder, under a table or tree, that keeps what later writes have replaced. Nothing reads it.
+RETIRED = "_retired"
 
 
 class FileSystem:
@@ -39,10 +37,6 @@ class FileSystem:
         """Whether ``path`` is a tree of folders, rather than a file or a folder of files."""
         return any(self._fs.isDirectory(self._path(f"{path}/{name}")) for name in self.names(path))
 
-    def size(self, folder: str) -> int:
-        """The bytes in all files under a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
     def fingerprint(self, folder: str) -> str:
         """A digest of the paths in a folder. Spark never reuses a file name, so every write changes it."""
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
@@ -54,15 +48,20 @@ class FileSystem:
         """The paths that match ``pattern``."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern)) or ()]
 
-    def move(self, source: str, target: str, leave: Collection[str] = ()) -> None:
-        """Move a file or folder. A ``target`` folder that exists gains its content, but for the paths in ``leave``."""
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder. A ``target`` folder that exists gains its content."""
         if self._fs.isDirectory(self._path(target)):
             for name in self.names(source):
-                if f"{source}/{name}" not in leave:
-                    self.move(f"{source}/{name}", f"{target}/{name}")
+                self.move(f"{source}/{name}", f"{target}/{name}")
         elif not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def set_aside(self, source: str, target: str) -> None:
+        """Move ``source``, if there is one, to a new place. If that place is taken, an earlier attempt has done so."""
+        if self.exists(source) and not self.exists(target):
+            self._fs.mkdirs(self._path(target).getParent())
+            self.move(source, target)
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path(path))

@@ -1,4 +1,4 @@
-"""Storing bytes under exact file names, which none of Spark's own writers can do."""
+"""What none of Spark's own writers can do: give files exact names, and go on when one folder is refused."""
 
 import posixpath
 import uuid
@@ -37,3 +37,31 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 stream.write(content.as_buffer())
             files.move(draft, target)
         yield batch.select(["path"])
+
+
+def publish_leaves(
+    batches: Iterator[pa.RecordBatch], folder: str, staged: str, retired: str
+) -> Iterator[pa.RecordBatch]:
+    """Move the subfolders of each staged ``branch`` to their places, and yield those that storage refuses.
+
+    ``staged`` and ``retired`` lie under ``folder``. The latter takes the folders that are replaced.
+    """
+    files, root = open_folder(folder)
+    for batch in batches:
+        refused = []
+        for branch in batch["branch"].to_pylist():
+            for entry in files.get_file_info(fs.FileSelector(f"{root}/{staged}/{branch}")):
+                leaf = f"{branch}/{entry.base_name}"
+                try:
+                    _swap_in(files, entry.path, f"{root}/{leaf}", f"{root}/{retired}/{leaf}")
+                except OSError:
+                    refused.append(leaf)
+        yield pa.record_batch({"leaf": pa.array(refused, pa.string())})
+
+
+def _swap_in(files: fs.FileSystem, source: str, target: str, retired: str) -> None:
+    if files.get_file_info(target).type == fs.FileType.Directory:
+        files.create_dir(posixpath.dirname(retired))
+        files.move(target, retired)
+    files.create_dir(posixpath.dirname(target))
+    files.move(source, target)

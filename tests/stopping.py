@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Stopping a job at a chosen point, as a crash would, and watching its steps."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,3 +23,17 @@ def stop_at(owner: type, method: str, fragment: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(owner, method, stopping)
         yield
+
+
+@contextmanager
+def calls_of(owner: type, method: str) -> Iterator[list[tuple]]:
+    """Record the positional arguments of each call of ``method`` in the block."""
+    original, calls = getattr(owner, method), []
+
+    def recording(self, *arguments, **options):
+        calls.append(arguments)
+        return original(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, recording)
+        yield calls

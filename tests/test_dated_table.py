@@ -8,7 +8,7 @@ from skyledger.runtime import literal_table
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.filesystem import FileSystem
 from tests.builders import APRIL, FEBRUARY, JANUARY, MARCH, data_files, values
-from tests.stopping import stop_at
+from tests.stopping import calls_of, stop_at
 
 COLUMNS = "id string, run_month date, value int"
 STORED = [("a", JANUARY, 1), ("b", JANUARY, 2), ("c", FEBRUARY, 3), ("d", MARCH, 4), ("e", None, 5)]
@@ -48,7 +48,7 @@ def test_merge_moves_rows_between_partitions_and_rewrites_no_other(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("method", "fragment"),
-    [("create_text", "_rewritten"), ("move", "new/run_month=2023-04"), ("move", "kept/"), ("move", "_published")],
+    [("move", "_retired/"), ("move", "new/run_month=2023-04"), ("move", "kept/"), ("move", "_published")],
 )
 def test_a_merge_that_stops_while_publishing_is_finished_by_the_next_use(spark, tmp_path, table, method, fragment):
     with stop_at(FileSystem, method, fragment):
@@ -86,6 +86,43 @@ def test_a_partition_of_many_files_is_replaced_whole(spark, tmp_path, folders):
     assert values(table.read()) == sorted([*fresh, *STORED[2:]])
 
 
+def test_a_merge_leaves_the_files_without_a_match_as_they_are(spark, tmp_path, table):
+    before = data_files(tmp_path)
+    table.append(rows_of(spark, [("x", JANUARY, 0), ("y", JANUARY, 0)]).coalesce(1), shuffle=False)
+    [shared] = data_files(tmp_path) - before
+    table.merge(rows_of(spark, [("x", JANUARY, 1)]), ["id"])
+    assert before < data_files(tmp_path) and shared not in data_files(tmp_path)
+    assert values(table.read()) == [*STORED, ("x", JANUARY, 1), ("y", JANUARY, 0)]
+
+
+def test_a_row_yields_only_to_a_higher_version(spark, table):
+    offered = [("a", APRIL, 1), ("b", APRIL, 1), ("c", APRIL, 4), ("z", APRIL, 0)]
+    table.merge(rows_of(spark, offered), ["id"], version=F.col("value"))
+    assert values(table.read()) == [*STORED[:2], offered[2], *STORED[3:], offered[3]]
+
+
+def test_replacing_a_month_takes_as_few_moves_for_many_stations_as_for_one(spark, tmp_path):
+    table, moves = DatedTable(spark, str(tmp_path), Layout(StructType.fromDDL(COLUMNS), folders=("id",))), []
+    for stations in (30, 1, 30):
+        with calls_of(FileSystem, "move") as calls:
+            table.replace_partitions(rows_of(spark, [(f"S{number}", JANUARY, 0) for number in range(stations)]))
+        moves.append(len(calls))
+    assert moves[1] == moves[2] <= 5
+
+
+def test_a_replacement_that_stops_between_its_two_moves_is_finished_by_the_next_use(spark, tmp_path, table):
+    with stop_at(FileSystem, "move", "new/run_month=2023-03"):
+        table.replace_partitions(rows_of(spark, CHANGES))
+    assert values(open_table(spark, tmp_path).read()) == sorted([*CHANGES, STORED[2], STORED[4]])
+
+
+def test_the_catalog_follows_partitions_that_come_and_go(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), Layout(StructType.fromDDL(COLUMNS)), name="changing")
+    for rows in (STORED, CHANGES, STORED):
+        table.replace_all(rows_of(spark, rows))
+        assert values(spark.table("changing"), "id", "run_month", "value") == rows
+
+
 def test_rows_without_a_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         open_table(spark, tmp_path).append(rows_of(spark, STORED).drop("value"))
