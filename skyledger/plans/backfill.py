@@ -3,21 +3,18 @@
 Each month is filled from the means that the months before it left, so months cannot run side by side.
 """
 
-import json
 import logging
 from collections.abc import Iterable
 from datetime import date, datetime
-from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
-from skyledger.functions.clock import instant, month_of
-from skyledger.plans.fill_values import refresh_means
-from skyledger.plans.loads import MARK_FLOOR, fill_after, high_water_mark, stage_after, stored_after
-from skyledger.runtime import concurrently
+from skyledger.functions.clock import month_of
+from skyledger.plans.fill_values import monthly_totals, refresh_means
+from skyledger.plans.loads import MARK_FLOOR, fill_into_fact, high_water_mark, stage_after, stored_after
+from skyledger.runtime import concurrently, literal_table
 from skyledger.schema import RUN_MONTH
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
@@ -37,63 +34,56 @@ LOAD_LOG_LAYOUT = Layout(
 )
 
 
-class Marks(NamedTuple):
-    """The high-water marks of staging and the fact; None for a table that was never loaded."""
-
-    staging: datetime | None
-    fact: datetime | None
-
-
 class MonthLoad:
-    """One month's load, as two steps that each can be run again."""
+    """One month's load. Both of its writes carry the month as a label, so a restart repeats just those still due."""
 
     def __init__(self, warehouse: Warehouse, bronze: DataFrame, month: date):
         self.warehouse = warehouse
         self.month = month
+        self.label = f"run_month_{month}"
         self.bronze = bronze.where(F.col("run_month") == month)
         steps = [lambda: high_water_mark(warehouse.staging), lambda: high_water_mark(warehouse.fact)]
-        self.marks = Marks(*concurrently(warehouse.spark, steps))
-        self.opening_marks = self._recall_opening_marks()
+        self.staging_mark, self.fact_mark = concurrently(warehouse.spark, steps)
+        self.opening_mark = self._recall_opening_mark()
 
     def stage(self) -> None:
         """Add the month's new rows to staging."""
-        stage_after(self.warehouse, self.bronze, self.marks.staging)
+        stage_after(self.warehouse, self.bronze, self.staging_mark, self.label)
 
     def run(self) -> None:
         """Stage the month, fill it into the fact, and log it as finished."""
-        LOG.info("Loading run month %s past the marks %s (staging) and %s (fact)", self.month, *self.marks)
-        # If the fact has moved on since the first attempt, only the log entry is missing.
-        if self.marks.fact == self.opening_marks.fact:
-            _, means = concurrently(self.warehouse.spark, [self.stage, lambda: refresh_means(self.warehouse)])
-            staged = stored_after(self.warehouse.staging, self.marks.fact)
-            fill_after(self.warehouse, staged, means, self.marks.fact)
-        load_log(self.warehouse).append(self._tally(), shuffle=False)
-
-    def _recall_opening_marks(self) -> Marks:
-        """The marks before the first attempt at this month, which a restart can no longer see."""
-        files = self.warehouse.files
-        path = f"{self.warehouse.path('load_starts')}/{self.month}.json"
-        files.create_text(path, json.dumps(self.marks._asdict(), default=datetime.isoformat))
-        recorded = json.loads(files.read_text(path))
-        return Marks(**{table: mark and datetime.fromisoformat(mark) for table, mark in recorded.items()})
-
-    def _tally(self) -> DataFrame:
-        """The month's log entry, counted from the stored tables."""
-        fact = self.warehouse.fact
-        parts = {
-            "rows_read": self.bronze.select(),
-            "rows_staged": stored_after(self.warehouse.staging, self.opening_marks.staging).select(),
-            "rows_added": stored_after(fact, self.opening_marks.fact).select("observation_time", "air_temperature"),
-            "fact_rows": fact.read().select(),
-        }
-        tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
-        earlier = F.lit(None) if self.opening_marks.fact in (None, MARK_FLOOR) else instant(self.opening_marks.fact)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).agg(
-            F.lit(self.month).alias("run_month"),
-            *(F.count_if(F.col("part") == part).alias(part) for part in parts),
-            F.coalesce(F.max("observation_time"), earlier).alias("fact_mark"),
-            F.avg("air_temperature").alias("avg_air_temperature"),
+        warehouse = self.warehouse
+        LOG.info(
+            "Loading run month %s past %s (staging) and %s (fact)", self.month, self.staging_mark, self.opening_mark
         )
+        if not warehouse.fact.has_applied(self.label):
+            _, means = concurrently(warehouse.spark, [self.stage, lambda: refresh_means(warehouse)])
+            staged = stored_after(warehouse.staging, self.opening_mark)
+            if self.fact_mark != self.opening_mark:
+                # Another job has changed the fact since the first attempt, and may have loaded some of these rows.
+                staged = staged.join(stored_after(warehouse.fact, self.opening_mark), "observation_id", "left_anti")
+            fill_into_fact(warehouse, staged, means, self.label)
+        load_log(warehouse).append(self._log_entry(), shuffle=False)
+
+    def _recall_opening_mark(self) -> datetime | None:
+        """The fact's mark before the first attempt at this month, which a restart can no longer see."""
+        files, path = self.warehouse.files, f"{self.warehouse.path('load_starts')}/{self.month}.txt"
+        files.create_text(path, self.fact_mark.isoformat() if self.fact_mark else "")
+        return datetime.fromisoformat(recorded) if (recorded := files.read_text(path)) else None
+
+    def _log_entry(self) -> DataFrame:
+        """The month's row of the log, from what its writes measured and from the fact's monthly totals."""
+        warehouse = self.warehouse
+        staged, added = warehouse.staging.tally(self.label), warehouse.fact.tally(self.label)
+        steps = [
+            self.bronze.count,
+            lambda: monthly_totals(warehouse).agg(F.sum("reports")).first()[0] or 0,
+            lambda: high_water_mark(warehouse.fact),
+        ]
+        read, fact_rows, mark = concurrently(warehouse.spark, steps)
+        counts = read, staged["rows"], added["rows"], fact_rows
+        entry = self.month, *counts, None if mark == MARK_FLOOR else mark, added["avg_air_temperature"]
+        return literal_table(warehouse.spark, [entry], LOAD_LOG_LAYOUT.schema)
 
 
 def load_log(warehouse: Warehouse) -> DatedTable:

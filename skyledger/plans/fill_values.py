@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.imputation import mean_name, measure_means
 from skyledger.operators.skew import lookup_table
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, literal_table, store
 from skyledger.schema import MEASURES
-from skyledger.sources.filesystem import store_once
+from skyledger.sources.dated_table import Partition
 from skyledger.sources.warehouse import Warehouse
 
 MEANS_TABLE = "station_means"
-
-# A smaller month is read again faster than its totals are stored.
-MIN_CACHED_MONTH_BYTES = 256 * 1024 * 1024
+TOTALS = "station string, reports long, " + ", ".join(f"count_{name} long, sum_{name} double" for name in MEASURES)
 
 
 def as_means_table(means: DataFrame) -> DataFrame:
@@ -31,32 +29,33 @@ def station_means(fact: DataFrame) -> DataFrame:
 
 
 def measure_totals(fact: DataFrame) -> DataFrame:
-    """Each station's count and sum of every measure. Unlike means, these add up over months."""
+    """Each station's ``reports``, and count and sum of every measure. Unlike means, these add up over months."""
     totals = (F.expr(f"{total}({name}) AS {total}_{name}") for name in MEASURES for total in ("count", "sum"))
-    return fact.groupBy("station").agg(*totals)
+    return fact.groupBy("station").agg(F.count("*").alias("reports"), *totals)
 
 
-def current_means(warehouse: Warehouse) -> DataFrame:
-    """The :func:`station_means` of the warehouse's fact as it is now.
+def monthly_totals(warehouse: Warehouse) -> DataFrame:
+    """The :func:`measure_totals` of each month of the warehouse's fact as it is now.
 
-    The totals of each large month are kept under a fingerprint of its files. So a monthly load reads only
-    the months that changed since the last one, however long the history is.
+    They are kept under each month's version. So a load lists and reads only the months that changed since the
+    last one, however long the history is.
     """
-    spark, fact, files = warehouse.spark, warehouse.fact, warehouse.files
-    folders = {month: fact.partition_path(month) for month in fact.partitions()}
-    caches = {
-        month: f"{warehouse.path('station_totals')}/{month}_{files.fingerprint(folder)}"
-        for month, folder in folders.items()
-        if files.size(folder) >= MIN_CACHED_MONTH_BYTES
-    }
-    if not caches:
-        return station_means(fact.read())
-
-    concurrently(spark, (partial(store_once, measure_totals(fact.read([month])), caches[month]) for month in caches))
-    small = measure_totals(fact.read(folders.keys() - caches.keys()))
-    totals = small.union(spark.read.schema(small.schema).parquet(*caches.values()))
+    spark, fact = warehouse.spark, warehouse.fact
+    paths = {month: f"{warehouse.path('station_totals')}/{month}" for month in fact.partitions()}
+
+    def refresh(month: Partition, version: str) -> None:
+        if not warehouse.files.exists(marker := f"{paths[month]}/_version_{version}"):
+            store(measure_totals(fact.read([month])), paths[month])
+            warehouse.files.create_text(marker)
+
+    concurrently(spark, (partial(refresh, *version) for version in fact.versions().items()))
+    return spark.read.schema(TOTALS).parquet(*paths.values()) if paths else literal_table(spark, [], TOTALS)
+
+
+def current_means(warehouse: Warehouse) -> DataFrame:
+    """The :func:`station_means` of the warehouse's fact as it is now."""
     means = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {mean_name(name)}") for name in MEASURES)
-    return as_means_table(totals.groupBy("station").agg(*means))
+    return as_means_table(monthly_totals(warehouse).groupBy("station").agg(*means))
 
 
 def store_means(warehouse: Warehouse, means: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 An incremental load takes only reports later than the table's high-water mark, its latest time over all
 stations. That makes a rerun harmless, but loses late reports; the lookback and the rebuild recover them.
+A load with a ``row_cap`` is a trial. It replaces a trial table, and leaves the real ones and their marks alone.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import from_micros, instant, month_of, utc_month
 from skyledger.operators.imputation import fill_gaps, keyed_reports, repair_readings
 from skyledger.operators.keys import to_staging, with_fact_names
-from skyledger.operators.skew import first_per_group
-from skyledger.plans.fill_values import refresh_means, station_means, store_means
-from skyledger.runtime import concurrently, fine_splits
+from skyledger.operators.skew import first_per_group, lookup_table
+from skyledger.plans.fill_values import current_means, refresh_means, station_means, store_means
+from skyledger.runtime import concurrently, fine_splits, materialize
 from skyledger.schema import FEED_READINGS
 from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.warehouse import Warehouse
@@ -23,6 +25,7 @@ from skyledger.sources.warehouse import Warehouse
 MARK_FLOOR = datetime(1900, 1, 1, tzinfo=UTC)
 TRIAL_ROW_CAP = 100
 LOOKBACK = timedelta(days=14)
+SAME_REPORT = ["station", "observation_time"]
 
 
 def latest_time(rows: DataFrame, time: str = "observation_time") -> datetime | None:
@@ -48,47 +51,51 @@ def stored_after(table: DatedTable, mark: datetime | None) -> DataFrame:
     return later_than(table.read(table.partitions(since=mark and month_of(mark))), "observation_time", mark)
 
 
-def stage_after(
-    warehouse: Warehouse, bronze: DataFrame, mark: datetime | None, row_cap: int | None = None
-) -> None:
-    """Merge the bronze rows after ``mark`` into staging."""
-    batch = later_than(bronze, "valid", mark)
-    if row_cap is not None:
-        batch = batch.orderBy(F.asc_nulls_last("valid"), "station", *FEED_READINGS).limit(row_cap)
+def stage_after(warehouse: Warehouse, bronze: DataFrame, mark: datetime | None, label: str | None = None) -> None:
+    """Merge the bronze rows after ``mark`` into staging; under a ``label``, only once."""
     with fine_splits(warehouse.spark):
-        _merge_increment(warehouse.staging, to_staging(batch, clustered=True), mark)
+        _merge_increment(warehouse.staging, to_staging(later_than(bronze, "valid", mark), clustered=True), label)
 
 
-def fill_after(
-    warehouse: Warehouse, staged: DataFrame, means: DataFrame, mark: datetime | None, row_cap: int | None = None
-) -> None:
-    """Repair staging rows that lie after ``mark``, fill them from ``means`` and merge them into the fact."""
-    batch = repair_readings(staged)
-    if row_cap is not None:
-        batch = batch.orderBy("observation_time", "observation_id").limit(row_cap)
-    _merge_increment(warehouse.fact, fill_gaps(batch, means), mark)
+def fill_into_fact(warehouse: Warehouse, staged: DataFrame, means: DataFrame, label: str | None = None) -> None:
+    """Repair staging rows past the fact's mark, fill them from ``means`` and merge them; under a ``label``, once."""
+    _merge_increment(warehouse.fact, fill_gaps(repair_readings(staged), means), label)
 
 
 def load_staging(warehouse: Warehouse, bronze: DataFrame, row_cap: int | None = None) -> None:
     """Add bronze rows to staging: all of them in the first load, later only those past its mark.
 
-    ``row_cap`` keeps only that many of the oldest rows, to try the models cheaply.
+    With ``row_cap``, that many of the oldest of them become ``trial_staging`` instead, to try the models cheaply.
     """
-    stage_after(warehouse, bronze, high_water_mark(warehouse.staging), row_cap)
+    mark = high_water_mark(warehouse.staging)
+    if row_cap is None:
+        stage_after(warehouse, bronze, mark)
+    else:
+        oldest = later_than(bronze, "valid", mark).orderBy(F.asc_nulls_last("valid"), "station", *FEED_READINGS)
+        warehouse.trial_staging.replace_all(to_staging(oldest.limit(row_cap)), shuffle=False)
 
 
 def load_fact(warehouse: Warehouse, bronze: DataFrame | None = None, row_cap: int | None = None) -> DataFrame:
     """Add the reports past the fact's mark, filled from the means before this load. Returns the added rows.
 
     The reports come from staging, or straight from ``bronze`` if that is given. Stored rows never change.
+    With ``row_cap``, that many of the oldest, those of ``trial_staging`` included, become ``trial_fact`` instead.
     """
-    mark, means = _mark_and_means(warehouse)
-    if bronze is None:
+    mark, means = _mark_and_means(warehouse, refresh_means if row_cap is None else current_means)
+    if bronze is not None:
+        staged = to_staging(later_than(keyed_reports(bronze), "valid", mark), clustered=True)
+    elif row_cap is None:
         staged = stored_after(warehouse.staging, mark)
     else:
-        staged = to_staging(later_than(keyed_reports(bronze), "valid", mark), clustered=True)
-    fill_after(warehouse, staged, means, mark, row_cap)
-    return stored_after(warehouse.fact, mark)
+        tried = stored_after(warehouse.trial_staging, high_water_mark(warehouse.staging))
+        staged = stored_after(warehouse.staging, mark).union(later_than(tried, "observation_time", mark))
+
+    if row_cap is None:
+        fill_into_fact(warehouse, staged, means)
+        return stored_after(warehouse.fact, mark)
+    oldest = repair_readings(staged).orderBy("observation_time", "observation_id").limit(row_cap)
+    warehouse.trial_fact.replace_all(fill_gaps(oldest, means), shuffle=False)
+    return warehouse.trial_fact.read()
 
 
 def rebuild_fact(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -102,13 +109,15 @@ def rebuild_fact(warehouse: Warehouse, bronze: DataFrame) -> None:
 def merge_lookback(warehouse: Warehouse, bronze: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Load the reports from ``lookback`` before the fact's mark onwards. Returns the bronze rows taken.
 
-    They replace all stored rows of the same station and time, so corrections win and ids stay unique.
+    They replace all stored rows of the same station and time, so corrections win and ids stay unique. A report
+    that a revision has moved to another station or time stays there.
     """
-    mark, means = _mark_and_means(warehouse)
+    mark, means = _mark_and_means(warehouse, refresh_means)
     start = (mark or MARK_FLOOR) - lookback
     incoming = later_than(keyed_reports(bronze), "valid", start)
     filled = fill_gaps(repair_readings(to_staging(incoming, clustered=True)), means)
-    warehouse.fact.merge(filled, ("station", "observation_time"), stored_after(warehouse.fact, start), shuffle=False)
+    fact = warehouse.fact
+    fact.merge(_without_moved(fact, filled), SAME_REPORT, fact.partitions(since=month_of(start)), shuffle=False)
     return incoming
 
 
@@ -151,11 +160,26 @@ def layout_report(fact: DatedTable) -> DataFrame:
     )
 
 
-def _mark_and_means(warehouse: Warehouse) -> list:
-    steps = [lambda: high_water_mark(warehouse.fact), lambda: refresh_means(warehouse)]
-    return concurrently(warehouse.spark, steps)
+def _mark_and_means(warehouse: Warehouse, means: Callable[[Warehouse], DataFrame]) -> list:
+    # Listing first finishes an interrupted change, which two threads must not do at once.
+    warehouse.fact.partitions()
+    return concurrently(warehouse.spark, [lambda: high_water_mark(warehouse.fact), lambda: means(warehouse)])
+
+
+def _merge_increment(table: DatedTable, clustered_rows: DataFrame, label: str | None) -> None:
+    # An id stands for a station and time, so a row past the mark can share it only with one that was moved.
+    tally = [F.count("*").alias("rows"), F.avg("air_temperature").alias("avg_air_temperature")] if label else []
+    table.append(_without_moved(table, clustered_rows), shuffle=False, label=label, tally=tally)
 
 
-def _merge_increment(table: DatedTable, clustered_rows: DataFrame, mark: datetime | None) -> None:
-    # An id stands for a time, so rows past the mark can match no row before it.
-    table.merge(clustered_rows, ["observation_id"], among=stored_after(table, mark), shuffle=False)
+def _without_moved(table: DatedTable, rows: DataFrame) -> DataFrame:
+    """``rows`` but those whose id a revision has put elsewhere. Only the months that got such an id are read."""
+    revised = table.merged_keys()
+    if revised is None:
+        return rows
+    rows = materialize(rows)
+    clashes = materialize(revised.join(rows, "observation_id", "left_semi"))
+    months = [month for (month,) in clashes.select("partition_date").distinct().collect()]
+    stored = table.read(months).join(clashes, "observation_id", "left_semi")
+    moved = stored.join(rows.select(SAME_REPORT).distinct(), SAME_REPORT, "left_anti")
+    return rows.join(lookup_table(moved.select("observation_id")), "observation_id", "left_anti")

@@ -38,6 +38,8 @@ class Warehouse:
         self.bronze = self.dated_table("bronze", BRONZE_TABLE_LAYOUT)
         self.staging = self.dated_table("staging", FACT_LAYOUT)
         self.fact = self.dated_table("fact", FACT_LAYOUT)
+        self.trial_staging = self.dated_table("trial_staging", FACT_LAYOUT)
+        self.trial_fact = self.dated_table("trial_fact", FACT_LAYOUT)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, named: bool = False) -> "Warehouse":
