@@ -3,16 +3,25 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from skyledger.functions.csv_text import payload_failure, payload_lines, transport_failure
-from skyledger.operators.skew import first_per_group
-from skyledger.runtime import concurrently, job_settings, literal_table, materialize, shuffle_partitions
+from skyledger.functions.file_names import can_name_folder
+from skyledger.operators.skew import lookup_table
+from skyledger.runtime import busy_tasks, concurrently, job_settings, literal_table, materialize
 from skyledger.schema import RUN_MONTH, text_fields
 from skyledger.sources.catalogs import REQUEST_KEY, plan_requests
-from skyledger.sources.csv_files import PARSED_COLUMNS, chunk_writer, parse_documents, read_chunks, split_documents
+from skyledger.sources.csv_files import (
+    PARSED_COLUMNS,
+    chunk_writer,
+    deal_chunks,
+    parse_documents,
+    read_chunks,
+    split_documents,
+    with_extra_columns,
+)
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
@@ -24,6 +33,8 @@ LANDING_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fie
 RAW_TREE_FOLDERS = ("network", "year", "month", "file_station")
 RAW_TREE_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fields(*RAW_TREE_FOLDERS)])
 
+WRITE_FAILED = "write_failed"
+
 ANSWERS_LAYOUT = Layout(DATASETS["feed_responses"])
 FAILURES_LAYOUT = Layout(
     StructType(
@@ -58,37 +69,54 @@ def screen_answers(attempts: DataFrame) -> DataFrame:
     )
 
 
-def failed_requests(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The requests without a usable answer, with the ``reason`` and ``last_status`` of their last attempt."""
+def judge_attempts(attempts: DataFrame) -> DataFrame:
+    """Screen each body once, and store why it is unusable as ``reason``. Later choices need only these small rows."""
     reason = payload_failure(F.col("status"), F.col("body"))
-    judged = attempts.select(*REQUEST_KEY, "response_id", "status", reason.alias("reason"))
+    return materialize(attempts.select(*REQUEST_KEY, "response_id", _body_hash(), "status", reason.alias("reason")))
+
+
+def failed_requests(requests: DataFrame, judged: DataFrame, unwritten: DataFrame | None = None) -> DataFrame:
+    """The requests without a usable answer, with the ``reason`` and ``last_status`` of their last attempt.
+
+    Those that had one but are among ``unwritten`` have the reason ``write_failed``.
+    """
     outcomes = judged.groupBy(*REQUEST_KEY).agg(
         F.count("*").alias("attempts"),
         F.count("reason").alias("failures"),
         F.max(F.struct("response_id", "reason", "status")).alias("last"),
     )
+    refused = (requests.limit(0) if unwritten is None else unwritten).select(*REQUEST_KEY).distinct()
+    unanswered = F.when(
+        F.col("attempts").eqNullSafe(F.col("failures")), F.coalesce("last.reason", F.lit("not_fetched"))
+    )
     return (
         requests.join(outcomes, list(REQUEST_KEY), "left")
-        .where(F.col("attempts").eqNullSafe(F.col("failures")))
+        .join(refused.withColumn("refusal", F.lit(WRITE_FAILED)), list(REQUEST_KEY), "left")
         .select(
             *REQUEST_KEY,
             F.coalesce("attempts", F.lit(0)).alias("attempts"),
-            F.coalesce("last.reason", F.lit("not_fetched")).alias("reason"),
+            unanswered.otherwise(F.col("refusal")).alias("reason"),
             F.col("last.status").alias("last_status"),
         )
+        .where(F.col("reason").isNotNull())
     )
 
 
-def answer_chunks(attempts: DataFrame) -> DataFrame:
-    """Store each request's latest usable answer as chunks of CSV. ``file_station`` is the station asked for.
+def answer_reports(attempts: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of each request's latest usable answer. ``file_station`` is the station asked for.
 
-    Neighbouring chunks lie together, so that a task that files them fills only a few branches of a tree.
+    The winners are chosen and ordered by their keys alone, so that their bodies cross a single shuffle. Neighbours
+    go to the same task, which then fills only a few branches of a tree.
     """
-    usable = attempts.where(payload_failure(F.col("status"), F.col("body")).isNull())
-    latest = first_per_group(usable, REQUEST_KEY, [F.desc("response_id")])
-    chunks = split_documents(latest, payload_lines(F.col("body")), REQUEST_KEY)
-    ranged = chunks.repartitionByRange(shuffle_partitions(attempts.sparkSession), *REQUEST_KEY, "chunk")
-    return materialize(ranged.withColumnRenamed("station", "file_station"))
+    usable = judged.where(F.isnull("reason"))
+    latest = usable.groupBy(*REQUEST_KEY).agg(F.max(F.struct("response_id", "body_hash")).alias("best"))
+    ordered = latest.repartitionByRange(busy_tasks(attempts.sparkSession), *REQUEST_KEY)
+    winners = lookup_table(ordered.select(*REQUEST_KEY, "best.*", F.spark_partition_id().alias("slot")))
+    bodies = attempts.select("*", _body_hash()).join(winners, [*REQUEST_KEY, "response_id", "body_hash"])
+    chunks = deal_chunks(split_documents(bodies, payload_lines(F.col("body")), (*REQUEST_KEY, "slot")))
+    # An answer that was recorded twice meets its copy in the same task.
+    once = chunks.dropDuplicates(["slot", *REQUEST_KEY, "chunk"]).withColumnRenamed("station", "file_station")
+    return parse_documents(once, LANDING_FOLDERS).to(LANDING_SCHEMA)
 
 
 def fetch_answers(
@@ -106,7 +134,7 @@ def fetch_answers(
     attempts = feed.attempts(requests)
     unanswered = requests.select(*REQUEST_KEY).join(attempts, list(REQUEST_KEY), "left_anti")
     answers = attempts.unionByName(unanswered, allowMissingColumns=True)
-    return _replace_runs(DatedTable(spark, answers_dir, ANSWERS_LAYOUT), answers, months, networks)
+    return _replace_runs(DatedTable(spark, answers_dir, ANSWERS_LAYOUT), answers, months, _of_networks(networks))
 
 
 def latest_outcomes(answers: DataFrame) -> DataFrame:
@@ -129,30 +157,14 @@ def latest_outcomes(answers: DataFrame) -> DataFrame:
 
 def quarantine_failures(
     requests: DataFrame,
-    attempts: DataFrame,
+    judged: DataFrame,
     months: Sequence[date],
     failures_dir: str,
     networks: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store :func:`failed_requests` in place of the earlier failures of the same networks and months."""
     table = DatedTable(requests.sparkSession, failures_dir, FAILURES_LAYOUT)
-    return _replace_runs(table, failed_requests(requests, attempts), months, networks)
-
-
-def fetch_reports(
-    spark: SparkSession, feed: Feed, months: Sequence[date], failures_dir: str, networks: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Ask the feed for every listed station's months. Returns their reports and the quarantined failures."""
-    requests = planned_requests(feed, months, networks)
-    attempts = feed.attempts(requests)
-    chunks, failures = concurrently(
-        spark,
-        [
-            lambda: answer_chunks(attempts),
-            lambda: quarantine_failures(requests, attempts, months, failures_dir, networks),
-        ],
-    )
-    return parse_documents(chunks, LANDING_FOLDERS).to(LANDING_SCHEMA), failures
+    return _replace_runs(table, failed_requests(requests, judged), months, _of_networks(networks))
 
 
 def land_feed(
@@ -163,53 +175,96 @@ def land_feed(
     failures_dir: str,
     networks: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Land the feed's reports as CSV in one folder per month, which a rerun replaces. Returns the failures."""
-    reports, failures = fetch_reports(spark, feed, months, failures_dir, networks)
-    replace_folders(spark, chunk_writer(reports, ["run_month"]), landing_dir, months)
-    return failures
+    """Land the feed's reports as CSV by month and network. A rerun replaces only its own. Returns the failures."""
+    requests, levels = planned_requests(feed, months, networks), LANDING_FOLDERS[:2]
+    attempts = feed.attempts(requests)
+    judged = judge_attempts(attempts)
+    writer = chunk_writer(answer_reports(attempts, judged).drop("file_station"), levels)
+    refused = replace_folders(spark, writer, landing_dir, levels, months)
+    unwritten = requests.join(refused.withColumn("run_month", F.to_date("run_month")), list(levels))
+    failures = DatedTable(spark, failures_dir, FAILURES_LAYOUT)
+    return _replace_runs(failures, failed_requests(requests, judged, unwritten), months, _of_networks(networks))
 
 
 def read_landed(spark: SparkSession, landing_dir: str, months: Sequence[date]) -> DataFrame:
-    """The rows that :func:`land_feed` or :func:`extract_to_raw` landed for ``months``."""
+    """The rows that :func:`land_feed` or :func:`extract_stations` landed for ``months``."""
     folders = [folder for month in months for folder in find_month(spark, landing_dir, month)]
-    if not folders:
-        return literal_table(spark, [], LANDING_SCHEMA)
-    return read_chunks(spark, landing_dir, folders, LANDING_SCHEMA)
+    return read_chunks(spark, folders, LANDING_SCHEMA, LANDING_FOLDERS).drop("file")
 
 
-def extract_to_raw(
+def extract_stations(
     spark: SparkSession,
     feed: Feed,
     months: Sequence[date],
     output_dir: str,
     networks: Sequence[str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Run the whole extract. Returns the raw tree and the requests that failed.
+    retry: bool = False,
+) -> DataFrame:
+    """Run the whole extract, and return the requests that failed.
 
     ``output_dir`` gets ``landing`` (CSV by month, network and station), ``raw`` (all-text Parquet by network,
-    year, month and station) and ``failures``. A rerun, also after a stop, replaces the files of the stations
-    that answer. A station that fails keeps what it had before.
+    year, month and station, with extra columns under their own names) and ``failures``. A rerun, also after a
+    stop, replaces the files of the stations that answer. A station that fails keeps what it had before. So does
+    one whose id can name no folder, or whose folder storage refuses: it is listed as ``write_failed``, and
+    ``retry`` runs just the requests that are listed so.
     """
-    landing_dir, raw_dir = f"{output_dir}/landing", f"{output_dir}/raw"
-    reports, failures = fetch_reports(spark, feed, months, f"{output_dir}/failures", networks)
-    run_month = F.col("run_month").cast("string")
-    dated = reports.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
-    raw_writer = dated.write.format("parquet").partitionBy(*RAW_TREE_FOLDERS)
-    concurrently(
-        spark,
-        [
-            lambda: replace_folders(spark, chunk_writer(reports, LANDING_FOLDERS), landing_dir, months),
-            lambda: replace_folders(spark, raw_writer, raw_dir, months),
-        ],
-    )
+    failures, ours = DatedTable(spark, f"{output_dir}/failures", FAILURES_LAYOUT), _of_networks(networks)
+    requests = planned_requests(feed, months, networks)
+    if retry:
+        ours &= F.col("reason") == WRITE_FAILED
+        requests = materialize(requests.join(failures.read(months).where(ours), list(REQUEST_KEY), "left_semi"))
+    attempts = feed.attempts(requests)
+    judged = judge_attempts(attempts)
+    has_names = can_name_folder(F.col("network"), "network") & can_name_folder(F.col("station"), "file_station")
+    reports = materialize(answer_reports(attempts, judged.where(has_names)))
+
+    def write_landing() -> DataFrame:
+        writer = chunk_writer(reports, LANDING_FOLDERS)
+        refused = replace_folders(spark, writer, f"{output_dir}/landing", LANDING_FOLDERS, months)
+        return refused.select("network", F.to_date("run_month"), "file_station")
+
+    def write_raw() -> DataFrame:
+        run_month = F.col("run_month").cast("string")
+        dated = reports.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
+        writer = with_extra_columns(dated).write.format("parquet")
+        refused = replace_folders(spark, writer, f"{output_dir}/raw", RAW_TREE_FOLDERS, months)
+        return refused.selectExpr("network", "make_date(int(year), int(month), 1)", "file_station")
+
+    not_landed, not_filed = concurrently(spark, [write_landing, write_raw])
+    unwritten = requests.where(~has_names).select(*REQUEST_KEY).union(not_landed).union(not_filed)
+    return _replace_runs(failures, failed_requests(requests, judged, unwritten), months, ours)
+
+
+def read_extracted(spark: SparkSession, raw_dir: str, months: Sequence[date]) -> DataFrame:
+    """The raw rows that :func:`extract_stations` filed for ``months``. No other month is listed."""
+    folders = [folder for month in months for folder in find_month(spark, raw_dir, month)]
+    if not folders:
+        return literal_table(spark, [], RAW_TREE_SCHEMA)
     with job_settings(spark):
-        return spark.read.schema(RAW_TREE_SCHEMA).parquet(raw_dir), failures
+        return spark.read.schema(RAW_TREE_SCHEMA).option("basePath", raw_dir).parquet(*folders)
 
 
-def _replace_runs(
-    table: DatedTable, rows: DataFrame, months: Sequence[date], networks: Sequence[str] | None
-) -> DataFrame:
-    """Replace what ``table`` holds for these months and networks, and read that part back."""
-    ours = F.lit(True) if networks is None else F.col("network").isin(list(networks))
+def extract_to_raw(
+    spark: SparkSession,
+    feed: Feed,
+    months: Sequence[date],
+    output_dir: str,
+    networks: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`extract_stations`, returning the raw rows of ``months`` and the requests that failed."""
+    failures = extract_stations(spark, feed, months, output_dir, networks)
+    return read_extracted(spark, f"{output_dir}/raw", months), failures
+
+
+def _body_hash() -> Column:
+    return F.xxhash64("body").alias("body_hash")
+
+
+def _of_networks(networks: Sequence[str] | None) -> Column:
+    return F.lit(True) if networks is None else F.col("network").isin(list(networks))
+
+
+def _replace_runs(table: DatedTable, rows: DataFrame, months: Sequence[date], ours: Column) -> DataFrame:
+    """Replace the rows of ``months`` that are ``ours`` in ``table``, and read that part back."""
     table.replace_partitions(rows.unionByName(table.read(months).where(~ours)), months, shuffle=False)
     return table.read(months).where(ours)

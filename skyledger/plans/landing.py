@@ -10,17 +10,20 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.csv_text import split_cells, split_lines
 from skyledger.functions.file_names import NAME_PARTS, follows_naming, name_parts, name_prefix
-from skyledger.operators.skew import spread
-from skyledger.runtime import concurrently, fine_splits, literal_table
+from skyledger.runtime import concurrently, fine_splits, literal_table, materialize
 from skyledger.schema import RAW_COLUMNS, RUN_MONTH, text_fields
 from skyledger.sources.csv_files import (
+    EXTRA_COLUMNS,
+    MAX_EXTRA_COLUMNS,
     PARSED_COLUMNS,
     ROWS_PER_FILE,
     chunk_writer,
+    deal_chunks,
     gather_chunks,
     parse_documents,
     read_chunks,
     split_documents,
+    with_extra_columns,
 )
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import find_month, read_text_files
@@ -42,8 +45,13 @@ def is_csv_file() -> Column:
 
 
 def file_reports(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One all-text row per data line of each file's ``content``, after the file's columns ``keep``."""
-    return parse_documents(spread(split_documents(files, split_lines(F.col("content")), keep)), keep)
+    """One all-text row per data line of each file's ``content``, after the file's columns ``keep``.
+
+    The chunks of a long file go to one task after another, however many other files there are.
+    """
+    placed = files.withColumn("slot", F.hash("path").cast("long"))
+    chunks = split_documents(placed, split_lines(F.col("content")), (*keep, "slot"))
+    return parse_documents(deal_chunks(chunks), keep)
 
 
 def conversion_findings(files: DataFrame) -> DataFrame:
@@ -109,6 +117,43 @@ def compact_folder(spark: SparkSession, csv_dir: str, output_dir: str, months: S
     return compact_files(read_text_files(spark, csv_dir, months), output_dir, months)
 
 
+def load_evolving(files: DataFrame, output_dir: str, months: Sequence[date]) -> DataFrame:
+    """Like :func:`compact_files`, but every extra header name becomes a column that readers can select and prune.
+
+    Each month is stored with the columns that its own files have, so a new column rewrites no earlier month.
+    Returns all of ``output_dir``, in which a column is null for the months that lack it.
+    """
+    spark = files.sparkSession
+    chosen = files.where(is_csv_file() & F.col("run_month").isin(list(months)))
+    parsed = materialize(file_reports(chosen, keep=("run_month",)))
+    for month in sorted(months):
+        rows = with_extra_columns(parsed.where(F.col("run_month") == month))
+        if len(rows.columns) - len(parsed.columns) < MAX_EXTRA_COLUMNS:
+            rows = rows.drop(EXTRA_COLUMNS)
+        DatedTable(spark, output_dir, Layout(rows.schema)).replace_partitions(rows, [month])
+    if not DatedTable(spark, output_dir, COMPACTED_LAYOUT).partitions():
+        return literal_table(spark, [], StructType([*text_fields(*RAW_COLUMNS), RUN_MONTH]))
+    return spark.read.parquet(output_dir, mergeSchema=True)
+
+
+def column_inventory(raw: DataFrame) -> DataFrame:
+    """For each run month and text column: whether it is ``extra``, its rows and filled cells, and its extremes."""
+
+    def describe(name: str) -> Column:
+        cell = F.col(f"`{name.replace('`', '``')}`")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(name not in RAW_COLUMNS).alias("extra"),
+            F.count("*").alias("row_count"),
+            F.count(cell).alias("filled_cells"),
+            F.min(cell).alias("least_value"),
+            F.max(cell).alias("greatest_value"),
+        )
+
+    described = F.array(*(describe(name) for name in raw.columns if name != "run_month"))
+    return raw.groupBy("run_month").agg(described.alias("described")).select("run_month", F.inline("described"))
+
+
 def export_csv(
     raw: DataFrame, output_dir: str, months: Sequence[date], rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
@@ -129,9 +174,7 @@ def export_csv(
     with fine_splits(spark):
         concurrently(spark, (partial(export_month, month) for month in months))
     folders = [folder for month in months for folder in find_month(spark, output_dir, month)]
-    if not folders:
-        return literal_table(spark, [], EXPORT_SCHEMA).withColumn("file", F.lit(None).cast("string"))
-    return read_chunks(spark, output_dir, folders, EXPORT_SCHEMA).withColumn("file", F.col("_metadata.file_name"))
+    return read_chunks(spark, folders, EXPORT_SCHEMA, ("run_month", "file_station"))
 
 
 def export_inventory(exported: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.plans import bronze, extract, landing, models
 from skyledger.plans.backfill import load_months, unfinished
 from skyledger.plans.declared_constraints import check_models
 from skyledger.plans.raw_checks import missing_cells_by_source, validate_folder
-from skyledger.runtime import concurrently, materialize
+from skyledger.runtime import concurrently
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
@@ -40,13 +40,14 @@ def feed_to_bronze_table(
     """Land, merge and clean ``months``, and append them to the named table. Returns the failed requests.
 
     ``work_dir`` gets ``landing``, ``failures``, ``raw`` and ``bronze``. Each step reads nothing but the
-    stored output of the one before, so after a stop it can be called on its own.
+    stored output of the one before, so after a stop it can be called on its own. Networks may be fetched in
+    turn: the folders then hold all of them, and the table gains only the rows that it lacks.
     """
     landing_dir, raw_dir, bronze_dir = (f"{work_dir}/{layer}" for layer in ("landing", "raw", "bronze"))
     failures = extract.land_feed(spark, feed, months, landing_dir, f"{work_dir}/failures", networks)
     landed_months = compact_landed(spark, landing_dir, raw_dir, months)
     bronze.clean_months(spark, raw_dir, bronze_dir, landed_months, as_of)
-    bronze.append_months(spark, bronze_dir, table, landed_months)
+    bronze.append_months(spark, bronze_dir, table, landed_months, only_new=True)
     return failures
 
 
@@ -64,7 +65,7 @@ def validated_raw(
         _keep_findings(warehouse, "raw_file_findings", validate_folder(spark, raw_dir, months), months)
     if in_tree and skip_bad_files:
         good_rows = scan_folder(spark, raw_dir, months, warehouse.path("raw_set_aside"))
-        raw = materialize(good_rows.withColumnRenamed("path", "source_file"))
+        raw = good_rows.withColumnRenamed("path", "source_file")
     else:
         raw = read_raw(spark, raw_dir, months)
     stored = _keep_findings(warehouse, "raw_findings", missing_cells_by_source(raw), months)
@@ -121,7 +122,7 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     They judge the published tables, so a dimension that has fallen behind the fact is found.
     """
     loaded = {"staging": warehouse.staging.read(), "fact": warehouse.fact.read()}
-    return check_models(loaded | models.published_models(warehouse), warehouse)
+    return check_models(loaded | models.published_models(warehouse, models.outline(loaded["fact"])), warehouse)
 
 
 def _keep_findings(warehouse: Warehouse, name: str, findings: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -45,7 +45,8 @@ def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the requests that never got a usable answer."""
     feed, months = recorded_feed(spark, data_dir)
     requests = extract.planned_requests(feed, months)
-    return extract.quarantine_failures(requests, feed.attempts(requests), months, scratch_folder(spark, "failures"))
+    judged = extract.judge_attempts(feed.attempts(requests))
+    return extract.quarantine_failures(requests, judged, months, scratch_folder(spark, "failures"))
 
 
 def monthly_extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,12 @@ def csv_month_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.compact_files(files, scratch_folder(spark, "compacted")).select("run_month", *RAW_COLUMNS)
 
 
+def raw_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV files into a raw table that gains a column for each new header name, and profile every column."""
+    files = read_dataset(spark, data_dir, "landing_files")
+    return landing.column_inventory(landing.load_evolving(files, scratch_folder(spark, "evolving"), run_months(files)))
+
+
 def csv_chunk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export raw reports as CSV in chunks per station and month, and count what the files hold."""
     raw = read_dataset(spark, data_dir, "raw_observations")

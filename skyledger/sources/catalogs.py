@@ -19,14 +19,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def catalog_features(body: Column) -> Column:
     """The ``features`` array of a body that is valid JSON from start to end, else null.
 
-    Spark's parser ignores what follows a document and keeps what precedes a fault. So the body is wrapped
-    with a flag after it, which the parser reaches only through a whole, valid document. Features are
-    variants, so that one of an odd shape cannot spoil the others.
+    Spark's parser ignores what follows a document and keeps what precedes a fault. So the body is read as the first
+    item of a list whose second is a seal. Only one whole, valid document leads to that, and no body can bring the
+    seal itself, as it is the body's own digest. Features stay text, so that an odd one cannot spoil the others.
     """
-    wrapped = F.concat(F.lit('{"catalog":'), body, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "catalog struct<features: array<variant>>, complete boolean", STRICT_JSON)
-    # Going through an array makes both fields come from one parse.
-    return F.transform(F.array(parsed), lambda doc: F.when(doc["complete"], doc["catalog"]["features"]))[0]
+    seal = F.md5(body)
+    listed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(listed, "array<struct<features: array<string>, seal: string>>", STRICT_JSON)
+    # Going through an array makes both items come from one parse.
+    return F.transform(F.array(parsed), lambda items: F.when(F.get(items, 1).seal == seal, F.get(items, 0).features))[0]
 
 
 def catalog_snapshots(catalogs: DataFrame) -> DataFrame:
@@ -39,14 +40,21 @@ def snapshot_stations(snapshots: DataFrame) -> DataFrame:
     """One row per feature whose id is non-empty text, with its ``position``, ``name``, ``lon`` and ``lat``."""
     others = [name for name in snapshots.columns if name != "features"]
     features = snapshots.select(*others, F.posexplode_outer("features").alias("position", "feature"))
-    sid = F.try_variant_get("feature", "$.properties.sid", "variant")
+    # Only these fields are read. As variants they keep their JSON type, and a number is no id.
+    features = features.withColumns(
+        {
+            "properties": F.from_json("feature", "properties struct<sid: variant, sname: variant>").properties,
+            "coordinates": F.from_json("feature", "geometry struct<coordinates: variant>").geometry.coordinates,
+        }
+    )
+    sid = F.col("properties.sid")
     return features.select(
         *others,
         "position",
         F.when(F.schema_of_variant(sid) == "STRING", sid.cast("string")).alias("station"),
-        F.try_variant_get("feature", "$.properties.sname", "string").alias("name"),
-        F.try_variant_get("feature", "$.geometry.coordinates[0]", "double").alias("lon"),
-        F.try_variant_get("feature", "$.geometry.coordinates[1]", "double").alias("lat"),
+        F.try_variant_get("properties.sname", "$", "string").alias("name"),
+        F.try_variant_get("coordinates", "$[0]", "double").alias("lon"),
+        F.try_variant_get("coordinates", "$[1]", "double").alias("lat"),
     ).where(F.col("station") != "")
 
 

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.runtime import literal_table, materialize
 from skyledger.sources.catalogs import REQUEST_KEY
 from skyledger.sources.datasets import DATASETS
@@ -39,7 +40,7 @@ class RecordedFeed:
 
     def attempts(self, requests: DataFrame) -> DataFrame:
         attempted = self.recorded_attempts.where(F.col("response_id").isNotNull())
-        return attempted.join(requests, list(REQUEST_KEY), "left_semi")
+        return attempted.join(broadcast_if_small(requests.select(*REQUEST_KEY)), list(REQUEST_KEY), "left_semi")
 
 
 @dataclass(frozen=True)

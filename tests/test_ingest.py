@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import split_lines
-from skyledger.plans import extract, landing
+from skyledger.plans import extract, landing, monthly
+from skyledger.sources.catalogs import listed_stations
 from skyledger.sources.csv_files import parse_documents, split_documents
 from skyledger.sources.feed import HttpFeed, RecordedFeed
+from skyledger.sources.file_trees import read_text_files
 from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.raw_files import read_raw
+from skyledger.streaming.folders import follow_folder
 from skyledger.tasks.http import Client
 from tests.builders import FEBRUARY, JANUARY, data_files, frame_of, raw_report, values, write_tree
 from tests.odd_rows import NEW_YEAR, catalog, feature, response
@@ -66,6 +69,86 @@ def test_a_rerun_of_one_network_replaces_only_its_own_files_and_failures(spark,
     assert values(read_raw(spark, f"{tmp_path}/raw", [NEW_YEAR]), "tmpf") == [("3",), ("4",), ("5",)]
 
 
+def test_a_catalog_must_be_valid_as_a_whole_but_other_fields_do_not_matter(spark):
+    # Made-up bodies: the first two are valid JSON.
+    listing = '{"features":[{"properties":{"sid":"A"}}]}'
+    bodies = {
+        "repeated key": '{"features":[7,{"properties":{"z":1,"z":2,"sid":"A"}},{"properties":{"sid":"B"}}]}',
+        "padded": f" {listing}\n",
+        "more fields": f'{listing},"x":1',
+        "two documents": f"{listing},{listing}",
+        "forged seal": f'{listing},{{"seal":"x"}}]',
+        "cut": listing[:-1],
+    }
+    catalogs = frame_of(spark, "station_catalogs", [catalog(NEW_YEAR, body, name) for name, body in bodies.items()])
+    expected = [("padded", 0, "A"), ("repeated key", 1, "A"), ("repeated key", 2, "B")]
+    assert values(listed_stations(catalogs), "network", "position", "station") == expected
+
+
+def test_networks_that_are_fetched_in_turn_all_stay_in_every_layer(spark, tmp_path):
+    feed = recording(spark, [response(0, "A", 200, "tmpf\n1", "N1"), response(1, "A", 200, "tmpf\n2", "N2")])
+    for network in ("N1", "N2"):
+        monthly.feed_to_bronze_table(spark, feed, [NEW_YEAR], str(tmp_path), "fetched_in_turn", [network])
+    assert values(extract.read_landed(spark, f"{tmp_path}/landing", [NEW_YEAR]), "network") == [("N1",), ("N2",)]
+    for layer in (spark.read.parquet(f"{tmp_path}/bronze"), spark.table("fetched_in_turn")):
+        assert values(layer, "tmpf") == [(1.0,), (2.0,)]
+
+
+def test_unwritable_stations_are_listed_and_a_retry_lands_only_those(spark, tmp_path):
+    too_long, odd = "L" * 300, "a/b+%é"
+    names = ["BLOCKED:1", odd, too_long]
+    catalogs = frame_of(spark, "station_catalogs", [catalog(NEW_YEAR, [feature(name) for name in [*names, "MUTE"]])])
+    answers = [response(number, name, 200, f"tmpf\n{number}") for number, name in enumerate(names)]
+    feed = RecordedFeed(catalogs, frame_of(spark, "feed_responses", answers * 2))
+    obstacle = "landing/run_month=2024-01-01/network=ODD/file_station=BLOCKED%3A1"
+    write_tree(tmp_path, {obstacle: "a file where a folder must go"})
+
+    def run(**options) -> tuple[list, list]:
+        extract.extract_stations(spark, feed, [NEW_YEAR], str(tmp_path), **options)
+        landed = extract.read_landed(spark, f"{tmp_path}/landing", [NEW_YEAR])
+        return values(landed, "file_station", "tmpf"), values(
+            spark.read.parquet(f"{tmp_path}/failures"), "station", "reason"
+        )
+
+    lasting = [(too_long, "write_failed"), ("MUTE", "not_fetched")]
+    assert run() == ([(odd, "1")], [("BLOCKED:1", "write_failed"), *lasting])
+    files = data_files(tmp_path / "landing", ".csv")
+    (tmp_path / obstacle).unlink()
+    assert run(retry=True) == ([("BLOCKED:1", "0"), (odd, "1")], lasting)
+    assert files < data_files(tmp_path / "landing", ".csv")
+
+
+def test_one_long_file_among_forty_is_shared_by_several_tasks(spark, tmp_path):
+    files = {f"202301/S{number}_202301.csv": "tmpf\n" + "1\n" * (10 if number else 400_000) for number in range(40)}
+    rows = landing.file_reports(read_text_files(spark, write_tree(tmp_path / "csv", files), [JANUARY]), ["path"])
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_390 and max(sizes) < 101_000
+
+    streamed = follow_folder(spark, "raw", f"{tmp_path}/csv", f"{tmp_path}/out").drain()
+    sizes = [size for _, size in streamed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400_390 and max(sizes) < 101_000
+
+
+def test_a_new_header_name_becomes_a_column_without_rewriting_earlier_months(spark, tmp_path):
+    def load(month, content: str):
+        files = frame_of(spark, "landing_files", [{"path": "a.csv", "run_month": month, "content": content}])
+        return landing.load_evolving(files, str(tmp_path), [month])
+
+    load(JANUARY, "tmpf,elevation\n1,30")
+    january = data_files(tmp_path)
+    load(FEBRUARY, "tmpf,dropped\n0,0")
+    raw = load(FEBRUARY, "soil.temp `F`,TMPF,run_month,tmpf\n5,x,y,2\n,,,3")
+    assert january < data_files(tmp_path) and "dropped" not in raw.columns
+    assert values(raw, "tmpf", "elevation", "csv_TMPF") == [("1", "30", None), ("2", None, "x"), ("3", None, None)]
+    extras = landing.column_inventory(raw).where("extra AND filled_cells > 0")
+    assert values(extras, "run_month", "column_name", "row_count", "least_value") == [
+        (JANUARY, "elevation", 1, "30"),
+        (FEBRUARY, "csv_TMPF", 2, "x"),
+        (FEBRUARY, "csv_run_month", 2, "y"),
+        (FEBRUARY, "soil.temp `F`", 2, "5"),
+    ]
+
+
 def test_chunks_of_a_long_document_hold_exactly_its_rows(spark):
     texts = {"long": "\ntmpf,station\r\n1,A \n\n2,B\r\r\n3,#\n 4\n5,E\r", "header": "tmpf\n", "empty": ""}
     files = frame_of(spark, "landing_files", [{"path": path, "content": text} for path, text in texts.items()])
@@ -88,6 +171,7 @@ def test_extra_cells_survive_from_the_feed_through_landed_csv_to_compacted_parqu
     extract.extract_to_raw(spark, recording(spark, answers), [NEW_YEAR], str(tmp_path))
     merged = landing.compact_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/merged", [NEW_YEAR])
     assert values(merged, "tmpf", "extra_columns") == [("1", '{"elevation":"30"}'), ("2", None)]
+    assert values(spark.read.parquet(f"{tmp_path}/raw", mergeSchema=True), "elevation") == [(None,), ("30",)]
 
 
 @pytest.fixture
