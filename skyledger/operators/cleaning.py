@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import instant
 from skyledger.functions.parsing import marker_to_null, parse_minute, parse_number
 from skyledger.operators.skew import split_crowded
-from skyledger.schema import FEED_COLUMNS, FEED_TEXTS
+from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, FEED_TEXTS, PEAK_WIND_AT
 
 
 def clock_time(as_of: datetime | None) -> Column:
@@ -23,9 +23,17 @@ def typed_cell(column: str) -> Column:
     return parse_minute(F.col(column)) if column == "valid" else parse_number(F.col(column))
 
 
-def type_reports(raw: DataFrame) -> DataFrame:
-    """``run_month`` and the feed columns in their bronze types. Other columns are dropped."""
-    return raw.select("run_month", *(typed_cell(column).alias(column) for column in FEED_COLUMNS))
+def type_reports(raw: DataFrame, peak_times: bool = False) -> DataFrame:
+    """``run_month`` and the feed columns in their bronze types; with ``peak_times``, also ``peak_wind_at``."""
+    peak = [parse_minute(F.col("peak_wind_time")).alias(PEAK_WIND_AT.name)] if peak_times else []
+    return raw.select("run_month", *(typed_cell(column).alias(column) for column in FEED_COLUMNS), *peak)
+
+
+def collapse_repeats(typed: DataFrame) -> DataFrame:
+    """One row for reports that are equal within a run month. Of their peak times, the latest stays."""
+    if PEAK_WIND_AT.name not in typed.columns:
+        return typed.distinct()
+    return typed.groupBy(*BRONZE_SCHEMA.names).agg(F.max(PEAK_WIND_AT.name).alias(PEAK_WIND_AT.name))
 
 
 def blank_unusable_keys(typed: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -36,22 +44,22 @@ def blank_unusable_keys(typed: DataFrame, as_of: datetime | None = None) -> Data
     )
 
 
-def clean_reports(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def clean_reports(raw: DataFrame, as_of: datetime | None = None, peak_times: bool = False) -> DataFrame:
     """Type raw reports, collapse those that are then equal within a run month, and blank unusable keys.
 
     The order matters: ``10`` and ``10.00`` collapse, but two reports with different future times both stay.
     """
-    return blank_unusable_keys(type_reports(raw).distinct(), as_of)
+    return blank_unusable_keys(collapse_repeats(type_reports(raw, peak_times)), as_of)
 
 
-def clean_by_station(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def clean_by_station(raw: DataFrame, as_of: datetime | None = None, peak_times: bool = False) -> DataFrame:
     """The rows of :func:`clean_reports`, with each station's month in one task unless it is too large.
 
     For all but those large ones, one shuffle serves both to drop duplicates and to gather the station.
     """
     keys = ("run_month", "station")
     ordinary, crowded = split_crowded(raw.withColumn("station", typed_cell("station")), keys)
-    reports = type_reports(ordinary).repartition(*keys).distinct()
+    reports = collapse_repeats(type_reports(ordinary, peak_times).repartition(*keys))
     if crowded is not None:
-        reports = reports.union(type_reports(crowded).distinct().hint("rebalance", *keys))
+        reports = reports.union(collapse_repeats(type_reports(crowded, peak_times)).hint("rebalance", *keys))
     return blank_unusable_keys(reports, as_of)

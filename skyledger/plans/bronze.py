@@ -1,21 +1,30 @@
 """The bronze layer: cleaned monthly folders, their quality report, and the table that gathers them."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.cleaning import clean_by_station
-from skyledger.runtime import job_settings, literal_table
-from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, bronze_type
+from skyledger.functions.parsing import parse_minute
+from skyledger.operators.cleaning import clean_by_station, clean_reports
+from skyledger.operators.skew import number_rows
+from skyledger.runtime import job_settings, literal_table, materialize
+from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, PEAK_WIND_AT, bronze_type, text_fields
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import MissingMonthError
+from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.raw_files import read_raw
 
+LOG = logging.getLogger(__name__)
+
 BRONZE_FOLDER_LAYOUT = Layout(BRONZE_SCHEMA, folders=("station",))
+PEAK_TIMES_LAYOUT = Layout(StructType([*BRONZE_SCHEMA, PEAK_WIND_AT]), folders=("station",))
 
 KEY_COLUMNS = ("station", "valid")
 MAX_KEY_NULL_RATIO = 0.2
@@ -32,21 +41,50 @@ class SchemaFinding(NamedTuple):
         return f"{self.column_name}: expected {self.expected_type}, found {self.actual_type or 'no column'}"
 
 
-def bronze_folders(spark: SparkSession, bronze_dir: str) -> DatedTable:
-    """The cleaned months under ``bronze_dir``. Ids such as ``0007`` come back from folder names as text."""
-    return DatedTable(spark, bronze_dir, BRONZE_FOLDER_LAYOUT)
+def bronze_folders(spark: SparkSession, bronze_dir: str, peak_times: bool = False) -> DatedTable:
+    """The cleaned months under ``bronze_dir``. Ids such as ``0007`` come back from folder names as text.
+
+    With ``peak_times`` they also have ``peak_wind_at``, which is null in the months that were stored without it.
+    """
+    return DatedTable(spark, bronze_dir, PEAK_TIMES_LAYOUT if peak_times else BRONZE_FOLDER_LAYOUT)
 
 
 def clean_months(
-    spark: SparkSession, raw_dir: str, bronze_dir: str, months: Sequence[date], as_of: datetime | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    bronze_dir: str,
+    months: Sequence[date],
+    as_of: datetime | None = None,
+    peak_times: bool = False,
 ) -> None:
     """Clean raw months into one Parquet folder each, with one directory per station.
 
     Each month's whole folder is replaced, and other months are left alone. Times after ``as_of``, by default
-    the present, become null.
+    the present, become null. ``peak_times`` adds the time of the peak wind as the timestamp ``peak_wind_at``.
     """
-    cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of)
-    bronze_folders(spark, bronze_dir).replace_partitions(cleaned, months, shuffle=False)
+    cleaned = clean_by_station(read_raw(spark, raw_dir, months), as_of, peak_times)
+    bronze_folders(spark, bronze_dir, peak_times).replace_partitions(cleaned, months, shuffle=False)
+
+
+def add_peak_times(
+    spark: SparkSession, raw_dir: str, bronze_dir: str, months: Sequence[date], as_of: datetime | None = None
+) -> None:
+    """Give the stored rows of ``months`` the ``peak_wind_at`` of the raw rows that they came from.
+
+    No row is added, lost or otherwise changed. Pass the ``as_of`` of the cleaning, so that reports whose time it
+    blanked are recognised. Such reports can be equal, and are then paired with their sources one to one.
+    """
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        packed = rows.select(F.struct(*BRONZE_SCHEMA.names).alias("report"), PEAK_WIND_AT.name)
+        return number_rows(packed, ["report"], [PEAK_WIND_AT.name], "copy")
+
+    stored = read_cleaned(spark, bronze_dir, months).withColumn(PEAK_WIND_AT.name, F.lit(0))
+    timed = read_raw(spark, raw_dir, months).where(parse_minute(F.col("peak_wind_time")).isNotNull())
+    sources = materialize(clean_reports(timed, as_of, peak_times=True))
+    paired = numbered(stored).drop(PEAK_WIND_AT.name).join(numbered(sources), ["report", "copy"], "left")
+    upgraded = paired.select("report.*", PEAK_WIND_AT.name)
+    bronze_folders(spark, bronze_dir, peak_times=True).replace_partitions(upgraded, months)
 
 
 def read_cleaned(spark: SparkSession, bronze_dir: str, months: Sequence[date]) -> DataFrame:
@@ -57,10 +95,13 @@ def read_cleaned(spark: SparkSession, bronze_dir: str, months: Sequence[date]) -
     return folders.read(months)
 
 
-def append_months(spark: SparkSession, bronze_dir: str, table: str, months: Sequence[date]) -> None:
+def append_months(
+    spark: SparkSession, bronze_dir: str, table: str, months: Sequence[date], only_new: bool = False
+) -> None:
     """Append cleaned months one by one to the named table, which the first call creates.
 
     Nothing is merged, so a month that is appended twice is there twice. :func:`reload_month` mends that.
+    ``only_new`` leaves out the rows that the table has already, as those of a network that was fetched earlier.
     """
 
     def append(rows: DataFrame) -> None:
@@ -70,7 +111,11 @@ def append_months(spark: SparkSession, bronze_dir: str, table: str, months: Sequ
     if not months:
         append(literal_table(spark, [], BRONZE_SCHEMA))
     for month in months:
-        append(read_cleaned(spark, bronze_dir, [month]))
+        rows = read_cleaned(spark, bronze_dir, [month])
+        if only_new and spark.catalog.tableExists(table):
+            loaded = spark.table(table).where(F.col("run_month") == month).select(*rows.columns)
+            rows = rows if loaded.isEmpty() else rows.exceptAll(loaded)
+        append(rows)
 
 
 def reload_month(table: DatedTable, month: date, rows: DataFrame | None = None) -> None:
@@ -118,6 +163,51 @@ def quality_report(bronze: DataFrame, months: Sequence[date] | None = None) -> D
     return requested.join(report, "run_month", "left").fillna({"row_count": 0, "status": "failed"})
 
 
+def read_as_stored(spark: SparkSession, bronze_dir: str, months: Sequence[date] | None = None) -> dict[date, DataFrame]:
+    """Each of ``months``, by default all, under the schema in its own files. Nothing in the folder is changed.
+
+    Only a station that comes from a directory's name is declared: as text. A month without files has no rows.
+    """
+    files, prefix = FileSystem(spark, bronze_dir), "run_month="
+    if months is None:
+        months = [
+            date.fromisoformat(name[len(prefix) :]) for name in files.names(bronze_dir) if name.startswith(prefix)
+        ]
+
+    def read(folder: str) -> DataFrame:
+        try:
+            with job_settings(spark):
+                rows = spark.read.parquet(folder, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return literal_table(spark, [], BRONZE_SCHEMA)
+        if "station" in rows.columns or not files.has_folders(folder):
+            return rows
+        with job_settings(spark):
+            return spark.read.schema(StructType([*rows.schema, *text_fields("station")])).parquet(folder)
+
+    return {month: read(f"{bronze_dir}/{prefix}{month}").withColumn("run_month", F.lit(month)) for month in months}
+
+
+def stored_quality(spark: SparkSession, stored: Mapping[date, DataFrame]) -> DataFrame:
+    """The :func:`quality_report` of months :func:`read_as_stored`, each judged by its own schema."""
+    reports = [quality_report(rows, [month]) for month, rows in stored.items()]
+    return reduce(DataFrame.union, reports or [quality_report(literal_table(spark, [], BRONZE_SCHEMA))])
+
+
+def audit_stored(spark: SparkSession, bronze_dir: str, months: Sequence[date] | None = None) -> DataFrame:
+    """Each month's feed columns as they are stored: type, ``status`` (ok, absent or mistyped), rows and nulls.
+
+    Months that do not pass their :func:`stored_quality` are logged. One without rows has failed, and is not listed.
+    """
+    stored = read_as_stored(spark, bronze_dir, months)
+    for month in stored_quality(spark, stored).where("status != 'passed'").collect():
+        LOG.warning("Bronze quality: %s", month.asDict())
+    audits = map(_audit_columns, stored.values() or [literal_table(spark, [], BRONZE_SCHEMA)])
+    return reduce(DataFrame.union, audits)
+
+
 def station_inventory(bronze: DataFrame) -> DataFrame:
     """Rows, time span and non-null readings of each run month and station."""
     filled = " + ".join(f"count({name})" for name in FEED_COLUMNS if name not in KEY_COLUMNS)
@@ -127,3 +217,21 @@ def station_inventory(bronze: DataFrame) -> DataFrame:
         F.max("valid").alias("last_valid"),
         F.expr(filled).alias("filled_cells"),
     )
+
+
+def _audit_columns(rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+
+    def describe(name: str) -> Column:
+        expected, actual = bronze_type(name).simpleString(), types.get(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(expected).alias("expected_type"),
+            F.lit(actual).cast("string").alias("actual_type"),
+            F.lit("ok" if actual == expected else "mistyped" if actual else "absent").alias("status"),
+            F.count("*").alias("row_count"),
+            (F.count_if(F.isnull(name)) if actual else F.lit(None).cast("long")).alias("null_cells"),
+        )
+
+    described = F.array(*map(describe, FEED_COLUMNS))
+    return rows.groupBy("run_month").agg(described.alias("described")).select("run_month", F.inline("described"))

@@ -19,6 +19,15 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.bronze_folders(spark, bronze_dir).read()
 
 
+def peak_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all raw months as usual, then upgrade the stored folders with the time of each peak wind."""
+    months = run_months(read_dataset(spark, data_dir, "raw_observations"))
+    raw_dir, bronze_dir = dataset_path(data_dir, "raw_observations"), scratch_folder(spark, "bronze")
+    bronze.clean_months(spark, raw_dir, bronze_dir, months, CLOCK)
+    bronze.add_peak_times(spark, raw_dir, bronze_dir, months, CLOCK)
+    return bronze.bronze_folders(spark, bronze_dir, peak_times=True).read()
+
+
 def monthly_feed_to_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed's answers through CSV, raw Parquet and bronze folders into a new bronze table."""
     feed, months = recorded_feed(spark, data_dir)
@@ -29,7 +38,7 @@ def monthly_feed_to_bronze_table(spark: SparkSession, data_dir: str) -> DataFram
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze month's rows, duplicates, null keys and mistyped columns."""
-    report = bronze.quality_report(read_dataset(spark, data_dir, "bronze_observations"))
+    report = bronze.quality_report(spark.read.parquet(dataset_path(data_dir, "bronze_observations")))
     return report.drop("schema_details", "status")
 
 

@@ -1,8 +1,8 @@
 """The results of :mod:`skyledger.queries.bronze`, stated in DuckDB's SQL."""
 
 from skyledger.queries.ingest_sql import MONTHLY_EXTRACT_TO_RAW
-from skyledger.queries.shared_sql import FEED_LIST, cleaned, each
-from skyledger.schema import FEED_NUMBERS, FEED_READINGS, FEED_TEXTS
+from skyledger.queries.shared_sql import CLOCK, FEED_LIST, cleaned, each, minute, typed_cell
+from skyledger.schema import FEED_COLUMNS, FEED_NUMBERS, FEED_READINGS, FEED_TEXTS
 
 _NEWEST_MONTH = "(SELECT max(run_month) FROM bronze_observations)"
 
@@ -42,3 +42,12 @@ SELECT run_month, {FEED_LIST} FROM bronze_observations WHERE run_month < {_NEWES
 UNION ALL
 SELECT DISTINCT run_month, {FEED_LIST} FROM bronze_observations WHERE run_month = {_NEWEST_MONTH}
 """
+
+PEAK_TIME_BACKFILL = f"""
+SELECT * REPLACE (nullif(station, '') AS station, CASE WHEN valid <= {CLOCK} THEN valid END AS valid)
+FROM (
+    SELECT run_month, {", ".join(f"{typed_cell(column)} AS {column}" for column in FEED_COLUMNS)},
+           max({minute("raw_observations.peak_wind_time")}) AS peak_wind_at
+    FROM raw_observations GROUP BY ALL
+)
+"""

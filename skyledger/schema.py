@@ -78,6 +78,9 @@ RUN_MONTH = StructField("run_month", DateType())
 
 BRONZE_SCHEMA = StructType([RUN_MONTH, *(StructField(name, bronze_type(name)) for name in FEED_COLUMNS)])
 
+# Optional in bronze: the feed's ``peak_wind_time`` as the time that it is. The column of that name holds numbers.
+PEAK_WIND_AT = StructField("peak_wind_at", TimestampType())
+
 FACT_SCHEMA = StructType(
     [
         *text_fields("observation_id", "station"),

@@ -1,12 +1,27 @@
 """Cleaning, checking and reloading bronze months."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.cleaning import clean_reports
 from skyledger.plans import bronze, raw_checks
+from skyledger.queries.bronze import bronze_quality_report
 from skyledger.sources.file_trees import MissingMonthError
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import FEBRUARY, JANUARY, MARCH, at, frame_of, parquet_bytes, raw_report, report, values, write_tree
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    at,
+    data_files,
+    frame_of,
+    parquet_bytes,
+    raw_report,
+    report,
+    table_of,
+    values,
+    write_tree,
+)
 
 
 def test_cleaning_types_cells_and_keeps_empty_text(spark):
@@ -67,6 +82,62 @@ def test_quality_report_names_mistyped_and_absent_columns(spark):
     assert "skyc4: expected string, found no column" in month.schema_details
 
 
+def test_the_quality_query_sees_the_schema_that_the_file_has(spark, tmp_path):
+    table = table_of("bronze_observations", [report("A", "2023-01-01")]).drop_columns(["skyc4", "gust", "tmpf"])
+    pq.write_table(table.append_column("tmpf", [["warm"]]), tmp_path / "bronze_observations.parquet")
+    assert values(bronze_quality_report(spark, str(tmp_path)), "row_count", "schema_findings") == [(1, 3)]
+
+
+def test_stored_months_are_audited_each_by_its_own_schema(spark, tmp_path, caplog):
+    files = {
+        "run_month=2023-01-01/station=0007/a.parquet": parquet_bytes(valid=["noon", None, None], other=[1, 2, 3]),
+        "run_month=2023-02-01/station=1E3/a.parquet": parquet_bytes(valid=[at("2023-02-01")], tmpf=[1.0]),
+        "run_month=2023-03-01/_SUCCESS": b"",
+    }
+    folder = write_tree(tmp_path, files)
+    audit = bronze.audit_stored(spark, folder).where("column_name IN ('station', 'valid', 'tmpf')")
+    assert values(audit.drop("expected_type")) == [
+        (JANUARY, "station", "string", "ok", 3, 0),
+        (JANUARY, "tmpf", None, "absent", 3, None),
+        (JANUARY, "valid", "string", "mistyped", 3, 2),
+        (FEBRUARY, "station", "string", "ok", 1, 0),
+        (FEBRUARY, "tmpf", "double", "ok", 1, 0),
+        (FEBRUARY, "valid", "timestamp", "ok", 1, 0),
+    ]
+    assert all(part in caplog.text for part in ("'has_duplicates': True", "'valid_warning': True", "'failed'"))
+    assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == len(files)
+
+    # A made-up file that is no Parquet.
+    write_tree(tmp_path, {"run_month=2023-03-01/station=A/a.parquet": "station,valid"})
+    with pytest.raises(Exception, match="(?i)footer"):
+        bronze.audit_stored(spark, folder, [MARCH])
+
+
+def test_upgraded_months_equal_those_cleaned_with_peak_times(spark, tmp_path):
+    cells = {
+        "valid": ["2023-01-01 12:00"] * 3 + ["2050-01-01 00:00", "2051-01-01 00:00", "2023-01-02 00:00"],
+        "peak_wind_time": ["2023-01-01 11:10", "2023-01-01 11:50", "M", "2050-01-01 00:00", "M", "1435"],
+    }
+    content = parquet_bytes(station=["A"] * 6, **cells)
+    raw_dir = write_tree(tmp_path / "raw", {"2023/01/a.parquet": content, "2023/02/a.parquet": content})
+    bronze_dir = str(tmp_path / "bronze")
+    bronze.clean_months(spark, raw_dir, bronze_dir, [JANUARY])
+    bronze.clean_months(spark, raw_dir, bronze_dir, [FEBRUARY], peak_times=True)
+    february = data_files(tmp_path / "bronze/run_month=2023-02-01")
+    for _ in range(2):
+        bronze.add_peak_times(spark, raw_dir, bronze_dir, [JANUARY])
+
+    assert data_files(tmp_path / "bronze/run_month=2023-02-01") == february
+    for month in (JANUARY, FEBRUARY):
+        stored = bronze.bronze_folders(spark, bronze_dir, peak_times=True).read([month])
+        assert values(stored, "valid", "peak_wind_at", "peak_wind_time") == [
+            (None, None, None),
+            (None, at("2050-01-01"), None),
+            (at("2023-01-01 12:00"), at("2023-01-01 11:50"), None),
+            (at("2023-01-02"), None, 1435.0),
+        ]
+
+
 def test_quality_warns_strictly_above_a_fifth_and_fails_an_empty_month(spark):
     rows = [report(f"S{number}", "2023-01-01" if number > 0 else None) for number in range(5)]
     rows += [report(f"S{number}", "2023-02-01" if number > 1 else None, FEBRUARY) for number in range(5)]
