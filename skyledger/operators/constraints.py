@@ -1,7 +1,6 @@
-"""Declared constraints on models, all evaluated in one pass over each model."""
+"""Declared constraints on models, evaluated in at most two passes over each model."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -62,27 +61,25 @@ def relationship(model: str, column: str, parent: tuple[str, str], severity: str
 def evaluate(constraints: Sequence[Constraint], models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per constraint with its ``failures`` and a ``status``: ``pass``, or else its severity.
 
-    Each model is read once and yields the values that its constraints care about. A dimension yields its
-    keys for the constraints that point to it. Counting those together needs no join, and a value that
-    fills most of a table collapses before the shuffle.
+    One aggregate of each model counts the offending rows and the values that are looked up or listed. A dimension
+    adds its keys for the constraints that point to it. Counting those together needs no join, and a value that
+    fills most of a table collapses before the shuffle. Only keys that must be unique take a second, narrow pass.
     """
-    evidence = defaultdict(list)
-    for number, constraint in enumerate(constraints):
-        evidence[constraint.model].append(_evidence(number, constraint))
-        if constraint.parent:
-            model, column = constraint.parent
-            evidence[model].append(_entry(number, F.col(column).isNotNull(), F.col(column), is_parent=True))
-    entries = reduce(
-        DataFrame.union, (models[model].select(F.inline(F.array(*items))) for model, items in evidence.items())
+    names = {item.model for item in constraints} | {item.parent[0] for item in constraints if item.parent}
+    keys = (
+        models[item.model].select(_entry(number, F.col(item.column), F.lit(1)).alias("entry")).select("entry.*")
+        for number, item in enumerate(constraints)
+        if item.rule == "unique"
     )
+    entries = reduce(DataFrame.union, [*(_evidence(name, models[name], constraints) for name in sorted(names)), *keys])
     values = (
-        entries.where(F.col("number").isNotNull())
+        entries.where(F.col("value").isNotNull())
         .groupBy("number", "value")
-        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("known"))
+        .agg(F.sum("rows").alias("rows"), F.max("is_parent").alias("known"))
     )
     totals = values.groupBy("number").agg(
         F.count_if(F.col("rows") > 1).alias("repeated_values"),
-        F.count("value").alias("values"),
+        F.count("*").alias("values"),
         F.sum(F.when(~F.col("known"), F.col("rows"))).alias("rows"),
     )
     declared = literal_table(
@@ -117,15 +114,27 @@ def enforce(report: DataFrame) -> None:
         raise ConstraintError("; ".join(failed[ERROR]))
 
 
-def _evidence(number: int, constraint: Constraint) -> Column:
-    value = F.col(constraint.column)
-    if constraint.offends is None:
-        return _entry(number, value.isNotNull(), value)
-    by_value = constraint.rule == "accepted_values"
-    return _entry(number, constraint.offends(value), value if by_value else F.lit(None))
-
-
-def _entry(number: int, counts: Column, value: Column, is_parent: bool = False) -> Column:
-    return F.struct(
-        F.when(counts, number).alias("number"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent")
-    )
+def _evidence(name: str, model: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+    """The entries that one model contributes to all constraints but those of uniqueness."""
+    columns, counts, entries = set(), [F.count("*").alias("all_rows")], [_entry(-1, F.lit(None), F.lit(0))]
+    for number, item in enumerate(constraints):
+        value = F.col(item.column)
+        if item.parent and item.parent[0] == name:
+            columns.add(item.parent[1])
+            entries.append(_entry(number, F.col(item.parent[1]), F.lit(0), is_parent=True))
+        if item.model == name and (item.parent or item.rule == "accepted_values"):
+            columns.add(item.column)
+            entries.append(
+                _entry(number, value if item.parent else F.when(item.offends(value), value), F.col("all_rows"))
+            )
+        elif item.model == name and item.offends:
+            counts.append(F.count_if(item.offends(value)).alias(f"offending_{number}"))
+            entries.append(_entry(number, F.lit(""), F.col(f"offending_{number}")))
+    return model.groupBy(*sorted(columns)).agg(*counts).select(F.inline(F.array(*entries)))
+
+
+def _entry(number: int, value: Column, rows: Column, is_parent: bool = False) -> Column:
+    fields = {
+        "number": F.lit(number), "value": value.cast("string"), "rows": rows.cast("long"), "is_parent": F.lit(is_parent)
+    }
+    return F.struct(*(field.alias(name) for name, field in fields.items()))

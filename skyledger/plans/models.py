@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import days_through, is_weekend, sunday_week, utc_date
 from skyledger.plans.fill_values import MEANS_TABLE, current_means, station_means
-from skyledger.runtime import concurrently, literal_table
-from skyledger.schema import SKY_COVERAGE_CODES
+from skyledger.runtime import concurrently, literal_table, materialize
+from skyledger.schema import FACT_SCHEMA, SKY_COVERAGE_CODES
 from skyledger.sources.warehouse import Warehouse
 
 CALENDAR_START = date(2023, 1, 1)
@@ -54,11 +54,14 @@ def _frequencies(column: str) -> View:
     return View(query, order=f"ORDER BY station, cnt DESC, {column}")
 
 
+COUNTED_COLUMNS = {
+    "sky_coverage_counts": "sky_level_1_coverage",
+    "weather_code_counts": "present_weather_code",
+    "wind_direction_counts": "wind_direction",
+}
 VIEWS = {
     "station_summary": _summary(SUMMARY_STATISTICS),
-    "sky_coverage_counts": _frequencies("sky_level_1_coverage"),
-    "weather_code_counts": _frequencies("present_weather_code"),
-    "wind_direction_counts": _frequencies("wind_direction"),
+    **{view: _frequencies(column) for view, column in COUNTED_COLUMNS.items()},
 }
 
 
@@ -116,6 +119,14 @@ def derived_models(fact: DataFrame) -> dict[str, DataFrame]:
     return derived_tables(fact) | {name: fact.sparkSession.sql(view.query, fact=fact) for name, view in VIEWS.items()}
 
 
+def outline(fact: DataFrame) -> DataFrame:
+    """A small stand-in for the fact, made in one scan, from which every model gets the same keys but no figures."""
+    site, counted = ["station", "lat", "lon"], COUNTED_COLUMNS.values()
+    groups = fact.groupingSets([[*site, column] for column in counted], *site, *counted)
+    stored = materialize(groups.agg(F.max("observation_time").alias("observation_time")))
+    return stored.to(FACT_SCHEMA)
+
+
 def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFrame]:
     """Rebuild the derived tables and publish the views. Returns each model as read by its name.
 
@@ -133,9 +144,8 @@ def publish(warehouse: Warehouse, fact: str | None = None) -> dict[str, DataFram
     return {model: spark.table(warehouse.name(model)) for model in (*tables, *VIEWS)}
 
 
-def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The nine models as their readers get them: the tables as last stored, and the views over the present fact."""
-    fact = warehouse.fact.read()
+def published_models(warehouse: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
+    """The nine models as their readers get them: the tables as last stored, and the views over ``fact``."""
     models = derived_models(fact)
     for table in models.keys() - VIEWS.keys():
         if not warehouse.files.exists(warehouse.path(table)):

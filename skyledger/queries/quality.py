@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.audits import load_effects
 from skyledger.operators import checks
 from skyledger.plans.declared_constraints import check_models, checked_staging, not_negative, within_circle
-from skyledger.plans.models import derived_models
+from skyledger.plans.models import derived_models, outline
 from skyledger.queries.settings import CLOCK
 from skyledger.schema import FACT_NAMES, FEED_COLUMNS, FEED_COVERAGES, FEED_DIRECTIONS, SKY_COVERAGE_CODES
 from skyledger.sources.datasets import read_dataset, run_months
@@ -16,7 +16,7 @@ from skyledger.sources.warehouse import Warehouse
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all declared constraints on staging, the fact and the models derived from it."""
     bronze, fact = _bronze_and_fact(spark, data_dir)
-    models = {"staging": checked_staging(bronze), "fact": fact, **derived_models(fact)}
+    models = {"staging": checked_staging(bronze), "fact": fact, **derived_models(outline(fact))}
     return check_models(models, Warehouse.in_scratch(spark))
 
 

@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.file_names import unescaped
 from skyledger.operators.skew import spread
-from skyledger.runtime import job_settings, literal_table
+from skyledger.runtime import job_settings, literal_table, materialize
 from skyledger.schema import FEED_COLUMNS, MISSING_MARKER, RAW_COLUMNS, RUN_MONTH, text_fields
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.dated_table import DatedTable, Layout
-from skyledger.sources.file_trees import MissingMonthError, find_month, read_files
+from skyledger.sources.file_trees import MissingMonthError, find_month, network_under, read_files
 from skyledger.sources.filesystem import FileSystem
 from skyledger.tasks import parquet as parquet_tasks
 
@@ -47,6 +48,13 @@ def read_raw(spark: SparkSession, location: str, months: Sequence[date]) -> Data
     return reduce(DataFrame.union, scans)
 
 
+def source_network(spark: SparkSession, location: str) -> Column:
+    """The network of a row of :func:`read_raw`: that of its folder in a tree, else the start of ``source_file``."""
+    if is_tree(spark, location):
+        return network_under(spark, location, unescaped(F.col("source_file")))
+    return F.substring_index("source_file", "/", 1)
+
+
 def parquet_files(files: DataFrame) -> DataFrame:
     """The files that claim to be Parquet; markers, checksums and the like are left out."""
     return files.where(F.col("path").endswith(".parquet"))
@@ -70,25 +78,19 @@ def profile_files(files: DataFrame) -> DataFrame:
     return profiles.withColumn("status", status)
 
 
-def unscannable_files(files: DataFrame) -> DataFrame:
-    """The Parquet files that are ``empty`` or ``unreadable``, or store a feed column that is ``not_text``."""
-    mistyped = F.exists("fields", lambda field: field["name"].isin(*FEED_COLUMNS) & (field["type"] != "string"))
-    reason = F.when(F.col("row_count").isNull(), F.col("status")).when(mistyped, "not_text")
-    reasons = profile_files(files).select("path", "run_month", reason.alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
-
-
 def scan_files(files: DataFrame, set_aside_dir: str, months: Sequence[date] = ()) -> DataFrame:
     """``path``, ``run_month`` and the feed columns of every row in a good file, bound by exact name.
 
-    The :func:`unscannable_files` give no rows. They are listed in ``set_aside_dir``, in place of the earlier
-    lists of their months and of ``months``.
+    Each file is decoded once, and only in those columns. One that is ``empty`` or ``unreadable``, or stores a feed
+    column that is ``not_text``, gives no rows. These are listed in ``set_aside_dir``, in place of the earlier lists
+    of their months and of ``months``.
     """
-    set_aside = DatedTable(files.sparkSession, set_aside_dir, FILE_FINDINGS_LAYOUT)
-    set_aside.replace_partitions(unscannable_files(files), months)
     labelled = spread(parquet_files(files).select("path", "run_month", "content"))
-    schema = StructType([*labelled.drop("content").schema, *text_fields(*FEED_COLUMNS)])
-    return labelled.mapInArrow(partial(parquet_tasks.scan_files, columns=FEED_COLUMNS), schema)
+    schema = StructType([*labelled.drop("content").schema, *text_fields("reason", *FEED_COLUMNS)])
+    scanned = materialize(labelled.mapInArrow(partial(parquet_tasks.scan_files, columns=FEED_COLUMNS), schema))
+    set_aside = DatedTable(files.sparkSession, set_aside_dir, FILE_FINDINGS_LAYOUT)
+    set_aside.replace_partitions(scanned.where(F.col("reason").isNotNull()), months)
+    return scanned.where(F.col("reason").isNull()).drop("reason")
 
 
 def scan_folder(spark: SparkSession, raw_dir: str, months: Sequence[date], set_aside_dir: str) -> DataFrame:

@@ -49,32 +49,28 @@ def profile_files(batches: Iterator[pa.RecordBatch], marker: str) -> Iterator[pa
         )
 
 
-def read_text_columns(content: pa.Buffer, columns: Sequence[str]) -> pa.Table | None:
-    """Those of ``columns`` that a file has. None if it is unreadable or one of them is not text."""
+def read_text_columns(content: pa.Buffer | None, columns: Sequence[str]) -> pa.Table:
+    """Those of ``columns`` that a file has. A file that cannot give them as text has one row with the ``reason``."""
+    if not content:
+        return pa.table({"reason": ["empty"]})
     try:
-        table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+        file = pq.ParquetFile(pa.BufferReader(content))
+        fields = [field for field in file.schema_arrow if field.name in columns]
+        if any(sql_type(field.type) != "string" for field in fields):
+            return pa.table({"reason": ["not_text"]})
+        return file.read(list({field.name for field in fields}), use_threads=False)
     except READ_ERRORS:
-        return None
-    if any(field.name in columns and sql_type(field.type) != "string" for field in table.schema):
-        return None
-    stored = table.column_names
-    present = [name for name in columns if name in stored]
-    as_text = pa.schema([(name, pa.string()) for name in present])
-    table = table.select([stored.index(name) for name in present])
-    return table if table.schema.equals(as_text) else table.cast(as_text)
+        return pa.table({"reason": ["unreadable"]})
 
 
 def scan_files(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each input row once per row of its ``content``, followed by ``columns``; absent ones are null."""
+    """Each input row once per row of its ``content``, followed by ``reason`` and ``columns``; absent ones are null."""
     for batch in batches:
         labels = batch.drop_columns(["content"])
-        names = [*labels.schema.names, *columns]
         for index, content in enumerate(batch["content"]):
             table = read_text_columns(content.as_buffer(), columns)
-            if table is None:
-                continue
-            present = dict(zip(table.column_names, table.columns))
+            present = dict(zip(table.column_names[::-1], table.columns[::-1]))
             absent = pa.nulls(table.num_rows, pa.string())
-            arrays = [pa.repeat(label[index], table.num_rows) for label in labels.columns]
-            arrays += [present.get(name, absent) for name in columns]
-            yield from pa.table(arrays, names).to_batches(ROWS_PER_BATCH)
+            arrays = {name: pa.repeat(labels[name][index], table.num_rows) for name in labels.column_names}
+            arrays |= {name: present.get(name, absent).cast(pa.string()) for name in ("reason", *columns)}
+            yield from pa.table(arrays).to_batches(ROWS_PER_BATCH)

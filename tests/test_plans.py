@@ -2,16 +2,24 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.cleaning import clean_by_station
+from skyledger.operators.constraints import evaluate
 from skyledger.operators.keys import to_staging
+from skyledger.plans import extract
+from skyledger.plans.declared_constraints import CONSTRAINTS
 from skyledger.plans.loads import later_than
-from skyledger.queries import ingest, models, quality, stations, weather
+from skyledger.plans.models import derived_models, outline
+from skyledger.queries import ingest, models, quality, raw, stations, weather
 from skyledger.sources.csv_files import parse_documents
 from skyledger.sources.datasets import read_dataset
-from tests.builders import at
+from skyledger.tasks.parquet import read_text_columns
+from tests.builders import at, frame_of, parquet_bytes
 from tests.plans import physical_plan
+from tests.stopping import calls_of
 
 
 def shuffles(plan: str) -> int:
@@ -56,3 +64,29 @@ def test_csv_documents_are_split_once_and_not_shuffled(spark, data_dir):
     plan = physical_plan(parse_documents(read_dataset(spark, data_dir, "landing_files"), ["path"]))
     assert plan.count("split(replace(content") == 1
     assert shuffles(plan) == 0
+
+
+def test_feed_bodies_cross_one_shuffle_and_are_not_screened_again(spark, data_dir):
+    feed, months = ingest.recorded_feed(spark, data_dir)
+    attempts = feed.attempts(extract.planned_requests(feed, months))
+    plan = physical_plan(extract.answer_reports(attempts, extract.judge_attempts(attempts)))
+    assert shuffles(plan) == 1
+    assert "doctype" not in plan
+
+
+def test_after_its_outline_the_constraints_scan_the_fact_twice(spark, data_dir):
+    fact = read_dataset(spark, data_dir, "silver_observations")
+    tables = {"staging": frame_of(spark, "silver_observations", []), "fact": fact, **derived_models(outline(fact))}
+    schemas = re.findall(
+        r"Location: (?!.*step_).*\n(?:.+\n)*?ReadSchema: (.*)", physical_plan(evaluate(CONSTRAINTS, tables))
+    )
+    assert len(schemas) == 2 and "struct<observation_id:string>" in schemas
+
+
+def test_the_fixed_scan_decodes_each_file_once_and_only_the_feed_columns(spark, data_dir):
+    with calls_of(type(spark.range(0)), "mapInArrow") as passes:
+        scanned = raw.raw_fixed_schema_scan(spark, data_dir)
+    assert len(passes) == 1 and "Arrow" not in physical_plan(scanned)
+    with calls_of(pq.ParquetFile, "read") as reads:
+        read_text_columns(pa.py_buffer(parquet_bytes(station=["A"], metar=["long"])), ["station", "valid"])
+    assert reads == [(["station"],)]
