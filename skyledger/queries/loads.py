@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.imputation import fill_measure
 from skyledger.operators.keys import with_observation_keys
-from skyledger.plans import backfill, loads, monthly
+from skyledger.plans import backfill, loads, monthly, onboarding
 from skyledger.queries.settings import CLOCK
-from skyledger.runtime import concurrently, scratch_folder
+from skyledger.runtime import concurrently, materialize, scratch_folder
 from skyledger.sources.datasets import dataset_path, read_dataset, run_months
+from skyledger.sources.raw_files import source_network
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -43,7 +44,7 @@ def trial_staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging with the trial cap on, to try the models cheaply before a full run."""
     warehouse = Warehouse.in_scratch(spark)
     loads.load_staging(warehouse, read_dataset(spark, data_dir, "bronze_observations"), loads.TRIAL_ROW_CAP)
-    return warehouse.staging.read()
+    return warehouse.trial_staging.read()
 
 
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +113,15 @@ def monthly_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     months = run_months(read_dataset(spark, data_dir, "raw_observations"))
     raw_dir, bronze_dir = dataset_path(data_dir, "raw_observations"), scratch_folder(spark, "bronze")
     return monthly.raw_to_warehouse(warehouse, raw_dir, bronze_dir, months, CLOCK)["station_summary"]
+
+
+def network_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all networks but the last, add that one's history, and show how each station's months grew."""
+    raw, warehouse = read_dataset(spark, data_dir, "raw_observations"), Warehouse.in_scratch(spark, named=True)
+    raw_dir, bronze_dir = dataset_path(data_dir, "raw_observations"), scratch_folder(spark, "bronze")
+    networks = sorted(name for (name,) in raw.select(source_network(spark, raw_dir)).dropna().distinct().collect())
+    months = run_months(raw)
+    onboarding.onboard_networks(warehouse, raw_dir, bronze_dir, networks[:-1], months, CLOCK)
+    rows_before = materialize(warehouse.fact.read().groupBy("station", "partition_date").count())
+    onboarding.onboard_networks(warehouse, raw_dir, bronze_dir, networks[-1:], months, CLOCK)
+    return onboarding.growth_report(rows_before, warehouse.fact.read())

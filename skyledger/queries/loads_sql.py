@@ -121,3 +121,15 @@ FROM (SELECT run_month, count(*) AS rows_read FROM bronze GROUP BY ALL) m
 """
 
 MONTHLY_RAW_TO_WAREHOUSE = f"{_monthly_loads(cleaned('raw_observations'))} {summary_of('fact')}"
+
+_IS_ADDED = "split_part(source_file, '/', 1) = (SELECT max(split_part(source_file, '/', 1)) FROM raw_observations)"
+
+NETWORK_ONBOARDING = f"""
+SELECT station, partition_date, count(*) FILTER (is_first) AS rows_before, count(*) AS rows_after,
+       avg(air_temperature) AS avg_air_temperature
+FROM (
+    ({_monthly_loads(cleaned(f"(FROM raw_observations WHERE NOT {_IS_ADDED})"))} SELECT *, true AS is_first FROM fact)
+    UNION ALL ({_monthly_loads(cleaned(f"(FROM raw_observations WHERE {_IS_ADDED})"))} SELECT *, false FROM fact)
+)
+GROUP BY ALL
+"""

@@ -3,12 +3,25 @@
 import pytest
 
 from skyledger.operators.keys import with_observation_keys
-from skyledger.plans import backfill, fill_values, loads
+from skyledger.plans import backfill, fill_values, loads, onboarding
+from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import FEBRUARY, JANUARY, at, data_files, fact_row, frame_of, report, values
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    at,
+    data_files,
+    fact_row,
+    frame_of,
+    parquet_bytes,
+    report,
+    values,
+    write_tree,
+)
 from tests.comparing import assert_same_rows
-from tests.stopping import stop_at
+from tests.odd_rows import revision
+from tests.stopping import calls_of, stop_at
 
 REPORTS = [
     report("A", "2023-01-01", tmpf=30.0, drct=0.0),
@@ -71,15 +84,73 @@ def test_a_catch_up_survives_a_stop_at_every_write_and_then_changes_nothing(spar
     assert data_files(tmp_path) == files
 
 
-def test_the_cap_is_a_switch_of_both_loads_and_a_rerun_adds_nothing(bronze, warehouse):
-    january = bronze.where("run_month = '2023-01-01'")
-    loads.load_staging(warehouse, january, row_cap=2)
-    assert warehouse.staging.read().count() == 2
-    assert loads.load_fact(warehouse, row_cap=1).count() == 1
-    for added in (2, 0):
-        loads.load_staging(warehouse, january)
+def move_report(spark, warehouse: Warehouse, time: str, new_time: str) -> None:
+    [(key,)] = values(warehouse.fact.read().where(f"observation_time = '{time} 00:00:00Z'"), "observation_id")
+    moved = frame_of(spark, "observation_revisions", [revision(1, 1, key, "A", new_time)])
+    loads.apply_revisions(warehouse.fact, moved)
+
+
+def test_a_trial_costs_the_full_load_no_row_and_a_rerun_adds_nothing(bronze, warehouse):
+    loads.load_staging(warehouse, bronze, row_cap=2)
+    assert values(loads.load_fact(warehouse, row_cap=1), "observation_time") == [(at("2023-01-01"),)]
+    assert warehouse.trial_staging.read().count() == 2
+    assert not warehouse.staging.exists() and not warehouse.fact.exists()
+    for added in (7, 0):
+        loads.load_staging(warehouse, bronze)
         assert loads.load_fact(warehouse).count() == added
-    assert warehouse.staging.read().count() == warehouse.fact.read().count() == 3
+    assert warehouse.staging.read().count() == len(REPORTS)
+
+
+@pytest.mark.parametrize("load", [loads.load_fact, loads.merge_lookback])
+def test_a_report_that_a_revision_moved_back_is_not_loaded_again(spark, warehouse, load):
+    loads.load_fact(warehouse, frame_of(spark, "bronze_observations", REPORTS[:2]))
+    move_report(spark, warehouse, "2023-01-02", "2022-06-01")
+    load(warehouse, frame_of(spark, "bronze_observations", REPORTS[:3]))
+    times, keys = zip(*values(warehouse.fact.read(), "observation_time", "observation_id"))
+    assert times == (at("2022-06-01"), at("2023-01-01"), at("2023-01-03")) and len(set(keys)) == 3
+
+
+def test_a_revision_between_a_stop_and_the_restart_costs_the_month_no_row(spark, bronze, warehouse):
+    backfill.backfill(warehouse, bronze, JANUARY, JANUARY)
+    backfill.MonthLoad(warehouse, bronze, FEBRUARY).stage()
+    move_report(spark, warehouse, "2023-01-03", "2023-01-02 06:00")
+    backfill.backfill(warehouse, bronze)
+    assert fact_values(warehouse) == [*FACT[:2], ("A", at("2023-01-02 06:00"), None, None), *FACT[3:]]
+    assert values(backfill.load_log(warehouse).read()) == LOG
+
+
+def test_a_monthly_load_neither_lists_nor_reads_an_older_month(spark, bronze, warehouse):
+    warehouse.fact.append(frame_of(spark, "silver_observations", [fact_row("old", "Z", "2020-01-01")]))
+    backfill.backfill(warehouse, bronze, JANUARY, JANUARY)
+    with calls_of(DatedTable, "_scan") as scans, calls_of(FileSystem, "fingerprint") as listings:
+        backfill.backfill(warehouse, bronze)
+    assert scans and "2020-01" not in repr(scans + listings)
+    assert values(backfill.load_log(warehouse).read(), "fact_rows") == [(4,), (6,)]
+
+
+def test_a_network_joins_with_its_whole_history_once_despite_a_stop(spark, tmp_path):
+    def month(times: list[str], readings: list[str]) -> bytes:
+        return parquet_bytes(station=["A"] * len(times), valid=[f"2023-{time} 00:00" for time in times], tmpf=readings)
+
+    files = {
+        "N1/2023/01/a.parquet": month(["01-05"], ["10"]),
+        "N1/2023/02/a.parquet": month(["02-20"], ["M"]),
+        "N2/2023/01/a.parquet": month(["01-05"], ["30"]),
+        "N2/2023/02/a.parquet": month(["01-04", "02-03"], ["0", "M"]),
+    }
+    warehouse = Warehouse(spark, f"{tmp_path}/tables", "onboarded")
+    folders, months = (write_tree(tmp_path / "raw", files), f"{tmp_path}/bronze"), [JANUARY, FEBRUARY]
+    onboarding.onboard_networks(warehouse, *folders, ["N1"], months)
+    with stop_at(FileSystem, "create_text", "tables/fact/_staged/new/_pending"):
+        onboarding.onboard_networks(warehouse, *folders, ["N2"], months)
+    published = onboarding.onboard_networks(warehouse, *folders, ["N2"], months)
+
+    assert [(time.day, value) for _, time, value, _ in fact_values(warehouse)] == [(5, 10), (5, 30), (3, 30), (20, 10)]
+    assert len(set(values(warehouse.fact.read(), "observation_id"))) == 4
+    assert spark.read.parquet(folders[1]).count() == warehouse.bronze.read().count() == 5
+    assert values(published["station_means"], "avg_air_temperature") == [(20.0,)]
+    with pytest.raises(ValueError, match="already covers"):
+        onboarding.onboard_networks(warehouse, *folders, ["N2", "N3"], months)
 
 
 def test_a_rebuild_keeps_late_rows_fills_the_first_month_and_drops_the_old_fact(spark, bronze, warehouse):
@@ -106,9 +177,7 @@ def test_a_lookback_can_be_repeated_and_leaves_older_months_alone(spark, tmp_pat
     assert data_files(tmp_path / "fact/partition_date=2023-01-01") == january
 
 
-def test_means_from_kept_monthly_totals_follow_changes_and_reread_only_those(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(fill_values, "MIN_CACHED_MONTH_BYTES", 0)
-
+def test_means_from_kept_monthly_totals_follow_changes_and_reread_only_those(spark, tmp_path, warehouse):
     def rows(*readings: tuple[str, str, float]):
         stored = [fact_row(key, "A", day, air_temperature=value) for key, day, value in readings]
         return frame_of(spark, "silver_observations", stored)
