@@ -38,7 +38,7 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's failure rate over a sliding hour."""
     responses = stream_dataset(spark, data_dir, "feed_responses")
-    return monitors.watch_feed(responses, scratch_folder(spark, "feed_health")).drain()
+    return monitors.watch_feed(responses, scratch_folder(spark, "feed_health")).drain().drop("month")
 
 
 def stream_station_means(spark: SparkSession, data_dir: str) -> DataFrame:

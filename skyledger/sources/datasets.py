@@ -7,6 +7,9 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from skyledger.schema import BRONZE_SCHEMA, FACT_SCHEMA, RAW_COLUMNS, RUN_MONTH, text_fields
 
+# A stream takes a backlog in batches of about this many bytes of files, and at least one file.
+MAX_BATCH_BYTES = 16 * 1024**3
+
 HTTP_ANSWER = [StructField("status", IntegerType()), *text_fields("body")]
 REVISION_ORDER = [StructField("batch_no", IntegerType()), StructField("revision_id", LongType())]
 
@@ -46,7 +49,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = dataset_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(DATASETS[name]).parquet(pattern)
+    return spark.readStream.schema(DATASETS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
 
 
 def run_months(rows: DataFrame) -> list[date]:

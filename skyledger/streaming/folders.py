@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.sources.datasets import DATASETS
+from skyledger.runtime import PARTITIONS_SETTING, overridden
+from skyledger.sources.datasets import DATASETS, MAX_BATCH_BYTES
 from skyledger.sources.file_trees import stream_text_files
 from skyledger.streaming import layers, monitors
 from skyledger.streaming.jobs import StreamJob
@@ -36,13 +37,13 @@ STREAMS = {
 }
 
 
-def stream_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, dataset: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The files that arrive in ``folder`` in the shape of ``dataset``: CSV for landed files, else Parquet."""
     if dataset == "landing_files":
-        return stream_text_files(spark, folder)
+        return stream_text_files(spark, folder, batch_bytes)
     # Spark puts a folder's column last. Declaring it there keeps the order the same before the first file comes.
     fields = sorted(DATASETS[dataset], key=lambda field: field.name == "run_month")
-    return spark.readStream.schema(StructType(fields)).parquet(folder)
+    return spark.readStream.schema(StructType(fields)).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def follow_folder(
@@ -52,11 +53,17 @@ def follow_folder(
     output_dir: str,
     fact: DataFrame | None = None,
     every: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
+    partitions: int | None = None,
 ) -> StreamJob:
-    """Start one of the :data:`STREAMS` on ``input_dir``."""
+    """Start one of the :data:`STREAMS` on ``input_dir``, taking at most about ``batch_bytes`` at a time.
+
+    ``partitions`` is the number of tasks after a shuffle. A stream with state keeps that of its first start.
+    """
     stream = STREAMS[name]
     if stream.needs_fact and fact is None:
         raise ValueError(f"The stream {name} starts from a stored fact")
-    arriving = stream_folder(spark, input_dir, stream.dataset)
+    arriving = stream_folder(spark, input_dir, stream.dataset, batch_bytes)
     inputs = (arriving, fact) if stream.needs_fact else (arriving,)
-    return stream.start(*inputs, output_dir, every=every)
+    with overridden(spark, {PARTITIONS_SETTING: str(partitions)} if partitions else {}):
+        return stream.start(*inputs, output_dir, every=every)

@@ -5,6 +5,7 @@ the same folder, it neither loses nor repeats input. With ``every``, such as ``"
 running; without, it takes the input that is there and stops. No stream drops a report for being late.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.runtime import PARTITIONS_SETTING, job_settings, literal_table, store
-from skyledger.sources.filesystem import FileSystem
+from skyledger.sources.filesystem import RETIRED, FileSystem
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -44,7 +45,7 @@ def table_path(output_dir: str) -> str:
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start ``writer`` from its checkpoint. Settings that the session chose itself are respected."""
-    # State partitions are never merged, so there is one for each core.
+    # State partitions are never merged. Unless their number was chosen, there is one for each core.
     partitions = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with job_settings(spark, LARGE_STATE_SETTINGS | partitions):
@@ -67,18 +68,27 @@ def snapshot_to_table(
 ) -> StreamJob:
     """Replace a table with ``finish`` of a streaming aggregate after each batch, which is safe to repeat.
 
-    This suits aggregates with a row per station or period, most of which change in every batch anyway.
+    This suits aggregates with a row per station, most of which change in every batch anyway. A snapshot is written
+    aside and then swapped in, so a stop during the write leaves the last one in place.
     """
-    spark, path = totals.sparkSession, table_path(output_dir)
+    spark, path, staged = totals.sparkSession, table_path(output_dir), f"{output_dir}/staged"
+    files = FileSystem(spark, path)
+
+    def finish_swap() -> None:
+        if not files.exists(path) and files.exists(f"{staged}/_SUCCESS"):
+            files.move(staged, path)
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        store(finish(batch), path)
+        finish_swap()
+        store(finish(batch), staged)
+        files.create_text(f"{staged}/_SUCCESS")
+        files.set_aside(path, f"{output_dir}/{RETIRED}/{uuid.uuid4().hex}")
+        finish_swap()
 
     def read() -> DataFrame:
+        finish_swap()
         before_any_input = finish(literal_table(spark, [], totals.schema))
-        if not FileSystem(spark, path).exists(path):
-            return before_any_input
-        return spark.read.schema(before_any_input.schema).parquet(path)
+        return spark.read.schema(before_any_input.schema).parquet(path) if files.exists(path) else before_any_input
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
     return StreamJob(start(spark, writer, output_dir, every), read)

@@ -12,9 +12,8 @@ from skyledger.operators.cleaning import blank_unusable_keys, type_reports
 from skyledger.operators.imputation import fill_gaps, measure_means, repair_readings
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.skew import broadcast_if_small, first_per_group
-from skyledger.plans.landing import is_csv_file
+from skyledger.plans.landing import file_reports, is_csv_file
 from skyledger.schema import BRONZE_SCHEMA, FACT_COLUMNS, text_fields
-from skyledger.sources.csv_files import parse_documents
 from skyledger.sources.datasets import DATASETS, REVISION_ORDER
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.filesystem import store_once
@@ -38,7 +37,7 @@ REVISED_FACT_LAYOUT = replace(FACT_LAYOUT, schema=DATASETS["observation_revision
 
 def ingest_files(files: DataFrame, output_dir: str, every: str | None = None) -> StreamJob:
     """Append the lines of arriving CSV files to an all-text raw table. No content can stop the stream."""
-    rows = parse_documents(files.where(is_csv_file()), keep=("path", "run_month"))
+    rows = file_reports(files.where(is_csv_file()), keep=("path", "run_month"))
     return append_to_table(rows, "run_month", output_dir, every)
 
 
@@ -88,11 +87,7 @@ def merge_revisions(revisions: DataFrame, fact: DataFrame, output_dir: str, ever
     version = F.struct("batch_no", "revision_id")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        winners = first_per_group(batch, ["observation_id"], [version.desc()])
-        revised = table.read().where(F.col("batch_no").isNotNull())
-        stored = revised.select(F.col("observation_id").alias("stored_id"), version.alias("stored_version"))
-        superseded = (F.col("stored_id") == F.col("observation_id")) & (F.col("stored_version") >= version)
-        table.merge(winners.join(stored, superseded, "left_anti"), ["observation_id"])
+        table.merge(first_per_group(batch, ["observation_id"], [version.desc()]), ["observation_id"], version=version)
 
     return StreamJob(start(spark, revisions.writeStream.foreachBatch(merge), output_dir, every), table.read)
 

@@ -1,6 +1,6 @@
 """Tables that follow the feed and the weather as reports arrive.
 
-Results with a row per station or quarter hour live in Spark's state. Results that grow with the reports
+Results with a row per station live in Spark's state. Results that grow with the reports or with time
 live only in their table, into which each batch is folded, so no state has to hold all of history.
 """
 
@@ -28,16 +28,19 @@ HOURLY_EXTREMES = {"max_gust": (F.max, "gust"), "max_p01i": (F.max, "p01i"), "mi
 
 
 def watch_feed(responses: DataFrame, output_dir: str, every: str | None = None) -> StreamJob:
-    """Keep the share of failed answers in the hour that starts at each UTC quarter hour."""
+    """Keep the share of failed answers in the hour that starts at each UTC quarter hour, partitioned by month."""
     failed = payload_failure(F.col("status"), F.col("body")).isNotNull()
-    periods = (
-        responses.select("fetched_at", failed.alias("failed"))
-        .groupBy(F.window("fetched_at", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
-        .select(F.col("window.start").alias("period_start"), "responses", "failures")
-        .withColumn("failure_ratio", F.col("failures") / F.col("responses"))
-    )
-    return snapshot_to_table(periods, output_dir, every)
+    judged = responses.select("fetched_at", F.lit(1).alias("responses"), failed.cast("int").alias("failures"))
+    periods = judged.withColumn("period_start", F.window("fetched_at", "60 minutes", "15 minutes").start)
+
+    def combine(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("period_start").agg(*(F.sum(name).alias(name) for name in ("responses", "failures")))
+        return totals.withColumns({"failure_ratio": F.expr("failures / responses"), "month": utc_month("period_start")})
+
+    def months_touched(_table: DatedTable, batch: DataFrame) -> list[Partition]:
+        return [month for (month,) in batch.select(utc_month("period_start")).distinct().collect()]
+
+    return _fold_into_table(periods.drop("fetched_at"), "month", combine, months_touched, output_dir, every)
 
 
 def track_conditions(bronze: DataFrame, output_dir: str, every: str | None = None) -> StreamJob:
@@ -128,7 +131,7 @@ def _fold_into_table(
     table = DatedTable(spark, table_path(output_dir), Layout(schema, partition))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch_{batch_id}"
+        label = f"batch@{batch_id}"
         if not table.has_applied(label):
             partitions = affected(table, batch) if table.exists() else []
             stored = table.read(partitions).select(*batch.columns)

@@ -7,13 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.queries import streams_sql
 from skyledger.queries.settings import CLOCK
 from skyledger.sources.datasets import dataset_path, read_dataset, stream_dataset
 from skyledger.sources.filesystem import FileSystem
 from skyledger.streaming import layers, monitors
-from skyledger.streaming.jobs import StreamJob
+from skyledger.streaming.folders import follow_folder
+from skyledger.streaming.jobs import StreamJob, snapshot_to_table
 from tests.builders import at, raw_report, report, table_of, values
 from tests.comparing import assert_same_table, run_sql
 from tests.stopping import stop_at
@@ -119,3 +121,29 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path):
         (at("2023-01-01 05:00"), 3, 30.0, None),
         (at("2023-01-02 05:00"), 1, None, 3.0),
     ]
+    assert [path.name for path in (tmp_path / "out/table/_applied").glob("batch*")] == ["batch@1"]
+
+
+def test_a_stop_while_writing_a_snapshot_leaves_the_last_one_readable(spark, tmp_path):
+    def run(finish: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> DataFrame:
+        totals = stream_dataset(spark, str(tmp_path), BRONZE).groupBy("station").count()
+        return snapshot_to_table(totals, f"{tmp_path}/out", None, finish).drain()
+
+    deliver(tmp_path, BRONZE, 0, table_of(BRONZE, [report("A", None)]))
+    run()
+    deliver(tmp_path, BRONZE, 1, table_of(BRONZE, [report("A", None)]))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run(lambda totals: totals.withColumn("count", F.raise_error("stopped on purpose").cast("long")))
+    assert values(spark.read.parquet(f"{tmp_path}/out/table")) == [("A", 1)]
+    assert values(run()) == [("A", 2)]
+
+
+def test_a_backlog_drains_in_bounded_batches_over_the_chosen_partitions(spark, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, BRONZE, number, table_of(BRONZE, [report("A", f"2023-01-0{number + 1}")]))
+    folders = dataset_path(str(tmp_path), BRONZE), f"{tmp_path}/out"
+    job = follow_folder(spark, "conditions", *folders, batch_bytes=1, partitions=3)
+    assert values(job.drain(), "valid", "reports") == [(at("2023-01-03"), 3)]
+    batches = job.query.recentProgress
+    assert [(batch.numInputRows, batch.stateOperators[0].numShufflePartitions) for batch in batches] == [(1, 3)] * 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
