@@ -44,9 +44,14 @@ def straight_km(one: Column, other: Column) -> Column:
     return F.sqrt(sum((one[axis] - other[axis]) * (one[axis] - other[axis]) for axis in AXES))
 
 
-def chord_km(surface_km: float) -> float:
-    """The straight distance between two places that lie ``surface_km`` apart."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
+def chord_km(surface: float) -> float:
+    """The straight distance between two places that lie ``surface`` kilometres apart."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(surface / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def surface_km(chord: Column) -> Column:
+    """The distance along the surface between two places that lie ``chord`` kilometres apart in a straight line."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
 def cell_of(point: Column, side_km: Column | float) -> Column:

@@ -1,20 +1,23 @@
 """Stations that can stand in for each other, and fills borrowed from them."""
 
-from functools import reduce
+import itertools
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_hour
-from skyledger.functions.geo import cell_of, cells_around, chord_km, great_circle_km, place
+from skyledger.functions.geo import cell_of, cells_around, chord_km, place, straight_km, surface_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.neighbours import MARGIN, nearest, neighbourhoods, own_bundle, station_places
-from skyledger.operators.skew import lookup_table, splittable
-from skyledger.runtime import materialize, materialize_counting
+from skyledger.operators.skew import lookup_table, save_measured, splittable
+from skyledger.runtime import busy_tasks, lean_session, materialize, scratch_folder, store
 
 # A donor that is closer weighs no more than one at this distance.
 MIN_DONOR_KM = 1.0
+# The gaps of a cell and hour are dealt into lanes, so that no task weighs many more pairs than this for them.
+PAIRS_PER_LANE = 1_000_000
 
 
 def backup_candidates(fact: DataFrame, count: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -41,36 +44,23 @@ def propagate_means(fact: DataFrame, measure: str = "sea_level_pressure", radius
     """
     stations = materialize(fact.groupBy("station").agg(F.avg(measure).alias("fill_value")))
     reach, members = neighbourhoods(materialize(station_places(fact, "observation_time")), radius_km)
-    waiting = materialize(reach.join(stations.where(F.col("fill_value").isNull()), "station", "left_semi"))
-
-    waves = [stations.where(F.col("fill_value").isNotNull()).withColumn("hops", F.lit(0))]
-    while True:
-        # A neighbour from an earlier wave would have filled the station sooner, so only the last wave gives,
-        # and it can border on no filled station outside the last two.
-        offers = waves[-1].join(members, "station").groupBy("bundle")
-        offers = offers.agg(F.sum("fill_value").alias("total"), F.count("*").alias("donors"))
-        wave = (
-            waiting.join(splittable(offers), "bundle")
-            .join(reduce(DataFrame.union, waves[-2:]), "station", "left_anti")
-            .groupBy("station")
-            .agg((F.sum("total") / F.sum("donors")).alias("fill_value"), F.lit(len(waves)).alias("hops"))
-        )
-        wave, filled = materialize_counting(wave)
-        if not filled:
-            return stations.select("station").join(reduce(DataFrame.union, waves), "station", "left")
-        waves.append(wave)
+    # A station lies in at most one bundle for each level of the grid, so it can carry them along.
+    placed = stations.join(members.groupBy("station").agg(F.collect_list("bundle").alias("homes")), "station", "left")
+    waiting = placed.where(F.isnull("fill_value")).join(reach, "station").drop("fill_value")
+    waves = _pass_on(placed.where(F.isnotnull("fill_value")), waiting)
+    return stations.select("station").join(waves.select("station", "fill_value", "hops"), "station", "left")
 
 
 def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: float = 50.0) -> DataFrame:
     """Estimate ``measure`` for each station's hours without it, from the stations nearby in the same hour.
 
     Each of the ``donors`` weighs one over its squared distance. Stations at one position are handled as one,
-    and the search is partitioned by hour as well as by place.
+    and the search is partitioned by hour and place. A dense cell's donors are copied to several tasks.
     """
     reports = keyed_reports(bronze)
     hourly = reports.groupBy("station", utc_hour("valid").alias("hour_start")).agg(F.avg(measure).alias("value"))
     positions = station_places(reports, "valid").select("station", "place.lat", "place.lon")
-    hourly = hourly.join(lookup_table(positions), "station")
+    hourly = materialize(hourly.join(lookup_table(positions), "station"))
     gaps, site_hour = hourly.where(F.col("value").isNull()), ["hour_start", "lat", "lon"]
 
     side, here = 2 * MARGIN * chord_km(radius_km), place(F.col("lat"), F.col("lon"))
@@ -78,15 +68,16 @@ def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: fl
         hourly.where(F.col("value").isNotNull())
         .groupBy(site_hour)
         .agg(F.sum("value").alias("total"), F.count("*").alias("donors"))
-        .withColumn("cell", cell_of(here, side))
-        .select("hour_start", "cell", F.struct("lat", "lon").alias("other"), "total", "donors")
+        .select("hour_start", cell_of(here, side).alias("cell"), here.alias("other"), "total", "donors")
     )
-    distance = great_circle_km(F.struct("lat", "lon"), F.col("other"))
-    weight = 1 / F.greatest(distance, F.lit(MIN_DONOR_KM)) ** 2
-    searches = gaps.select(site_hour).distinct().withColumn("cell", F.explode(cells_around(here, side)))
+    searches = gaps.select(site_hour).distinct().withColumn("place", here)
+    searches = searches.withColumn("cell", F.explode(cells_around(F.col("place"), side)))
+    chord, distance = straight_km(F.col("place"), F.col("other")), F.col("distance")
+    weight = 1 / (distance * distance)
     estimates = (
-        searches.join(donors, ["hour_start", "cell"])
-        .where(distance <= radius_km)
+        _pair_in_lanes(searches, donors)
+        .where(chord <= chord_km(radius_km))
+        .withColumn("distance", F.greatest(surface_km(chord), F.lit(MIN_DONOR_KM)))
         .groupBy(site_hour)
         .agg(
             F.sum("donors").alias("donors"),
@@ -95,3 +86,55 @@ def fill_from_neighbours(bronze: DataFrame, measure: str = "tmpf", radius_km: fl
     )
     filled = gaps.join(splittable(estimates), site_hour, "left")
     return filled.select("station", "hour_start", F.coalesce("donors", F.lit(0)).alias("donors"), measure)
+
+
+def _pair_in_lanes(searches: DataFrame, donors: DataFrame) -> DataFrame:
+    """Each search with every donor of its hour and cell. A search takes one lane, and a donor is in all of them."""
+    cell = ["hour_start", "cell"]
+    sizes = searches.groupBy(cell).agg(F.count("*").alias("searches")).join(donors.groupBy(cell).count(), cell)
+    needed = F.least(F.ceil(F.col("searches") * F.col("count") / PAIRS_PER_LANE), "searches")
+    dense = lookup_table(sizes.select(*cell, needed.alias("lanes")).where("lanes > 1"))
+    lanes, tasks = F.coalesce("lanes", F.lit(1)), busy_tasks(searches.sparkSession)
+    searches = searches.join(dense, cell, "left").withColumn("lane", F.pmod(F.xxhash64("lat", "lon"), lanes))
+    donors = donors.join(dense, cell, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # The rows are few and their pairs many. Left to itself, Spark would judge by the rows and use one task.
+    searches, donors = (side.drop("lanes").repartition(tasks, *cell, "lane") for side in (searches, donors))
+    return searches.join(donors.hint("merge"), [*cell, "lane"])
+
+
+def _pass_on(givers: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Fill the ``waiting`` stations, which have a row for each ``bundle`` in reach, one wave of ``hops`` at a time."""
+    spark, folder = givers.sparkSession, scratch_folder(givers.sparkSession, "waves")
+    lean = lean_session(spark)
+
+    def save(rows: DataFrame, path: str) -> DataFrame:
+        return lean.read.schema(store(rows, path).schema).parquet(path)
+
+    def save_waiting(rows: DataFrame) -> tuple[DataFrame, bool, int]:
+        size = Observation()
+        measured = rows.observe(size, F.approx_count_distinct("station").alias("stations"))
+        return *save_measured(measured, partial(save, path=scratch_folder(spark, "waiting"))), size.get["stations"]
+
+    def read_waves(session: SparkSession) -> DataFrame:
+        return session.read.schema(f"{givers.schema.toDDL()}, hops int").parquet(folder)
+
+    front, is_narrow = save_measured(givers, partial(save, path=f"{folder}/hops=0"))
+    waiting, are_few, stations = save_waiting(waiting)
+    recent, filled = [front], 0
+    for hops in itertools.count(1):
+        # A neighbour from an earlier wave would have filled the station sooner, so only the last wave gives,
+        # and it can border on no filled station outside the last two.
+        offers = front.select(F.explode("homes").alias("bundle"), "fill_value").groupBy("bundle")
+        offers = offers.agg(F.sum("fill_value").alias("total"), F.count("*").alias("donors"))
+        reached = waiting.join(F.broadcast(offers) if is_narrow and not are_few else offers, "bundle")
+        wave = reached.groupBy("station", "homes").agg((F.sum("total") / F.sum("donors")).alias("fill_value"))
+        size = Observation()
+        wave = wave.join(reduce(DataFrame.unionByName, recent), "station", "left_anti")
+        wave = wave.observe(size, F.count("*").alias("rows"))
+        front, is_narrow = save_measured(wave, partial(save, path=f"{folder}/hops={hops}"))
+        if not size.get["rows"]:
+            return read_waves(spark)
+        recent, filled = [recent[-1], front], filled + size.get["rows"]
+        if 2 * filled >= stations:
+            waiting, are_few, stations = save_waiting(waiting.join(read_waves(lean), "station", "left_anti"))
+            filled = 0

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import EARTH_RADIUS_KM, place
 from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import nearest, neighbourhoods
+from skyledger.reports import nearby
 from skyledger.runtime import literal_table, materialize
-from tests.builders import values
+from tests.builders import fact_row, frame_of, report, values
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +71,33 @@ def test_components_of_chains_a_star_and_a_lone_node(spark):
     for node, component in values(labels):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == [list(range(20)), list(range(20, 41)), list(range(100, 200)), [300]]
+
+
+def test_the_pairs_of_a_dense_cell_spread_over_tasks_and_give_the_same_fill(spark, monkeypatch):
+    uniform, loads = random.Random(5).uniform, []
+    rows = [
+        report(f"S{n}", "2023-01-01", lat=uniform(45, 45.05), lon=uniform(7, 7.05), tmpf=n % 2 * n or None)
+        for n in range(400)
+    ]
+    bronze, pair = frame_of(spark, "bronze_observations", rows), nearby._pair_in_lanes
+    in_one_lane = nearby.fill_from_neighbours(bronze)
+
+    def pair_and_count(searches, donors):
+        pairs = pair(searches, donors)
+        loads.extend(size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(nearby, "PAIRS_PER_LANE", 500)
+    monkeypatch.setattr(nearby, "_pair_in_lanes", pair_and_count)
+    assert_same_rows(nearby.fill_from_neighbours(bronze), in_one_lane)
+    assert sum(loads) == 200 * 200 and max(loads) < sum(loads) / 3
+
+
+def test_a_long_chain_takes_less_than_two_jobs_for_each_hop(spark):
+    chain = [fact_row(str(n), f"S{n:02}", "2023-01-01", lat=n / 5, lon=0.0) for n in range(60)]
+    chain[0]["sea_level_pressure"] = 1000.0
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    filled = values(nearby.propagate_means(frame_of(spark, "silver_observations", chain)))
+    assert filled == [(f"S{n:02}", 1000.0, n) for n in range(60)]
+    assert scheduler.numTotalJobs() - jobs_before < 2 * 60
