@@ -1,7 +1,7 @@
-"""Scoring new reports for sensors that are inconsistent, stuck or drifting.
+"""Scoring new reports for sensors that are stuck, drifting or inconsistent.
 
-Readings change with the season, but the way a station's sensors agree with each other does not. So the fact
-teaches each station's usual agreement and its scatter, and new reports are measured against that.
+Readings change with the season, but the way a station's sensors agree with each other does not, nor how often each
+repeats itself. So the fact teaches each station's habits, and new reports are measured against those.
 """
 
 from typing import NamedTuple
@@ -20,14 +20,23 @@ from skyledger.operators.series import trailing_mean
 from skyledger.operators.skew import splittable
 from skyledger.runtime import materialize
 
-SENSORS = (
+READINGS = (
     "air_temperature",
     "dew_point_temperature",
     "relative_humidity",
     "pressure_altimeter",
     "sea_level_pressure",
     "wind_speed",
+    "wind_gust",
 )
+# The readings that an instrument gives directly, and so can freeze, with the name that a finding gets.
+SENSORS = {
+    "air_temperature": "temperature",
+    "dew_point_temperature": "humidity",
+    "pressure_altimeter": "pressure",
+    "sea_level_pressure": "pressure",
+    "wind_speed": "wind",
+}
 
 # The Magnus formula for saturation vapour pressure, in degrees Celsius (Alduchov and Eskridge, 1996).
 MAGNUS_SLOPE, MAGNUS_OFFSET = 17.625, 243.04
@@ -35,14 +44,21 @@ DRIEST_PERCENT = 0.01
 
 # The first of these faults whose score is above its limit is named. A stuck score of 6 means that a healthy
 # sensor would repeat itself for that long once in a million times; the others are in standard deviations.
-LIMITS = {"stuck": 6.0, "inconsistent": 6.0, "drifting": 2.5}
+LIMITS = {"stuck": 6.0, "drifting": 2.5, "inconsistent": 6.0}
+# The fact holds fills and old faults. Reports this far from a first fit are left out of the second.
+OUTLIER_DEVIATIONS = 4.0
 
-# A station with a short history is assumed to repeat a temperature about as often as others do.
-USUAL_REPEAT_CHANCE = 0.25
+# A station with a short history is assumed to repeat a reading about as often as others do. A history that repeats
+# more than the greatest chance was filled or frozen itself. A calm lasts longer than any other reading.
+USUAL_REPEAT_CHANCE, GREATEST_REPEAT_CHANCE, CALM_REPEAT_CHANCE = 0.25, 0.7, 0.8
 PRIOR_HOURS = 20
 
-DRIFT_HOURS = 48
-MIN_DRIFT_HOURS = 12
+# A drift is judged over this many hours before and after a report, if enough of them have a reading.
+DRIFT_REACH_HOURS, MIN_DRIFT_HOURS = 24, 10
+
+# A wind needs the backing of a gust or of the hours around it. Without any such hour, a storm is still believed.
+WIND_REACH_HOURS, STORM_KNOTS = 3, 50.0
+WIND_SCATTER_KNOTS = 5.0
 
 
 class Relation(NamedTuple):
@@ -52,7 +68,10 @@ class Relation(NamedTuple):
     y: Column
     limit: float
     min_scatter: float
-    can_drift: bool
+
+    def deviation(self, line: Column) -> Column:
+        """How many standard deviations a report lies from a station's line."""
+        return (self.y - on_line(line, self.x)) / F.sqrt(F.greatest(line["variance"], F.lit(self.min_scatter**2)))
 
 
 def relations() -> dict[str, Relation]:
@@ -64,97 +83,138 @@ def relations() -> dict[str, Relation]:
     dew_point_error = celsius(F.col("dew_point_temperature")) - implied_dew_point
     pressure_offset = F.col("sea_level_pressure") - F.col("pressure_altimeter") * MILLIBARS_PER_INCH
     return {
-        "humidity": Relation(F.lit(0.0), dew_point_error, limit=5, min_scatter=0.5, can_drift=True),
-        "pressure": Relation(warmth(temperature), pressure_offset, limit=30, min_scatter=0.5, can_drift=True),
-        "wind": Relation(F.lit(0.0), F.col("wind_speed"), limit=80, min_scatter=5, can_drift=False),
+        "humidity": Relation(F.lit(0.0), dew_point_error, limit=5, min_scatter=0.5),
+        "pressure": Relation(warmth(temperature), pressure_offset, limit=30, min_scatter=0.5),
+        # Humidity is usually derived from the thermometer and follows it anywhere. The dew point does not.
+        "temperature": Relation(F.lit(0.0), temperature - F.col("dew_point_temperature"), limit=80, min_scatter=8),
     }
 
 
 def score_reports(bronze: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row per bronze report with a station and time: its sensors, three scores, and its ``fault``.
+    """One row per bronze report with a station and time: its readings, three scores, and its ``fault``.
 
-    ``fault`` is ``stuck``, ``inconsistent``, ``drifting`` or null, and ``sensor`` names what to look at.
+    ``fault`` is ``stuck``, ``drifting``, ``inconsistent`` or null, and ``sensor`` names what to look at:
+    ``temperature``, ``humidity``, ``pressure`` or ``wind``.
     """
-    watched, history = relations(), _observed(fact)
-    readings = with_fact_names(keyed_reports(bronze)).select("station", "observation_time", *SENSORS)
+    watched = relations()
+    readings = with_fact_names(keyed_reports(bronze)).select("station", "observation_time", *READINGS)
     # Unless these are stored, the hours reuse the join's shuffle, and a busy station cannot be split.
-    reports = materialize(_with_deviations(readings, history, watched))
-    hours = _score_hours(reports, _repeat_chances(history), [name for name in watched if watched[name].can_drift])
+    reports = materialize(_with_deviations(readings, fact, watched))
+    hours = _with_drifts(_with_repeats(_hourly(reports, *_hourly_deviations(watched)), fact), list(watched))
+    findings = hours.select("station", "hour", "stuck", "drifting", _wind_nearby().alias("wind_nearby"))
+
+    backing = F.coalesce("wind_gust", "wind_nearby", F.lit(STORM_KNOTS))
+    unbacked_wind = F.greatest(F.col("wind_speed") - backing, F.lit(0.0)) / WIND_SCATTER_KNOTS
     scored = (
         reports.withColumn("hour", period_number("observation_time", HOUR))
-        .join(splittable(hours), ["station", "hour"])
-        .withColumn("inconsistent", _worst({name: F.col(name) for name in watched}))
+        .join(splittable(findings), ["station", "hour"])
+        .withColumn("inconsistent", _worst([*((name, F.col(name)) for name in watched), ("wind", unbacked_wind)]))
     )
     found = {fault: F.col(fault)["score"] > limit for fault, limit in LIMITS.items()}
     return scored.select(
         "station",
         "observation_time",
-        *SENSORS,
+        *READINGS,
         *(F.col(fault)["score"].alias(f"{fault}_score") for fault in LIMITS),
         F.coalesce(*(F.when(found[fault], fault) for fault in LIMITS)).alias("fault"),
         F.coalesce(*(F.when(found[fault], F.col(fault)["sensor"]) for fault in LIMITS)).alias("sensor"),
     )
 
 
-def _observed(fact: DataFrame) -> DataFrame:
-    """The fact without its fills, which have more decimals than the two that the feed sends."""
-
-    def as_sent(value: Column) -> Column:
-        return F.when(F.rint(value * 100) / 100 == value, value)
-
-    return fact.withColumns({name: as_sent(F.col(name)) for name in SENSORS})
-
-
-def _with_deviations(reports: DataFrame, history: DataFrame, watched: dict[str, Relation]) -> DataFrame:
-    """Add, under each relation's name, how many standard deviations a report lies from its station's line."""
+def _with_deviations(reports: DataFrame, fact: DataFrame, watched: dict[str, Relation]) -> DataFrame:
+    """Add each relation's deviation under its name, from lines that are fitted robustly to all of ``fact``."""
     axes = {name: (item.x, within(item.y, -item.limit, item.limit)) for name, item in watched.items()}
+    deviations = {name: item.deviation(F.col(name)) for name, item in watched.items()}
+    inliers = {name: (x, F.when(F.abs(deviations[name]) <= OUTLIER_DEVIATIONS, y)) for name, (x, y) in axes.items()}
+    lines = fit_station_lines(fit_station_lines(fact, axes).attach(fact), inliers)
+
+    # Air is never colder than its dew point, so there every degree counts as a whole deviation.
+    spread, usual = watched["temperature"].y, deviations["temperature"]
+    deviations["temperature"] = F.when(spread < 0, F.least(spread, usual)).otherwise(usual)
+    expected = on_line(F.col("pressure"), watched["pressure"].x)
+    return lines.attach(reports).withColumns({"offset": axes["pressure"][1], "expected_offset": expected, **deviations})
 
-    def deviation(line: Column, relation: Relation) -> Column:
-        scatter = F.sqrt(F.greatest(line["variance"], F.lit(relation.min_scatter**2)))
-        return (relation.y - on_line(line, relation.x)) / scatter
 
-    with_lines = fit_station_lines(history, axes).attach(reports)
-    return with_lines.withColumns({name: deviation(F.col(name), relation) for name, relation in watched.items()})
+def _hourly_deviations(watched: dict[str, Relation]) -> list[Column]:
+    """Hourly means, in which a wild reading counts for no more than one at the limit."""
+    limit = LIMITS["inconsistent"]
+    clipped = (F.avg(F.signum(name) * F.least(F.abs(name), F.lit(limit))).alias(name) for name in watched)
+    return [*clipped, *(F.avg(name).alias(name) for name in ("offset", "expected_offset"))]
 
 
 def _hourly(reports: DataFrame, *others: Column) -> DataFrame:
-    """Each station's hours, with whether the thermometer ``repeats`` the single value of its last hour."""
-    temperature = F.col("air_temperature")
-    hours = reports.groupBy("station", period_number("observation_time", HOUR).alias("hour")).agg(
-        F.min(temperature).alias("low"), F.max(temperature).alias("high"), *others
+    """Each station's hours, with whether each sensor ``repeats`` the single value of its last hour."""
+    spans = (
+        F.when(F.count(name) > 0, F.struct(F.min(name).alias("low"), F.max(name).alias("high"))) for name in SENSORS
     )
-    span = F.when(F.col("low").isNotNull(), F.struct("low", "high"))
+    hours = reports.groupBy("station", period_number("observation_time", HOUR).alias("hour"))
+    hours = hours.agg(*(span.alias(name) for name, span in zip(SENSORS, spans)), *others)
     earlier = Window.partitionBy("station").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    unchanged = span == F.last(span, ignorenulls=True).over(earlier)
-    return hours.withColumn("repeats", unchanged & (F.col("low") == F.col("high")))
 
+    def repeats(span: Column) -> Column:
+        return (span == F.last(span, ignorenulls=True).over(earlier)) & (span["low"] == span["high"])
 
-def _repeat_chances(history: DataFrame) -> DataFrame:
-    """How often each station's temperature stays the same from one hour to the next."""
-    chance = (F.count_if("repeats") + PRIOR_HOURS * USUAL_REPEAT_CHANCE) / (F.count("repeats") + PRIOR_HOURS)
-    return _hourly(history).groupBy("station").agg(chance.alias("repeat_chance"))
+    return hours.withColumns({f"{name}_repeats": repeats(F.col(name)) for name in SENSORS})
 
 
-def _score_hours(reports: DataFrame, chances: DataFrame, drifting: list[str]) -> DataFrame:
-    """The ``stuck`` and ``drifting`` findings of each station's hours."""
-    limit = LIMITS["inconsistent"]
-    hours = _hourly(reports, *(F.avg(within(name, -limit, limit)).alias(name) for name in drifting))
+def _with_repeats(hours: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add as ``stuck`` how unlikely the longest run of one value around each hour is, given the station's past."""
+
+    def chance(repeats: str) -> Column:
+        return (F.count_if(repeats) + PRIOR_HOURS * USUAL_REPEAT_CHANCE) / (F.count(repeats) + PRIOR_HOURS)
+
+    def surprise(name: str) -> Column:
+        usual = F.least(F.coalesce(f"{name}_chance", F.lit(USUAL_REPEAT_CHANCE)), F.lit(GREATEST_REPEAT_CHANCE))
+        run = Window.partitionBy("station", f"{name}_run")
+        if name == "wind_speed":
+            usual = F.when(F.max(F.col(name)["high"]).over(run) == 0, CALM_REPEAT_CHANCE).otherwise(usual)
+        return F.when(F.isnotnull(name), -F.log10(usual) * F.count_if(f"{name}_repeats").over(run))
+
+    chances = _hourly(fact).groupBy("station").agg(
+        *(chance(f"{name}_repeats").alias(f"{name}_chance") for name in SENSORS)
+    )
+    along = Window.partitionBy("station").orderBy("hour")
+    runs = {f"{name}_run": F.count_if(~F.col(f"{name}_repeats")).over(along) for name in SENSORS}
+    stuck = _worst([(sensor, surprise(name)) for name, sensor in SENSORS.items()])
+    return hours.withColumns(runs).join(chances, "station", "left").withColumn("stuck", stuck)
+
+
+def _with_drifts(hours: DataFrame, watched: list[str]) -> DataFrame:
+    """Add as ``drifting`` the greatest lasting deviation around each hour. Stuck hours are no evidence of one."""
     along = Window.partitionBy("station").orderBy("hour")
-    biases = {name: trailing_mean(F.col(name), along, -DRIFT_HOURS, 0, MIN_DRIFT_HOURS) for name in drifting}
-    repeats = F.count_if("repeats").over(Window.partitionBy("station", "run"))
-    surprise = -F.log10(F.coalesce("repeat_chance", F.lit(USUAL_REPEAT_CHANCE)))
-    return (
-        hours.withColumns({"run": F.count_if(~F.col("repeats")).over(along), "drifting": _worst(biases)})
-        .withColumn("repeats", repeats)
-        .join(chances, "station", "left")
-        .select("station", "hour", _worst({"temperature": F.col("repeats") * surprise}).alias("stuck"), "drifting")
+
+    def lasting(name: str) -> Column:
+        value = F.when((F.col("stuck.score") <= LIMITS["stuck"]) & ~F.isnan(name), F.col(name))
+        return trailing_mean(value, along, -DRIFT_REACH_HOURS, DRIFT_REACH_HOURS, MIN_DRIFT_HOURS)
+
+    def change(name: str) -> Column:
+        return F.abs(F.col(name) - F.first(name, ignorenulls=True).over(along))
+
+    hours = hours.withColumns({name: lasting(name) for name in (*watched, "offset", "expected_offset")})
+    worst = _worst([(name, F.col(name)) for name in watched])
+    # The thermometer enters every relation. It is blamed if it has left the dew point, or if it is the expected
+    # pressure, which follows it, that has moved rather than the measured one.
+    is_thermometer = (F.abs("temperature") > LIMITS["drifting"]) | (
+        (worst["sensor"] == "pressure") & (change("expected_offset") > change("offset"))
     )
+    sensor = F.when(is_thermometer, "temperature").otherwise(worst["sensor"])
+    return hours.withColumn("drifting", worst.withField("sensor", sensor))
+
+
+def _wind_nearby() -> Column:
+    """The strongest wind that has held through the hour before or the hour after."""
+    along = Window.partitionBy("station").orderBy("hour")
+    winds = []
+    for neighbour in (F.lag, F.lead):
+        is_near = F.abs(neighbour("hour").over(along) - F.col("hour")) <= WIND_REACH_HOURS
+        winds.append(F.when(is_near, neighbour(F.col("wind_speed.low")).over(along)))
+    return F.greatest(*winds)
 
 
-def _worst(scores: dict[str, Column]) -> Column:
+def _worst(scores: list[tuple[str, Column]]) -> Column:
     """The greatest absolute ``score`` with the name of its ``sensor``. An unknown score counts as 0."""
     findings = (
-        F.struct(F.coalesce(F.abs(score), F.lit(0.0)).alias("score"), F.lit(name).alias("sensor"))
-        for name, score in scores.items()
+        F.struct(F.coalesce(F.abs(score), F.lit(0.0)).alias("score"), F.lit(sensor).alias("sensor"))
+        for sensor, score in scores
     )
     return F.array_max(F.array(*findings))

@@ -113,33 +113,62 @@ def test_equal_profiles_share_a_cluster_and_an_infinite_one_is_no_error(spark):
     assert values(clusters, "cluster") == [(0,)] * 3
 
 
+def humidity(tmpf: float, dwpf: float) -> float:
+    dew, air = (math.exp(17.625 * (value - 32) / (value + 405.47)) for value in (dwpf, tmpf))
+    return round(100 * dew / air, 2)
+
+
 def healthy_reports(station: str, start: str, warmer_by: float) -> list[dict]:
     """Ten made-up days of hourly reports whose sensors agree."""
     generator, rows = random.Random(station + start), []
     for hour in range(240):
         tmpf = round(40 + warmer_by + 10 * math.sin(hour * math.tau / 24) + generator.gauss(0, 1.5))
         dwpf, alti = tmpf - generator.randrange(2, 15), round(generator.gauss(30, 0.1), 2)
-        dew, air = (math.exp(17.625 * (value - 32) / (value + 405.47)) for value in (dwpf, tmpf))
-        readings = {"tmpf": tmpf, "dwpf": dwpf, "relh": round(100 * dew / air, 2), "sknt": generator.randrange(15)}
+        readings = {"tmpf": tmpf, "dwpf": dwpf, "relh": humidity(tmpf, dwpf), "sknt": generator.randrange(15)}
         pressure = {"alti": alti, "mslp": round(alti * 33.8639 + (59 - tmpf) / 20, 1)}
         rows.append(report(station, (at(start) + timedelta(hours=hour)).isoformat(), **readings, **pressure))
     return rows
 
 
-def test_planted_sensor_faults_are_named_and_a_warmer_season_is_not(spark):
-    stations = ("FINE", "STUCK", "SPIKE", "DRIFT")
+def test_planted_sensor_faults_are_named_and_a_warmer_season_or_a_gale_is_not(spark):
+    stations = (
+        "FINE", "GALE", "CALM", "STUCK", "VANE", "BAROMETER", "SPIKE", "GUST", "DRIFT", "WARMING", "COOLING", "BOTH"
+    )
     history = [row for station in stations for row in healthy_reports(station, "2023-01-01", 0)]
+    for row in history[::9]:
+        row["tmpf"] = 40.0
     new = {station: healthy_reports(station, "2023-05-01", 30) for station in (*stations, "NEW")}
     for row in new["STUCK"][100:124]:
         row["tmpf"] = 55.5
     new["SPIKE"][50]["tmpf"] += 60
-    for hour, row in enumerate(new["DRIFT"]):
-        row["mslp"] += 2.5 * hour / 240
+    new["GUST"][50]["sknt"] = 70
+    for hour in range(240):
+        new["VANE"][hour]["sknt"] = 7
+        new["BAROMETER"][hour] |= {"alti": 30.01, "mslp": 1016.0}
+        new["DRIFT"][hour]["mslp"] += 2.5 * hour / 240
+        new["BOTH"][hour]["dwpf"] += hour / 6
+        for station, sign in (("WARMING", 1), ("COOLING", -1), ("BOTH", 1)):
+            row = new[station][hour]
+            row["tmpf"] += sign * hour / 6
+            row["relh"] = min(100.0, humidity(row["tmpf"], row["dwpf"]))
+        if 100 <= hour < 112:
+            new["GALE"][hour]["sknt"] = 40 + hour % 6
+        if 100 <= hour < 124:
+            new["CALM"][hour]["sknt"] = 0
 
     bronze = frame_of(spark, "bronze_observations", [row for rows in new.values() for row in rows])
     scored = score_reports(bronze, with_fact_names(frame_of(spark, "bronze_observations", history)))
     counts = {tuple(row[:3]): row[3] for row in scored.groupBy("station", "fault", "sensor").count().collect()}
-    assert sum(counts.values()) == 1200
+    assert sum(counts.values()) == 240 * len(new)
     faults = {finding: count for finding, count in counts.items() if finding[1]}
     assert faults.pop(("DRIFT", "drifting", "pressure")) > 60
-    assert faults == {("STUCK", "stuck", "temperature"): 24, ("SPIKE", "inconsistent", "humidity"): 1}
+    assert all(faults.pop((station, "drifting", "temperature")) > 60 for station in ("WARMING", "COOLING", "BOTH"))
+    # Before its drift is established, the cooling thermometer already falls below the dew point now and then.
+    assert faults.pop(("COOLING", "inconsistent", "temperature"), 0) < 5
+    assert faults == {
+        ("STUCK", "stuck", "temperature"): 24,
+        ("VANE", "stuck", "wind"): 240,
+        ("BAROMETER", "stuck", "pressure"): 240,
+        ("SPIKE", "inconsistent", "humidity"): 1,
+        ("GUST", "inconsistent", "wind"): 1,
+    }
