@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import month_range
 from skyledger.operators.constraints import ConstraintError
-from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, raw_checks, routing
+from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, onboarding, raw_checks, routing
 from skyledger.reports.named import REPORTS, draw_report
 from skyledger.runtime import build_session, job_settings
 from skyledger.schema import FACT_SCHEMA
-from skyledger.sources.datasets import DATASETS, read_dataset
+from skyledger.sources.datasets import DATASETS, MAX_BATCH_BYTES, read_dataset
 from skyledger.sources.feed import Feed, HttpFeed, RecordedFeed
-from skyledger.sources.file_trees import MissingMonthError, read_files
+from skyledger.sources.file_trees import MissingMonthError, read_files, read_text_files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.folders import STREAMS, follow_folder
 
@@ -36,7 +36,8 @@ def parse_months(text: str) -> list[date]:
 
 def run_extract(spark: SparkSession, options: Options) -> DataFrame:
     """Fetch the months into landed CSV and raw Parquet; list the stations that failed."""
-    return extract.extract_to_raw(spark, _feed(spark, options), options.months, options.output, options.networks)[1]
+    feed = _feed(spark, options)
+    return extract.extract_stations(spark, feed, options.months, options.output, options.networks, options.retry)
 
 
 def run_feed_to_bronze(spark: SparkSession, options: Options) -> DataFrame:
@@ -59,6 +60,12 @@ def run_compact(spark: SparkSession, options: Options) -> None:
     landing.compact_folder(spark, options.input, options.output, options.months)
 
 
+def run_evolve(spark: SparkSession, options: Options) -> DataFrame:
+    """Load each month's CSV files into a raw table that gains their extra columns; profile its columns."""
+    files = read_text_files(spark, options.input, options.months)
+    return landing.column_inventory(landing.load_evolving(files, options.output, options.months))
+
+
 def run_route(spark: SparkSession, options: Options) -> DataFrame:
     """Copy Parquet files to the folders that their names call for."""
     return routing.route_files(read_files(spark, options.input, options.months), options.output)
@@ -71,8 +78,18 @@ def run_validate(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_clean(spark: SparkSession, options: Options) -> DataFrame:
     """Clean raw months into bronze folders and report their quality."""
-    bronze.clean_months(spark, options.input, options.output, options.months, options.as_of)
-    return bronze.quality_report(bronze.bronze_folders(spark, options.output).read(options.months), options.months)
+    bronze.clean_months(spark, options.input, options.output, options.months, options.as_of, options.peak_times)
+    return bronze.stored_quality(spark, bronze.read_as_stored(spark, options.output, options.months))
+
+
+def run_audit(spark: SparkSession, options: Options) -> DataFrame:
+    """Check bronze folders as they are stored; list the absent and mistyped columns first."""
+    return bronze.audit_stored(spark, options.input, options.run_months).orderBy("status", "run_month", "column_name")
+
+
+def run_peak_times(spark: SparkSession, options: Options) -> None:
+    """Add the time of each peak wind from raw months to their stored bronze folders."""
+    bronze.add_peak_times(spark, options.input, options.output, options.months, options.as_of)
 
 
 def run_load(spark: SparkSession, options: Options) -> None:
@@ -140,6 +157,16 @@ def run_monthly(spark: SparkSession, options: Options) -> DataFrame:
     return models.model_inventory(published)
 
 
+def run_onboard(spark: SparkSession, options: Options) -> DataFrame:
+    """Add the raw history of further networks to the bronze folders and the loaded warehouse."""
+    if not options.networks:
+        raise SystemExit("Give the --networks to add")
+    published = onboarding.onboard_networks(
+        _warehouse(spark, options), options.input, options.output, options.networks, options.months, options.as_of
+    )
+    return models.model_inventory(published)
+
+
 def run_report(spark: SparkSession, options: Options) -> DataFrame:
     """Draw an audit or a weather report from the bronze table and the fact."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -153,24 +180,29 @@ def run_stream(spark: SparkSession, options: Options) -> None:
     if STREAMS[options.stream].needs_fact and not options.fact:
         raise SystemExit(f"The stream {options.stream} needs --fact")
     fact = spark.read.schema(FACT_SCHEMA).parquet(options.fact) if options.fact else None
-    follow_folder(spark, options.stream, options.input, options.output, fact, options.every).query.awaitTermination()
+    limits = options.every, options.batch_bytes, options.partitions
+    follow_folder(spark, options.stream, options.input, options.output, fact, *limits).query.awaitTermination()
 
 
 OPTIONS = {
     "subject": {"choices": REPORTS, "metavar": "subject", "help": "one of %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "the table to keep: one of %(choices)s"},
-    "--run-months": {"type": parse_months, "help": "the months of the bronze table to read; by default all"},
+    "--run-months": {"type": parse_months, "help": "the bronze months to read; by default all"},
     "--fact": {"help": "the folder of the stored fact that the stream starts from"},
     "--every": {"help": "keep running at an interval such as '5 minutes', instead of stopping when done"},
+    "--batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "the most bytes of files in one batch"},
+    "--partitions": {"type": int, "help": "the tasks after a shuffle; a stream with state keeps its first number"},
     "--months": {"type": parse_months, "required": True, "help": "2023-01, or a range such as 2023-01..2023-03"},
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future; UTC, by default now"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse's tables"},
     "--database": {"default": "weather", "help": "the catalog database that names them"},
-    "--trial": {"action": "store_true", "help": f"load at most {loads.TRIAL_ROW_CAP} rows"},
+    "--trial": {"action": "store_true", "help": f"load {loads.TRIAL_ROW_CAP} rows into the trial tables instead"},
     "--skip-bad-files": {"action": "store_true", "help": "set unreadable raw files aside instead of failing"},
-    "--networks": {"nargs": "+", "help": "the networks to fetch"},
+    "--peak-times": {"action": "store_true", "help": "keep the time of each peak wind as a timestamp"},
+    "--retry": {"action": "store_true", "help": "run only the requests whose write failed before"},
+    "--networks": {"nargs": "+", "help": "the networks to fetch or add"},
     "--catalog-url": {"help": "the address of a network's GeoJSON catalog, with the placeholder {network}"},
     "--report-url": {"help": "the address to which each request's query string is added"},
     "--recording": {"help": "a folder of recorded catalogs and answers to use instead of the live feed"},
@@ -181,13 +213,16 @@ WAREHOUSE = ("--warehouse", "--database")
 FEED = ("--months", "--output", "--networks", "--catalog-url", "--report-url", "--recording")
 
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "extract": (run_extract, FEED),
+    "extract": (run_extract, (*FEED, "--retry")),
     "feed-to-bronze": (run_feed_to_bronze, (*FEED, *WAREHOUSE, "--as-of")),
     "convert": (run_convert, FOLDERS),
     "compact": (run_compact, FOLDERS),
+    "evolve": (run_evolve, FOLDERS),
     "route": (run_route, FOLDERS),
     "validate": (run_validate, ("--months", "--input")),
-    "clean": (run_clean, (*FOLDERS, "--as-of")),
+    "clean": (run_clean, (*FOLDERS, "--as-of", "--peak-times")),
+    "audit": (run_audit, ("--input", "--run-months")),
+    "peak-times": (run_peak_times, (*FOLDERS, "--as-of")),
     "load": (run_load, ("--months", "--input", *WAREHOUSE)),
     "increment": (run_increment, (*WAREHOUSE, "--trial")),
     "backfill": (run_backfill, ("--months", *WAREHOUSE)),
@@ -198,8 +233,9 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "publish": (run_publish, WAREHOUSE),
     "check": (run_check, WAREHOUSE),
     "monthly": (run_monthly, (*FOLDERS, *WAREHOUSE, "--as-of", "--skip-bad-files")),
+    "onboard": (run_onboard, (*FOLDERS, *WAREHOUSE, "--networks", "--as-of")),
     "report": (run_report, ("subject", "--warehouse", "--run-months")),
-    "stream": (run_stream, ("stream", "--input", "--output", "--fact", "--every")),
+    "stream": (run_stream, ("stream", "--input", "--output", "--fact", "--every", "--batch-bytes", "--partitions")),
 }
 
 

@@ -101,7 +101,11 @@ def test_from_landed_files_step_by_step(spark, tmp_path, run):
         f"compact {month} --input @/csv --output @/raw",
         f"route {month} --input @/converted/raw --output @/routed",
         f"clean {month} --input @/raw --output @/bronze --as-of 2024-01-01T12:45",
+        f"evolve {month} --input @/csv --output @/evolving",
+        f"peak-times {month} --input @/raw --output @/bronze --as-of 2024-01-01T12:45",
+        "audit --input @/bronze --report @/audit",
         f"load {month} --input @/bronze {warehouse}",
+        f"increment --trial {warehouse}",
         f"backfill {month} {warehouse}",
         f"lookback {month} {warehouse}",
         f"rebuild {warehouse}",
@@ -113,6 +117,8 @@ def test_from_landed_files_step_by_step(spark, tmp_path, run):
         run(line)
     assert values(spark.table("by_steps.dim_station"), "station") == [("ST01",), ("ST02",), ("ST09",)]
     assert len(data_files(tmp_path / "tables/fact")) == 1
+    assert values(spark.read.parquet(f"{tmp_path}/audit"), "status") == [("ok",)] * 31
+    assert spark.table("by_steps.trial_fact").count() == 2
     assert values(spark.read.parquet(f"{tmp_path}/freshness"), "minutes_behind") == [(0,), (690,), (720,)]
 
 
