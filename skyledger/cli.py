@@ -11,7 +11,7 @@ from skyledger.functions.clock import month_range
 from skyledger.operators.constraints import ConstraintError
 from skyledger.plans import backfill, bronze, extract, landing, loads, models, monthly, onboarding, raw_checks, routing
 from skyledger.reports.named import REPORTS, draw_report
-from skyledger.runtime import build_session, job_settings
+from skyledger.runtime import build_session, job_settings, scratch_scope
 from skyledger.schema import FACT_SCHEMA
 from skyledger.sources.datasets import DATASETS, MAX_BATCH_BYTES, read_dataset
 from skyledger.sources.feed import Feed, HttpFeed, RecordedFeed
@@ -256,7 +256,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and show or store its report, if it has one."""
     options = build_parser().parse_args(arguments)
     spark = spark or build_session(f"skyledger {options.name}")
-    with job_settings(spark):
+    with job_settings(spark), scratch_scope(spark):
         report = options.command(spark, options)
         if report is not None and options.report:
             report.write.parquet(options.report)

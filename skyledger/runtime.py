@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -55,6 +56,9 @@ NO_SIDECAR_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 _SETTINGS_LOCK = threading.Lock()
 
+# The folder of the innermost open scratch_scope.
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     app_name: str = "skyledger", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -94,7 +98,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a local session may leave that setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    root = _SCOPE.get() or spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
@@ -103,6 +107,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block's intermediate results a new folder, and remove that at its end. Use no lazy result after it."""
+    folder = scratch_folder(spark, "scope")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``rows`` and read it back."""
     with job_settings(rows.sparkSession):
@@ -132,7 +149,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side; wait for all of them, then raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -13,6 +13,7 @@ from skyledger.operators.imputation import fill_gaps, measure_means, repair_read
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.skew import broadcast_if_small, first_per_group
 from skyledger.plans.landing import file_reports, is_csv_file
+from skyledger.runtime import scratch_scope
 from skyledger.schema import BRONZE_SCHEMA, FACT_COLUMNS, text_fields
 from skyledger.sources.datasets import DATASETS, REVISION_ORDER
 from skyledger.sources.dated_table import DatedTable, Layout
@@ -87,7 +88,10 @@ def merge_revisions(revisions: DataFrame, fact: DataFrame, output_dir: str, ever
     version = F.struct("batch_no", "revision_id")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(first_per_group(batch, ["observation_id"], [version.desc()]), ["observation_id"], version=version)
+        with scratch_scope(spark):
+            table.merge(
+                first_per_group(batch, ["observation_id"], [version.desc()]), ["observation_id"], version=version
+            )
 
     return StreamJob(start(spark, revisions.writeStream.foreachBatch(merge), output_dir, every), table.read)
 

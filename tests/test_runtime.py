@@ -4,7 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.runtime import LISTING_SETTING, concurrently, job_settings, materialize_counting, scratch_folder
+from skyledger.runtime import (
+    LISTING_SETTING,
+    concurrently,
+    job_settings,
+    materialize,
+    materialize_counting,
+    scratch_folder,
+    scratch_scope,
+)
+from skyledger.sources.filesystem import FileSystem
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -38,3 +47,11 @@ def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0, lambda: finished.append(True)])
     assert finished
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    [earlier] = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with scratch_scope(spark):
+        [[inner]] = concurrently(spark, [lambda: materialize(spark.range(1).coalesce(1)).inputFiles()])
+    files = FileSystem(spark, earlier)
+    assert files.exists(earlier) and not files.exists(inner)
