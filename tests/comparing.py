@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.sources.datasets import DATASETS, dataset_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with each dataset of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
-        for name in DATASETS:
-            path = Path(dataset_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
