@@ -45,7 +45,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def weighted_shingles(texts: pa.Array, width: int) -> WeightedSets:
     """The hashed runs of ``width`` lower-case words in each text, weighted by count. A shorter text is one run."""
-    words = Words.of(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    words = Words.between_spaces(pc.utf8_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     padded = np.zeros(len(words.place) + width * len(texts), np.uint64)

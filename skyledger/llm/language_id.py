@@ -115,7 +115,7 @@ def keep_identified(rows: DataFrame, model: LanguageIdentifier, text: str = "tex
 
 def letter_words(texts: pa.Array) -> Words:
     """The words that have a letter, in lower case, with one space before each run of letters and nothing else."""
-    words = Words.of(pc.utf8_split_whitespace(texts))
+    words = Words.between_spaces(texts)
     runs = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", " "), " ")
     lettered = pc.if_else(pc.match_substring_regex(runs, r"\pL"), pc.utf8_replace_slice(runs, 0, 0, " "), None)
     encoded = lettered.dictionary_encode()

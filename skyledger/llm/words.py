@@ -21,3 +21,9 @@ class Words(NamedTuple):
         present = pc.not_equal(words, "")
         encoded = words.filter(present).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), owner.filter(present).to_numpy())
+
+    @classmethod
+    def between_spaces(cls, texts: pa.Array) -> "Words":
+        """From texts that are split at any white space."""
+        # After white space at the very end, Arrow's splitter looks at whatever byte follows in memory.
+        return cls.of(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)))
