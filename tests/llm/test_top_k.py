@@ -6,8 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm.queries import nearest_embeddings
+from skyledger.llm.queries_sql import NEAREST_EMBEDDINGS
 from skyledger.llm.top_k import quantize, top_k
 from skyledger.runtime import literal_table
+from tests.comparing import assert_matches_sql
+from tests.llm.samples import sample_dir
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -46,3 +50,7 @@ def test_a_query_may_find_its_own_id(spark):
 def test_empty_tables_give_nothing(spark):
     none, one = literal_table(spark, [], SCHEMA), literal_table(spark, [(1, [1])], SCHEMA)
     assert top_k(none, one, 3).collect() == top_k(one, none, 3).collect() == []
+
+
+def test_the_query_matches_its_sql(spark):
+    assert_matches_sql(nearest_embeddings(spark, sample_dir()), NEAREST_EMBEDDINGS, sample_dir())
