@@ -142,9 +142,10 @@ def _boundary_states(spans: DataFrame) -> DataFrame:
 
 
 def _render(moves: list[Move], texts: list[str], state: str, template: Template) -> tuple:
-    pieces, roles, spans, length = [], [], [], 0
+    pieces, roles, spans, length, has_words = [], [], [], 0, True
     for move, text in zip(moves, texts):
-        lead = template.joiner if move.merged and text else ""
+        lead = template.joiner if move.merged and has_words and text else ""
+        has_words = bool(text) or (move.merged and has_words)
         for role in () if move.merged else (*move.inserted, move.role):
             lead += "" if state == START else template.closing
             if role != END:

@@ -62,7 +62,7 @@ def test_each_kind_of_edit_and_odd_row(spark):
         2: ("[user:Q+R][assistant:A]", 1, 0, 0, 3),
         3: ("[user:0][assistant:1][user:2][assistant:3]", 0, 1, 0, 5),
         4: (f"[user:][assistant:{'A' * 200_000}]", 0, 0, 1, 4),
-        5: ("[user:Q][assistant:+late]", 1, 1, 0, 8),
+        5: ("[user:Q][assistant:late]", 1, 1, 0, 8),
         None: ("[user:a][assistant:b]", 0, 1, 0, 5),
     }
     assert [found[3].text[start:end] for start, end in found[3].assistant_spans] == ["1", "3"]
