@@ -108,7 +108,12 @@ def identify(rows: DataFrame, model: LanguageIdentifier, text: str = "text") ->
 
 
 def keep_identified(rows: DataFrame, model: LanguageIdentifier, text: str = "text", min_score: float = 0.5) -> DataFrame:
-    """The rows to which :func:`identify` gives a language with at least ``min_score``, their columns unchanged."""
+    """The rows to which :func:`identify` gives a language with at least ``min_score``, their columns unchanged.
+
+    A model that knows no language has no ground to reject any row but those without a letter.
+    """
+    if not model.languages:
+        return rows.where(F.col(text).rlike(r"\p{L}"))
     identified = identify(rows.select(F.col(text).alias("text"), F.struct("*").alias("row")), model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

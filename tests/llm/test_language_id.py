@@ -85,3 +85,4 @@ def test_empty_tables(spark, model):
     ignorant = language_id.fit(literal_table(spark, [], LABELLED), VOCABULARY)
     assert language_id.identify(documents(spark, ["word"]), ignorant).collect() == [(0, "word", "und", 0.0)]
     assert language_id.identify(documents(spark, []), model).collect() == []
+    assert language_id.keep_identified(documents(spark, ["word", "1", None]), ignorant).collect() == [(0, "word")]
