@@ -60,8 +60,13 @@ def publish_leaves(
 
 
 def _swap_in(files: fs.FileSystem, source: str, target: str, retired: str) -> None:
-    if files.get_file_info(target).type == fs.FileType.Directory:
-        files.create_dir(posixpath.dirname(retired))
+    replaces = files.get_file_info(target).type == fs.FileType.Directory
+    files.create_dir(posixpath.dirname(retired if replaces else target))
+    if replaces:
         files.move(target, retired)
-    files.create_dir(posixpath.dirname(target))
-    files.move(source, target)
+    try:
+        files.move(source, target)
+    except OSError:
+        if replaces:
+            files.move(retired, target)
+        raise
