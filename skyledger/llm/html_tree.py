@@ -42,6 +42,7 @@ class Element:
 
     signature: str
     depth: int = 0
+    in_article: bool = False
     children: list["Element"] = field(default_factory=list)
 
 
@@ -136,7 +137,8 @@ class _PageReader(HTMLParser):
         outer = self.stack[-1]
         flows_on = (tag in PROSE or (tag in GROUPS and landmark and not names)) and furniture == outer.furniture
         if not flows_on and not is_hidden and element.depth < MAX_DEPTH:
-            element = Element(DIGITS.sub("", " ".join([tag, *sorted(names)])), element.depth + 1)
+            signature = DIGITS.sub("", " ".join([tag, *sorted(names)]))
+            element = Element(signature, element.depth + 1, landmark == "article")
             outer.element.children.append(element)
         heading = tag if tag in HEADINGS else heading
         return Context(element, tag, len(self.stack), landmark, furniture, heading, is_link, is_hidden)

@@ -3,6 +3,7 @@
 The pages of a host are merged into one tree. Two elements are the same node if their parents are, if those parents
 have the same style (row of children), and if they stand at the same place in it. A node is important if its style
 or its text varies from page to page, both measured by entropy. Unimportant branches are the site's template.
+Inside an <article> the order of elements is the author's and no layout, so there all siblings of one kind merge.
 
 A node's id is a hash of that path, so merging is a plain aggregation. The tree exists only as tables, and a host
 with any number of pages is spread over all tasks.
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from skyledger.llm.html_tree import DIGITS, Block, parse_page
+from skyledger.llm.html_tree import DIGITS, GROUPS, PROSE, Block, Element, parse_page
 from skyledger.llm.workers import prepare_workers
 from skyledger.operators.skew import lookup_table
 from skyledger.runtime import job_settings, materialize
 
 # The more styles a node has, the less its content counts against them: by this factor for each.
 ATTENUATION = 0.9
-# A branch with this share of all that an average page tells is its core, and stays however repetitive it is.
+# A branch with this share of all that varies on an average page is its core, and stays however repetitive it is.
 CORE_SHARE = 0.3
 # An <article> or <main> is believed to hold the article if it has the title, or this share of the text.
 LANDMARK_SHARE = 0.25
+# Outside paragraphs and tables, a line of at most this length is the same whatever date or counter it shows.
+STATUS_LINE_CHARS = 80
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)"
 
 # The text directly in an element is a leaf below it. A lineage lists a node's ancestors from the root, then itself.
@@ -76,9 +79,9 @@ def _noisy_leaves(parsed: DataFrame, threshold: float) -> DataFrame:
     nodes = materialize(_presentation(parsed))
     leaves = materialize(_content(parsed, nodes))
     branches = leaves.withColumn("node", F.explode("lineage")).groupBy("node").agg(
-        F.sum("information").alias("information"), F.sum("chars").alias("chars")
+        *(F.sum(name).alias(name) for name in ("chars", "information", "variety"))
     )
-    branches = branches.join(nodes, "node").withColumn("per_page", F.col("information") / F.col("pages"))
+    branches = branches.join(nodes, "node").withColumn("per_page", F.col("variety") / F.col("pages"))
     roots = lookup_table(branches.where("size(lineage) = 1").selectExpr("node AS root", "per_page AS of_whole_page"))
 
     content_weight = F.pow(F.lit(ATTENUATION), "styles")
@@ -102,8 +105,8 @@ def _presentation(parsed: DataFrame) -> DataFrame:
 def _content(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``chars`` of each leaf over all pages, and as ``information`` those weighted by how particular they are.
 
-    A block that is spread evenly over n of a leaf's m pages has the entropy log n, taken to the base m + 1 so that
-    a few pages are weaker evidence than many.
+    A block that is spread evenly over n of a site's m pages has the entropy log n, taken to the base m + 1 so that
+    a few pages are weaker evidence than many. ``variety`` is the same among just the pages that have the leaf.
     """
     blocks = parsed.select(F.inline(F.arrays_zip("blocks.leaf", "blocks.feature", "blocks.chars", "blocks.credit")))
     blocks = blocks.toDF("node", "feature", "chars", "credit").where("chars > 0")
@@ -113,35 +116,51 @@ def _content(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
     leaves = features.groupBy("node").agg(
         F.sum("chars").alias("chars"), F.sum("credited").alias("credited"), F.expr("sum(credited * ln(spread)) AS common")
     )
-    return leaves.join(nodes, "node").selectExpr("node", "lineage", "chars", "credited - common / ln(pages + 1) AS information")
+    sites = lookup_table(nodes.where("size(lineage) = 1").selectExpr("node AS root", "pages AS site_pages"))
+    placed = leaves.join(nodes, "node").withColumn("root", F.col("lineage")[0]).join(sites, "root")
+    return placed.selectExpr(
+        "node",
+        "lineage",
+        "chars",
+        "credited - common / ln(site_pages + 1) AS information",
+        "credited - common / ln(pages + 1) AS variety",
+    )
 
 
 def _describe(site: str, html: str, trust_markup: bool) -> dict:
     """One page's part of its site's style tree, in the shape of :data:`PARSED_PAGE`."""
     root, blocks = parse_page(html)
     blocks, declared = _article_blocks(blocks) if trust_markup else (blocks, False)
+    lineages, styles = _place_in_site(site, root)
     # Elements without text anywhere below them matter only as part of their parent's style.
+    nodes, described, counted = {}, [], set()
+    for text, link_share, context in blocks:
+        lineage = lineages[context.element]
+        leaf = _hash(f"{lineage[-1]} text")
+        if leaf not in nodes:
+            nodes |= {node: (lineage[:depth], styles[node]) for depth, node in enumerate(lineage, 1)}
+            nodes[leaf] = [*lineage, leaf], None
+        is_status_line = len(text) <= STATUS_LINE_CHARS and context.tag not in PROSE and context.tag not in GROUPS
+        feature = _hash(DIGITS.sub("0", text) if is_status_line else text)
+        # A block that a page repeats is counted once.
+        chars = 0 if (leaf, feature) in counted else len(text)
+        counted.add((leaf, feature))
+        described.append((leaf, feature, chars, 1 - link_share, declared, text))
+    return {"nodes": list(nodes.values()), "blocks": described}
+
+
+def _place_in_site(site: str, root: Element) -> tuple[dict[Element, list[int]], dict[int, int]]:
+    """The lineage of each element of a page, and the style that each of their nodes has on that page."""
     lineages, styles, waiting = {root: [_hash(site)]}, {}, [root]
     while waiting:
         element = waiting.pop()
         lineage = lineages[element]
         style = styles[lineage[-1]] = _hash("|".join(child.signature for child in element.children))
-        for place, child in enumerate(element.children):
-            lineages[child] = [*lineage, _hash(f"{lineage[-1]} {style} {place}")]
+        for number, child in enumerate(element.children):
+            place = child.signature if element.in_article else f"{style} {number}"
+            lineages[child] = [*lineage, _hash(f"{lineage[-1]} {place}")]
         waiting += element.children
-    leaves = {element: _hash(f"{lineages[element][-1]} text") for element in {block.context.element for block in blocks}}
-    nodes = {leaf: ([*lineages[element], leaf], None) for element, leaf in leaves.items()}
-    for element in leaves:
-        for depth, node in enumerate(lineages[element], 1):
-            nodes.setdefault(node, (lineages[element][:depth], styles[node]))
-
-    described, counted = [], set()
-    for text, link_share, context in blocks:
-        # Dates and counters do not make a block new, and a block that a page repeats is counted once.
-        identity = leaves[context.element], _hash(DIGITS.sub("0", text))
-        described.append((*identity, 0 if identity in counted else len(text), 1 - link_share, declared, text))
-        counted.add(identity)
-    return {"nodes": list(nodes.values()), "blocks": described}
+    return lineages, styles
 
 
 def _article_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:

@@ -79,6 +79,21 @@ def test_markup_decides_for_lone_pages_and_for_a_site_of_copies(spark, tiny_limi
     assert found == [article, sentence(1), sentence(1), *[article] * 9]
 
 
+def test_copies_with_a_layout_of_their_own_and_articles_that_differ_in_numbers_stay_whole(spark):
+    def page(host: str, seed: int, sections: int, tag: str) -> tuple[tuple, str]:
+        blocks = [f"Result {seed}", *(f"Game {seed} ended with {part} goals." for part in range(sections))]
+        body = "".join(f"<div><p>{block}</p></div>" for block in blocks[1:])
+        source = f"<div>The home of all results</div><{tag}><h1>{blocks[0]}</h1>{body}<div id=x>Print</div></{tag}>"
+        return (f"http://{host}/", source), "\n\n".join(blocks)
+
+    cases = [page(f"{tag}.example", seed, 2, tag) for tag in ("div", "article") for seed in range(20)]
+    cases += [page("article.example", 99, 7, "article")] * 10
+    pages, articles = zip(*cases)
+    twin, twin_article = page("div.example", 99, 7, "div")
+    found = extracted(spark, [*pages, twin, twin])
+    assert found[:-2] == list(articles) and found[-1].startswith(twin_article)
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     long = [sentence(seed) for seed in range(3000)]
     rows = [(None, None, None), (1, "", ""), (2, "::", "<nav>only</nav>"), (2, "::", "<nav>only</nav>")]
