@@ -5,21 +5,20 @@ may be halved anywhere, even inside a word, and no step needs more than a leaf o
 that monoid to plain concatenation.
 """
 
-import heapq
 from array import array
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.vocabularies import INSIDE_PIECE, PIECE_END, SPLIT_PATTERN, read_ranks
-from skyledger.llm.workers import list_array, prepare_workers
+from skyledger.llm.byte_merges import Merges
+from skyledger.llm.vocabularies import INSIDE_PIECE, PIECE_END, read_ranks
+from skyledger.llm.workers import BATCH_BYTES, byte_ranges, list_array, prepare_workers, raw_bytes
 
 LEAF_SIZE = 2048
-CACHED_PIECES = 2**19
 # Enough tokens to hold the three characters that the patterns for an edge look at.
 CONTEXT_TOKENS = 12
 
@@ -35,10 +34,11 @@ def encode(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encodings = [codec.value.encode(one.as_py() or "") for one in texts]
+        encodings = codec.value.encode(texts.fill_null("").to_pylist())
         return list_array(np.frombuffer(b"".join(encodings), np.int32), [len(ids) for ids in encodings])
 
-    return rows.withColumn("token_ids", token_ids(text))
+    # Otherwise Spark would copy the call into each later use of the ids, and encode every text as often.
+    return rows.withColumn("token_ids", token_ids.asNondeterministic()(text))
 
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "token_ids", leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -47,11 +47,9 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "token_ids", leaf_size:
     codec = rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), leaf_size))
 
     def decode_one(encoding: pa.ListScalar) -> bytes | None:
-        if not encoding.is_valid or encoding.values.null_count:
-            return None
         try:
-            return codec.value.decode(memoryview(encoding.values.to_numpy()))
-        except KeyError:
+            return codec.value.decode(encoding.values) if encoding.is_valid else None
+        except LookupError:
             return None
 
     @F.arrow_udf("binary")
@@ -65,21 +63,24 @@ class BytePairCodec:
     """The monoid of one vocabulary. As in any that BPE has learned, merging a token's bytes must give that token."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_size: int = LEAF_SIZE):
-        self.ranks = ranks
+        self.merges = Merges(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.token_table = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
         self.leaf_size = leaf_size
 
-    def encode(self, text: str) -> array:
-        """The ids of ``text``: those of its halves, joined."""
-        if len(text) <= self.leaf_size:
-            return self._encode_directly(text)
-        middle = len(text) // 2
-        return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
+    def encode(self, texts: Sequence[str]) -> list[array]:
+        """The ids of each text: those of its halves, joined. The leaves of all texts are encoded together."""
+        trees = [self._leaves(text) for text in texts]
+        encoded = self._encode_leaves(pa.array([leaf for leaves in trees for leaf in leaves], pa.large_string()))
+        return [self._reduce(list(islice(encoded, len(leaves)))) for leaves in trees]
 
-    def decode(self, ids: Sequence[int]) -> bytes:
+    def decode(self, ids: pa.Array) -> bytes:
         """The bytes of ``ids``: those of its halves, concatenated."""
         if len(ids) <= self.leaf_size:
-            return b"".join(map(self.tokens.__getitem__, ids))
+            tokens = self.token_table.take(ids)
+            if tokens.null_count:
+                raise LookupError("An id is null or names no token")
+            return raw_bytes(tokens)[0].tobytes()
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
@@ -97,7 +98,7 @@ class BytePairCodec:
         while True:
             start, piece_starts = self._window_edge(left, len(left) - back, -1)
             end, piece_ends = self._window_edge(right, ahead, 1)
-            window = self._encode_directly(self.decode(left[start:] + right[:end]).decode())
+            window = self.merges.encode(self._text(left[start:] + right[:end]))
             left_stable = piece_starts or window[0] == left[start]
             right_stable = piece_ends or window[-1] == right[end - 1]
             if left_stable and right_stable:
@@ -105,13 +106,25 @@ class BytePairCodec:
             back = back if left_stable else 2 * (len(left) - start)
             ahead = ahead if right_stable else 2 * end
 
+    def _leaves(self, text: str) -> list[str]:
+        middle = len(text) // 2
+        return [text] if len(text) <= self.leaf_size else self._leaves(text[:middle]) + self._leaves(text[middle:])
+
+    def _encode_leaves(self, leaves: pa.Array) -> Iterator[array]:
+        for part in byte_ranges(leaves, 2 * BATCH_BYTES):
+            yield from (array("i", ids.values.to_numpy().tobytes()) for ids in self.merges.encode_many(leaves[part]))
+
+    def _reduce(self, encodings: list[array]) -> array:
+        middle = len(encodings) // 2
+        return self.join(self._reduce(encodings[:middle]), self._reduce(encodings[middle:])) if middle else encodings[0]
+
     def _window_edge(self, ids: array, place: int, step: int) -> tuple[int, bool]:
         """The next place from ``place`` on where the split pattern is predictable, and whether a piece ends there."""
         while 0 < place < len(ids):
             continues_character = self.tokens[ids[place]][0] & 0xC0 == 0x80
             if not continues_character:
-                before = self.decode(ids[max(0, place - CONTEXT_TOKENS) : place]).decode(errors="ignore")
-                around = before + self.decode(ids[place : place + CONTEXT_TOKENS]).decode(errors="ignore")
+                before = self._text(ids[max(0, place - CONTEXT_TOKENS) : place])
+                around = before + self._text(ids[place : place + CONTEXT_TOKENS])
                 if PIECE_END.match(around, len(before)):
                     return place, True
                 if INSIDE_PIECE.match(around, len(before)):
@@ -119,33 +132,6 @@ class BytePairCodec:
             place += step
         return (0 if step < 0 else len(ids)), True
 
-    def _encode_directly(self, text: str) -> array:
-        return array("i", b"".join(map(self._merge_cached, SPLIT_PATTERN.findall(text))))
-
-    @cached_property
-    def _merge_cached(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED_PIECES)(self._merge)
-
-    def _merge(self, piece: str) -> bytes:
-        """The packed ids of one piece: merge the neighbours of lowest rank until no two make a token."""
-        data, rank_of = piece.encode(), self.ranks.get
-        size = len(data)
-        # A token is known by its first byte: where it ends (0 once merged away), and where the one before starts.
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
-        heapq.heapify(merges)
-        while merges:
-            _, start, end = heapq.heappop(merges)
-            middle = ends[start]
-            if not 0 < middle < size or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(data[previous[start] : end])) is not None:
-                heapq.heappush(merges, (rank, previous[start], end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(merges, (rank, start, ends[end]))
-        ids, start = array("i"), 0
-        while start < size:
-            ids.append(rank_of(data[start : ends[start]]))
-            start = ends[start]
-        return ids.tobytes()
+    def _text(self, ids: array) -> str:
+        """The whole characters in a few tokens."""
+        return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="ignore")

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from skyledger.llm.workers import places_in_runs
+from skyledger.llm.workers import places_in_runs, raw_bytes
 
 # A longer word is read as several stretches of this many bytes, and no piece spans two of them.
 STRETCH_BYTES = 64
@@ -45,10 +45,8 @@ class Lattice:
     """The segmentations of non-empty words, as paths over nodes that stand before and after each byte."""
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
-        words = words.cast(pa.large_binary())
-        offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+        self.trie, (self.data, offsets) = trie, raw_bytes(words)
         stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        self.trie, self.data = trie, np.frombuffer(words.buffers()[2], np.uint8)
         self.word = np.repeat(np.arange(len(words)), stretches)
         self.first_byte = offsets[self.word] + STRETCH_BYTES * places_in_runs(stretches)
         self.length = np.minimum(offsets[self.word + 1] - self.first_byte, STRETCH_BYTES)

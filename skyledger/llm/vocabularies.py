@@ -4,8 +4,12 @@ import base64
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import regex
 
+from skyledger.llm.workers import list_array, raw_bytes
+
 # How byte-level BPE vocabularies split a text into the pieces that are encoded separately.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -20,6 +24,26 @@ INSIDE_PIECE = regex.compile(
     r"(?<=\p{L}{3})\p{L} | (?<=\p{N})\p{N} | (?<=[^\s\p{L}\p{N}])[^\s\p{L}\p{N}]{2} | (?<=\s)\s{2}", regex.VERBOSE
 )
 
+# In UTF-8, only a character that starts with one of these bytes can be white space.
+MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def cut_into_words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts, without copying them, at those ends of pieces that two bytes give away.
+
+    These lie before a space that no white space follows, and between a letter and anything else of ASCII.
+    """
+    data, offsets = raw_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = ~MAY_START_SPACE[data[spaces + 1]]
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return list_array(parts, np.diff(np.searchsorted(cuts, offsets)))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -53,6 +53,13 @@ def byte_ranges(values: pa.Array, max_bytes: int, overhead: int = 0) -> Iterator
         start = stop
 
 
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts in a row, and the offsets from 0 at which each begins and the last one ends."""
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

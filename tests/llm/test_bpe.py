@@ -1,8 +1,10 @@
 """The tree reduction gives the ids that tiktoken gives, wherever a text is halved."""
 
 import hashlib
+import random
 import struct
 
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ from tests.plans import physical_plan
 RANKS_PATH = tokenizer_file(queries.BPE_RANKS)
 RANKS = read_ranks(RANKS_PATH)
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=RANKS, special_tokens={})
-SINGLE_CHARACTERS = bpe.BytePairCodec(RANKS, leaf_size=1)
+CODEC = bpe.BytePairCodec(RANKS)
 
 FRAGMENTS = [*"'stlrevmd \n\t01.=é東👩 \x1c", "aaaa", "    ", "tion", "====", "000", "'ll", "\n\n"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
@@ -27,17 +29,29 @@ awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 @settings(max_examples=1500, deadline=None, database=None)
 @given(awkward_texts, awkward_texts, awkward_texts)
 def test_joining_is_associative_and_equals_encoding_the_whole(first, second, third):
-    join = SINGLE_CHARACTERS.join
-    one, two, three = map(SINGLE_CHARACTERS.encode, (first, second, third))
+    join = CODEC.join
+    one, two, three = map(CODEC.merges.encode, (first, second, third))
     expected = LIBRARY.encode_ordinary(first + second + third)
     assert list(join(join(one, two), three)) == list(join(one, join(two, three))) == expected
 
 
+@pytest.mark.parametrize("leaf_size", [1, 7, 2048])
+def test_the_size_of_the_leaves_changes_nothing(leaf_size):
+    draw = random.Random(leaf_size)
+    texts = ["".join(draw.choices(draw.sample(FRAGMENTS, 4), k=draw.randint(0, 40))) for _ in range(600)]
+    encodings = bpe.BytePairCodec(RANKS, leaf_size).encode(texts)
+    assert list(map(list, encodings)) == list(map(LIBRARY.encode_ordinary, texts))
+
+
+def test_a_batch_of_only_empty_texts():
+    assert list(map(list, CODEC.encode(["", ""]))) == [[], []]
+
+
 def test_a_seam_inside_a_huge_word_needs_only_a_small_window(monkeypatch):
     codec, word, windows = bpe.BytePairCodec(RANKS), "".join(invented_words(4000, 1)), []
-    left, right = codec.encode(word[:9000]), codec.encode(word[9000:])
-    directly = codec._encode_directly
-    monkeypatch.setattr(codec, "_encode_directly", lambda text: windows.append(text) or directly(text))
+    left, right = codec.encode([word[:9000], word[9000:]])
+    directly = codec.merges.encode
+    monkeypatch.setattr(codec.merges, "encode", lambda text: windows.append(text) or directly(text))
     assert list(codec.join(left, right)) == LIBRARY.encode_ordinary(word)
     assert max(map(len, windows)) < 100
 
@@ -61,11 +75,11 @@ def test_an_empty_table_stays_empty(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), RANKS_PATH), RANKS_PATH).collect() == []
 
 
-def test_the_query_digests_every_document_without_a_shuffle(spark):
+def test_the_query_encodes_every_document_once_without_a_shuffle(spark):
     result, expected = queries.bpe_round_trip(spark, sample_dir()), []
     for row in read_table(spark, sample_dir(), "documents").collect():
         ids = LIBRARY.encode_ordinary(row.text)
         digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row.text.encode()))
         expected.append((row.doc_id, len(ids), *digests))
-    assert "Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("token_ids(text") == 1
     assert sorted(result.collect()) == sorted(expected)
