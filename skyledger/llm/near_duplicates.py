@@ -5,8 +5,9 @@ are never listed:
 
 1. Equal texts become one node.
 2. Each node is compared with its bucket's pivot alone, which joins a crowd of copies in linear work.
-3. Where a bucket still holds several classes, two exact bounds rule out most links between them. They are
-   evaluated on profiles that many nodes share, and only the pairs that they leave possible are compared.
+3. Where several classes remain around a pivot, the few nodes that share a rare shingle outside it are compared.
+4. For all others, an exact bound rules out most links. It is evaluated on profiles that many nodes share. A stray
+   node tries a few of the partners that are left, then more and more, and stops once it has joined the pivot.
 """
 
 from dataclasses import dataclass
@@ -26,7 +27,10 @@ from skyledger.runtime import materialize, materialize_counting
 STEP_BYTES = 1024 * 1024
 # The darts of even the shortest text take as much memory as the shingles of this many bytes.
 DART_OVERHEAD = 4096
-ROUNDING = 1e-9
+# A shingle is rare if at most this many nodes around a pivot have it. This chooses a way, and changes no result.
+RARE_HOLDERS = 16
+# A stray first tries about this many nodes of each possible profile, and then this many times more in each round.
+FIRST_TRIALS, TRIAL_GROWTH = 128, 16
 
 
 @dataclass(frozen=True)
@@ -102,26 +106,31 @@ def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _label_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``label`` for each ``node`` that shares a bucket, equal for nodes that links connect."""
-    members = _bucket_members(nodes)
-    spokes = materialize(members.select("node", "pivot", "pull").distinct())
-    candidates = lookup_table(nodes.join(spokes, "node", "left_semi").select("key", "node"))
-    needed = texts.join(candidates, "key").select("node", "text").distinct()
+    spokes, is_link = _spokes(nodes), F.col("similarity") >= similarity.threshold
+    candidates = nodes.join(broadcast_if_small(spokes.select("node")), "node", "left_semi").select("key", "node")
+    needed = texts.join(lookup_table(candidates), "key").select("node", "text").distinct()
     sets = materialize(needed.select("node", _occurrences("text", similarity.shingle_words).alias("shingles")))
 
     pivots = spokes.where("node = pivot").withColumn("similarity", F.lit(1.0))
-    spokes = materialize(_compare(spokes.where("node != pivot"), "node", "pivot", sets).unionByName(pivots))
-    linked = spokes.where(F.col("similarity") >= similarity.threshold)
-    strongest = F.max(F.when(F.col("similarity") >= similarity.threshold, F.struct("pull", "pivot")))["pivot"]
+    compared = _compare(spokes.where("node != pivot"), "node", "pivot", sets)
+    spokes = materialize(compared.unionByName(pivots, allowMissingColumns=True))
+    strongest = F.max(F.when(is_link, F.struct("pull", "pivot")))["pivot"]
     labels = materialize(spokes.groupBy("node").agg(F.coalesce(strongest, F.col("node")).alias("label")))
-    labels = _merge_labels(labels, linked.select("node", F.col("pivot").alias("other")))
+    labels = _merge_labels(labels, spokes.where(is_link).selectExpr("node", "pivot AS other"))
 
-    pairs = _undecided_pairs(members, spokes, labels, sets, similarity.threshold)
-    linked = _compare(pairs, "node", "other", sets).where(F.col("similarity") >= similarity.threshold)
-    return _merge_labels(labels, linked)
+    neighbours, rivals = _around_pivots(spokes.where("node != pivot"), labels, sets, similarity.threshold)
+    trials, untried = FIRST_TRIALS, True
+    while untried:
+        pairs, untried = _trial_pairs(rivals, labels, similarity.threshold, trials)
+        pairs = pairs.union(neighbours) if trials == FIRST_TRIALS else pairs
+        pairs = materialize(pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        labels = _merge_labels(labels, _compare(pairs, "node", "other", sets).where(is_link))
+        trials *= TRIAL_GROWTH
+    return labels
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, with the bucket's ``pivot``.
+def _spokes(nodes: DataFrame) -> DataFrame:
+    """Each ``node``, stored with the ``pivot`` of every bucket that it shares.
 
     The pivot is the node of greatest ``pull``: the one with most company over all its buckets. Among edited copies
     that is the one nearest their original. The choice affects only how much work is left afterwards.
@@ -131,7 +140,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     members = materialize(entries.join(lookup_table(shared), "bucket"))
     pulls = lookup_table(members.groupBy("node").agg(F.sum("count").alias("pull")))
     pivots = members.join(pulls, "node").groupBy("bucket").agg(F.max(F.struct("pull", "node")).alias("best"))
-    return members.join(lookup_table(pivots.selectExpr("bucket", "best.node AS pivot", "best.pull")), "bucket")
+    spokes = members.join(splittable(pivots), "bucket").selectExpr("node", "best.node AS pivot", "best.pull")
+    return materialize(spokes.distinct())
 
 
 def _occurrences(text: str, width: int) -> Column:
@@ -149,15 +159,19 @@ def _occurrences(text: str, width: int) -> Column:
     return occurrences(text)
 
 
-def _compare(pairs: DataFrame, one: str, other: str, sets: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` of two nodes to stored ``pairs``. Only the sets that they name are shuffled."""
+def _with_sets(pairs: DataFrame, one: str, other: str, sets: DataFrame) -> DataFrame:
+    """Add the shingles of both ends to stored ``pairs``, as ``ours`` and ``theirs``. No other set is shuffled."""
 
     def sets_of(end: str, name: str) -> DataFrame:
-        return sets.toDF(end, name).join(lookup_table(pairs.select(end).distinct()), end, "left_semi")
+        return sets.toDF(end, name).join(broadcast_if_small(pairs.select(end)), end, "left_semi")
+
+    return pairs.join(sets_of(one, "ours"), one).join(sets_of(other, "theirs"), other)
 
-    joined = pairs.join(sets_of(one, "ours"), one).join(sets_of(other, "theirs"), other)
-    counted = joined.withColumn("common", F.size(F.array_intersect("ours", "theirs")))
-    return counted.selectExpr(*pairs.columns, "common / (size(ours) + size(theirs) - common) AS similarity")
+
+def _compare(pairs: DataFrame, one: str, other: str, sets: DataFrame) -> DataFrame:
+    """Add the number of ``common`` shingles and the exact ``similarity``."""
+    counted = _with_sets(pairs, one, other, sets).withColumn("common", F.size(F.array_intersect("ours", "theirs")))
+    return counted.selectExpr(*pairs.columns, "common", "common / (size(ours) + size(theirs) - common) AS similarity")
 
 
 def _merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -171,43 +185,55 @@ def _merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(merged.select("node", F.coalesce("merged", "label").alias("label")))
 
 
-def _undecided_pairs(
-    members: DataFrame, spokes: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float
-) -> DataFrame:
-    """The stored pairs of ``node`` and ``other`` that share a bucket but no class, and that might be linked.
+def _around_pivots(
+    spokes: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """What nodes of different classes around one pivot can have in common, besides shingles of the pivot.
 
-    Two such nodes can have in common only shingles that are ``shared`` between classes, which bounds their
-    similarity. And as Jaccard distance is a metric, they must be about equally far from the pivot.
+    Returns the pairs that share a rare shingle, and the stored nodes that might be linked without one. Each of
+    these has a ``profile``: its ``weight``, and how much of it lies ``inside`` the pivot and ``outside`` it in
+    frequent shingles.
+    """
+    labelled, has_several_classes = spokes.join(broadcast_if_small(labels), "node"), F.min("label") != F.max("label")
+    divided = labelled.groupBy("pivot").agg(has_several_classes.alias("divided")).where("divided")
+    mixed = materialize(labelled.join(splittable(divided), "pivot", "left_semi"))
+    mixed = _with_sets(mixed, "node", "pivot", sets).withColumn("extras", F.array_except("ours", "theirs"))
+    mixed = materialize(mixed.selectExpr("pivot", "node", "label", "size(ours) AS weight", "common AS inside", "extras"))
+    extras = mixed.withColumn("shingle", F.explode("extras"))
+    holders = extras.groupBy("pivot", "shingle").agg(F.when(has_several_classes, F.count("*")).alias("holders"))
+    shared = extras.join(lookup_table(holders.dropna()), ["pivot", "shingle"])
+
+    is_rare = F.col("holders") <= RARE_HOLDERS
+    circle = F.sort_array(F.collect_list(F.struct("label", "node"))).alias("circle")
+    circles = shared.where(is_rare).groupBy("pivot", "shingle").agg(circle).select("circle").distinct()
+    pairs = circles.withColumn("ours", F.explode("circle")).withColumn("theirs", F.explode("circle"))
+    neighbours = pairs.where("ours.label < theirs.label").selectExpr("ours.node", "theirs.node AS other")
+
+    frequent = shared.where(~is_rare).groupBy("pivot", "node").agg(F.count("*").alias("outside"))
+    sized = mixed.join(frequent, ["pivot", "node"], "left").fillna({"outside": 0})
+    hopeful = sized.where(F.expr("(inside + outside) / weight") >= threshold)
+    return neighbours, materialize(hopeful.selectExpr("pivot", "node", "struct(weight, inside, outside) AS profile"))
+
+
+def _trial_pairs(rivals: DataFrame, labels: DataFrame, threshold: float, trials: int) -> tuple[DataFrame, int]:
+    """Pair each stray ``node`` with about ``trials`` ``other`` nodes of each profile that it could be linked to.
+
+    Returns the pairs, and how many searches had more partners than that. Of two classes at least one is not
+    the pivot's, so only those search, and a crowd around its pivot is never paired with itself.
     """
     lookup = broadcast_if_small(labels)
-    labelled = members.where("node != pivot").join(lookup, "node")
-    mixed = materialize(labelled.join(_in_several_classes(labelled, "bucket"), "bucket", "left_semi"))
-
-    in_question = sets.join(lookup_table(mixed.select("node", "label").distinct()), "node")
-    shingles = in_question.withColumn("weight", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
-    shared = shingles.join(_in_several_classes(shingles, "shingle"), "shingle", "left_semi")
-    sizes = shared.groupBy("node", "weight").agg(F.count("*").alias("shared"))
-    hopeful = lookup_table(sizes.where(F.col("shared") / F.col("weight") >= threshold).join(spokes, "node"))
-    rivals = mixed.join(hopeful, ["node", "pivot"]).join(lookup.toDF("pivot", "pivot_label"), "pivot")
-    rivals = materialize(
-        rivals.selectExpr(
-            "bucket", "node", "label", "label != pivot_label AS strays", "struct(weight, shared, similarity) AS profile"
-        )
-    )
+    placed = rivals.join(lookup, "node").join(lookup.toDF("pivot", "home"), "pivot")
+    others = placed.selectExpr("pivot", "node AS other", "label AS other_label", "profile AS other_profile")
+    crowds = lookup_table(others.groupBy("pivot", "other_profile").agg(F.ceil(F.count("*") / trials).alias("lanes")))
 
     ours, theirs = F.col("profile"), F.col("other_profile")
-    others = rivals.toDF("bucket", "other", "other_label", "other_strays", "other_profile")
-    common = F.least(ours.shared, theirs.shared)
-    possible = (common / (ours.weight + theirs.weight - common) >= threshold) & (
-        F.abs(ours.similarity - theirs.similarity) <= 1 - threshold + ROUNDING
-    )
-    # Of two classes, at least one is not the pivot's. So the crowd around a pivot never searches itself.
-    profiles = lookup_table(others.select("bucket", "other_profile").distinct())
-    wanted = splittable(rivals.where("strays").join(profiles, "bucket").where(possible))
-    pairs = wanted.join(others, ["bucket", "other_profile"]).where("NOT other_strays OR label < other_label")
-    return materialize(pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+    at_most = F.least(ours.inside, theirs.inside) + F.least(ours.outside, theirs.outside)
+    possible = at_most / (ours.weight + theirs.weight - at_most) >= threshold
+    searches, untried = materialize_counting(placed.where("label != home").join(crowds, "pivot").where(possible), "lanes > 1")
 
+    def in_lanes(rows: DataFrame, node: str) -> DataFrame:
+        return rows.withColumn("lane", F.pmod(F.xxhash64(node), "lanes"))
 
-def _in_several_classes(labelled: DataFrame, column: str) -> DataFrame:
-    spans = labelled.groupBy(column).agg((F.min("label") != F.max("label")).alias("several"))
-    return lookup_table(spans.where("several").select(column))
+    others = in_lanes(others.join(crowds, ["pivot", "other_profile"]), "other")
+    pairs = in_lanes(searches, "node").join(others, ["pivot", "other_profile", "lane"])
+    return pairs.where("other_label = home OR label < other_label").select("node", "other"), untried

@@ -50,7 +50,8 @@ def test_a_signature_is_complete_and_does_not_depend_on_the_batch():
     assert (together % 32 == np.arange(32)).all() and (together == alone).all()
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark):
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_TRIALS", 2)
     draw, original, passage = random.Random(1), invented_words(120, 1), invented_words(60, 2)
     crowd = [edited(original, draw.randint(1, 4), draw) for _ in range(90)]
     chain = [invented_words(100, 3)]
