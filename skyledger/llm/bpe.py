@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.byte_merges import Merges
 from skyledger.llm.vocabularies import INSIDE_PIECE, PIECE_END, read_ranks
-from skyledger.llm.workers import BATCH_BYTES, byte_ranges, list_array, prepare_workers, raw_bytes
+from skyledger.llm.workers import byte_ranges, list_array, prepare_workers, raw_bytes
 
 LEAF_SIZE = 2048
+# The leaves that are merged together. That takes about twenty times their bytes.
+STEP_BYTES = 2 * 1024 * 1024
 # Enough tokens to hold the three characters that the patterns for an edge look at.
 CONTEXT_TOKENS = 12
 
@@ -35,6 +37,7 @@ def encode(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encodings = codec.value.encode(texts.fill_null("").to_pylist())
+        pa.default_memory_pool().release_unused()
         return list_array(np.frombuffer(b"".join(encodings), np.int32), [len(ids) for ids in encodings])
 
     # Otherwise Spark would copy the call into each later use of the ids, and encode every text as often.
@@ -54,6 +57,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "token_ids", leaf_size:
 
     @F.arrow_udf("binary")
     def decoded(encodings: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.array([decode_one(encoding) for encoding in encodings], pa.binary())
 
     return rows.withColumn("decoded", decoded(ids))
@@ -111,7 +115,7 @@ class BytePairCodec:
         return [text] if len(text) <= self.leaf_size else self._leaves(text[:middle]) + self._leaves(text[middle:])
 
     def _encode_leaves(self, leaves: pa.Array) -> Iterator[array]:
-        for part in byte_ranges(leaves, 2 * BATCH_BYTES):
+        for part in byte_ranges(leaves, STEP_BYTES):
             yield from (array("i", ids.values.to_numpy().tobytes()) for ids in self.merges.encode_many(leaves[part]))
 
     def _reduce(self, encodings: list[array]) -> array:
