@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterator
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
@@ -35,7 +36,8 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in LIBRARY.rglob("*.py"):
             archive.write(source, source.relative_to(LIBRARY.parent))
-    path = f"{scratch_folder(spark, 'library')}.zip"
+    # Executors that start later fetch the archive too, so it must lie outside any scratch scope.
+    path = f"{Context().run(scratch_folder, spark, 'library')}.zip"
     files = FileSystem(spark, path)
     files.create(path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(path))
