@@ -47,7 +47,8 @@ def arc_frames(stream: BinaryIO) -> Iterator[Frame]:
     version, offset, is_lost = 1, 0, False
     while line := stream.readline():
         describes_file = line.startswith(b"filedesc:")
-        found = (describes_file and ARC_LINES[2].fullmatch(line)) or ARC_LINES[1 if describes_file else version].fullmatch(line)
+        matches = (ARC_LINES[number].fullmatch(line) for number in ((2, 1) if describes_file else (version,)))
+        found = next(filter(None, matches), None)
         start, offset = offset, offset + len(line)
         if found:
             block = _read(stream, int(found["length"]))
@@ -86,7 +87,9 @@ def warc_frames(stream: BinaryIO) -> Iterator[Frame]:
             is_lost = True
 
 
-def read_frames(files: Iterator[pa.RecordBatch], framing: Callable[[BinaryIO], Iterator[Frame]]) -> Iterator[pa.RecordBatch]:
+def read_frames(
+    files: Iterator[pa.RecordBatch], framing: Callable[[BinaryIO], Iterator[Frame]]
+) -> Iterator[pa.RecordBatch]:
     """The :data:`FRAMES` of each ``path`` and ``content``, plain or gzipped, a few megabytes at a time."""
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -107,7 +110,9 @@ def read_frames(files: Iterator[pa.RecordBatch], framing: Callable[[BinaryIO], I
         yield to_batch(rows)
 
 
-def write_drafts(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, level: int) -> Iterator[pa.RecordBatch]:
+def write_drafts(
+    batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, level: int
+) -> Iterator[pa.RecordBatch]:
     """Gzip each ``record`` on its own into hidden files of about ``file_bytes``, and yield their future names."""
     files, root = open_folder(folder)
     records = (record.as_buffer() for batch in batches for record in batch["record"])

@@ -23,7 +23,9 @@ class Merges:
         self.ranks = ranks
         self.of_bytes = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
-        pairs = {ranks[left] << 32 | ranks[right]: rank for left, right, rank in halves if left in ranks and right in ranks}
+        pairs = {
+            ranks[left] << 32 | ranks[right]: rank for left, right, rank in halves if left in ranks and right in ranks
+        }
         self.pairs, self.of_pairs = pd.Index(list(pairs)), np.array([*pairs.values(), NO_MERGE], np.int32)
 
     def encode(self, text: str) -> array:

@@ -125,14 +125,17 @@ def _shingle(position: Column, width: int) -> Column:
 
 def _occurrences(shingles: str) -> Column:
     """Number the repeats in a sorted list, so that intersecting two lists takes the smaller count of each value."""
-    return F.transform(shingles, lambda shingle, place: F.xxhash64(shingle, place - F.array_position(shingles, shingle)))
+    return F.transform(
+        shingles, lambda shingle, place: F.xxhash64(shingle, place - F.array_position(shingles, shingle))
+    )
 
 
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct items, stored under a number ``item``."""
     worded = _with_words(benchmark.select("item_id", "text"), width).where(F.size("words") > 0)
     shingles = F.transform(F.expr("sequence(0, length - 1)"), lambda position: _shingle(position, width))
-    items = worded.withColumn("shingles", F.sort_array(shingles)).groupBy("shingles").agg(F.min("item_id").alias("item_id"))
+    shingled = worded.withColumn("shingles", F.sort_array(shingles))
+    items = shingled.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
     details = {"size": F.size("shingles"), "fingerprint": simhash("shingles"), "occurrences": _occurrences("shingles")}
     return materialize(items.withColumns({**details, "item": F.monotonically_increasing_id()}))
 
@@ -161,7 +164,9 @@ def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
     windows = (
         stretches.withColumn("start", F.explode(F.expr("sequence(stretch * size, (stretch + 1) * size - 1)")))
         .where("start = 0 OR start + size <= length")
-        .withColumn("shingles", F.expr("filter(entries, e -> e.position >= start AND e.position < start + size).shingle"))
+        .withColumn(
+            "shingles", F.expr("filter(entries, e -> e.position >= start AND e.position < start + size).shingle")
+        )
         .where(weighs_enough("shingles"))
     )
     return windows.select("key", "size", "shingles", simhash("shingles").alias("fingerprint"))

@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 # HTML's elements, by the part they play in a page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+NOT_TEXT = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("address blockquote caption dd dt figcaption hgroup legend li p pre summary".split())
 GROUPS = set("details dl figure ol table tbody td tfoot th thead tr ul".split())

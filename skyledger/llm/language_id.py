@@ -75,7 +75,9 @@ def fit(
     shares = [(name, number, texts_per_language / size) for number, (name, size) in enumerate(sizes)]
     shares = F.broadcast(literal_table(spark, shares, "label string, language int, share double"))
     sampled = examples.join(shares, "label").where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.col("share") * 2**40)
-    counted = sampled.select("language", "text").distinct().mapInArrow(_count_words, "language int, word string, n long")
+    counted = sampled.select("language", "text").distinct().mapInArrow(
+        _count_words, "language int, word string, n long"
+    )
     words = materialize(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
 
     trie = PieceTrie(list(read_ranks(ranks_path)))
@@ -107,7 +109,9 @@ def identify(rows: DataFrame, model: LanguageIdentifier, text: str = "text") ->
     return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
 
 
-def keep_identified(rows: DataFrame, model: LanguageIdentifier, text: str = "text", min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    rows: DataFrame, model: LanguageIdentifier, text: str = "text", min_score: float = 0.5
+) -> DataFrame:
     """The rows to which :func:`identify` gives a language with at least ``min_score``, their columns unchanged.
 
     A model that knows no language has no ground to reject any row but those without a letter.

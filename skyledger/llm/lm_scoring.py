@@ -60,7 +60,7 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``counts`` (``word``, ``count``) of the training ``texts``, their totals with ends, and the network."""
+    """The stored ``counts`` (``word``, ``count``) of the training ``texts``, totals with ends, and the network."""
 
     counts: DataFrame
     texts: int
@@ -90,7 +90,8 @@ def train(
     prepare_workers(rows.sparkSession)
     texts = rows.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     totals = Observation()
-    counts = texts.mapInArrow(_count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counts = texts.mapInArrow(_count_words, "word string, count long")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
     counts = materialize(counts.observe(totals, F.count("*").alias("distinct"), F.sum("count").alias("all")))
     ends = texts.count()
 
@@ -201,6 +202,8 @@ def _read_texts(texts: pa.Array, alphabet: Alphabet, weights: gru.Weights, commo
     counts = common["count"].take(pc.index_in(words.distinct, common["word"])).fill_null(0).to_numpy()
     log_counts = np.bincount(words.owner, np.log10(counts + 1)[words.place], len(texts)).astype(np.float64)
     is_rare = (counts == 0)[words.place]
-    rare = list_array(words.distinct.take(words.place[is_rare]), np.bincount(words.owner[is_rare], minlength=len(texts)))
+    rare = list_array(
+        words.distinct.take(words.place[is_rare]), np.bincount(words.owner[is_rare], minlength=len(texts))
+    )
     columns = {"n_tokens": lengths, "log_network": log_network, "log_counts": log_counts, "rare": rare}
     return pa.record_batch(columns).to_struct_array()

@@ -198,7 +198,9 @@ def _around_pivots(
     divided = labelled.groupBy("pivot").agg(has_several_classes.alias("divided")).where("divided")
     mixed = materialize(labelled.join(splittable(divided), "pivot", "left_semi"))
     mixed = _with_sets(mixed, "node", "pivot", sets).withColumn("extras", F.array_except("ours", "theirs"))
-    mixed = materialize(mixed.selectExpr("pivot", "node", "label", "size(ours) AS weight", "common AS inside", "extras"))
+    mixed = materialize(
+        mixed.selectExpr("pivot", "node", "label", "size(ours) AS weight", "common AS inside", "extras")
+    )
     extras = mixed.withColumn("shingle", F.explode("extras"))
     holders = extras.groupBy("pivot", "shingle").agg(F.when(has_several_classes, F.count("*")).alias("holders"))
     shared = extras.join(lookup_table(holders.dropna()), ["pivot", "shingle"])
@@ -229,7 +231,8 @@ def _trial_pairs(rivals: DataFrame, labels: DataFrame, threshold: float, trials:
     ours, theirs = F.col("profile"), F.col("other_profile")
     at_most = F.least(ours.inside, theirs.inside) + F.least(ours.outside, theirs.outside)
     possible = at_most / (ours.weight + theirs.weight - at_most) >= threshold
-    searches, untried = materialize_counting(placed.where("label != home").join(crowds, "pivot").where(possible), "lanes > 1")
+    strays = placed.where("label != home")
+    searches, untried = materialize_counting(strays.join(crowds, "pivot").where(possible), "lanes > 1")
 
     def in_lanes(rows: DataFrame, node: str) -> DataFrame:
         return rows.withColumn("lane", F.pmod(F.xxhash64(node), "lanes"))

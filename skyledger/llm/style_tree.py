@@ -114,7 +114,9 @@ def _content(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
         F.count("*").alias("spread"), F.sum("chars").alias("chars"), F.expr("sum(chars * credit)").alias("credited")
     )
     leaves = features.groupBy("node").agg(
-        F.sum("chars").alias("chars"), F.sum("credited").alias("credited"), F.expr("sum(credited * ln(spread)) AS common")
+        F.sum("chars").alias("chars"), F.sum("credited").alias("credited"), F.expr(
+            "sum(credited * ln(spread)) AS common"
+        )
     )
     sites = lookup_table(nodes.where("size(lineage) = 1").selectExpr("node AS root", "pages AS site_pages"))
     placed = leaves.join(nodes, "node").withColumn("root", F.col("lineage")[0]).join(sites, "root")
@@ -170,9 +172,10 @@ def _article_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
         return block.context.furniture == "header" and bool(block.context.landmark and block.context.heading)
 
     possible = [block for block in blocks if not block.context.furniture or is_title(block)]
+    enough = LANDMARK_SHARE * sum(len(block.text) for block in possible)
     for landmark in ("article", "main"):
         inside = [block for block in possible if block.context.landmark in ("article", landmark)]
-        is_large = sum(len(block.text) for block in inside) > LANDMARK_SHARE * sum(len(block.text) for block in possible)
+        is_large = sum(len(block.text) for block in inside) > enough
         if is_large or any(block.context.heading == "h1" for block in inside):
             return inside, True
     return possible, False

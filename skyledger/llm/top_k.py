@@ -69,7 +69,9 @@ def top_k(
 
     # A search knows that its k-th score lies from low to high, and how many scores it still wants from there.
     reach = F.ceil(F.col("length") * longest * 1.001)
-    searches = queries.select("row", "id", "vector", (-reach).alias("low"), reach.alias("high"), F.lit(k).alias("wanted"))
+    searches = queries.select(
+        "row", "id", "vector", (-reach).alias("low"), reach.alias("high"), F.lit(k).alias("wanted")
+    )
     located, still_open = searches.limit(0), query_count
     while still_open:
         histograms = on_tiles(searches, lambda *scored: _histograms(*scored, bins), HISTOGRAM)

@@ -158,7 +158,9 @@ def _uuid_urn(name: Column) -> Column:
     """The UUID of version 5 for a URL, in the form of a WARC record id."""
     digits = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
     variant = F.translate(F.substring(digits, 17, 1), "0123456789abcdef", "89ab" * 4)
-    return F.regexp_replace(F.overlay(digits, variant, 17), "(.{8})(.{4}).(.{3})(.{4})(.{12}).+", "<urn:uuid:$1-$2-5$3-$4-$5>")
+    return F.regexp_replace(
+        F.overlay(digits, variant, 17), "(.{8})(.{4}).(.{3})(.{4})(.{12}).+", "<urn:uuid:$1-$2-5$3-$4-$5>"
+    )
 
 
 def _serialize(records: DataFrame) -> DataFrame:

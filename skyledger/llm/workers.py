@@ -45,7 +45,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def byte_ranges(values: pa.Array, max_bytes: int, overhead: int = 0) -> Iterator[slice]:
-    """Consecutive runs of at most ``max_bytes``, with ``overhead`` added for each value. A larger value stands alone."""
+    """Consecutive runs of at most ``max_bytes``, counting ``overhead`` for each value. A larger value stands alone."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + overhead)
     start = 0
     while start < len(ends):

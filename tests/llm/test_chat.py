@@ -37,7 +37,12 @@ def turns(spark, rows: list[tuple]):
 
 
 def test_every_short_sequence_gets_a_legal_repair_of_least_cost():
-    targets = [text for size in range(2, 9) for roles in product("suat", repeat=size) if LEGAL.fullmatch(text := "".join(roles))]
+    targets = [
+        text
+        for size in range(2, 9)
+        for roles in product("suat", repeat=size)
+        if LEGAL.fullmatch(text := "".join(roles))
+    ]
     for costs, size in product([Costs(), Costs(merge=9, insert=1, relabel=3)], range(1, 4)):
         for observed in map("".join, product(ROLES, repeat=size)):
             moves = cheapest_moves((*map(ROLES.get, observed), END), START, END, costs)
@@ -57,7 +62,9 @@ def test_each_kind_of_edit_and_odd_row(spark):
     ]
     table = turns(spark, rows).withColumns({"part": F.lit(9), "number": F.lit(9), "conversation": F.lit(9)})
     found = {row.conv_id: row for row in format_conversations(table, template=BRACKETS).collect()}
-    assert {key: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for key, row in found.items()} == {
+    assert {
+        key: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for key, row in found.items()
+    } == {
         1: ("[system:S][user:Q][assistant:Å]", 0, 0, 0, 0),
         2: ("[user:Q+R][assistant:A]", 1, 0, 0, 3),
         3: ("[user:0][assistant:1][user:2][assistant:3]", 0, 1, 0, 5),
@@ -79,7 +86,9 @@ def test_a_conversation_cut_into_many_parts_is_repaired_as_cheaply_as_whole(spar
     for key, observed in roles.items():
         own = [part for part in parts if part.conv_id == key]
         text = "".join(part.text for part in own)
-        assert sum(part.cost for part in own) == sum(move.cost for move in cheapest_moves((*observed, END), START, END, Costs()))
+        assert sum(part.cost for part in own) == sum(
+            move.cost for move in cheapest_moves((*observed, END), START, END, Costs())
+        )
         assert LEGAL.fullmatch(re.sub(r"\[(.)\w+:[<\d>+]*]", r"\1", text))
         assert re.findall(r"\d+", text) == [str(n) for n in range(len(observed))]
 

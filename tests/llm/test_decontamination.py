@@ -50,7 +50,9 @@ def test_copies_edits_and_fragments_are_judged_as_by_brute_force(spark):
     for text, row in zip(texts, sorted(flag_contamination(documents(spark, texts), benchmark).collect()), strict=True):
         scores = [best_similarity(text, item) for item in ITEMS]
         matched = sum(score >= 0.8 for score in scores)
-        assert row[2:] == ((True, matched, scores.index(max(scores)), max(scores)) if matched else (False, 0, None, None))
+        assert row[2:] == (
+            (True, matched, scores.index(max(scores)), max(scores)) if matched else (False, 0, None, None)
+        )
 
 
 @pytest.mark.parametrize("radius, blocks", [(3, 4), (17, 6)])
@@ -62,17 +64,25 @@ def test_the_index_returns_each_fingerprint_within_the_radius_once(spark, radius
     indexed = [draw.getrandbits(64) for _ in range(20)]
     probes = [bits ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for bits in indexed for flips in range(22)]
     tables = [
-        literal_table(spark, [(0, n, signed(bits)) for n, bits in enumerate(side)], f"g int, {name} int, fingerprint long")
+        literal_table(
+            spark, [(0, n, signed(bits)) for n, bits in enumerate(side)], f"g int, {name} int, fingerprint long"
+        )
         for name, side in (("probe", probes), ("item", indexed))
     ]
-    expected = [(p, i) for p, one in enumerate(probes) for i, other in enumerate(indexed) if (one ^ other).bit_count() <= radius]
+    expected = [
+        (p, i) for p, one in enumerate(probes) for i, other in enumerate(indexed) if (one ^ other).bit_count() <= radius
+    ]
     assert sorted(within_radius(*tables, "g", radius, blocks).select("probe", "item").collect()) == expected
 
 
 def test_odd_items_and_rows_with_a_benchmark_too_large_to_broadcast(spark, tiny_limits):
     leak = "die straße ist heute ganz leer"
-    benchmark = literal_table(spark, [(1, None), (2, ""), (3, "?!"), (4, "Yes"), (6, leak), (5, leak), (None, leak)], SCHEMA)
-    rows = [(1, f"so {leak.upper()}"), (1, "yes it is clean"), (None, "yes."), (None, None), (2, ""), (2, ""), (3, "?!")]
+    benchmark = literal_table(
+        spark, [(1, None), (2, ""), (3, "?!"), (4, "Yes"), (6, leak), (5, leak), (None, leak)], SCHEMA
+    )
+    rows = [
+        (1, f"so {leak.upper()}"), (1, "yes it is clean"), (None, "yes."), (None, None), (2, ""), (2, ""), (3, "?!")
+    ]
     table = literal_table(spark, rows, "doc_id long, text string")
     table = table.withColumns({name: F.lit(True) for name in ("contaminated", "key", "row", "item_id")})
     kept = drop_contaminated(table, benchmark)

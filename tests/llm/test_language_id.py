@@ -76,7 +76,9 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
 
 def test_the_filter_keeps_rows_unchanged_and_scores_each_once(spark, model):
     rows = [(1, "thunder", 0.0, "x"), (1, "thunder", 0.0, "x"), (None, "kühl", None, None), (2, None, 1.0, "en")]
-    kept = language_id.keep_identified(literal_table(spark, rows, "id int, text string, score double, row string"), model)
+    kept = language_id.keep_identified(
+        literal_table(spark, rows, "id int, text string, score double, row string"), model
+    )
     assert Counter(map(tuple, kept.collect())) == Counter(rows[:3])
     assert physical_plan(kept).count(") ArrowEvalPython") == 1
 

@@ -16,7 +16,9 @@ SIDE, HIDDEN, END = 3, 4, 0
 
 def random_weights() -> gru.Weights:
     draw = np.random.default_rng(1).normal
-    return {name: draw(0, 0.7, values.shape) for name, values in gru.initial_weights(np.ones((SIDE, SIDE)), HIDDEN).items()}
+    return {
+        name: draw(0, 0.7, values.shape) for name, values in gru.initial_weights(np.ones((SIDE, SIDE)), HIDDEN).items()
+    }
 
 
 def step_by_step(weights: gru.Weights, symbols: list[int]) -> float:
@@ -45,7 +47,9 @@ def test_gradients_equal_finite_differences():
     for name, values in weights.items():
         for place in np.ndindex(values.shape):
             values[place] += 1e-6
-            assert (gru.window_gradients(weights, *window)[0] - loss) / 1e-6 == pytest.approx(gradients[name][place], abs=1e-4)
+            assert (gru.window_gradients(weights, *window)[0] - loss) / 1e-6 == pytest.approx(
+                gradients[name][place], abs=1e-4
+            )
             values[place] -= 1e-6
 
 
@@ -69,7 +73,9 @@ def test_counts_and_the_base_score_equal_brute_force(spark):
     for text, row in zip(texts, sorted(scored.collect()), strict=True):
         own = [counts[token] for token in tokens(text)]
         assert (row.n_tokens, row.n_known, row.rare) == (len(own), np.count_nonzero(own), "x")
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own)
+        )
         assert -math.inf < row.score < 0
 
 

@@ -84,7 +84,9 @@ def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_comparisons(spark,
 
 
 def test_exactly_one_row_of_a_class_stays_whatever_its_ids_and_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "other"), (None, "a b"), (None, "third"), (None, "third"), (5, None)]
+    rows = [
+        (1, "a b"), (1, "a b"), (2, "A  b"), (2, "other"), (None, "a b"), (None, "third"), (None, "third"), (5, None)
+    ]
     clashing = {name: F.lit(7) for name in ("class_id", "is_first", "key", "row", "id", "with.dot")}
     table = literal_table(spark, [*rows, (6, "")], "doc_id long, text string").withColumns(clashing)
     kept = drop_near_duplicates(table)

@@ -43,13 +43,17 @@ def test_blocks_of_a_page(source, blocks):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/![]-&#;='\" x1", "<p>", "</p>", "<li", "<a href", "</a>", "<div class", "<script>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/![]-&#;='\" x1", "<p>", "</p>", "<li", "<a href", "</a>", "<div class", "<script>"]))
+)
 def test_no_markup_breaks_the_parser(fragments):
     assert all(block.text == block.text.strip() != "" for block in parse_page("".join(fragments))[1])
 
 
 def test_entropy_alone_removes_a_template_that_no_markup_announces(spark):
-    articles = [[f"Title {sentence(n, 3)}", sentence(100 + n), "A line all share.", sentence(200 + n)] for n in range(12)]
+    articles = [
+        [f"Title {sentence(n, 3)}", sentence(100 + n), "A line all share.", sentence(200 + n)] for n in range(12)
+    ]
     articles += [articles[0]] * 6
     pages = [
         (

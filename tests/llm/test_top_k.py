@@ -27,7 +27,9 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
 @pytest.mark.parametrize("largest, bins", [(3, 4), (600_000_000, 64)])
 def test_many_tiles_with_ties_and_a_vector_in_a_third_of_the_rows(spark, largest, bins):
     draw = random.Random(largest)
-    rows = [(key, [draw.randint(-largest, largest) for _ in range(4)] if key % 3 else [largest] * 4) for key in range(150)]
+    rows = [
+        (key, [draw.randint(-largest, largest) for _ in range(4)] if key % 3 else [largest] * 4) for key in range(150)
+    ]
     rows += [rows[0], rows[7], (200, []), (201, [1]), (202, [0, 0, 0, 0, 9])]
     searched = [*rows[:40], *rows[-5:]]
     candidates = literal_table(spark, rows, SCHEMA).withColumns({"row": F.lit(0), "score": F.lit("x"), "id": F.lit(1)})

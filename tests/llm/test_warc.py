@@ -32,7 +32,9 @@ FIRST = [
 SECOND = [
     record("filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Crawler\nURL ...\n\n"),
     record("http://b.example/ 10.0.0.3 19950101000000 text/html 200 fac069 - 209 two.arc", HEAD + TRICKY),
-    record("http://b.example/big ::1 19970101000000 text/html 302 - http://c.example/ 9 two.arc", HEAD + b"x" * 5_000_000),
+    record(
+        "http://b.example/big ::1 19970101000000 text/html 302 - http://c.example/ 9 two.arc", HEAD + b"x" * 5_000_000
+    ),
 ]
 
 
@@ -65,7 +67,10 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
     assert len(list(tmp_path.glob("*.warc.gz"))) > 2
 
     stored = {fields.get("WARC-Target-URI"): (fields, block) for fields, block in stored_records(tmp_path)}
-    assert {url: (fields["WARC-Type"], fields["WARC-Date"], fields.get("WARC-IP-Address")) for url, (fields, _) in stored.items()} == {
+    assert {
+        url: (fields["WARC-Type"], fields["WARC-Date"], fields.get("WARC-IP-Address"))
+        for url, (fields, _) in stored.items()
+    } == {
         None: ("warcinfo", "1996-09-23T14:21:03Z", None),
         "http://a.example/with%20space": ("revisit", "1996-11-04T14:21:03Z", "10.0.0.1"),
         "dns:a.example": ("resource", "1996-11-04T14:21:00Z", "10.0.0.2"),
@@ -114,9 +119,12 @@ def test_damage_is_reported_and_costs_no_sound_record(spark, tmp_path, tiny_limi
 
 
 def test_a_changed_block_contradicts_its_digest(spark):
-    content = f"WARC/1.0\r\nwarc-block-digest:\r\n sha1:{digest(b'abc')}\r\nContent-Length: 3\r\n\r\nabd\r\n\r\nWARC/1.0\r\nCont"
+    content = f"WARC/1.0\r\nwarc-block-digest:\r\n sha1:{digest(b'abc')}\r\nContent-Length: 3\r\n\r\n"
+    content += "abd\r\n\r\nWARC/1.0\r\nCont"
     records = warc.warc_records(archives(spark, [("f", content.encode())]))
-    assert sorted(records.select("offset", "problem").collect()) == [(0, "wrong digest"), (len(content) - 14, "unreadable header")]
+    assert sorted(records.select("offset", "problem").collect()) == [
+        (0, "wrong digest"), (len(content) - 14, "unreadable header")
+    ]
 
 
 def test_a_task_lost_after_writing_publishes_no_record_twice(spark, tmp_path, monkeypatch):
