@@ -1,20 +1,25 @@
-"""Counting tokens without keeping them: one pass, no shuffle, and memory that no text's length can raise."""
+"""Counting tokens without keeping them: one pass, no shuffle, and batches that no long text can swell."""
 
+import os
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from skyledger.llm.vocabularies import PIECE_END
-from skyledger.llm.workers import prepare_workers
+from skyledger.llm.vocabularies import PIECE_END, cut_into_words
+from skyledger.llm.words import Words
+from skyledger.llm.workers import list_array, prepare_workers
 
 PART_CHARS = 16 * 1024
 # While it works, the tokenizer holds about a hundred bytes for each byte of its batch.
 BATCH_BYTES = 256 * 1024
+REMEMBERED_WORDS, REMEMBERED_CHARS = 2**20, 24
 
 
 def count_tokens(
@@ -29,20 +34,20 @@ def count_tokens(
     No token is added, and the file's truncation and padding are off. The string of a special token counts as
     that one token. A null text counts as empty, and every row is counted on its own, repeated or not.
 
-    A text of over ``part_chars`` is encoded in parts that are cut only where no token can span the cut. That is
-    known for plain byte-level tokenizers; any other gets its texts whole. Parts are encoded in batches of about
-    ``batch_bytes``, so neither parameter changes a count.
+    Texts are cut only where no token can span the cut: around words, so that a repeated word is encoded once, and
+    else about every ``part_chars``. Such cuts are known for plain byte-level tokenizers; any other gets its texts
+    whole. Parts are encoded in batches of ``batch_bytes``. Neither parameter changes a count.
     """
     spark = rows.sparkSession
     prepare_workers(spark)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast(tokenizer)
+    counter = spark.sparkContext.broadcast(_Counter(tokenizer, part_chars, batch_bytes))
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array(_count(shared.value, texts, part_chars, batch_bytes))
+        return pa.array(counter.value.count(texts))
 
     whole = F.coalesce(F.col(text), F.lit(""))
     return rows.withColumns({"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": token_count(whole)})
@@ -51,7 +56,7 @@ def count_tokens(
 def safe_parts(text: str, part_chars: int, special_strings: Sequence[str] = ()) -> Iterator[str]:
     """Cut ``text`` at the first end of a piece after every ``part_chars``, but never within a special string."""
     start, earliest = 0, part_chars
-    while found := PIECE_END.search(text, earliest):
+    while earliest < len(text) and (found := PIECE_END.search(text, earliest)):
         cut = found.start()
         if any(special in text[max(0, cut - len(special) + 1) : cut + len(special) - 1] for special in special_strings):
             earliest = cut + 1
@@ -75,17 +80,44 @@ def balanced_batches(parts: Iterable[tuple[int, str]], batch_bytes: int) -> Iter
         yield batch
 
 
-def _count(tokenizer: Tokenizer, texts: pa.Array, part_chars: int, batch_bytes: int) -> np.ndarray:
-    parts = enumerate(text.as_py() for text in texts)
-    if _splits_by_pattern_alone(tokenizer):
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        parts = ((row, part) for row, text in parts for part in safe_parts(text, part_chars, specials))
-    counts = np.zeros(len(texts), np.int64)
-    for batch in balanced_batches(parts, batch_bytes):
-        owners, strings = map(list, zip(*batch))
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        np.add.at(counts, owners, [len(encoding) for encoding in encodings])
-    return counts
+class _Counter:
+    """A worker's tokenizer, and the lengths of the first short words that it met."""
+
+    def __init__(self, tokenizer: Tokenizer, part_chars: int, batch_bytes: int):
+        self.tokenizer, self.part_chars, self.batch_bytes = tokenizer, part_chars, batch_bytes
+        self.specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.remembered: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if not _splits_by_pattern_alone(self.tokenizer):
+            return self._encode(enumerate(text.as_py() for text in texts), len(texts))
+        cut = cut_into_words(texts)
+        for special in self.specials:
+            uncut = list_array(texts.cast(cut.type.value_type), np.ones(len(texts)))
+            holds_special = pc.match_substring(texts, special)
+            cut = pc.if_else(holds_special, uncut, cut) if holds_special.true_count else cut
+        words = Words.of(cut)
+        spellings = words.distinct.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(self.remembered.get, spellings, repeat(-1)), np.int64, len(spellings))
+        new = spellings[lengths < 0]
+        parts = (
+            (row, part) for row, word in enumerate(new) for part in safe_parts(word, self.part_chars, self.specials)
+        )
+        lengths[lengths < 0] = found = self._encode(parts, len(new))
+        short = (entry for entry in zip(new, found.tolist()) if len(entry[0]) <= REMEMBERED_CHARS)
+        self.remembered.update(islice(short, REMEMBERED_WORDS - len(self.remembered)))
+        return np.bincount(words.owner, lengths[words.place], len(texts)).astype(np.int64)
+
+    def _encode(self, parts: Iterable[tuple[int, str]], rows: int) -> np.ndarray:
+        counts = np.zeros(rows, np.int64)
+        for batch in balanced_batches(parts, self.batch_bytes):
+            owners, strings = map(list, zip(*batch))
+            np.add.at(
+                counts, owners, list(map(len, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)))
+            )
+        return counts
 
 
 def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
@@ -95,5 +127,5 @@ def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
     )

@@ -1,5 +1,6 @@
 """Counts equal the tokenizer's own on whole texts, however these are cut and batched."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from skyledger.llm import queries
 from skyledger.llm.tables import read_table
 from skyledger.llm.token_counts import balanced_batches, count_tokens, safe_parts
-from skyledger.llm.vocabularies import tokenizer_file
+from skyledger.llm.vocabularies import cut_into_words, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, invented_words, sample_dir
 from tests.plans import physical_plan
 
@@ -26,6 +27,8 @@ def ids(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
 @given(st.lists(st.sampled_from([*"'stl \n01.<|é東👩 \x1c", END]), max_size=30).map("".join), st.integers(1, 6))
 def test_safe_parts_encode_to_the_tokens_of_the_whole(text, part_chars):
     assert [token for part in safe_parts(text, part_chars, [END]) for token in ids(part)] == ids(text)
+    plain = text.replace(END, "")
+    assert [token for word in cut_into_words(pa.array([plain]))[0].as_py() for token in ids(word)] == ids(plain)
 
 
 def test_long_texts_are_cut_and_batches_are_filled_by_bytes():
