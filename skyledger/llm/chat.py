@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from skyledger.llm import role_automaton as automaton
 from skyledger.llm.role_automaton import END, START, STATES, UNKNOWN, Costs, Move
 from skyledger.llm.workers import prepare_workers
-from skyledger.operators.skew import number_rows
-from skyledger.runtime import materialize_counting
+from skyledger.operators.skew import broadcast_if_small, number_rows
+from skyledger.runtime import materialize, materialize_counting
 
 PART_TURNS = 1024
 FAN_IN = 1024
@@ -61,13 +61,20 @@ def format_conversations(
     conversation. No text is dropped or changed, even if it holds the template's markers.
     """
     prepare_workers(turns.sparkSession)
-    parts, later_parts = materialize_counting(_gather_parts(turns, part_turns), "part > 0")
-    is_whole = (F.col("part") == 0) & (F.element_at("roles", -1) == END)
-    bounded = _from_start_to_end(parts.where(is_whole))
-    if later_parts:
-        pieces = parts.where(~is_whole)
-        states = _boundary_states(pieces.select("conversation", "part", _part_costs("roles", costs).alias("costs")))
-        bounded = bounded.unionByName(pieces.join(states, ["conversation", "part"]))
+    turns = turns.select(F.struct("conv_id").alias("conversation"), _turn().alias("turn"))
+    sizes = turns.groupBy("conversation").count()
+    long_ones, long_count = materialize_counting(sizes.where(F.col("count") >= part_turns).select("conversation"))
+    long_ones = broadcast_if_small(long_ones)
+    short = turns.join(long_ones, "conversation", "left_anti").groupBy(
+        "conversation", F.lit(0).cast("long").alias("part")
+    )
+    bounded = _from_start_to_end(
+        _in_order(short.agg(F.array_append(F.collect_set("turn"), _end_turn()).alias("turns")))
+    )
+    if long_count:
+        parts = materialize(_cut_into_parts(turns.join(long_ones, "conversation", "left_semi"), long_ones, part_turns))
+        states = _boundary_states(parts.select("conversation", "part", _part_costs("roles", costs).alias("costs")))
+        bounded = bounded.unionByName(parts.join(states, ["conversation", "part"]))
 
     rendered_type = to_arrow_type(StructType.fromDDL(RENDERED))
 
@@ -76,27 +83,37 @@ def format_conversations(
         rendered = []
         for part in batch.to_pylist():
             moves = automaton.cheapest_moves(tuple(part["roles"]), part["enter"], part["leave"], costs)
-            rendered.append(_render(moves, part["texts"], part["enter"], template))
+            rendered.append(_render(moves, [text or "" for text in part["texts"]], part["enter"], template))
         return pa.array(rendered, rendered_type)
 
     result = render(F.struct("roles", "texts", "enter", "leave")).alias("rendered")
     return bounded.select("conversation.conv_id", "part", result).select("conv_id", "part", "rendered.*")
 
 
-def _gather_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The ``roles`` and ``texts`` of each ``part``. Each conversation is closed by a turn with the role ``end``."""
-    spoken = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text").distinct()
-    ends = turns.select(F.struct("conv_id").alias("conversation")).distinct().withColumn("lateness", F.lit(2))
-    closed = spoken.withColumn("lateness", F.isnull("turn").cast("int")).unionByName(ends, allowMissingColumns=True)
-    numbered = number_rows(closed, ["conversation"], ["lateness", "turn", "role", "text"], "number")
-
-    role = F.when(F.col("lateness") == 2, END)
+def _turn() -> Column:
+    """A row as a struct that sorts in the order of the conversation, with the automaton's name for its role."""
+    observed = F.lit(UNKNOWN)
     for canonical, names in ROLE_NAMES.items():
-        role = role.when(F.lower(F.trim("role")).isin(*names), canonical)
-    turn = F.struct("number", role.otherwise(UNKNOWN).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = numbered.groupBy("conversation", F.expr(f"(number - 1) div {part_turns}").alias("part"))
-    gathered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.selectExpr("conversation", "part", "turns.role AS roles", "turns.text AS texts")
+        observed = F.when(F.lower(F.trim("role")).isin(*names), canonical).otherwise(observed)
+    lateness, number = F.isnull("turn").cast("int"), F.col("turn").cast("long")
+    return F.struct(lateness.alias("lateness"), number.alias("number"), "role", "text", observed.alias("observed"))
+
+
+def _end_turn() -> Column:
+    """The turn that closes every conversation."""
+    return F.expr(f"struct(2 AS lateness, 0L AS number, '' AS role, '' AS text, '{END}' AS observed)")
+
+
+def _in_order(parts: DataFrame) -> DataFrame:
+    ordered = parts.withColumn("turns", F.sort_array("turns"))
+    return ordered.selectExpr("conversation", "part", "turns.observed AS roles", "turns.text AS texts")
+
+
+def _cut_into_parts(turns: DataFrame, conversations: DataFrame, part_turns: int) -> DataFrame:
+    closed = turns.distinct().union(conversations.withColumn("turn", _end_turn()))
+    numbered = number_rows(materialize(closed), ["conversation"], ["turn"], "place")
+    parts = numbered.groupBy("conversation", F.expr(f"(place - 1) div {part_turns}").alias("part"))
+    return _in_order(parts.agg(F.collect_list("turn").alias("turns")))
 
 
 def _from_start_to_end(parts: DataFrame) -> DataFrame:
@@ -127,7 +144,9 @@ def _boundary_states(spans: DataFrame) -> DataFrame:
         return pa.array(list(map(automaton.cheapest_states, map(matrices, batch), enters.tolist(), leaves.tolist())))
 
     families = spans.selectExpr("conversation", f"part div {FAN_IN} AS part", "struct(part, costs) AS child")
-    parents = families.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("child")).costs.alias("children"))
+    parents = families.groupBy("conversation", "part").agg(
+        F.sort_array(F.collect_list("child")).costs.alias("children")
+    )
     parents, later_parents = materialize_counting(parents, "part > 0")
     if later_parents:
         above = _boundary_states(parents.select("conversation", "part", combine("children").alias("costs")))
