@@ -12,7 +12,8 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 WINDOW_STEPS = 16
-WINDOW_TOKENS = 4096
+# No power of two: rows that lie that far apart would evict each other from the processor's cache.
+WINDOW_TOKENS = 8000
 MIN_LANES = 16
 UPDATES_PER_STREAM = 128
 ADAM_DECAYS = 0.9, 0.99
@@ -159,8 +160,9 @@ def _predict(
     for number, span in spans:
         np.matmul(weights["members"][number], states[:, span], out=of_members[:, span])
     of_members += np.repeat(weights["member_bias"][:, :, 0].T, np.diff(bounds), axis=1)
-    logs = _softmax_errors(of_classes, classes) + _softmax_errors(of_members, members)
-    if gradients is None:
+    learns = gradients is not None
+    logs = _log_softmax(of_classes, classes, learns) + _log_softmax(of_members, members, learns)
+    if not learns:
         return logs[back], None
 
     gradients["classes"], gradients["class_bias"] = of_classes @ states.T, of_classes.sum(axis=1, keepdims=True)
@@ -173,12 +175,13 @@ def _predict(
     return logs[back], (to_states + weights["classes"].T @ of_classes).take(back, axis=1)
 
 
-def _softmax_errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log softmax of each column's ``chosen`` row. ``logits`` becomes the gradient of its negative."""
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, learns: bool) -> np.ndarray:
+    """The log softmax of each column's ``chosen`` row. If it ``learns``, ``logits`` becomes the loss's gradient."""
     columns = np.arange(len(chosen))
     logits -= logits.max(axis=0)
     picked = logits[chosen, columns]
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[chosen, columns] -= 1
+    if learns:
+        logits *= 1 / totals
+        logits[chosen, columns] -= 1
     return picked - np.log(totals)
