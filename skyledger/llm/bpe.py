@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.byte_merges import Merges
 from skyledger.llm.vocabularies import INSIDE_PIECE, PIECE_END, read_ranks
-from skyledger.llm.workers import byte_ranges, list_array, prepare_workers, raw_bytes
+from skyledger.llm.workers import byte_ranges, list_array, prepare_workers, raw_bytes, release_memory
 
 LEAF_SIZE = 2048
 # The leaves that are merged together. That takes about twenty times their bytes.
@@ -37,7 +37,7 @@ def encode(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encodings = codec.value.encode(texts.fill_null("").to_pylist())
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return list_array(np.frombuffer(b"".join(encodings), np.int32), [len(ids) for ids in encodings])
 
     # Otherwise Spark would copy the call into each later use of the ids, and encode every text as often.
@@ -57,7 +57,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "token_ids", leaf_size:
 
     @F.arrow_udf("binary")
     def decoded(encodings: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.array([decode_one(encoding) for encoding in encodings], pa.binary())
 
     return rows.withColumn("decoded", decoded(ids))

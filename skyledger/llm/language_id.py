@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.piece_lattice import Lattice, PieceTrie
 from skyledger.llm.vocabularies import read_ranks
 from skyledger.llm.words import Words
-from skyledger.llm.workers import byte_ranges, prepare_workers
+from skyledger.llm.workers import byte_ranges, prepare_workers, release_memory
 from skyledger.runtime import literal_table, materialize
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly, so that an unseen piece favours none of them.
 SMOOTHING = 0.01
+STEP_BYTES = 3 * 1024 * 1024
 LATTICE_CELLS = 2**20
 
 
@@ -101,7 +102,9 @@ def identify(rows: DataFrame, model: LanguageIdentifier, text: str = "text") ->
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        labels, scores = shared.value.predict(texts)
+        steps = [shared.value.predict(texts[part]) for part in byte_ranges(texts, STEP_BYTES)]
+        labels, scores = map(np.concatenate, zip(*steps))
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores], ["lang_pred", "score"])
 
     # Otherwise Spark would copy the call into a later filter, and score every text twice.
@@ -142,6 +145,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         words = letter_words(batch["text"])
         columns = [pa.repeat(language, len(words.distinct)), words.distinct, np.bincount(words.place)]
+        release_memory()
         yield pa.record_batch(columns, ["language", "word", "n"])
 
 
@@ -157,6 +161,7 @@ def _expected_counts(words: DataFrame, model: LanguageIdentifier) -> np.ndarray:
             for part in byte_ranges(batch["word"], LATTICE_CELLS // 4):
                 lattice = Lattice(trie, batch["word"][part])
                 counts[:, column] += lattice.expected_counts(probabilities[:, column], batch["n"][part].to_numpy())
+        release_memory()
         yield pa.record_batch([*np.nonzero(counts), counts[counts != 0]], ["piece", "language", "n"])
 
     partial = words.mapInArrow(count_pieces, "piece long, language long, n double")

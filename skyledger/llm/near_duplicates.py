@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import darts
 from skyledger.llm.findings import attach, text_key
-from skyledger.llm.workers import byte_ranges, list_array, places_in_runs, prepare_workers
+from skyledger.llm.workers import byte_ranges, list_array, places_in_runs, prepare_workers, release_memory
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import broadcast_if_small, first_per_group, lookup_table, splittable
 from skyledger.runtime import materialize, materialize_counting
@@ -95,6 +95,7 @@ def _signed_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = darts.weighted_shingles(batch[part], similarity.shingle_words)
             marks = darts.signatures(shingles, similarity.bands * similarity.band_size)
             keys.append(darts.band_keys(marks, similarity.bands))
+        release_memory()
         return list_array(np.concatenate(keys, axis=None), [similarity.bands] * len(batch))
 
     signed = texts.select("key", "id", buckets("text").alias("buckets"))
@@ -154,6 +155,7 @@ def _occurrences(text: str, width: int) -> Column:
             sets = darts.weighted_shingles(batch[part], width)
             numbered = np.repeat(sets.element.view(np.int64), sets.weight) + places_in_runs(sets.weight)
             lists.append(list_array(numbered, sets.totals()))
+        release_memory()
         return pa.concat_arrays(lists)
 
     return occurrences(text)

@@ -44,6 +44,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _PREPARED.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_ranges(values: pa.Array, max_bytes: int, overhead: int = 0) -> Iterator[slice]:
     """Consecutive runs of at most ``max_bytes``, counting ``overhead`` for each value. A larger value stands alone."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + overhead)
