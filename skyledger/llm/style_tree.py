@@ -3,12 +3,16 @@
 The pages of a host are merged into one tree. Two elements are the same node if their parents are, if those parents
 have the same style (row of children), and if they stand at the same place in it. A node is important if its style
 or its text varies from page to page, both measured by entropy. Unimportant branches are the site's template.
+Text also counts for less the more hosts show it, which exposes adverts and notices that rotate within each host.
 Inside an <article> the order of elements is the author's and no layout, so there all siblings of one kind merge.
 
 A node's id is a hash of that path, so merging is a plain aggregation. The tree exists only as tables, and a host
 with any number of pages is spread over all tasks.
 """
 
+import math
+import re
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -19,7 +23,7 @@ from pyspark.sql.types import StructType
 from skyledger.llm.html_tree import DIGITS, GROUPS, PROSE, Block, Element, parse_page
 from skyledger.llm.workers import prepare_workers
 from skyledger.operators.skew import lookup_table
-from skyledger.runtime import job_settings, materialize
+from skyledger.runtime import job_settings, materialize, materialize_counting
 
 # The more styles a node has, the less its content counts against them: by this factor for each.
 ATTENUATION = 0.9
@@ -27,14 +31,21 @@ ATTENUATION = 0.9
 CORE_SHARE = 0.3
 # An <article> or <main> is believed to hold the article if it has the title, or this share of the text.
 LANDMARK_SHARE = 0.25
-# Outside paragraphs and tables, a line of at most this length is the same whatever date or counter it shows.
-STATUS_LINE_CHARS = 80
+# Outside paragraphs and tables, a line consists of phrases between such separators. A phrase of at most this
+# length is the same whatever date or counter it shows.
+SEPARATOR = re.compile(" [-|/·•–—»›] ")
+STATUS_CHARS = 80
+# Hosts that are assumed beyond the known ones, so that a few mirrors in a small crawl are weak evidence.
+UNSEEN_HOSTS = 16
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)"
 
 # The text directly in an element is a leaf below it. A lineage lists a node's ancestors from the root, then itself.
+# Whether a block "is_article" is what the markup says, and null if it says nothing.
 PARSED_PAGE = """
+    root long,
     nodes array<struct<lineage: array<long>, style: long>>,
-    blocks array<struct<leaf: long, feature: long, chars: int, credit: double, declared: boolean, text: string>>
+    phrases array<struct<node: long, feature: long, chars: int, credit: double, may_be_core: boolean>>,
+    blocks array<struct<leaf: long, is_article: boolean, text: string>>
 """
 
 
@@ -43,9 +54,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace ``html`` with ``text``: the blocks outside all unimportant branches, joined by empty lines.
 
-    Importance runs from 0 to 1. Entropy cannot tell a rotating advert or a reader's comment from an article, and
-    says nothing about a host's only page. So with ``trust_markup``, text that the page itself marks as not being
-    its article has no importance; and a marked article stays if it would otherwise vanish for being repeated.
+    Importance runs from 0 to 1. Entropy cannot tell a reader's comment from an article, and says little about
+    a host's only page. So with ``trust_markup``, what the tree leaves is checked against the page's own markup.
+    Text that is marked as no article goes too. Text that is marked as the article does not go merely for its
+    neighbours or for copies on other hosts, and stays if nothing else would.
 
     A null, empty or textless page gives an empty text. Pages without a host, a null URL included, are each a site
     of their own. Every row is one page, repeated or not.
@@ -63,21 +75,31 @@ def extract_main_text(
     carried = F.struct(*(pages[f"`{name}`"] for name in pages.drop(html, "text").columns), F.lit("").alias("text"))
     parsed = pages.select(carried.alias("row"), parse(site, html).alias("parsed")).select("row", "parsed.*")
     with job_settings(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        parsed = materialize(parsed.withColumn("page", F.monotonically_increasing_id()))
+        parsed = materialize(parsed).withColumn("layout", F.xxhash64(F.array_distinct("blocks.leaf")))
+
+    cuts = lookup_table(_cuts(parsed, _noisy_leaves(parsed, threshold)))
+    is_cut = "ifnull(array_contains(if(block.is_article, cut_alone, cut), block.leaf), false)"
+    pruned = parsed.join(cuts, "layout", "left").withColumn("kept", F.expr(f"filter(blocks, block -> NOT {is_cut})"))
+    checked = pruned.withColumn("kept", F.expr("filter(kept, block -> block.is_article IS NOT FALSE)"))
+    texts = F.expr("if(size(kept) > 0, kept, filter(blocks, block -> block.is_article)).text")
+    return checked.select(F.col("row").withField("text", F.array_join(texts, "\n\n")).alias("row")).select("row.*")
 
-    noise = lookup_table(_noisy_leaves(parsed, threshold))
-    leaves = parsed.select("page", F.explode(F.array_distinct("blocks.leaf")).alias("leaf"))
-    cuts = leaves.join(noise, "leaf").groupBy("page").agg(F.collect_list("leaf").alias("cut"))
-    kept = F.expr("filter(blocks, block -> NOT ifnull(array_contains(cut, block.leaf), false))")
-    pruned = parsed.join(lookup_table(cuts), "page", "left").withColumn("kept", kept)
-    texts = F.expr("if(size(kept) > 0, kept, filter(blocks, block -> block.declared)).text")
-    return pruned.select(F.col("row").withField("text", F.array_join(texts, "\n\n")).alias("row")).select("row.*")
+
+def _cuts(parsed: DataFrame, noisy: DataFrame) -> DataFrame:
+    """The leaves to ``cut`` from each ``layout``, and as ``cut_alone`` those that are unimportant by themselves.
+
+    Pages with the same leaves share one row, so the result can stay small enough to spare the texts a shuffle.
+    """
+    leaves = parsed.select("layout", F.explode(F.array_distinct("blocks.leaf")).alias("leaf")).distinct()
+    return leaves.join(lookup_table(noisy), "leaf").groupBy("layout").agg(
+        F.collect_list("leaf").alias("cut"), F.collect_list(F.when(F.col("alone"), F.col("leaf"))).alias("cut_alone")
+    )
 
 
 def _noisy_leaves(parsed: DataFrame, threshold: float) -> DataFrame:
-    """Every ``leaf`` that lies in a branch of less importance than ``threshold``."""
-    nodes = materialize(_presentation(parsed))
-    leaves = materialize(_content(parsed, nodes))
+    """Every ``leaf`` in a branch of less importance than ``threshold``, and whether it ``alone`` is such a branch."""
+    nodes, hosts = materialize_counting(_presentation(parsed), "size(lineage) = 1")
+    leaves = materialize(_content(_features(parsed, hosts), nodes))
     branches = leaves.withColumn("node", F.explode("lineage")).groupBy("node").agg(
         *(F.sum(name).alias(name) for name in ("chars", "information", "variety"))
     )
@@ -89,7 +111,7 @@ def _noisy_leaves(parsed: DataFrame, threshold: float) -> DataFrame:
     unimportant = branches.where(importance < threshold).withColumn("root", F.col("lineage")[0]).join(roots, "root")
     noisy = lookup_table(unimportant.where(F.col("per_page") <= CORE_SHARE * F.col("of_whole_page")).select("node"))
     ancestors = leaves.select(F.col("node").alias("leaf"), F.explode("lineage").alias("node"))
-    return ancestors.join(noisy, "node").select("leaf").distinct()
+    return ancestors.join(noisy, "node").groupBy("leaf").agg(F.expr("bool_or(node = leaf)").alias("alone"))
 
 
 def _presentation(parsed: DataFrame) -> DataFrame:
@@ -102,21 +124,33 @@ def _presentation(parsed: DataFrame) -> DataFrame:
     return nodes.withColumns({"node": F.element_at("lineage", -1), "style_entropy": entropy}).drop("alike")
 
 
-def _content(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
+def _features(parsed: DataFrame, hosts: int) -> DataFrame:
+    """Each phrase of each leaf: its ``spread`` over pages, and its ``chars`` on all of them.
+
+    Of those outside links, ``candidate`` may belong to the core. ``own`` is their share that is left by the
+    phrase's entropy over the ``hosts``.
+    """
+    features = parsed.select("root", F.inline("phrases")).groupBy("root", "node", "feature").agg(
+        F.count("*").alias("spread"),
+        F.sum("chars").alias("chars"),
+        F.expr("sum(chars * credit)").alias("credited"),
+        F.expr("sum(chars * credit * int(may_be_core))").alias("candidate"),
+    )
+    features = materialize(features)
+    shared = features.groupBy("feature").agg(F.count_distinct("root").alias("hosts")).where("hosts > 1")
+    entropy = F.expr("ln(ifnull(hosts, 1))") / math.log(hosts + UNSEEN_HOSTS)
+    return features.join(lookup_table(shared), "feature", "left").withColumn("own", F.col("credited") * (1 - entropy))
+
+
+def _content(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``chars`` of each leaf over all pages, and as ``information`` those weighted by how particular they are.
 
-    A block that is spread evenly over n of a site's m pages has the entropy log n, taken to the base m + 1 so that
+    A phrase that is spread evenly over n of a site's m pages has the entropy log n, taken to the base m + 1 so that
     a few pages are weaker evidence than many. ``variety`` is the same among just the pages that have the leaf.
     """
-    blocks = parsed.select(F.inline(F.arrays_zip("blocks.leaf", "blocks.feature", "blocks.chars", "blocks.credit")))
-    blocks = blocks.toDF("node", "feature", "chars", "credit").where("chars > 0")
-    features = blocks.groupBy("node", "feature").agg(
-        F.count("*").alias("spread"), F.sum("chars").alias("chars"), F.expr("sum(chars * credit)").alias("credited")
-    )
     leaves = features.groupBy("node").agg(
-        F.sum("chars").alias("chars"), F.sum("credited").alias("credited"), F.expr(
-            "sum(credited * ln(spread)) AS common"
-        )
+        *(F.sum(name).alias(name) for name in ("chars", "own", "candidate")),
+        *(F.sum(F.col(name) * F.log("spread")).alias(f"repeated_{name}") for name in ("own", "candidate")),
     )
     sites = lookup_table(nodes.where("size(lineage) = 1").selectExpr("node AS root", "pages AS site_pages"))
     placed = leaves.join(nodes, "node").withColumn("root", F.col("lineage")[0]).join(sites, "root")
@@ -124,31 +158,39 @@ def _content(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
         "node",
         "lineage",
         "chars",
-        "credited - common / ln(site_pages + 1) AS information",
-        "credited - common / ln(pages + 1) AS variety",
+        "own - repeated_own / ln(site_pages + 1) AS information",
+        "candidate - repeated_candidate / ln(pages + 1) AS variety",
     )
 
 
 def _describe(site: str, html: str, trust_markup: bool) -> dict:
     """One page's part of its site's style tree, in the shape of :data:`PARSED_PAGE`."""
     root, blocks = parse_page(html)
-    blocks, declared = _article_blocks(blocks) if trust_markup else (blocks, False)
+    verdicts = _markup_verdicts(blocks) if trust_markup else [None] * len(blocks)
     lineages, styles = _place_in_site(site, root)
     # Elements without text anywhere below them matter only as part of their parent's style.
-    nodes, described, counted = {}, [], set()
-    for text, link_share, context in blocks:
-        lineage = lineages[context.element]
+    nodes, phrases, described = {}, {}, []
+    for block, is_article in zip(blocks, verdicts):
+        lineage = lineages[block.context.element]
         leaf = _hash(f"{lineage[-1]} text")
         if leaf not in nodes:
             nodes |= {node: (lineage[:depth], styles[node]) for depth, node in enumerate(lineage, 1)}
             nodes[leaf] = [*lineage, leaf], None
-        is_status_line = len(text) <= STATUS_LINE_CHARS and context.tag not in PROSE and context.tag not in GROUPS
-        feature = _hash(DIGITS.sub("0", text) if is_status_line else text)
-        # A block that a page repeats is counted once.
-        chars = 0 if (leaf, feature) in counted else len(text)
-        counted.add((leaf, feature))
-        described.append((leaf, feature, chars, 1 - link_share, declared, text))
-    return {"nodes": list(nodes.values()), "blocks": described}
+        # Hosts share a phrase if they present it alike, and never one of a marked article.
+        scope = site if is_article else block.context.element.signature
+        for phrase in _phrases(block):
+            feature = _hash(f"{scope}\n{phrase}")
+            phrases[leaf, feature] = leaf, feature, len(phrase), 1 - block.link_share, is_article is not False
+        described.append((leaf, is_article, block.text))
+    return {"root": _hash(site), "nodes": list(nodes.values()), "phrases": list(phrases.values()), "blocks": described}
+
+
+def _phrases(block: Block) -> list[str]:
+    """The units in which a block's text is compared between pages. None is empty."""
+    if block.context.tag in PROSE or block.context.tag in GROUPS:
+        return [block.text]
+    phrases = filter(None, SEPARATOR.split(block.text))
+    return [DIGITS.sub("0", phrase) if len(phrase) <= STATUS_CHARS else phrase for phrase in phrases]
 
 
 def _place_in_site(site: str, root: Element) -> tuple[dict[Element, list[int]], dict[int, int]]:
@@ -165,20 +207,20 @@ def _place_in_site(site: str, root: Element) -> tuple[dict[Element, list[int]],
     return lineages, styles
 
 
-def _article_blocks(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks that the markup does not rule out, and whether it positively marks them as the article."""
+def _markup_verdicts(blocks: list[Block]) -> list[bool | None]:
+    """Whether the markup marks each block as the article, rules it out, or says nothing."""
 
     def is_title(block: Block) -> bool:
         return block.context.furniture == "header" and bool(block.context.landmark and block.context.heading)
 
-    possible = [block for block in blocks if not block.context.furniture or is_title(block)]
-    enough = LANDMARK_SHARE * sum(len(block.text) for block in possible)
-    for landmark in ("article", "main"):
-        inside = [block for block in possible if block.context.landmark in ("article", landmark)]
-        is_large = sum(len(block.text) for block in inside) > enough
-        if is_large or any(block.context.heading == "h1" for block in inside):
-            return inside, True
-    return possible, False
+    possible = {place: block for place, block in enumerate(blocks) if not block.context.furniture or is_title(block)}
+    enough = LANDMARK_SHARE * sum(len(block.text) for block in possible.values())
+    for landmarks in (("article",), ("article", "main")):
+        inside = {place: block for place, block in possible.items() if block.context.landmark in landmarks}
+        is_large = sum(len(block.text) for block in inside.values()) > enough
+        if is_large or any(block.context.heading == "h1" for block in inside.values()):
+            return [place in inside for place in range(len(blocks))]
+    return [None if place in possible else False for place in range(len(blocks))]
 
 
 def _hash(text: str) -> int:

@@ -20,6 +20,11 @@ def sentence(seed: int, words: int = 30) -> str:
     return " ".join(invented_words(words, seed))
 
 
+def marked_article(source: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+    return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
 def extracted(spark, pages: list[tuple], **options) -> list[str]:
     table = literal_table(spark, [(number, *page) for number, page in enumerate(pages)], TABLES["pages"]).coalesce(3)
     return [row.text for row in sorted(extract_main_text(table, **options).collect())]
@@ -71,6 +76,26 @@ def test_entropy_alone_removes_a_template_that_no_markup_announces(spark):
     assert extracted(spark, [*pages, elsewhere], trust_markup=False) == expected
 
 
+def test_adverts_that_no_host_repeats_are_found_by_their_spread_over_hosts(spark):
+    def page(host: int, number: int) -> tuple[str, str]:
+        advert, slogan = sentence((host + number) % 4, 12), sentence(10 + (host + number) % 4, 12)
+        body = f"<div>{advert}</div><div><p>{sentence(100 + 3 * host + number, 90)}</div>"
+        return f"http://h{host}.example/", f"{body}<div>{sentence(500 + host, 1)} | {slogan}</div>"
+
+    pages = [page(host, number) for host in range(30) for number in range(3)]
+    assert extracted(spark, pages, trust_markup=False) == [sentence(100 + n, 90) for n in range(90)]
+
+
+def test_a_marked_title_outlasts_its_byline_and_its_copies_on_other_hosts(spark):
+    def page(seed: int) -> str:
+        header = f"<header><h1>{sentence(seed, 2)}</h1><div>{sentence(1, 40)}</div></header>"
+        return f"<article>{header}<p>{sentence(seed, 60)}</article><div class=comments>{sentence(seed + 99, 900)}</div>"
+
+    seeds = [*range(10, 20), *[5] * 30]
+    pages = [(f"http://h{max(number, 9)}.example/", page(seed)) for number, seed in enumerate(seeds)]
+    assert extracted(spark, pages) == [f"{sentence(seed, 2)}\n\n{sentence(seed, 60)}" for seed in seeds]
+
+
 def test_markup_decides_for_lone_pages_and_for_a_site_of_copies(spark, tiny_limits):
     marked = """<body class="ad"><header><h1>Site</h1></header><nav>menu</nav><div class="has-sidebar"><article>
         <header><h1>Title</h1><p>byline</p></header><p>One <a href="/x">link</a>.</p><div class="shareBar">share</div>
@@ -109,9 +134,12 @@ def test_odd_rows_and_a_very_long_page(spark):
 
 
 def test_the_query_returns_exactly_the_sample_articles(spark):
-    expected = []
-    for page in read_table(spark, sample_dir("sf0.01"), "pages").collect():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        expected.append((page.page_id, page.url, text, len(text)))
+    pages = read_table(spark, sample_dir("sf0.01"), "pages").collect()
+    expected = [(page.page_id, page.url, text := marked_article(page.html), len(text)) for page in pages]
     assert sorted(queries.main_texts(spark, sample_dir("sf0.01")).collect()) == sorted(expected)
+
+
+def test_entropy_alone_finds_nearly_all_articles_of_a_larger_sample(spark):
+    pages = read_table(spark, sample_dir("sf0.1"), "pages")
+    found = extract_main_text(pages.withColumn("source", F.col("html")), trust_markup=False).collect()
+    assert sum(page.text == marked_article(page.source) for page in found) > 0.99 * len(found)
