@@ -3,6 +3,9 @@
 All languages share one public vocabulary, and each has its own probability for every piece. A text's likelihood in
 a language is the sum over every way to cut it into pieces, so each language is free to cut it in its own way.
 The probabilities are fitted by expectation maximisation; the vocabulary never changes.
+
+One more model, in which all pieces are equally likely, stands for every language that was not learned. It is never
+named, but a text that it explains best gets a score near 0.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly, so that an unseen piece favours none of them.
 SMOOTHING = 0.01
+# The odds, before a text is read, that it is in no learned language rather than in a given one. They are so low
+# that a rare word or two cannot reject a text.
+UNLEARNED_ODDS = 1e-6
 LATTICE_CELLS = 2**20
 
 
@@ -41,13 +47,16 @@ class LanguageIdentifier:
         labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         words = letter_words(texts)
         if self.languages and len(words.place):
-            parts = byte_ranges(words.distinct, LATTICE_CELLS // len(self.languages))
+            models = np.insert(self.probabilities, len(self.languages), 1 / len(self.probabilities), axis=1)
+            parts = byte_ranges(words.distinct, LATTICE_CELLS // models.shape[1])
             lattices = (Lattice(self.trie, words.distinct[part]) for part in parts)
-            of_words = np.concatenate([lattice.log_likelihoods(self.probabilities) for lattice in lattices])
+            of_words = np.concatenate([lattice.log_likelihoods(models) for lattice in lattices])
             lettered = np.flatnonzero(np.bincount(words.owner))
             totals = np.array([np.bincount(words.owner, column[words.place])[lettered] for column in of_words.T])
-            labels[lettered] = np.array(self.languages, object)[totals.argmax(axis=0)]
-            scores[lettered] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            totals[-1] += np.log(UNLEARNED_ODDS)
+            odds = np.exp(totals - totals.max(axis=0))
+            labels[lettered] = np.array(self.languages, object)[totals[:-1].argmax(axis=0)]
+            scores[lettered] = odds[:-1].max(axis=0) / odds.sum(axis=0)
         return labels, scores
 
 
@@ -94,7 +103,8 @@ def identify(rows: DataFrame, model: LanguageIdentifier, text: str = "text") ->
     """Add ``lang_pred`` and its probability ``score`` from each whole text alone, without a shuffle.
 
     A null text, one without a letter, and any text if the model knows no language, get ``und`` and 0. Of equally
-    likely languages, the first in sort order is named.
+    likely languages, the first in sort order is named. A text that is unlike all of them, such as one in another
+    script, gets the nearest with a score near 0.
     """
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)

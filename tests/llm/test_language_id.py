@@ -62,6 +62,7 @@ def test_held_out_documents_get_their_language(spark):
     predicted = queries.predicted_languages(spark, sample_dir("sf0.01"))
     held_out = predicted.where("held_out").join(read_table(spark, sample_dir("sf0.01"), "documents"), "doc_id")
     assert held_out.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97
+    assert held_out.where("n_chars > 100 AND lang_pred != 'und' AND score < 0.5").isEmpty()
     assert "Exchange" not in physical_plan(predicted)
 
 
@@ -74,6 +75,14 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     assert rows[-1].lang_pred in model.languages
 
 
+def test_a_text_in_no_learned_language_is_rejected_but_a_foreign_quotation_is_not(spark, model):
+    foreign = "сегодня ночью ожидается сильный ветер и гроза"
+    texts = [foreign, f"{'the weather is thick with thunder ' * 3} {foreign}"]
+    assert language_id.keep_identified(documents(spark, texts), model).collect() == [(1, texts[1])]
+    [label], [score] = model.predict(pa.array([foreign]))
+    assert label in model.languages and score < 0.001
+
+
 def test_the_filter_keeps_rows_unchanged_and_scores_each_once(spark, model):
     rows = [(1, "thunder", 0.0, "x"), (1, "thunder", 0.0, "x"), (None, "kühl", None, None), (2, None, 1.0, "en")]
     kept = language_id.keep_identified(
