@@ -1,7 +1,9 @@
 """Counting tokens without keeping them: one pass, no shuffle, and batches that no long text can swell."""
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,6 +23,9 @@ PART_CHARS = 16 * 1024
 # While it works, the tokenizer holds about a hundred bytes for each byte of its batch.
 BATCH_BYTES = 256 * 1024
 REMEMBERED_WORDS, REMEMBERED_CHARS = 2**20, 24
+# SentencePiece writes a space as this mark.
+WORD_MARK = "▁"
+SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
 def count_tokens(
@@ -29,21 +35,21 @@ def count_tokens(
     part_chars: int = PART_CHARS,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, by a ``tokenizers`` JSON file.
+    """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, by the tokenizer in a file.
 
-    No token is added, and the file's truncation and padding are off. The string of a special token counts as
-    that one token. A null text counts as empty, and every row is counted on its own, repeated or not.
+    That is a SentencePiece ``.model`` or a ``tokenizers`` JSON file. No token is added, truncation and padding are
+    off, and the string of a special token counts as it does in that library. A null text counts as empty, and
+    every row is counted on its own, repeated or not.
 
-    Texts are cut only where no token can span the cut: around words, so that a repeated word is encoded once, and
-    else about every ``part_chars``. Such cuts are known for plain byte-level tokenizers; any other gets its texts
-    whole. Parts are encoded in batches of ``batch_bytes``. Neither parameter changes a count.
+    Texts are cut about every ``part_chars``, and only where no token can span the cut. Such cuts are known for
+    plain byte-level tokenizers, which also encode a repeated word only once, and for models whose pieces stay
+    within words; any other gets its texts whole. Parts are encoded in batches of ``batch_bytes``. Neither
+    parameter changes a count.
     """
     spark = rows.sparkSession
     prepare_workers(spark)
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    counter = spark.sparkContext.broadcast(_Counter(tokenizer, part_chars, batch_bytes))
+    kind = _PieceCounter if tokenizer_path.endswith(".model") else _Counter
+    counter = spark.sparkContext.broadcast(kind(tokenizer_path, part_chars, batch_bytes))
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
@@ -80,12 +86,46 @@ def balanced_batches(parts: Iterable[tuple[int, str]], batch_bytes: int) -> Iter
         yield batch
 
 
+def _summed_lengths(
+    parts: Iterable[tuple[int, str]], rows: int, batch_bytes: int, encode: Callable[[list[str]], list[Sized]]
+) -> np.ndarray:
+    """The tokens of each row's numbered parts. No more than one batch of encodings exists at a time."""
+    counts = np.zeros(rows, np.int64)
+    for batch in balanced_batches(parts, batch_bytes):
+        owners, strings = map(list, zip(*batch))
+        np.add.at(counts, owners, list(map(len, encode(strings))))
+    return counts
+
+
+class _PieceCounter:
+    """A SentencePiece model. One that marks the start of every text puts back the space at which a text was cut."""
+
+    def __init__(self, path: str, part_chars: int, batch_bytes: int):
+        self.model, self.part_chars, self.batch_bytes = SentencePieceProcessor(model_file=path), part_chars, batch_bytes
+        pieces = self.model.id_to_piece(list(range(len(self.model))))
+        spans_words = any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces)
+        self.can_cut = not spans_words and WORD_MARK in pieces and self.model.normalize("a") == f"{WORD_MARK}a"
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        parts = ((row, part) for row, text in enumerate(texts) for part in self._parts(text.as_py()))
+        return _summed_lengths(parts, len(texts), self.batch_bytes, partial(self.model.encode, num_threads=1))
+
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while self.can_cut and (space := SPACE_BETWEEN_LETTERS.search(text, start + self.part_chars)):
+            yield text[start : space.start()]
+            start = space.end()
+        yield text[start:]
+
+
 class _Counter:
-    """A worker's tokenizer, and the lengths of the first short words that it met."""
+    """A worker's ``tokenizers`` tokenizer, and the lengths of the first short words that it met."""
 
-    def __init__(self, tokenizer: Tokenizer, part_chars: int, batch_bytes: int):
-        self.tokenizer, self.part_chars, self.batch_bytes = tokenizer, part_chars, batch_bytes
-        self.specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, path: str, part_chars: int, batch_bytes: int):
+        self.tokenizer, self.part_chars, self.batch_bytes = Tokenizer.from_file(path), part_chars, batch_bytes
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -111,13 +151,8 @@ class _Counter:
         return np.bincount(words.owner, lengths[words.place], len(texts)).astype(np.int64)
 
     def _encode(self, parts: Iterable[tuple[int, str]], rows: int) -> np.ndarray:
-        counts = np.zeros(rows, np.int64)
-        for batch in balanced_batches(parts, self.batch_bytes):
-            owners, strings = map(list, zip(*batch))
-            np.add.at(
-                counts, owners, list(map(len, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)))
-            )
-        return counts
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _summed_lengths(parts, rows, self.batch_bytes, encode)
 
 
 def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:

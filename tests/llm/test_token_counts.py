@@ -1,10 +1,13 @@
 """Counts equal the tokenizer's own on whole texts, however these are cut and batched."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skyledger.llm import queries
@@ -46,6 +49,15 @@ def test_odd_and_very_long_texts_count_as_in_the_library(spark, name):
     assert [(row.n_bytes, row.n_tokens) for row in counted] == expected
 
 
+def test_a_sentencepiece_model_counts_cut_texts_as_it_counts_whole_ones(spark):
+    path, draw = tokenizer_file("piece_bpe_32k.model"), random.Random(1)
+    fragments = [*"ab é東1.\n▁👩", "the ", "  ", "<s>"]
+    awkward = ["".join(draw.choices(fragments, k=30)) for _ in range(500)]
+    texts, model = [*ODD_TEXTS, *awkward, " ".join(invented_words(30_000, 2))], SentencePieceProcessor(model_file=path)
+    counted = sorted(count_tokens(documents(spark, texts), path, part_chars=1, batch_bytes=300).collect())
+    assert [row.n_tokens for row in counted] == [len(model.encode(text or "")) for text in texts]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert count_tokens(documents(spark, []), TOKENIZER_PATH).collect() == []
 
