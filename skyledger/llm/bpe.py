@@ -11,7 +11,9 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.byte_merges import Merges
@@ -31,14 +33,11 @@ def encode(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int
     There are no special tokens. A null or empty text has no ids, and every row is encoded on its own, repeated
     or not. Of two equal merges the left one goes first. Nothing is shuffled.
     """
-    prepare_workers(rows.sparkSession)
-    codec = rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), leaf_size))
+    codec = _shared_codec(rows.sparkSession, ranks_path, leaf_size)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encodings = codec.value.encode(texts.fill_null("").to_pylist())
-        release_memory()
-        return list_array(np.frombuffer(b"".join(encodings), np.int32), [len(ids) for ids in encodings])
+        return _encode_batch(codec.value, texts)
 
     # Otherwise Spark would copy the call into each later use of the ids, and encode every text as often.
     return rows.withColumn("token_ids", token_ids.asNondeterministic()(text))
@@ -46,23 +45,32 @@ def encode(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "token_ids", leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add ``decoded``, the bytes of each list of ids. It is null for a null list, or a null or unknown id."""
-    prepare_workers(rows.sparkSession)
-    codec = rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), leaf_size))
-
-    def decode_one(encoding: pa.ListScalar) -> bytes | None:
-        try:
-            return codec.value.decode(encoding.values) if encoding.is_valid else None
-        except LookupError:
-            return None
+    codec = _shared_codec(rows.sparkSession, ranks_path, leaf_size)
 
     @F.arrow_udf("binary")
     def decoded(encodings: pa.Array) -> pa.Array:
-        release_memory()
-        return pa.array([decode_one(encoding) for encoding in encodings], pa.binary())
+        return _decode_batch(codec.value, encodings)
 
     return rows.withColumn("decoded", decoded(ids))
 
 
+def encode_verified(rows: DataFrame, ranks_path: str, text: str = "text", leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """Like :func:`encode`, and add ``round_trip``: whether the ids decode to the text, a null one as empty.
+
+    Both ways are taken in one call. :func:`decode` after :func:`encode` would keep two Python workers for each core.
+    """
+    codec = _shared_codec(rows.sparkSession, ranks_path, leaf_size)
+
+    @F.arrow_udf("token_ids array<int>, round_trip boolean")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encodings = _encode_batch(codec.value, texts)
+        restored = pc.equal(_decode_batch(codec.value, encodings), texts.fill_null("").cast(pa.binary()))
+        return pa.StructArray.from_arrays([encodings, restored], ["token_ids", "round_trip"])
+
+    verified = rows.withColumn("token_ids", there_and_back.asNondeterministic()(text))
+    return verified.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "round_trip")})
+
+
 class BytePairCodec:
     """The monoid of one vocabulary. As in any that BPE has learned, merging a token's bytes must give that token."""
 
@@ -139,3 +147,26 @@ class BytePairCodec:
     def _text(self, ids: array) -> str:
         """The whole characters in a few tokens."""
         return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="ignore")
+
+
+def _shared_codec(spark: SparkSession, ranks_path: str, leaf_size: int) -> Broadcast[BytePairCodec]:
+    """The codec on every executor. Its size depends on the vocabulary alone."""
+    prepare_workers(spark)
+    return spark.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), leaf_size))
+
+
+def _encode_batch(codec: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    encodings = codec.encode(texts.fill_null("").to_pylist())
+    release_memory()
+    return list_array(np.frombuffer(b"".join(encodings), np.int32), [len(ids) for ids in encodings])
+
+
+def _decode_batch(codec: BytePairCodec, encodings: pa.ListArray) -> pa.Array:
+    def decode_one(encoding: pa.ListScalar) -> bytes | None:
+        try:
+            return codec.decode(encoding.values) if encoding.is_valid else None
+        except LookupError:
+            return None
+
+    release_memory()
+    return pa.array([decode_one(encoding) for encoding in encodings], pa.binary())

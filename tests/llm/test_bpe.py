@@ -66,6 +66,14 @@ def test_odd_and_very_long_texts_encode_as_in_the_library_and_come_back(spark):
         assert row.decoded == (text or "").encode()
 
 
+def test_verified_encoding_takes_one_python_step(spark):
+    rows = documents(spark, ODD_TEXTS).withColumns({"token_ids": F.lit("stale"), "round_trip": F.lit(1)})
+    verified = bpe.encode_verified(rows, RANKS_PATH, leaf_size=37).where("round_trip")
+    assert physical_plan(verified).count(") ArrowEvalPython") == 1
+    expected = [(key, text, LIBRARY.encode_ordinary(text or ""), True) for key, text in enumerate(ODD_TEXTS)]
+    assert sorted(verified.collect()) == expected
+
+
 def test_lists_that_are_no_encoding_decode_to_null(spark):
     lists = literal_table(spark, enumerate([None, [None], [-1], [99_999], [], [64]]), "n int, token_ids array<int>")
     assert [row.decoded for row in sorted(bpe.decode(lists, RANKS_PATH).collect())] == [*[None] * 4, b"", b"a"]
