@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of datasets.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.queries import BPE_RANKS, LANGUAGE_PIECES
 from skyledger.llm.tables import read_table
 from skyledger.llm.vocabularies import tokenizer_file
-from skyledger.runtime import scratch_folder, store
+from skyledger.runtime import build_session, scratch_folder, scratch_scope, store
+from skyledger.sources.filesystem import FileSystem
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +53,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared scratch folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, keeping each stage's result under its name in ``output_dir``.
+
+    A result gets its name only once it is complete, so a stopped run carries on after its last finished stage.
+    New input therefore needs a new folder. A stage's intermediate results are removed when it ends.
+    """
+    docs, files = read_table(spark, sf_dir, "documents"), FileSystem(spark, output_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+        path, draft = f"{output_dir}/{name}", f"{output_dir}/unfinished_{name}_{uuid.uuid4().hex}"
+        if not files.exists(path):
+            with scratch_scope(spark):
+                store(stage(spark, docs, sf_dir), draft)
+            files.move(draft, path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("--input", required=True, help="the folder with the documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    run_into(build_session("corpus pipeline"), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
