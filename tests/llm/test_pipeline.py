@@ -1,9 +1,12 @@
 """Every stage of the corpus pipeline removes what it should, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from skyledger.llm.tables import TABLES
-from skyledger.runtime import literal_table
-from tests.llm.samples import invented_words
+from skyledger.runtime import literal_table, materialize
+from skyledger.sources.filesystem import FileSystem
+from tests.llm.samples import invented_words, sample_dir
 from tests.llm.test_bpe import LIBRARY
 
 COLUMNS = f"{TABLES['documents']}, score string, row string"
@@ -31,3 +34,23 @@ def test_only_clean_first_copies_are_encoded(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert run(spark, tmp_path, [], []).collect() == []
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    intermediates = []
+
+    def first(spark, docs, sf_dir):
+        stored = materialize(docs.where("lang = 'de'"))
+        intermediates.append(stored.inputFiles()[0])
+        return stored
+
+    def run_with(condition: str):
+        stages = [("first", first), ("second", lambda spark, docs, sf_dir: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, sample_dir(), str(tmp_path))
+
+    with pytest.raises(Exception, match="made-up stop"):
+        run_with("assert_true(text IS NULL, 'made-up stop') IS NULL")
+    assert run_with("true").select("lang").distinct().collect() == [("de",)]
+    [intermediate] = intermediates
+    assert not FileSystem(spark, intermediate).exists(intermediate)
