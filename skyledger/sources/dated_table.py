@@ -95,9 +95,8 @@ class DatedTable:
         """For each partition, a text that changes whenever its rows do. Their files are not listed."""
         partitions, marked = self.partitions(), self._marked_versions()
         return {
-            day: marked.get(self._folder(day)) or self._files.fingerprint(
-                self.partition_path(day)
-            ) for day in partitions
+            day: marked.get(self._folder(day)) or self._files.fingerprint(self.partition_path(day))
+            for day in partitions
         }
 
     def has_applied(self, label: str) -> bool:
