@@ -36,11 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its token ids, their number, and whether they decode to that text."""
-    ranks = tokenizer_file(BPE_RANKS)
-    restored = bpe.decode(bpe.encode(docs, ranks), ranks)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    results = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}
-    return restored.withColumns(results).drop("text", "decoded")
+    encoded = bpe.encode_verified(docs, tokenizer_file(BPE_RANKS))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
