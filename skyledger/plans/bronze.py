@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.parsing import parse_minute
 from skyledger.operators.cleaning import clean_by_station, clean_reports
-from skyledger.operators.skew import number_rows
+from skyledger.operators.skew import lookup_table, number_rows
 from skyledger.runtime import job_settings, literal_table, materialize
 from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, PEAK_WIND_AT, bronze_type, text_fields
 from skyledger.sources.dated_table import DatedTable, Layout
@@ -79,11 +79,20 @@ def add_peak_times(
         packed = rows.select(F.struct(*BRONZE_SCHEMA.names).alias("report"), PEAK_WIND_AT.name)
         return number_rows(packed, ["report"], [PEAK_WIND_AT.name], "copy")
 
-    stored = read_cleaned(spark, bronze_dir, months).withColumn(PEAK_WIND_AT.name, F.lit(0))
+    cleaned = read_cleaned(spark, bronze_dir, months)
     timed = read_raw(spark, raw_dir, months).where(parse_minute(F.col("peak_wind_time")).isNotNull())
     sources = materialize(clean_reports(timed, as_of, peak_times=True))
-    paired = numbered(stored).drop(PEAK_WIND_AT.name).join(numbered(sources), ["report", "copy"], "left")
-    upgraded = paired.select("report.*", PEAK_WIND_AT.name)
+
+    # Few reports have a peak wind. One pass over the small files marks those that may, and only they are compared.
+    digest = F.xxhash64(*BRONZE_SCHEMA.names)
+    digests = lookup_table(sources.select(digest.alias("digest")).distinct())
+    marked = cleaned.join(digests, digest == F.col("digest"), "left")
+    stored = materialize(marked.select(*BRONZE_SCHEMA.names, F.isnotnull("digest").alias("may_match")))
+    stored = stored.withColumn(PEAK_WIND_AT.name, F.lit(None).cast(PEAK_WIND_AT.dataType))
+
+    candidates = numbered(stored.where("may_match")).drop(PEAK_WIND_AT.name)
+    paired = candidates.join(numbered(sources), ["report", "copy"], "left")
+    upgraded = paired.select("report.*", PEAK_WIND_AT.name).union(stored.where("NOT may_match").drop("may_match"))
     bronze_folders(spark, bronze_dir, peak_times=True).replace_partitions(upgraded, months)
 
 

@@ -23,13 +23,17 @@ from skyledger.functions.file_names import NULL_FOLDER
 from skyledger.operators.skew import broadcast_if_small, lookup_table, save_measured
 from skyledger.runtime import NO_SIDECAR_FILES, concurrently, job_settings, literal_table, materialize
 from skyledger.sources.filesystem import RETIRED, FileSystem
+from skyledger.sources.small_files import is_on_disk, write_on_disk
+from skyledger.tasks.folders import FileKind, write_parquet
 
 LOG = logging.getLogger(__name__)
 
 Partition = date | None
 
 # Reports compress so well that a whole file would be one row group, which readers can neither skip nor share.
-FILE_OPTIONS = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 125_000, **NO_SIDECAR_FILES}
+FILE_ROWS, GROUP_ROWS = 4_000_000, 125_000
+FILE_OPTIONS = {"maxRecordsPerFile": FILE_ROWS, "parquet.block.row.count.limit": GROUP_ROWS, **NO_SIDECAR_FILES}
+PARQUET_FILES = FileKind(".snappy.parquet", write_parquet, GROUP_ROWS, FILE_ROWS // GROUP_ROWS)
 
 # The parts of a staged change, and where under the table each goes: the rows that it brings, the stored rows that
 # a merge carries over, and the keys that a merge brought.
@@ -269,7 +273,11 @@ class DatedTable:
         if change["label"]:
             self._mark("_applied", change["label"], json.dumps(change["tally"]))
         self.register()
-        files.move(self._pending, f"{self._new}/_published")
+        if self.layout.folders:
+            # The next write of such a table uses the emptied staging folder as it is.
+            files.set_aside(self._pending, f"{self.path}/{RETIRED}/{change['id']}/_published")
+        else:
+            files.move(self._pending, f"{self._new}/_published")
 
     def _mark(self, folder: str, name: str, text: str = "") -> None:
         """Leave a marker file. One called ``series@value`` is the previous marker of its series, renamed."""
@@ -285,6 +293,9 @@ class DatedTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         levels = [name for name in (self.layout.partition, *self.layout.folders) if name in rows.columns]
         order = [name for name in self.layout.cluster_by if name in rows.columns]
+        if len(levels) > 1 and is_on_disk(self.spark, path):
+            write_on_disk(rows, self.path, path, levels, PARQUET_FILES, order)
+            return
         writer = rows.sortWithinPartitions(*levels, *order).write.partitionBy(levels)
         with job_settings(self.spark):
             writer.mode("overwrite").options(partitionOverwriteMode="static", **FILE_OPTIONS).parquet(path)
