@@ -23,7 +23,7 @@ from skyledger.functions.file_names import NULL_FOLDER
 from skyledger.operators.skew import broadcast_if_small, lookup_table, save_measured
 from skyledger.runtime import NO_SIDECAR_FILES, concurrently, job_settings, literal_table, materialize
 from skyledger.sources.filesystem import RETIRED, FileSystem
-from skyledger.sources.small_files import is_on_disk, write_on_disk
+from skyledger.sources.small_files import in_few_tasks, is_on_disk, write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
 
 LOG = logging.getLogger(__name__)
@@ -35,6 +35,9 @@ FILE_ROWS, GROUP_ROWS = 4_000_000, 125_000
 FILE_OPTIONS = {"maxRecordsPerFile": FILE_ROWS, "parquet.block.row.count.limit": GROUP_ROWS, **NO_SIDECAR_FILES}
 PARQUET_FILES = FileKind(".snappy.parquet", write_parquet, GROUP_ROWS, FILE_ROWS // GROUP_ROWS)
 
+# Fetching the few kilobytes of a station's month on other threads only makes the task wait for them.
+SMALL_FILE_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
+
 # The parts of a staged change, and where under the table each goes: the rows that it brings, the stored rows that
 # a merge carries over, and the keys that a merge brought.
 NEW_ROWS, KEPT_ROWS, MERGED_KEYS = "new", "kept", "keys"
@@ -310,7 +313,9 @@ class DatedTable:
             return literal_table(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", root)
         with job_settings(self.spark):
-            return reader.parquet(*paths).to(self._schema)
+            if not self.layout.folders:
+                return reader.parquet(*paths).to(self._schema)
+            return in_few_tasks(reader.options(**SMALL_FILE_READS).parquet(*paths).to(self._schema))
 
     def _partitions_in(self, root: str) -> list[Partition]:
         return [self._partition(folder) for folder in self._files.names(root)]

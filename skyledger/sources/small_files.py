@@ -11,11 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import store
+from skyledger.runtime import job_settings, store
 from skyledger.sources.filesystem import RETIRED, FileSystem
 from skyledger.tasks import folders as folder_tasks
 from skyledger.tasks.files import open_folder
 
+READ_TASKS_PER_CORE = 4
+
 
 def is_on_disk(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` lies on a local or mounted disk."""
@@ -46,3 +48,14 @@ def write_on_disk(
     placed.write.format("noop").mode("append").save()
     disk.delete_dir(draft_folder)
     disk.open_output_stream(f"{folder}/_SUCCESS").close()
+
+
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Give a scan of many small files the tasks that the library's own jobs would, wherever it is later run.
+
+    By default there is a task for every 32 files, each of which must be started and committed.
+    """
+    spark = scan.sparkSession
+    with job_settings(spark):
+        splits = scan.select().rdd.getNumPartitions()
+    return scan.coalesce(max(splits, READ_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))

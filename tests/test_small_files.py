@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.plans import bronze
+from skyledger.runtime import overridden
 from skyledger.sources import dated_table
 from skyledger.sources.small_files import write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
 from tests.builders import JANUARY, at, data_files, frame_of, parquet_bytes, report, values, write_tree
+from tests.plans import physical_plan
 from tests.stopping import calls_of
 
 # Made-up station ids that a folder name must escape or could mistake.
@@ -69,3 +71,14 @@ def test_the_upgrade_compares_only_reports_that_may_have_a_peak_time(spark, tmp_
     upgraded = bronze.bronze_folders(spark, bronze_dir, peak_times=True).read()
     assert values(upgraded, "peak_wind_at") == [(None,)] * 19 + [(at("2023-01-01 11:10"),)]
     assert compared == [1, 1]
+
+
+def test_small_bronze_files_share_tasks_under_any_later_settings(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    table = bronze.bronze_folders(spark, str(tmp_path))
+    table.append(frame_of(spark, "bronze_observations", [report(f"S{number}", None) for number in range(2 * most)]))
+    stored = table.read()
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        assert stored.rdd.getNumPartitions() <= most
+        assert stored.count() == 2 * most
+    assert "PartitionFilters: [isnotnull(station" in physical_plan(table.read().where("station = 'S1'"))
