@@ -17,8 +17,8 @@ from skyledger.learning.station_lines import fit_station_lines, on_line
 from skyledger.operators.imputation import keyed_reports
 from skyledger.operators.keys import with_fact_names
 from skyledger.operators.series import trailing_mean
-from skyledger.operators.skew import splittable
-from skyledger.runtime import materialize
+from skyledger.operators.skew import lookup_table, splittable
+from skyledger.runtime import busy_tasks, materialize
 
 READINGS = (
     "air_temperature",
@@ -60,6 +60,9 @@ DRIFT_REACH_HOURS, MIN_DRIFT_HOURS = 24, 10
 WIND_REACH_HOURS, STORM_KNOTS = 3, 50.0
 WIND_SCATTER_KNOTS = 5.0
 
+# A task sorts the hours of its stations in memory, so there is a task for every so many reports.
+REPORTS_PER_TASK = 500_000
+
 
 class Relation(NamedTuple):
     """A quantity ``y`` that normally follows ``x``. Values beyond ``limit`` are not learned from."""
@@ -149,6 +152,7 @@ def _hourly(reports: DataFrame, *others: Column) -> DataFrame:
     )
     hours = reports.groupBy("station", period_number("observation_time", HOUR).alias("hour"))
     hours = hours.agg(*(span.alias(name) for name, span in zip(SENSORS, spans)), *others)
+    hours = hours.repartition(max(busy_tasks(reports.sparkSession), reports.count() // REPORTS_PER_TASK + 1), "station")
     earlier = Window.partitionBy("station").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
 
     def repeats(span: Column) -> Column:
@@ -158,25 +162,36 @@ def _hourly(reports: DataFrame, *others: Column) -> DataFrame:
 
 
 def _with_repeats(hours: DataFrame, fact: DataFrame) -> DataFrame:
-    """Add as ``stuck`` how unlikely the longest run of one value around each hour is, given the station's past."""
+    """Add as ``stuck`` how unlikely the longest run of one value around each hour is, given the station's past.
+
+    A run's repeats are the difference of a running count between the changes at its ends. So all sensors share the
+    one order by hour, where a window over each sensor's runs would sort the hours anew.
+    """
+    along = Window.partitionBy("station").orderBy("hour")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def chance(repeats: str) -> Column:
         return (F.count_if(repeats) + PRIOR_HOURS * USUAL_REPEAT_CHANCE) / (F.count(repeats) + PRIOR_HOURS)
 
+    def count_at_change(repeats: str) -> Column:
+        return F.when(~F.col(repeats), F.count_if(repeats).over(so_far))
+
     def surprise(name: str) -> Column:
         usual = F.least(F.coalesce(f"{name}_chance", F.lit(USUAL_REPEAT_CHANCE)), F.lit(GREATEST_REPEAT_CHANCE))
-        run = Window.partitionBy("station", f"{name}_run")
         if name == "wind_speed":
-            usual = F.when(F.max(F.col(name)["high"]).over(run) == 0, CALM_REPEAT_CHANCE).otherwise(usual)
-        return F.when(F.isnotnull(name), -F.log10(usual) * F.count_if(f"{name}_repeats").over(run))
+            usual = F.when(F.col(name)["high"] == 0, CALM_REPEAT_CHANCE).otherwise(usual)
+        at_start = F.coalesce(F.last(f"{name}_change", ignorenulls=True).over(so_far), F.lit(0))
+        at_next_change = F.expr(f"lead({name}_change) IGNORE NULLS OVER (PARTITION BY station ORDER BY hour)")
+        at_end = F.coalesce(at_next_change, F.count_if(f"{name}_repeats").over(throughout))
+        return F.when(F.isnotnull(name), -F.log10(usual) * (at_end - at_start))
 
     chances = _hourly(fact).groupBy("station").agg(
         *(chance(f"{name}_repeats").alias(f"{name}_chance") for name in SENSORS)
     )
-    along = Window.partitionBy("station").orderBy("hour")
-    runs = {f"{name}_run": F.count_if(~F.col(f"{name}_repeats")).over(along) for name in SENSORS}
+    changes = {f"{name}_change": count_at_change(f"{name}_repeats") for name in SENSORS}
     stuck = _worst([(sensor, surprise(name)) for name, sensor in SENSORS.items()])
-    return hours.withColumns(runs).join(chances, "station", "left").withColumn("stuck", stuck)
+    return hours.withColumns(changes).join(lookup_table(chances), "station", "left").withColumn("stuck", stuck)
 
 
 def _with_drifts(hours: DataFrame, watched: list[str]) -> DataFrame:
