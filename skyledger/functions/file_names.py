@@ -36,13 +36,14 @@ def name_parts(path: Column | str) -> dict[str, Column]:
 
 def unescaped(text: Column) -> Column:
     """A path or URI with its percent escapes undone. A plus stays a plus."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def folder_value(path: Column, level: str) -> Column:
     """The text for which Spark's writer named a folder in ``path`` ``level=...``, or null."""
-    value = F.get(F.regexp_extract_all(path, F.lit(rf"(?s)\A(?:.*/)?{level}=([^/]+)")), 0)
-    return unescaped(F.nullif(value, F.lit(NULL_FOLDER)))
+    # This runs for every row of a file, where a regular expression would cost more than reading the row.
+    value = F.substring_index(F.substring_index(F.concat(F.lit("/"), path), f"/{level}=", -1), "/", 1)
+    return F.when(~value.isin("", NULL_FOLDER), unescaped(value))
 
 
 def can_name_folder(value: Column, level: str) -> Column:

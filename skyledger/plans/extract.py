@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,18 @@ from skyledger.schema import RUN_MONTH, text_fields
 from skyledger.sources.catalogs import REQUEST_KEY, plan_requests
 from skyledger.sources.csv_files import (
     PARSED_COLUMNS,
-    chunk_writer,
     deal_chunks,
     parse_documents,
     read_chunks,
     split_documents,
     with_extra_columns,
+    write_chunks,
 )
 from skyledger.sources.datasets import DATASETS
-from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.dated_table import PARQUET_FILES, DatedTable, Layout
 from skyledger.sources.feed import Feed
 from skyledger.sources.file_trees import find_month, replace_folders
+from skyledger.sources.small_files import is_on_disk, write_on_disk
 
 LANDING_FOLDERS = ("run_month", "network", "file_station")
 LANDING_SCHEMA = StructType([*text_fields(*PARSED_COLUMNS), RUN_MONTH, *text_fields("network", "file_station")])
@@ -179,8 +181,8 @@ def land_feed(
     requests, levels = planned_requests(feed, months, networks), LANDING_FOLDERS[:2]
     attempts = feed.attempts(requests)
     judged = judge_attempts(attempts)
-    writer = chunk_writer(answer_reports(attempts, judged).drop("file_station"), levels)
-    refused = replace_folders(spark, writer, landing_dir, levels, months)
+    write = partial(write_chunks, answer_reports(attempts, judged).drop("file_station"))
+    refused = replace_folders(spark, write, landing_dir, levels, months)
     unwritten = requests.join(refused.withColumn("run_month", F.to_date("run_month")), list(levels))
     failures = DatedTable(spark, failures_dir, FAILURES_LAYOUT)
     return _replace_runs(failures, failed_requests(requests, judged, unwritten), months, _of_networks(networks))
@@ -219,15 +221,15 @@ def extract_stations(
     reports = materialize(answer_reports(attempts, judged.where(has_names)))
 
     def write_landing() -> DataFrame:
-        writer = chunk_writer(reports, LANDING_FOLDERS)
-        refused = replace_folders(spark, writer, f"{output_dir}/landing", LANDING_FOLDERS, months)
+        write = partial(write_chunks, reports)
+        refused = replace_folders(spark, write, f"{output_dir}/landing", LANDING_FOLDERS, months)
         return refused.select("network", F.to_date("run_month"), "file_station")
 
     def write_raw() -> DataFrame:
         run_month = F.col("run_month").cast("string")
         dated = reports.withColumns({"year": run_month.substr(1, 4), "month": run_month.substr(6, 2)})
-        writer = with_extra_columns(dated).write.format("parquet")
-        refused = replace_folders(spark, writer, f"{output_dir}/raw", RAW_TREE_FOLDERS, months)
+        write = partial(_write_parquet, with_extra_columns(dated))
+        refused = replace_folders(spark, write, f"{output_dir}/raw", RAW_TREE_FOLDERS, months)
         return refused.selectExpr("network", "make_date(int(year), int(month), 1)", "file_station")
 
     not_landed, not_filed = concurrently(spark, [write_landing, write_raw])
@@ -256,6 +258,13 @@ def extract_to_raw(
     return read_extracted(spark, f"{output_dir}/raw", months), failures
 
 
+def _write_parquet(rows: DataFrame, root: str, path: str, levels: Sequence[str]) -> None:
+    if is_on_disk(rows.sparkSession, path):
+        write_on_disk(rows, root, path, levels, PARQUET_FILES)
+    else:
+        rows.write.mode("overwrite").partitionBy(*levels).options(partitionOverwriteMode="static").parquet(path)
+
+
 def _body_hash() -> Column:
     return F.xxhash64("body").alias("body_hash")
 

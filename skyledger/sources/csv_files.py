@@ -1,6 +1,7 @@
 """CSV in and out: documents bound to their own headers, and headered files of a fixed size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from skyledger.functions.file_names import folder_value, unescaped
 from skyledger.operators.skew import number_crowded_rows, split_crowded
 from skyledger.runtime import NO_SIDECAR_FILES, busy_tasks, job_settings, literal_table
 from skyledger.schema import RAW_COLUMNS, text_fields
+from skyledger.sources.small_files import is_on_disk, write_on_disk
+from skyledger.tasks.folders import FileKind, write_lines
 
 ROWS_PER_FILE = 100_000
 
@@ -28,6 +31,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# By default the parser sets up a buffer of a million characters for each file, however small.
+READ_BUFFER_CHARS = 16 * 1024
 
 
 def split_documents(
@@ -130,6 +135,19 @@ def chunk_writer(rows: DataFrame, keys: Sequence[str], rows_per_file: int = ROWS
     return writer.options(**CSV_DIALECT, **NO_SIDECAR_FILES, maxRecordsPerFile=rows_per_file)
 
 
+def write_chunks(
+    rows: DataFrame, root: str, path: str, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Make the files of :func:`chunk_writer` the content of ``path``, which lies in the tree ``root``."""
+    if not is_on_disk(rows.sparkSession, path):
+        chunk_writer(rows, keys, rows_per_file).save(path, partitionOverwriteMode="static")
+        return
+    columns = [name for name in rows.columns if name not in keys]
+    lines = rows.select(*keys, F.to_csv(F.struct(*columns), CSV_DIALECT).alias("line"))
+    kind = FileKind(".csv", partial(write_lines, header=",".join(columns)), rows_per_file)
+    write_on_disk(lines, root, path, keys, kind)
+
+
 def read_chunks(spark: SparkSession, folders: Sequence[str], schema: StructType, levels: Sequence[str]) -> DataFrame:
     """Read back ``folders`` of :func:`chunk_writer`, each row with its ``file``. Another header is an error.
 
@@ -139,8 +157,9 @@ def read_chunks(spark: SparkSession, folders: Sequence[str], schema: StructType,
         return literal_table(spark, [], StructType([*schema, *text_fields("file")]))
     in_files = StructType([field for field in schema if field.name not in levels])
     reader = spark.read.schema(in_files).options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = reader.option("inputBufferSize", READ_BUFFER_CHARS)
     with job_settings(spark):
         rows = reader.csv(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = unescaped(F.col("_metadata.file_path"))
-    keys = {level: folder_value(path, level).cast(schema[level].dataType) for level in levels}
-    return rows.withColumns({**keys, "file": F.col("_metadata.file_name")}).select(*schema.names, "file")
+    rows = rows.withColumns({"path": unescaped(F.col("_metadata.file_path")), "file": F.col("_metadata.file_name")})
+    keys = {level: folder_value(F.col("path"), level).cast(schema[level].dataType) for level in levels}
+    return rows.withColumns(keys).select(*schema.names, "file")

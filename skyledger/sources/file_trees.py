@@ -1,15 +1,15 @@
 """Folders of files as DataFrames with one row per file, and back."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.file_names import folder_value, unescaped
-from skyledger.runtime import NO_SIDECAR_FILES, job_settings, literal_table, materialize
+from skyledger.runtime import job_settings, literal_table, materialize
 from skyledger.sources.filesystem import RETIRED, FileSystem
 from skyledger.tasks import files as file_tasks
 
@@ -96,19 +96,22 @@ def store_files(files: DataFrame, folder: str) -> None:
 
 
 def replace_folders(
-    spark: SparkSession, writer: DataFrameWriter, root: str, levels: Sequence[str], months: Sequence[date]
+    spark: SparkSession,
+    write: Callable[[str, str, Sequence[str]], None],
+    root: str,
+    levels: Sequence[str],
+    months: Sequence[date],
 ) -> DataFrame:
     """Write the rows of ``months`` into a tree of ``levels``, in place of just the innermost folders that get any.
 
     Returns the ``levels`` of each such folder that storage refuses. It keeps what it had, and stops no other.
-    Everything is first written aside. New months then move in by whole branches; in any other, the executors swap
-    the folders one by one.
+    Everything is first written aside, by ``write(root, path, levels)``. New months then move in by whole branches; in
+    any other, the executors swap the folders one by one.
     """
     files = FileSystem(spark, root)
     root = files.qualified(root)
     with job_settings(spark):
-        writer = writer.mode("overwrite").partitionBy(*levels).options(**NO_SIDECAR_FILES)
-        writer.save(f"{root}/{STAGED}", partitionOverwriteMode="static")
+        write(root, f"{root}/{STAGED}", levels)
     if any(find_month(spark, root, month) for month in months):
         depth = len(levels) - 1
         branches = [("/".join(path.split("/")[-depth:]),) for path in files.glob(f"{root}/{STAGED}" + "/*=*" * depth)]

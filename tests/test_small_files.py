@@ -7,10 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.plans import bronze
-from skyledger.runtime import overridden
-from skyledger.sources import dated_table
+from skyledger.runtime import literal_table, overridden
+from skyledger.schema import text_fields
+from skyledger.sources import csv_files, dated_table
 from skyledger.sources.small_files import write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
 from tests.builders import JANUARY, at, data_files, frame_of, parquet_bytes, report, values, write_tree
@@ -82,3 +84,22 @@ def test_small_bronze_files_share_tasks_under_any_later_settings(spark, tmp_path
         assert stored.rdd.getNumPartitions() <= most
         assert stored.count() == 2 * most
     assert "PartitionFilters: [isnotnull(station" in physical_plan(table.read().where("station = 'S1'"))
+
+
+def test_tasks_land_the_same_bytes_as_sparks_csv_writer(spark, tmp_path):
+    # Made-up cells that need quoting, one of them longer than the reader's buffer.
+    cells = [" a ", "1,2", 'say "hi"', "é", "two\nlines", "#", "back\\slash", "", None, '", ' * 20_000]
+    schema = StructType(text_fields("first", "second", "file_station"))
+    records = [(cell, cell, station) for station in ODD_STATIONS if station != "" for cell in cells]
+    rows = literal_table(spark, records, schema).coalesce(1)
+    with calls_of(DataFrameWriter, "partitionBy") as partitioned_writes:
+        csv_files.write_chunks(rows, str(tmp_path), f"{tmp_path}/tasks", ["file_station"], rows_per_file=1)
+    csv_files.chunk_writer(rows, ["file_station"], rows_per_file=1).save(f"{tmp_path}/spark")
+
+    def contents(root: Path) -> list[tuple[str, bytes]]:
+        return sorted((name.split("/")[0], (root / name).read_bytes()) for name in data_files(root, ".csv"))
+
+    assert partitioned_writes == []
+    assert contents(tmp_path / "tasks") == contents(tmp_path / "spark")
+    landed = csv_files.read_chunks(spark, [f"{tmp_path}/tasks"], schema, ["file_station"]).drop("file")
+    assert values(landed.fillna("", ["first", "second"])) == values(rows.fillna("", ["first", "second"]))
