@@ -1,7 +1,8 @@
 """The bronze layer: cleaned monthly folders, their quality report, and the table that gathers them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from skyledger.operators.cleaning import clean_by_station, clean_reports
 from skyledger.operators.skew import lookup_table, number_rows
 from skyledger.runtime import job_settings, literal_table, materialize
 from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, PEAK_WIND_AT, bronze_type, text_fields
-from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.dated_table import SMALL_FILE_READS, DatedTable, Layout
 from skyledger.sources.file_trees import MissingMonthError
 from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.raw_files import read_raw
@@ -140,11 +141,12 @@ def schema_findings(schema: StructType) -> list[SchemaFinding]:
     return [column for column in columns if column.actual_type != column.expected_type]
 
 
-def quality_report(bronze: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
+def quality_report(bronze: DataFrame, months: Sequence[date] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Check each run month for emptiness, duplicate rows, wrong column types and too many null keys.
 
     ``status`` is ``passed``, ``warning``, or ``failed`` for one of ``months`` that has no rows, whose other
     checks are skipped. ``schema_details`` names each absent or mistyped column. No finding raises.
+    ``extra`` are further aggregates over a month's distinct rows, each of which has its ``count``.
     """
     if months is not None:
         bronze = bronze.where(F.col("run_month").isin(list(months)))
@@ -165,7 +167,7 @@ def quality_report(bronze: DataFrame, months: Sequence[date] | None = None) -> D
         "schema_details": F.lit(findings).cast("array<string>"),
         "status": F.when(warned, "warning").otherwise("passed"),
     }
-    report = versions.groupBy("run_month").agg(*(check.alias(name) for name, check in checks.items()))
+    report = versions.groupBy("run_month").agg(*(check.alias(name) for name, check in checks.items()), *extra)
     if months is None:
         return report
     requested = literal_table(bronze.sparkSession, [(month,) for month in set(months)], "run_month date")
@@ -183,26 +185,40 @@ def read_as_stored(spark: SparkSession, bronze_dir: str, months: Sequence[date]
             date.fromisoformat(name[len(prefix) :]) for name in files.names(bronze_dir) if name.startswith(prefix)
         ]
 
+    def first_schema(folder: str) -> StructType | None:
+        """The schema of the first file, which Spark would take only after listing all of them."""
+        for name in sorted(files.names(folder), key=lambda name: f"{name}/"):
+            try:
+                return spark.read.parquet(f"{folder}/{_literal_pattern(name)}", recursiveFileLookup=True).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return None
+
     def read(folder: str) -> DataFrame:
-        try:
-            with job_settings(spark):
-                rows = spark.read.parquet(folder, recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
+        if (schema := first_schema(folder)) is None:
             return literal_table(spark, [], BRONZE_SCHEMA)
-        if "station" in rows.columns or not files.has_folders(folder):
-            return rows
+        by_station = "station" not in schema.names and files.has_folders(folder)
+        reader = spark.read.schema(StructType([*schema, *text_fields("station")]) if by_station else schema)
         with job_settings(spark):
-            return spark.read.schema(StructType([*rows.schema, *text_fields("station")])).parquet(folder)
+            return reader.options(**SMALL_FILE_READS).parquet(folder, recursiveFileLookup=not by_station)
 
     return {month: read(f"{bronze_dir}/{prefix}{month}").withColumn("run_month", F.lit(month)) for month in months}
 
 
-def stored_quality(spark: SparkSession, stored: Mapping[date, DataFrame]) -> DataFrame:
-    """The :func:`quality_report` of months :func:`read_as_stored`, each judged by its own schema."""
-    reports = [quality_report(rows, [month]) for month, rows in stored.items()]
-    return reduce(DataFrame.union, reports or [quality_report(literal_table(spark, [], BRONZE_SCHEMA))])
+def stored_quality(
+    spark: SparkSession,
+    stored: Mapping[date, DataFrame],
+    extra: Callable[[StructType], Sequence[Column]] = lambda schema: (),
+) -> DataFrame:
+    """The :func:`quality_report` of months :func:`read_as_stored`, each judged by its own schema.
+
+    ``extra`` gives the report's further aggregates for a month of that schema.
+    """
+    reports = [quality_report(rows, [month], extra(rows.schema)) for month, rows in stored.items()]
+    if not reports:
+        return quality_report(literal_table(spark, [], BRONZE_SCHEMA), extra=extra(BRONZE_SCHEMA))
+    return reduce(DataFrame.union, reports)
 
 
 def audit_stored(spark: SparkSession, bronze_dir: str, months: Sequence[date] | None = None) -> DataFrame:
@@ -210,11 +226,10 @@ def audit_stored(spark: SparkSession, bronze_dir: str, months: Sequence[date] |
 
     Months that do not pass their :func:`stored_quality` are logged. One without rows has failed, and is not listed.
     """
-    stored = read_as_stored(spark, bronze_dir, months)
-    for month in stored_quality(spark, stored).where("status != 'passed'").collect():
+    report = materialize(stored_quality(spark, read_as_stored(spark, bronze_dir, months), _audit_columns))
+    for month in report.drop("described").where("status != 'passed'").orderBy("run_month").collect():
         LOG.warning("Bronze quality: %s", month.asDict())
-    audits = map(_audit_columns, stored.values() or [literal_table(spark, [], BRONZE_SCHEMA)])
-    return reduce(DataFrame.union, audits)
+    return report.select("run_month", F.inline("described"))
 
 
 def station_inventory(bronze: DataFrame) -> DataFrame:
@@ -228,19 +243,23 @@ def station_inventory(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _audit_columns(rows: DataFrame) -> DataFrame:
-    types = dict(rows.dtypes)
+def _literal_pattern(name: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def _audit_columns(schema: StructType) -> list[Column]:
+    types = {field.name: field.dataType.simpleString() for field in schema}
 
     def describe(name: str) -> Column:
         expected, actual = bronze_type(name).simpleString(), types.get(name)
+        nulls = F.sum(F.when(F.isnull(name), F.col("count")).otherwise(0))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(expected).alias("expected_type"),
             F.lit(actual).cast("string").alias("actual_type"),
             F.lit("ok" if actual == expected else "mistyped" if actual else "absent").alias("status"),
-            F.count("*").alias("row_count"),
-            (F.count_if(F.isnull(name)) if actual else F.lit(None).cast("long")).alias("null_cells"),
+            F.sum("count").alias("row_count"),
+            (nulls if actual else F.lit(None).cast("long")).alias("null_cells"),
         )
 
-    described = F.array(*map(describe, FEED_COLUMNS))
-    return rows.groupBy("run_month").agg(described.alias("described")).select("run_month", F.inline("described"))
+    return [F.array(*map(describe, FEED_COLUMNS)).alias("described")]

@@ -9,6 +9,9 @@ from skyledger.runtime import store
 # The hidden folder, under a table or tree, that keeps what later writes have replaced. Nothing reads it.
 RETIRED = "_retired"
 
+# A longer listing leaves the JVM as one text, instead of by several calls for each entry.
+FEW_ENTRIES = 8
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``. It has no way to delete anything."""
@@ -30,7 +33,13 @@ class FileSystem:
         """The sorted names in a folder, without those that Spark hides. An absent folder is empty."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        if len(entries) <= FEW_ENTRIES:
+            names = (entry.getPath().getName() for entry in entries)
+        else:
+            paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+            listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+            names = (path.rsplit("/", 1)[1] for path in listing.split("\0"))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has_folders(self, path: str) -> bool:

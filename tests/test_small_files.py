@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,3 +103,15 @@ def test_tasks_land_the_same_bytes_as_sparks_csv_writer(spark, tmp_path):
     assert contents(tmp_path / "tasks") == contents(tmp_path / "spark")
     landed = csv_files.read_chunks(spark, [f"{tmp_path}/tasks"], schema, ["file_station"]).drop("file")
     assert values(landed.fillna("", ["first", "second"])) == values(rows.fillna("", ["first", "second"]))
+
+
+def test_the_audit_lists_and_reads_a_month_once(spark, tmp_path):
+    rows = [report(station, None, tmpf=1.0) for station in ("!}", *(f"S{number}" for number in range(11)))]
+    bronze.bronze_folders(spark, str(tmp_path)).append(frame_of(spark, "bronze_observations", rows * 2))
+    with calls_of(DataFrameReader, "parquet") as reads:
+        audit = bronze.audit_stored(spark, str(tmp_path))
+
+    assert reads.count((f"{tmp_path}/run_month={JANUARY}",)) == 1
+    assert not any("station=" in path for path in audit.inputFiles())
+    counts = values(audit.where("column_name IN ('tmpf', 'valid')"), "column_name", "row_count", "null_cells")
+    assert counts == [("tmpf", 24, 0), ("valid", 24, 24)]
