@@ -17,13 +17,13 @@ from skyledger.sources.csv_files import (
     MAX_EXTRA_COLUMNS,
     PARSED_COLUMNS,
     ROWS_PER_FILE,
-    chunk_writer,
     deal_chunks,
     gather_chunks,
     parse_documents,
     read_chunks,
     split_documents,
     with_extra_columns,
+    write_chunks,
 )
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.file_trees import find_month, read_text_files
@@ -168,8 +168,8 @@ def export_csv(
     def export_month(month: date) -> None:
         keys = ["file_station"]
         of_month = rows.where(F.col("run_month") == month).drop("run_month")
-        writer = chunk_writer(gather_chunks(of_month, keys, rows_per_file), keys, rows_per_file)
-        writer.save(f"{output_dir}/run_month={month}", partitionOverwriteMode="static")
+        chunks = gather_chunks(of_month, keys, rows_per_file)
+        write_chunks(chunks, output_dir, f"{output_dir}/run_month={month}", keys, rows_per_file)
 
     with fine_splits(spark):
         concurrently(spark, (partial(export_month, month) for month in months))
@@ -184,6 +184,9 @@ def export_inventory(exported: DataFrame) -> DataFrame:
     files = exported.groupBy("run_month", station, "file").agg(
         F.count("*").alias("row_count"), F.sum(F.length(F.concat_ws("", *RAW_COLUMNS))).alias("text_length")
     )
+    # Under the library's own settings, a task reads several times as many of the small files.
+    with fine_splits(exported.sparkSession):
+        files = materialize(files)
     return files.groupBy("run_month", "file_station").agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("files"),

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.plans import bronze
+from skyledger.plans import bronze, landing
 from skyledger.runtime import literal_table, overridden
 from skyledger.schema import text_fields
 from skyledger.sources import csv_files, dated_table
 from skyledger.sources.small_files import write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
-from tests.builders import JANUARY, at, data_files, frame_of, parquet_bytes, report, values, write_tree
+from tests.builders import JANUARY, at, data_files, frame_of, parquet_bytes, raw_report, report, values, write_tree
 from tests.plans import physical_plan
 from tests.stopping import calls_of
 
@@ -115,3 +115,12 @@ def test_the_audit_lists_and_reads_a_month_once(spark, tmp_path):
     assert not any("station=" in path for path in audit.inputFiles())
     counts = values(audit.where("column_name IN ('tmpf', 'valid')"), "column_name", "row_count", "null_cells")
     assert counts == [("tmpf", 24, 0), ("valid", 24, 24)]
+
+
+def test_the_export_is_written_by_its_tasks_and_an_empty_rerun_empties_the_month(spark, tmp_path):
+    raw = frame_of(spark, "raw_observations", [raw_report("A", "t", metar=' "é", ')] * 5)
+    with calls_of(DataFrameWriter, "partitionBy") as partitioned_writes:
+        exported = landing.export_csv(raw, str(tmp_path), [JANUARY], rows_per_file=2)
+    assert partitioned_writes == []
+    assert values(landing.export_inventory(exported)) == [(JANUARY, "SRC", 5, 3, 40)]
+    assert values(landing.export_csv(raw.limit(0), str(tmp_path), [JANUARY])) == []
