@@ -37,9 +37,10 @@ LOAD_LOG_LAYOUT = Layout(
 class MonthLoad:
     """One month's load. Both of its writes carry the month as a label, so a restart repeats just those still due."""
 
-    def __init__(self, warehouse: Warehouse, bronze: DataFrame, month: date):
+    def __init__(self, warehouse: Warehouse, bronze: DataFrame, month: date, id_salt: str = ""):
         self.warehouse = warehouse
         self.month = month
+        self.id_salt = id_salt
         self.label = f"run_month_{month}"
         self.bronze = bronze.where(F.col("run_month") == month)
         steps = [lambda: high_water_mark(warehouse.staging), lambda: high_water_mark(warehouse.fact)]
@@ -48,7 +49,7 @@ class MonthLoad:
 
     def stage(self) -> None:
         """Add the month's new rows to staging."""
-        stage_after(self.warehouse, self.bronze, self.staging_mark, self.label)
+        stage_after(self.warehouse, self.bronze, self.staging_mark, self.label, self.id_salt)
 
     def run(self) -> None:
         """Stage the month, fill it into the fact, and log it as finished."""
@@ -96,10 +97,10 @@ def unfinished(warehouse: Warehouse, months: Iterable[date]) -> list[date]:
     return sorted(set(months) - set(load_log(warehouse).partitions()))
 
 
-def load_months(warehouse: Warehouse, bronze: DataFrame, months: Iterable[date]) -> None:
+def load_months(warehouse: Warehouse, bronze: DataFrame, months: Iterable[date], id_salt: str = "") -> None:
     """Load the unfinished ones of ``months`` into staging and the fact, oldest first."""
     for month in unfinished(warehouse, months):
-        MonthLoad(warehouse, bronze, month).run()
+        MonthLoad(warehouse, bronze, month, id_salt).run()
 
 
 def backfill(warehouse: Warehouse, bronze: DataFrame, first: date = date.min, last: date = date.max) -> None:

@@ -51,10 +51,18 @@ def stored_after(table: DatedTable, mark: datetime | None) -> DataFrame:
     return later_than(table.read(table.partitions(since=mark and month_of(mark))), "observation_time", mark)
 
 
-def stage_after(warehouse: Warehouse, bronze: DataFrame, mark: datetime | None, label: str | None = None) -> None:
-    """Merge the bronze rows after ``mark`` into staging; under a ``label``, only once."""
+def stage_after(
+    warehouse: Warehouse, bronze: DataFrame, mark: datetime | None, label: str | None = None, id_salt: str = ""
+) -> None:
+    """Merge the bronze rows after ``mark`` into staging; under a ``label``, only once.
+
+    An ``id_salt`` gives them other ids than the same reports get in a load without it.
+    """
     with fine_splits(warehouse.spark):
-        _merge_increment(warehouse.staging, to_staging(later_than(bronze, "valid", mark), clustered=True), label)
+        rows = to_staging(later_than(bronze, "valid", mark), clustered=True)
+        if id_salt:
+            rows = rows.withColumn("observation_id", F.md5(F.concat("observation_id", F.lit(id_salt))))
+        _merge_increment(warehouse.staging, rows, label)
 
 
 def fill_into_fact(warehouse: Warehouse, staged: DataFrame, means: DataFrame, label: str | None = None) -> None:

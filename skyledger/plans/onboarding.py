@@ -39,21 +39,19 @@ def onboard_networks(
     the mark moves past the other networks' next reports.
     """
     spark, label = warehouse.spark, _claim(warehouse, networks, months)
-    own = Warehouse(spark, f"{warehouse.path(ONBOARDINGS)}/{label}")
+    own = Warehouse(spark, f"{warehouse.path(ONBOARDINGS)}/{label}/prepared")
     if not own.bronze.exists():
         raw = read_raw(spark, raw_dir, months).where(source_network(spark, raw_dir).isin(list(networks)))
         own.bronze.append(clean_by_station(raw, as_of), shuffle=False)
-    cleaned = own.bronze.read()
-    load_months(own, cleaned, own.bronze.partitions())
+    load_months(own, own.bronze.read(), own.bronze.partitions(), id_salt=label)
 
-    own_id = F.md5(F.concat("observation_id", F.lit(label)))
     additions = [
-        (bronze_folders(spark, bronze_dir), cleaned),
-        (warehouse.bronze, cleaned),
-        (warehouse.staging, own.staging.read().withColumn("observation_id", own_id)),
-        (warehouse.fact, own.fact.read().withColumn("observation_id", own_id)),
+        (bronze_folders(spark, bronze_dir), own.bronze),
+        (warehouse.bronze, own.bronze),
+        (warehouse.staging, own.staging),
+        (warehouse.fact, own.fact),
     ]
-    concurrently(spark, (partial(table.append, rows, shuffle=False, label=label) for table, rows in additions))
+    concurrently(spark, (partial(table.append_table, source, label) for table, source in additions))
     return models.publish(warehouse)
 
 

@@ -23,7 +23,7 @@ from skyledger.functions.file_names import NULL_FOLDER
 from skyledger.operators.skew import broadcast_if_small, lookup_table, save_measured
 from skyledger.runtime import NO_SIDECAR_FILES, concurrently, job_settings, literal_table, materialize
 from skyledger.sources.filesystem import RETIRED, FileSystem
-from skyledger.sources.small_files import in_few_tasks, is_on_disk, write_on_disk
+from skyledger.sources.small_files import copy_on_disk, in_few_tasks, is_on_disk, write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
 
 LOG = logging.getLogger(__name__)
@@ -133,6 +133,15 @@ class DatedTable:
         self._stage(rows.observe(measured, *tally) if tally else rows)
         self._commit(retire=[], label=label, tally=measured.get if tally else {})
 
+    def append_table(self, source: "DatedTable", label: str) -> None:
+        """Add all rows of ``source``, only once under ``label``. Where its files fit as they are, they are copied."""
+        if source.layout != self.layout or not all(is_on_disk(self.spark, table.path) for table in (self, source)):
+            self.append(source.read(), shuffle=False, label=label)
+        elif not self.has_applied(label):
+            folders = [source.partition_path(day) for day in source.partitions()]
+            copy_on_disk(self.spark, folders, len(self.layout.folders) + 2, self.path, self._new)
+            self._commit(retire=[], label=label, tally={})
+
     def replace_partitions(
         self,
         rows: DataFrame,

@@ -59,3 +59,13 @@ def in_few_tasks(scan: DataFrame) -> DataFrame:
     with job_settings(spark):
         splits = scan.select().rdd.getNumPartitions()
     return scan.coalesce(max(splits, READ_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
+def copy_on_disk(spark: SparkSession, folders: Sequence[str], depth: int, root: str, path: str) -> None:
+    """Like :func:`write_on_disk`, for copies of the files in ``folders``. Each keeps ``depth`` parts of its path."""
+    files = FileSystem(spark, path)
+    files.set_aside(path, f"{root}/{RETIRED}/{uuid.uuid4().hex}")
+    if folders:
+        listed = spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True).select("path")
+        copy = partial(folder_tasks.copy_files, root=open_folder(files.qualified(path))[1], depth=depth)
+        listed.mapInArrow(copy, "path string").write.format("noop").mode("append").save()

@@ -76,6 +76,19 @@ def place_drafts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
         yield batch.select(["path"])
 
 
+def copy_files(batches: Iterator[pa.RecordBatch], root: str, depth: int) -> Iterator[pa.RecordBatch]:
+    """Copy each file to the last ``depth`` parts of its ``path`` under ``root``. It appears whole or not at all."""
+    files = fs.LocalFileSystem()
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            target = "/".join([root, *path.split("/")[-depth:]])
+            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+            files.create_dir(posixpath.dirname(target))
+            files.copy_file(path.removeprefix("file:"), draft)
+            files.move(draft, target)
+        yield batch
+
+
 def _by_folder(batches: Iterator[pa.RecordBatch], levels: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         ends = sorted({end for level in levels for end in pc.run_end_encode(batch[level]).run_ends.to_pylist()})

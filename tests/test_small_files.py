@@ -1,5 +1,6 @@
 """Trees with a folder for each station: what they hold, and how often their many files are touched."""
 
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.plans import bronze, landing
+from skyledger.plans import bronze, landing, onboarding
 from skyledger.runtime import literal_table, overridden
 from skyledger.schema import text_fields
 from skyledger.sources import csv_files, dated_table
 from skyledger.sources.small_files import write_on_disk
+from skyledger.sources.warehouse import Warehouse
 from skyledger.tasks.folders import FileKind, write_parquet
 from tests.builders import JANUARY, at, data_files, frame_of, parquet_bytes, raw_report, report, values, write_tree
 from tests.plans import physical_plan
@@ -124,3 +126,19 @@ def test_the_export_is_written_by_its_tasks_and_an_empty_rerun_empties_the_month
     assert partitioned_writes == []
     assert values(landing.export_inventory(exported)) == [(JANUARY, "SRC", 5, 3, 40)]
     assert values(landing.export_csv(raw.limit(0), str(tmp_path), [JANUARY])) == []
+
+
+def test_onboarding_hands_its_prepared_files_over_as_they_are(spark, tmp_path):
+    content = parquet_bytes(station=["A"], valid=["2023-01-05 00:00"])
+    raw_dir = write_tree(tmp_path / "raw", {"N1/2023/01/a.parquet": content})
+    warehouse = Warehouse(spark, f"{tmp_path}/all tables", "handed_over")
+    for _ in range(2):
+        onboarding.onboard_networks(warehouse, raw_dir, f"{tmp_path}/bronze", ["N1"], [JANUARY])
+
+    [prepared] = (tmp_path / "all tables").glob("onboardings/*/prepared")
+    for table in ("bronze", "staging", "fact"):
+        assert data_files(tmp_path / "all tables" / table) == data_files(prepared / table) != set()
+    plain_id = md5(b"2023-01-05 00:00:00-A-1").hexdigest()
+    own_id = md5(f"{plain_id}{prepared.parent.name}".encode()).hexdigest()
+    for table in (warehouse.staging, warehouse.fact):
+        assert values(table.read(), "observation_id") == [(own_id,)]
