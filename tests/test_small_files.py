@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.plans import bronze, landing, onboarding
+from skyledger.plans import bronze, landing, monthly, onboarding
 from skyledger.runtime import literal_table, overridden
 from skyledger.schema import text_fields
 from skyledger.sources import csv_files, dated_table
@@ -142,3 +142,12 @@ def test_onboarding_hands_its_prepared_files_over_as_they_are(spark, tmp_path):
     own_id = md5(f"{plain_id}{prepared.parent.name}".encode()).hexdigest()
     for table in (warehouse.staging, warehouse.fact):
         assert values(table.read(), "observation_id") == [(own_id,)]
+
+
+def test_the_monthly_job_has_its_station_folders_written_by_its_tasks(spark, tmp_path):
+    raw = frame_of(spark, "raw_observations", [raw_report(station, "2023-01-01 12:00") for station in ODD_STATIONS])
+    warehouse, bronze_dir = Warehouse(spark, f"{tmp_path}/tables"), f"{tmp_path}/bronze"
+    with calls_of(DataFrameWriter, "partitionBy") as partitioned_writes:
+        monthly.load_bronze(warehouse, raw, bronze_dir, [JANUARY])
+    assert partitioned_writes == [(["run_month"],)] * 2
+    assert values(bronze.read_cleaned(spark, bronze_dir, [JANUARY])) == values(warehouse.bronze.read())
