@@ -7,6 +7,8 @@ from skyledger.schema import MISSING_MARKER
 
 # Spark's casts also accept "1d", "NaN", hexadecimal numbers and partial dates, so the shape is tested first.
 DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+# Of texts in these characters alone, the cast accepts just those that DECIMAL_PATTERN does.
+PLAIN_PATTERN = rf"\A[0123456789.{MISSING_MARKER}-]*\z"
 MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
@@ -20,10 +22,21 @@ def marker_to_null(text: Column) -> Column:
     return F.when(text != MISSING_MARKER, text)
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal in ASCII digits as a double. A sign, an exponent and outer spaces are allowed."""
+def are_plain(*texts: Column | str) -> Column:
+    """Whether the cells hold nothing but digits, points, minus signs and missing markers."""
+    return F.concat_ws("", *texts).rlike(PLAIN_PATTERN)
+
+
+def parse_number(text: Column, plain: Column | None = None) -> Column:
+    """A decimal in ASCII digits as a double. A sign, an exponent and outer spaces are allowed.
+
+    Where ``plain`` tells that the cell is among some that :func:`are_plain`, its own shape needs no test.
+    """
+    shaped = text.rlike(DECIMAL_PATTERN)
+    if plain is not None:
+        shaped = (plain & (F.octet_length(text) > 0)) | shaped
     # Adding zero turns -0.0 into 0.0, so that equal readings are also stored alike.
-    return F.when((text != MISSING_MARKER) & text.rlike(DECIMAL_PATTERN), text.try_cast("double") + 0.0)
+    return F.when((text != MISSING_MARKER) & shaped, text.try_cast("double") + 0.0)
 
 
 def parse_minute(text: Column) -> Column:

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import instant
-from skyledger.functions.parsing import marker_to_null, parse_minute, parse_number
+from skyledger.functions.parsing import are_plain, marker_to_null, parse_minute, parse_number
 from skyledger.operators.skew import split_crowded
-from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, FEED_TEXTS, PEAK_WIND_AT
+from skyledger.schema import BRONZE_SCHEMA, FEED_COLUMNS, FEED_NUMBERS, FEED_TEXTS, PEAK_WIND_AT
+
+# The numeric columns whose shape is tested once for the whole row. The feed writes a time into the one left out.
+SCREENED_NUMBERS = tuple(name for name in FEED_NUMBERS if name != "peak_wind_time")
 
 
 def clock_time(as_of: datetime | None) -> Column:
@@ -16,17 +19,20 @@ def clock_time(as_of: datetime | None) -> Column:
     return F.current_timestamp() if as_of is None else instant(as_of)
 
 
-def typed_cell(column: str) -> Column:
-    """A raw feed column in its bronze type; null where it is missing or unreadable."""
+def typed_cell(column: str, plain: Column | None = None) -> Column:
+    """A raw feed column in its bronze type; null where it is missing or unreadable. ``plain`` is for numbers."""
     if column in FEED_TEXTS:
         return marker_to_null(F.col(column))
-    return parse_minute(F.col(column)) if column == "valid" else parse_number(F.col(column))
+    return parse_minute(F.col(column)) if column == "valid" else parse_number(F.col(column), plain)
 
 
 def type_reports(raw: DataFrame, peak_times: bool = False) -> DataFrame:
     """``run_month`` and the feed columns in their bronze types; with ``peak_times``, also ``peak_wind_at``."""
     peak = [parse_minute(F.col("peak_wind_time")).alias(PEAK_WIND_AT.name)] if peak_times else []
-    return raw.select("run_month", *(typed_cell(column).alias(column) for column in FEED_COLUMNS), *peak)
+    typed = {name: typed_cell(name, F.col("plain") if name in SCREENED_NUMBERS else None) for name in FEED_COLUMNS}
+    # Spark generates a method of its own for an expression that is used twice. All in one would be too long to compile.
+    cells = ((F.least(cell, cell) if name in FEED_NUMBERS else cell).alias(name) for name, cell in typed.items())
+    return raw.withColumn("plain", are_plain(*SCREENED_NUMBERS)).select("run_month", *cells, *peak)
 
 
 def collapse_repeats(typed: DataFrame) -> DataFrame:

@@ -70,6 +70,18 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "place_in_group").drop("place_in_group")
 
 
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row with its ``count``, for stored rows of which few share their ``keys``.
+
+    A row with keys of its own has no copy, so only the others are shuffled whole and compared in every column.
+    """
+    digest = F.xxhash64(*keys)
+    shared = lookup_table(rows.groupBy(digest.alias("shared_digest")).count().where("count > 1").drop("count"))
+    is_shared = digest == F.col("shared_digest")
+    compared = rows.join(shared, is_shared, "left_semi").groupBy(*rows.columns).count()
+    return compared.union(rows.join(shared, is_shared, "left_anti").withColumn("count", F.lit(1)))
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of the larger groups if there are any.
 

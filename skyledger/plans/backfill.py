@@ -49,7 +49,7 @@ class MonthLoad:
 
     def stage(self) -> None:
         """Add the month's new rows to staging."""
-        stage_after(self.warehouse, self.bronze, self.staging_mark, self.label, self.id_salt)
+        stage_after(self.warehouse, self.bronze, self.staging_mark, self.label, self.id_salt, bulk=True)
 
     def run(self) -> None:
         """Stage the month, fill it into the fact, and log it as finished."""
@@ -59,7 +59,7 @@ class MonthLoad:
         )
         if not warehouse.fact.has_applied(self.label):
             _, means = concurrently(warehouse.spark, [self.stage, lambda: refresh_means(warehouse)])
-            staged = stored_after(warehouse.staging, self.opening_mark)
+            staged = stored_after(warehouse.staging, self.opening_mark, bulk=True)
             if self.fact_mark != self.opening_mark:
                 # Another job has changed the fact since the first attempt, and may have loaded some of these rows.
                 staged = staged.join(stored_after(warehouse.fact, self.opening_mark), "observation_id", "left_anti")

@@ -41,25 +41,37 @@ def high_water_mark(table: DatedTable) -> datetime | None:
     return next(filter(None, times), MARK_FLOOR)
 
 
-def later_than(rows: DataFrame, time: str, mark: datetime | None) -> DataFrame:
-    """The rows strictly after ``mark``. Without a mark that is all rows, also those without a time."""
-    return rows if mark is None else rows.where(F.col(time) > instant(mark))
+def later_than(rows: DataFrame, time: str, mark: datetime | None, bulk: bool = False) -> DataFrame:
+    """The rows strictly after ``mark``. Without a mark that is all rows, also those without a time.
+
+    ``bulk`` is for a series of loads that each take much of ``rows``. Their scans then skip nothing, but share their
+    compiled code: Spark writes a plain time into that code, and passes an array to it.
+    """
+    if mark is None:
+        return rows
+    return rows.where(F.array(time) > F.array(instant(mark)) if bulk else F.col(time) > instant(mark))
 
 
-def stored_after(table: DatedTable, mark: datetime | None) -> DataFrame:
+def stored_after(table: DatedTable, mark: datetime | None, bulk: bool = False) -> DataFrame:
     """The table's rows after ``mark``, read without listing earlier months."""
-    return later_than(table.read(table.partitions(since=mark and month_of(mark))), "observation_time", mark)
+    return later_than(table.read(table.partitions(since=mark and month_of(mark))), "observation_time", mark, bulk)
 
 
 def stage_after(
-    warehouse: Warehouse, bronze: DataFrame, mark: datetime | None, label: str | None = None, id_salt: str = ""
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    mark: datetime | None,
+    label: str | None = None,
+    id_salt: str = "",
+    bulk: bool = False,
 ) -> None:
     """Merge the bronze rows after ``mark`` into staging; under a ``label``, only once.
 
-    An ``id_salt`` gives them other ids than the same reports get in a load without it.
+    An ``id_salt`` gives them other ids than the same reports get in a load without it. For ``bulk``, see
+    :func:`later_than`.
     """
     with fine_splits(warehouse.spark):
-        rows = to_staging(later_than(bronze, "valid", mark), clustered=True)
+        rows = to_staging(later_than(bronze, "valid", mark, bulk), clustered=True)
         if id_salt:
             rows = rows.withColumn("observation_id", F.md5(F.concat("observation_id", F.lit(id_salt))))
         _merge_increment(warehouse.staging, rows, label)

@@ -11,7 +11,7 @@ from skyledger.plans import bronze, extract, landing, models
 from skyledger.plans.backfill import load_months, unfinished
 from skyledger.plans.declared_constraints import check_models
 from skyledger.plans.raw_checks import missing_cells_by_source, validate_folder
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, fine_shuffles
 from skyledger.sources.datasets import run_months
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.feed import Feed
@@ -82,15 +82,15 @@ def load_bronze(
     The table is written first, so that all later steps read its few large files and none the many small ones.
     """
     spark = warehouse.spark
-    warehouse.bronze.replace_partitions(clean_by_station(raw, as_of), months, shuffle=False)
-    loaded = warehouse.bronze.read(months)
-    _, quality = concurrently(
-        spark,
-        [
-            lambda: bronze.bronze_folders(spark, bronze_dir).replace_partitions(loaded, months, shuffle=False),
-            lambda: _keep_findings(warehouse, "bronze_quality", bronze.quality_report(loaded, months), months),
-        ],
-    )
+    with fine_shuffles(spark):
+        warehouse.bronze.replace_partitions(clean_by_station(raw, as_of), months, shuffle=False)
+
+    def check() -> DataFrame:
+        report = bronze.quality_report(warehouse.bronze.read(months), months, keys_first=True)
+        return _keep_findings(warehouse, "bronze_quality", report, months)
+
+    folders = bronze.bronze_folders(spark, bronze_dir)
+    _, quality = concurrently(spark, [lambda: folders.replace_from(warehouse.bronze, months), check])
     for month in quality.where("status != 'passed'").collect():
         LOG.warning("Bronze quality: %s", month.asDict())
 

@@ -17,7 +17,7 @@ from skyledger.operators.cleaning import clean_by_station
 from skyledger.plans import models
 from skyledger.plans.backfill import load_months
 from skyledger.plans.bronze import bronze_folders
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, fine_shuffles
 from skyledger.sources.raw_files import read_raw, source_network
 from skyledger.sources.warehouse import Warehouse
 
@@ -42,7 +42,8 @@ def onboard_networks(
     own = Warehouse(spark, f"{warehouse.path(ONBOARDINGS)}/{label}/prepared")
     if not own.bronze.exists():
         raw = read_raw(spark, raw_dir, months).where(source_network(spark, raw_dir).isin(list(networks)))
-        own.bronze.append(clean_by_station(raw, as_of), shuffle=False)
+        with fine_shuffles(spark):
+            own.bronze.append(clean_by_station(raw, as_of), shuffle=False)
     load_months(own, own.bronze.read(), own.bronze.partitions(), id_salt=label)
 
     additions = [

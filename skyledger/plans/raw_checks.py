@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.parsing import is_missing, parse_minute, parse_station
+from skyledger.functions.parsing import is_missing, marker_to_null, parse_minute, parse_station
 from skyledger.operators.cleaning import clock_time
 from skyledger.operators.skew import splittable
 from skyledger.runtime import materialize
@@ -53,9 +53,8 @@ def missing_cells_by_file(files: DataFrame) -> DataFrame:
 
 def missing_cells_by_source(raw: DataFrame) -> DataFrame:
     """The missing cells in each feed column of each ``source_file``, from rows that are already read."""
-    sources = raw.groupBy("run_month", "source_file").agg(
-        F.count("*").alias("row_count"), *(F.count_if(is_missing(F.col(name))).alias(name) for name in FEED_COLUMNS)
-    )
+    missing = ((F.count("*") - F.count(marker_to_null(F.col(name)))).alias(name) for name in FEED_COLUMNS)
+    sources = raw.groupBy("run_month", "source_file").agg(F.count("*").alias("row_count"), *missing)
     columns = sources.unpivot(["run_month", "source_file", "row_count"], list(FEED_COLUMNS), "column_name", "missing")
     return columns.withColumn("missing_ratio", F.col("missing") / F.col("row_count"))
 

@@ -197,3 +197,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def fine_splits(spark: SparkSession) -> AbstractContextManager:
     """:func:`job_settings` for a job that reads one month of several. With one split per core, most would idle."""
     return job_settings(spark, {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)})
+
+
+def fine_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """:func:`job_settings` for a job that drops duplicate reports, which takes many times their shuffled size."""
+    most_tasks = max(shuffle_partitions(spark), 16 * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(most_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return job_settings(spark, settings)

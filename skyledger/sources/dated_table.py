@@ -11,19 +11,19 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from skyledger.functions.file_names import NULL_FOLDER
 from skyledger.operators.skew import broadcast_if_small, lookup_table, save_measured
 from skyledger.runtime import NO_SIDECAR_FILES, concurrently, job_settings, literal_table, materialize
 from skyledger.sources.filesystem import RETIRED, FileSystem
-from skyledger.sources.small_files import copy_on_disk, in_few_tasks, is_on_disk, write_on_disk
+from skyledger.sources.small_files import copy_on_disk, in_few_tasks, is_on_disk, split_on_disk, write_on_disk
 from skyledger.tasks.folders import FileKind, write_parquet
 
 LOG = logging.getLogger(__name__)
@@ -38,6 +38,9 @@ PARQUET_FILES = FileKind(".snappy.parquet", write_parquet, GROUP_ROWS, FILE_ROWS
 # Fetching the few kilobytes of a station's month on other threads only makes the task wait for them.
 SMALL_FILE_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
+# Where one of these is LEGACY, Spark stores early times in a calendar that only its own reader converts back.
+CALENDAR_SETTINGS = ("spark.sql.parquet.datetimeRebaseModeInWrite", "spark.sql.parquet.int96RebaseModeInWrite")
+
 # The parts of a staged change, and where under the table each goes: the rows that it brings, the stored rows that
 # a merge carries over, and the keys that a merge brought.
 NEW_ROWS, KEPT_ROWS, MERGED_KEYS = "new", "kept", "keys"
@@ -64,6 +67,11 @@ class Layout:
         keys = (self.partition, *self.folders, *self.cluster_by)
         return rows.repartitionByRange(*keys, self.unique_key) if self.unique_key else rows.hint("rebalance", *keys)
 
+    def subdivides(self, other: "Layout") -> bool:
+        """Whether a file of ``other`` only has to be cut where a text changes to give files of this layout."""
+        are_texts = all(self.schema[name].dataType == StringType() for name in self.folders)
+        return are_texts and other == replace(self, folders=(), cluster_by=(*self.folders, *self.cluster_by))
+
 
 class DatedTable:
     """The writer's handle on a table. With a ``name``, the session catalog is kept up to date too.
@@ -134,14 +142,16 @@ class DatedTable:
         self._commit(retire=[], label=label, tally=measured.get if tally else {})
 
     def append_table(self, source: "DatedTable", label: str) -> None:
-        """Add all rows of ``source``, only once under ``label``. Where its files fit as they are, they are copied."""
-        if source.layout != self.layout or not all(is_on_disk(self.spark, table.path) for table in (self, source)):
-            self.append(source.read(), shuffle=False, label=label)
-        elif not self.has_applied(label):
-            folders = [source.partition_path(day) for day in source.partitions()]
-            copy_on_disk(self.spark, folders, len(self.layout.folders) + 2, self.path, self._new)
+        """Add all rows of ``source``, only once under ``label``."""
+        if not self.has_applied(label):
+            self._stage_table(source, source.partitions())
             self._commit(retire=[], label=label, tally={})
 
+    def replace_from(self, source: "DatedTable", partitions: Sequence[Partition]) -> None:
+        """Make the rows that ``source`` has in ``partitions`` the whole content of those partitions."""
+        self._stage_table(source, partitions)
+        self._commit(retire=[self._folder(day) for day in self.partitions() if day in partitions])
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -231,6 +241,21 @@ class DatedTable:
         self._recover()
         self._write(rows, self._new)
 
+    def _stage_table(self, source: "DatedTable", partitions: Sequence[Partition]) -> None:
+        """Stage ``partitions`` of ``source``. On a disk, files that fit are copied, or cut into folders."""
+        self._recover()
+        spark, layout = self.spark, self.layout
+        levels = [layout.partition, *layout.folders]
+        folders = [source.partition_path(day) for day in source.partitions() if day in partitions]
+        on_disk = is_on_disk(spark, self.path) and is_on_disk(spark, source.path)
+        rebased = any(spark.conf.get(setting).upper() == "LEGACY" for setting in CALENDAR_SETTINGS)
+        if on_disk and layout == source.layout:
+            copy_on_disk(spark, folders, len(levels) + 1, self.path, self._new)
+        elif on_disk and folders and layout.subdivides(source.layout) and not rebased:
+            split_on_disk(spark, folders, self._schema, self.path, self._new, levels, PARQUET_FILES)
+        else:
+            self._write(self._arrange(source.read(partitions), shuffle=False), self._new)
+
     def _matches(self, rows: DataFrame, on: list[str], among: list[Partition], version: Column) -> DataFrame:
         """The ``file`` of each stored row that one of the stored ``rows`` equals, and whether that one ``is_newer``."""
         stored = self.read(among).select(*on, F.input_file_name().alias("file"), version.alias("stored_version"))

@@ -5,13 +5,15 @@ and the driver then commits them one by one. There the tasks write and place the
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from skyledger.runtime import job_settings, store
+from skyledger.runtime import fine_splits, job_settings, store
 from skyledger.sources.filesystem import RETIRED, FileSystem
 from skyledger.tasks import folders as folder_tasks
 from skyledger.tasks.files import open_folder
@@ -32,22 +34,29 @@ def write_on_disk(
     What ``path`` held before is retired under ``root``. Spark commits the list of drafts, so only those of each
     task's successful attempt are placed.
     """
-    files, run = FileSystem(rows.sparkSession, path), uuid.uuid4().hex
-    drafts = files.qualified(f"{root}/_drafts_{run}")
-    (disk, draft_folder), (_, folder) = open_folder(drafts), open_folder(files.qualified(path))
     # A sort is quickest if its first key tells most rows apart.
     ordered = rows.sortWithinPartitions(*reversed(levels), *order)
     named = ordered.withColumns({level: F.col(level).cast("string") for level in levels})
-    write = partial(folder_tasks.write_drafts, drafts=draft_folder, levels=levels, kind=kind)
-    written = store(named.mapInArrow(write, "draft string, path string"), f"{drafts}/written")
+    _write_and_place(named, partial(folder_tasks.write_drafts, levels=levels, kind=kind), root, path)
 
-    if files.names(path):
-        files.set_aside(path, f"{root}/{RETIRED}/{run}")
-    disk.create_dir(folder)
-    placed = written.mapInArrow(partial(folder_tasks.place_drafts, root=folder), "path string")
-    placed.write.format("noop").mode("append").save()
-    disk.delete_dir(draft_folder)
-    disk.open_output_stream(f"{folder}/_SUCCESS").close()
+
+def split_on_disk(
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType,
+    root: str,
+    path: str,
+    levels: Sequence[str],
+    kind: folder_tasks.FileKind,
+) -> None:
+    """Like :func:`write_on_disk`, for the rows in ``folders`` of the first level, in files sorted by the others.
+
+    Spark deals out the files and each task cuts its own, so no row is sorted again or converted cell by cell.
+    """
+    stored = to_arrow_schema(StructType([field for field in schema if field.name != levels[0]]))
+    split = partial(folder_tasks.split_files, levels=levels, kind=kind, schema=stored)
+    with fine_splits(spark):
+        _write_and_place(_file_paths(spark, folders), split, root, path)
 
 
 def in_few_tasks(scan: DataFrame) -> DataFrame:
@@ -66,6 +75,25 @@ def copy_on_disk(spark: SparkSession, folders: Sequence[str], depth: int, root:
     files = FileSystem(spark, path)
     files.set_aside(path, f"{root}/{RETIRED}/{uuid.uuid4().hex}")
     if folders:
-        listed = spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True).select("path")
         copy = partial(folder_tasks.copy_files, root=open_folder(files.qualified(path))[1], depth=depth)
-        listed.mapInArrow(copy, "path string").write.format("noop").mode("append").save()
+        _file_paths(spark, folders).mapInArrow(copy, "path string").write.format("noop").mode("append").save()
+
+
+def _file_paths(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True).select("path")
+
+
+def _write_and_place(work: DataFrame, write: Callable, root: str, path: str) -> None:
+    files, run = FileSystem(work.sparkSession, path), uuid.uuid4().hex
+    drafts = files.qualified(f"{root}/_drafts_{run}")
+    (disk, draft_folder), (_, folder) = open_folder(drafts), open_folder(files.qualified(path))
+    drafted = work.mapInArrow(partial(write, drafts=draft_folder), "draft string, path string")
+    written = store(drafted, f"{drafts}/written")
+
+    if files.names(path):
+        files.set_aside(path, f"{root}/{RETIRED}/{run}")
+    disk.create_dir(folder)
+    placed = written.mapInArrow(partial(folder_tasks.place_drafts, root=folder), "path string")
+    placed.write.format("noop").mode("append").save()
+    disk.delete_dir(draft_folder)
+    disk.open_output_stream(f"{folder}/_SUCCESS").close()

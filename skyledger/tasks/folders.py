@@ -64,6 +64,25 @@ def write_drafts(
         yield pa.RecordBatch.from_pylist(written)
 
 
+def split_files(
+    batches: Iterator[pa.RecordBatch], drafts: str, levels: Sequence[str], kind: FileKind, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """:func:`write_drafts` for the rows of the Parquet file at each ``path``, whose columns are ``schema``.
+
+    A file lies in a folder of the first of ``levels``, and is sorted by the others.
+    """
+
+    def read(path: str) -> Iterator[pa.RecordBatch]:
+        folder_value = path.split("/")[-2].removeprefix(f"{levels[0]}=")
+        with fs.LocalFileSystem().open_input_file(path.removeprefix("file:")) as stream:
+            file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us", pre_buffer=False)
+            for rows in file.iter_batches(columns=schema.names, use_threads=False):
+                yield rows.cast(schema).append_column(levels[0], pa.repeat(folder_value, rows.num_rows))
+
+    stored = (rows for batch in batches for path in batch["path"].to_pylist() for rows in read(path))
+    return write_drafts(stored, drafts, levels, kind)
+
+
 def place_drafts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Move each ``draft`` to its ``path`` under ``root``, unless an earlier attempt has done so."""
     files = fs.LocalFileSystem()
